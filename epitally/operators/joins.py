@@ -1,0 +1,33 @@
+"""Joining a large table to a lookup when one key may hold much of the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from epitally.functions.columns import expressions, quote
+from epitally.sources.tables import estimated_bytes
+
+# Measured on compressed files, so a lookup of this size may take some hundred megabytes of memory.
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+
+_SALTS = 32
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """An inner, left, semi or anti join with a lookup that is much smaller than the rows.
+
+    A lookup whose size is within the limit is broadcast, and the rows stay where they are. A larger one is repeated
+    under several salts, which spreads the rows of a frequent key over as many tasks.
+    """
+    if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salted_rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {_SALTS}"))
+    salted_lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def last_entries(lookup: DataFrame, key: str, values: Sequence[str], order: str = "line_no") -> DataFrame:
+    """One row per non-null key, with the values of its last entry even where they are null."""
+    latest = (f"max_by({quote(name)}, {quote(order)}) AS {quote(name)}" for name in values)
+    return lookup.where(f"{quote(key)} IS NOT NULL").groupBy(quote(key)).agg(*expressions(*latest))
