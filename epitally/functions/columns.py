@@ -1,6 +1,6 @@
 """Safe references to columns whose names hold colons, dots, spaces or commas."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,24 @@ def expressions(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def name_at(names: Iterable[str], position: str) -> Column:
+    """The name at the position, counted from 0, that an SQL expression gives; null outside the list."""
+    return F.get(F.lit(list(names)).cast("array<string>"), F.expr(position))
+
+
+def rewrite_columns(table: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Give existing columns new values. Unlike ``withColumns``, this keeps their metadata and their spelling."""
+    replacements = {name.lower(): value for name, value in values.items()}
+    return table.select(
+        *(
+            replacements[field.name.lower()].alias(field.name, metadata=field.metadata)
+            if field.name.lower() in replacements
+            else column(field.name)
+            for field in table.schema
+        )
+    )
+
+
 def has_column(table: DataFrame, name: str) -> bool:
     """Whether the table has the column, ignoring case as Spark does."""
     return name.lower() in (present.lower() for present in table.columns)

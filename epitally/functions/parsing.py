@@ -12,16 +12,16 @@ DAY_FIRST_DATE = "d-M-yyyy"
 
 # What each field of a date format must look like in the text.
 _FIELD_SHAPES = {
-    "yyyy": "(?!0000)[0-9]{4}",
+    "yyyy": r"(?!0000)\d\d\d\d",
     "MMMM": "[A-Za-z]+",
     "MMM": "[A-Za-z]{3}",
-    "MM": "[0-9]{2}",
-    "M": "[0-9]{1,2}",
-    "dd": "[0-9]{2}",
-    "d": "[0-9]{1,2}",
-    "HH": "[0-9]{2}",
-    "mm": "[0-9]{2}",
-    "ss": "[0-9]{2}",
+    "MM": r"\d\d",
+    "M": r"\d\d?",
+    "dd": r"\d\d",
+    "d": r"\d\d?",
+    "HH": r"\d\d",
+    "mm": r"\d\d",
+    "ss": r"\d\d",
 }
 _FIELD_SEPARATORS = "-/.: "
 
@@ -29,15 +29,9 @@ _FIELD_SEPARATORS = "-/.: "
 def parse_date(name: str, date_format: str = ISO_DATE) -> Column:
     """The text as a date if it is a real day written exactly in the Spark date format, else null."""
     text = quote(name)
-    if date_format != ISO_DATE:
-        return F.expr(f"CASE WHEN {text} RLIKE r'^{_shape(date_format)}\\z' THEN try_to_date({text}, '{date_format}') END")
-    # The cast is several times faster than a formatter, but it also takes partial dates, padding and a time of day.
-    return F.expr(
-        f"""CASE WHEN octet_length({text}) = 10 AND {text} >= '0001'
-                  AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'
-                  AND contains('0123456789', substr({text}, 10, 1))
-                 THEN try_cast({text} AS DATE) END"""
-    )
+    # Where the format allows it, a cast is several times faster than a formatter.
+    read = f"try_cast({text} AS DATE)" if date_format == ISO_DATE else f"try_to_date({text}, '{date_format}')"
+    return F.expr(rf"CASE WHEN {text} RLIKE r'^{_shape(date_format)}\z' THEN {read} END")
 
 
 def as_date(table: DataFrame, name: str, date_format: str = ISO_DATE) -> Column:

@@ -36,12 +36,13 @@ def fit_poisson(cases: np.ndarray, exposure: np.ndarray, strata: np.ndarray, cov
         shares, stratum_risk = relative_risk(slopes)
         means = np.column_stack([np.bincount(stratum, shares * values) for values in covariates.T])
         centred = covariates - means[stratum]
-        information = centred.T @ (centred * (totals[stratum] * shares)[:, None])
+        fitted = totals[stratum] * shares
+        information = centred.T @ (centred * fitted[:, None])
         try:
             covariance = np.linalg.inv(information)
         except np.linalg.LinAlgError:
             return None
-        step = covariance @ (centred.T @ cases)
+        step = covariance @ (centred.T @ (cases - fitted))
         length = np.abs(step).max()
         if length < _TOLERANCE:
             return Fit(slopes, covariance, totals / stratum_risk)

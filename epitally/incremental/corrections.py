@@ -6,7 +6,9 @@ from epitally.design import WHOLE_COHORT, RateDesign, Strata
 from epitally.operators import versions
 from epitally.operators.counting import add_counts, count_cases
 from epitally.operators.joins import join_lookup
+from epitally.sources.folders import claim
 from epitally.sources.snapshots import Snapshots
+from epitally.sources.tables import fingerprint
 
 _COUNTS = "counts"
 _UPDATES = "updates"
@@ -26,6 +28,7 @@ class CorrectedCounts:
         self._snapshots = Snapshots(cohort.sparkSession, root)
         self._design = design
         self._strata = strata
+        claim(cohort.sparkSession, root, fingerprint(design, strata, cohort.columns))
 
     def start(self) -> None:
         """Count the cohort, unless that has been done before."""

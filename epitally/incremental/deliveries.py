@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from epitally.design import RateDesign, Strata
 from epitally.functions.columns import column, quote
 from epitally.operators.counting import add_counts, count_cases
+from epitally.sources.folders import claim
 from epitally.sources.snapshots import Snapshots
-from epitally.sources.tables import materialise
+from epitally.sources.tables import fingerprint, materialise
 
 _SUMS = "sums"
 
@@ -24,6 +25,7 @@ class DeliveryCounts:
         self._design = design
         self._delivery = delivery
         self._strata = Strata.of_columns(delivery, *by, as_given=True)
+        claim(spark, root, fingerprint(design, self._strata))
 
     def load(self, rows: DataFrame) -> None:
         """Take in one whole delivery, or several in one pass."""

@@ -59,6 +59,8 @@ def mapped_columns(
     for name in sorted(keys) if names is None else [name for name in names if name in keys]:
         matching = [key for key in keys[name] if key in present][: 1 if first_key_only else None]
         sources[name] = [candidate.name for candidate in candidates if candidate.key in matching]
+    if names is not None and (unmatched := [name for name, matched in sources.items() if not matched]):
+        logger.warning("no column of the extract records: %s", ", ".join(unmatched))
     n_selected = len({name for matched in sources.values() for name in matched})
     logger.info("selected %d of %d condition columns", n_selected, len(candidates))
     return sources

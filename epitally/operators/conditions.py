@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epitally.design import FollowUp
 from epitally.functions import condition_names
-from epitally.functions.columns import column, is_text, quote, require_columns
+from epitally.functions.columns import column, is_text, name_at, quote, require_columns
 from epitally.functions.parsing import ISO_DATE, as_date, blank_as_null
 
 logger = logging.getLogger(__name__)
@@ -29,6 +29,11 @@ def condition_columns(table: DataFrame) -> list[str]:
     ]
 
 
+def as_condition(dates: Column, name: str) -> Column:
+    """The values as a column that counts as a condition whatever its name."""
+    return dates.alias(name, metadata={CONDITION_MARK: True})
+
+
 def tidy_columns(extract: DataFrame) -> DataFrame:
     """Drop flag columns and export slots. Of the columns that then share a name, the leftmost stays."""
     sources: dict[str, str] = {}
@@ -67,9 +72,7 @@ def fold_columns(extract: DataFrame, sources: Mapping[str, Sequence[str]], dropp
     names = [name.lower() for name in (*kept, *sources)]
     if clashes := [name for name in sources if names.count(name.lower()) > 1]:
         raise ValueError(f"condition names must differ from all other columns in more than case: {clashes}")
-    folded = (
-        first_filled(extract, columns).alias(name, metadata={CONDITION_MARK: True}) for name, columns in sources.items()
-    )
+    folded = (as_condition(first_filled(extract, columns), name) for name, columns in sources.items())
     return extract.select(*map(column, kept), *folded)
 
 
@@ -92,23 +95,27 @@ def filled_values(
 ) -> DataFrame:
     """Unpivot text values into one row per name whose value is neither null nor empty."""
     texts = F.array(*values.values()).cast("array<string>")
-    names = F.lit(list(values)).cast("array<string>")
     return (
         table.select(*map(column, kept), F.posexplode(texts).alias("_position", value_column))
         .where(f"{quote(value_column)} <> ''")
-        .select(*map(column, kept), F.get(names, "_position").alias(name_column), column(value_column))
+        .select(*map(column, kept), name_at(values, "_position").alias(name_column), column(value_column))
     )
 
 
+def record_flags(cohort: DataFrame, date_format: str = ISO_DATE) -> dict[str, Column]:
+    """For each condition column in order, a working column that says whether it holds a readable date."""
+    conditions = enumerate(condition_columns(cohort))
+    return {f"_has_{n}": F.isnotnull(as_date(cohort, name, date_format)) for n, name in conditions}
+
+
 def recorded_dates(cohort: DataFrame, kept: Sequence[str], date_format: str = ISO_DATE) -> DataFrame:
     """The kept columns with ``condition_name`` and ``event_date``, once per readable condition date of each row."""
     conditions = condition_columns(cohort)
-    records = unpivot_dates(cohort, kept, conditions, date_format)
     # A generator drops the unreadable dates, where a filter would have Spark parse every date a second time.
-    return records.selectExpr(
-        *map(quote, kept), "_condition", "explode(IF(_recorded IS NULL, array(), array(_recorded))) AS event_date"
-    ).select(
-        *map(column, kept), F.get(F.lit(["", *conditions]), "_condition").alias("condition_name"), "event_date"
+    return (
+        unpivot_dates(cohort, kept, conditions, date_format)
+        .selectExpr("*", "explode(IF(_recorded IS NULL, array(), array(_recorded))) AS event_date")
+        .select(*map(column, kept), name_at(conditions, "_condition - 1").alias("condition_name"), "event_date")
     )
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.design import WHOLE_COHORT, RateDesign, Strata
-from epitally.functions.columns import column, expressions, quote, require_columns
+from epitally.functions.columns import column, expressions, name_at, quote, require_columns
 from epitally.functions.labels import stratum_label
 from epitally.functions.parsing import as_date
 from epitally.operators.conditions import condition_columns, unpivot_dates
@@ -99,10 +99,7 @@ class CaseCounter:
         return f"slice(sequence(0, {len(self.conditions)}), 2, {len(self.conditions)})"
 
     def _condition_names(self) -> dict[str, Column]:
-        return {"condition_name": self._name_at("_condition - 1")}
-
-    def _name_at(self, position: str) -> Column:
-        return F.get(F.lit(self.conditions).cast("array<string>"), F.expr(position))
+        return {"condition_name": name_at(self.conditions, "_condition - 1")}
 
 
 class PairCounter(CaseCounter):
@@ -140,12 +137,16 @@ class PairCounter(CaseCounter):
     def _condition_numbers(self) -> str:
         """A pair's number is its first condition's number times n, plus the distance to its second."""
         n = len(self.conditions)
-        return f"filter(sequence({n}, {n * n}), pair -> pair DIV {n} + pair % {n} <= {n})"
+        pairs_from = f"sequence(first * {n}, first * {n} + {n} - first)"
+        return f"flatten(transform({super()._condition_numbers()}, first -> {pairs_from}))"
 
     def _condition_names(self) -> dict[str, Column]:
         n = len(self.conditions)
         first = f"int(_condition DIV {n}) - 1"
-        return {"first_condition": self._name_at(first), "second_condition": self._name_at(f"{first} + _condition % {n}")}
+        return {
+            "first_condition": name_at(self.conditions, first),
+            "second_condition": name_at(self.conditions, f"{first} + _condition % {n}"),
+        }
 
 
 def count_cases(

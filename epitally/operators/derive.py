@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.columns import quote, require_columns
+from epitally.functions.columns import name_at, quote, require_columns, rewrite_columns
 from epitally.functions.parsing import ISO_DATE, as_date, as_whole_number, blank_as_null
+from epitally.operators.conditions import as_condition
 
 Merges = Mapping[str, Sequence[str]]
 Recodes = Mapping[str, Mapping[str, Sequence[str]]]
@@ -42,16 +43,16 @@ class AgeSplit:
 
 def blanks_to_null(table: DataFrame) -> DataFrame:
     """Turn the empty string into null in every text column."""
-    return table.withColumns({name: blank_as_null(name) for name, kind in table.dtypes if kind == "string"})
+    return rewrite_columns(table, {name: blank_as_null(name) for name, kind in table.dtypes if kind == "string"})
 
 
 def with_quintile(cohort: DataFrame, rule: Quintiles = Quintiles()) -> DataFrame:
     """Add the deprivation fifth; null unless the source is a whole number from 1 to 10."""
     require_columns(cohort, [rule.source], "the cohort")
-    position = F.expr("CASE WHEN _decile >= 1 AND _decile <= 10 THEN int((_decile - 1) DIV 2) END")
+    position = "CASE WHEN _decile >= 1 AND _decile <= 10 THEN int((_decile - 1) DIV 2) END"
     return (
         cohort.withColumn("_decile", as_whole_number(cohort, rule.source))
-        .withColumn(rule.output, F.get(F.lit(list(rule.labels)), position))
+        .withColumn(rule.output, name_at(rule.labels, position))
         .drop("_decile")
     )
 
@@ -59,8 +60,11 @@ def with_quintile(cohort: DataFrame, rule: Quintiles = Quintiles()) -> DataFrame
 def with_age_group(cohort: DataFrame, rule: AgeSplit = AgeSplit()) -> DataFrame:
     """Add the age group; null unless the source is a whole number."""
     require_columns(cohort, [rule.source], "the cohort")
-    position = (as_whole_number(cohort, rule.source) >= rule.threshold).cast("int")
-    return cohort.withColumn(rule.output, F.get(F.lit(list(rule.labels)), position))
+    return (
+        cohort.withColumn("_years", as_whole_number(cohort, rule.source))
+        .withColumn(rule.output, name_at(rule.labels, f"int(_years >= {rule.threshold:d})"))
+        .drop("_years")
+    )
 
 
 def recode(cohort: DataFrame, recodes: Recodes) -> DataFrame:
@@ -84,7 +88,8 @@ def merge_earliest(cohort: DataFrame, merges: Merges, date_format: str = ISO_DAT
     """
     for output, inputs in _effective(merges).items():
         require_columns(cohort, inputs, "the cohort")
-        cohort = cohort.withColumn(output, F.least(*(as_date(cohort, name, date_format) for name in inputs)))
+        earliest = F.least(*(as_date(cohort, name, date_format) for name in inputs))
+        cohort = cohort.withColumn(output, as_condition(earliest, output))
     return cohort.drop(*merged_inputs(merges, composites=False)) if drop_inputs else cohort
 
 

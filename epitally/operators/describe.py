@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.columns import expressions, require_columns
+from epitally.functions.columns import expressions, name_at, require_columns
 from epitally.functions.labels import MISSING_WORDS, recorded_value, stratum_label
-from epitally.functions.parsing import ISO_DATE, as_date, finite_number
+from epitally.functions.parsing import ISO_DATE, finite_number
 from epitally.functions.statistics import chi_square_p_value, student_t_p_value
-from epitally.operators.conditions import condition_columns
+from epitally.operators.conditions import condition_columns, record_flags
 from epitally.operators.distributions import exact_quantiles
-from epitally.sources.tables import materialise
+from epitally.sources.tables import listed_rows, materialise
 
 _GROUP_AND_VARIABLE = ["group_label", "variable_name"]
 
@@ -91,7 +91,7 @@ def contingency_table(counts: DataFrame, variables: Sequence[str], first_group:
     """``level_counts`` of two groups side by side: each level's ``n`` in both, and ``n_first`` in the first."""
     both = counts.withColumn("n_first", F.when(F.expr("group_label") == first_group, F.expr("n")))
     return (
-        both.unionByName(variable_rows(counts.sparkSession, variables), allowMissingColumns=True)
+        both.unionByName(listed_rows(counts.sparkSession, variable_name=variables), allowMissingColumns=True)
         .groupBy("variable_name", "level_name")
         .agg(*expressions("coalesce(sum(n), 0) AS n", "coalesce(sum(n_first), 0) AS n_first"))
     )
@@ -131,7 +131,7 @@ def t_tests(summary: DataFrame, variables: Sequence[str], groups: Sequence[str]
     """For each variable of stored ``moments``, Student's test with pooled variance of the first mean minus the second."""
     first = F.expr("group_label") == two_groups(summary, groups)[0]
     sides = (
-        summary.unionByName(variable_rows(summary.sparkSession, variables), allowMissingColumns=True)
+        summary.unionByName(listed_rows(summary.sparkSession, variable_name=variables), allowMissingColumns=True)
         .withColumns({"_first": first, "_n": F.expr("group_total - n_missing")})
         .groupBy("variable_name")
         .agg(
@@ -157,8 +157,7 @@ def screen_conditions(
 ) -> DataFrame:
     """Pearson's statistic for ever having each condition against each variable, all from one pass over the cohort."""
     require_columns(cohort, variables, "the cohort")
-    conditions = condition_columns(cohort)
-    is_case = {f"_case_{n}": F.isnotnull(as_date(cohort, name, date_format)) for n, name in enumerate(conditions)}
+    is_case = record_flags(cohort, date_format)
     values = [recorded_value(name, missing_words) for name in variables]
     cases = ", ".join(f"sum(int({flag}))" for flag in is_case)
     counts = materialise(
@@ -170,16 +169,11 @@ def screen_conditions(
     table = (
         _name_variables(counts, variables)
         .selectExpr("*", "posexplode(_cases) AS (_condition, n_first)")
-        .withColumn("condition_name", F.get(F.lit(conditions).cast("array<string>"), "_condition"))
+        .withColumn("condition_name", name_at(condition_columns(cohort), "_condition"))
     )
     return pearson_statistic(table, ["condition_name", "variable_name"]).withColumnRenamed("n_first", "n_cases")
 
 
-def variable_rows(spark: SparkSession, variables: Sequence[str]) -> DataFrame:
-    """One row per ``variable_name``, which keeps a variable in a result even where the cohort has no rows."""
-    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(variables))).alias("variable_name"))
-
-
 def _group_label(cohort: DataFrame, group: str | None) -> Column:
     names = [] if group is None else [group]
     require_columns(cohort, names, "the cohort")
@@ -197,4 +191,4 @@ def _unpivot(values: Sequence[Column], name: str) -> Column:
 
 
 def _name_variables(table: DataFrame, variables: Sequence[str]) -> DataFrame:
-    return table.withColumn("variable_name", F.get(F.lit(list(variables)), "_variable")).drop("_variable")
+    return table.withColumn("variable_name", name_at(variables, "_variable")).drop("_variable")

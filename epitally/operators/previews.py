@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.columns import expressions, quote
+from epitally.functions.columns import expressions, name_at, quote
 from epitally.functions.labels import OVERALL, stratum_label
 from epitally.functions.parsing import ISO_DATE
-from epitally.operators.conditions import recorded_dates
+from epitally.operators.conditions import condition_columns, record_flags
 from epitally.operators.versions import PATIENT, distinct_patients
 
 # Sketches of 2^14 ids are exact up to that many patients, and have a standard error of 0.8% beyond.
@@ -31,10 +31,21 @@ def estimate_patients(rows: DataFrame, by: str, date_format: str = ISO_DATE) ->
     Ids are never shuffled, only sketches of fixed size. A theta sketch depends on nothing but the set of its ids, so
     repeated or reordered rows leave the estimate as it is.
     """
+    flags = record_flags(rows, date_format)
+    per_condition = (
+        f"""struct(count_if({flag}) AS n_rows,
+                   theta_sketch_agg({PATIENT}, {_SKETCH_BITS}) FILTER (WHERE {flag}) AS _sketch)"""
+        for flag in flags
+    )
+    # Spark sorts its input once it holds sketches for more than 128 keys, so conditions are columns here, not keys.
     sketches = (
-        recorded_dates(rows, [PATIENT, by], date_format)
-        .groupBy("condition_name", quote(by))
-        .agg(*expressions("count(*) AS n_rows", f"theta_sketch_agg({PATIENT}, {_SKETCH_BITS}) AS _sketch"))
+        rows.withColumns(flags)
+        .groupBy(quote(by))
+        .agg(F.array(*expressions(*per_condition)).alias("_conditions"))
+        .selectExpr(quote(by), "posexplode_outer(_conditions) AS (_position, _condition)")
+        .withColumn("condition_name", name_at(condition_columns(rows), "_position"))
+        .selectExpr(quote(by), "condition_name", "_condition.*")
+        .where("n_rows > 0")
     )
     groups = F.stack(F.lit(2), F.lit(OVERALL), F.lit(""), F.lit(by), stratum_label(by))
     return (

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from epitally.design import FollowUp
-from epitally.functions.columns import column, expressions, is_text, quote, require_columns
+from epitally.functions.columns import column, expressions, is_text, name_at, quote, require_columns, rewrite_columns
 from epitally.functions.labels import MISSING_WORDS, stratum_label
 from epitally.functions.parsing import ISO_DATE, as_date, is_unreadable_date, parse_date
 from epitally.operators.conditions import condition_columns
@@ -31,7 +32,7 @@ def date_faults(cohort: DataFrame, follow_up: FollowUp = FollowUp(), id_column:
         .select(column(id_column), "_entry", "_exit", F.posexplode(texts).alias("_position", "raw_value"))
         .where("IF(_position < 2, NOT coalesce(_entry <= _exit, false), raw_value <> '')")
         .withColumn("_day", parse_date("raw_value", follow_up.date_format))
-        .withColumns({"column_name": F.get(F.lit(checked), "_position"), "problem": F.expr(problem)})
+        .withColumns({"column_name": name_at(checked, "_position"), "problem": F.expr(problem)})
         .where("problem IS NOT NULL")
         .selectExpr(quote(id_column), "column_name", "problem", "raw_value")
         .distinct()
@@ -49,7 +50,7 @@ def split_by_follow_up(cohort: DataFrame, follow_up: FollowUp = FollowUp()) -> t
 def with_typed_dates(cohort: DataFrame, follow_up: FollowUp = FollowUp()) -> DataFrame:
     """The cohort with its follow-up and condition columns as dates; unreadable ones become null."""
     dated = [*follow_up.columns, *condition_columns(cohort)]
-    return cohort.withColumns({name: as_date(cohort, name, follow_up.date_format) for name in dated})
+    return rewrite_columns(cohort, {name: as_date(cohort, name, follow_up.date_format) for name in dated})
 
 
 def require_readable(cohort: DataFrame, follow_up: FollowUp = FollowUp()) -> None:
@@ -71,8 +72,11 @@ class UnreadableDates:
 
     def counts(self) -> dict[str, int]:
         """The count per column. Call this only after an action on ``table`` has ended."""
-        observed = self._observation.get if self._names else {}
-        return {name: observed.get(name, 0) for name in self._names}
+        try:
+            return self._observation.get if self._names else {}
+        except Py4JJavaError:
+            # Spark drops the counting step from a plan once it knows that no row reaches it, and has nothing to report.
+            return dict.fromkeys(self._names, 0)
 
 
 def missingness(
@@ -108,7 +112,7 @@ def column_profile(table: DataFrame) -> DataFrame:
     no_rows = table.sparkSession.range(0, len(table.columns), 1, 1).selectExpr("int(id) AS _position", "0L AS _count")
     return (
         counts.unionByName(no_rows, allowMissingColumns=True)
-        .groupBy(F.get(F.lit(table.columns), "_position").alias("column_name"))
+        .groupBy(name_at(table.columns, "_position").alias("column_name"))
         .agg(
             *expressions(
                 "sum(_count) AS n_rows", "sum(IF(_value IS NULL, 0, _count)) AS n_filled", "count(_value) AS n_distinct"

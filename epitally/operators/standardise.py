@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.design import Grouping, RateDesign, RateScale, Strata, group_name, grouping_columns
-from epitally.functions.columns import expressions, require_columns
+from epitally.functions.columns import expressions, name_at, require_columns
 from epitally.functions.labels import OVERALL, SEPARATOR
 from epitally.functions.statistics import poisson_lower, poisson_upper
 from epitally.operators.counting import count_cases
@@ -92,7 +92,7 @@ def band_population(census: DataFrame, bands: AgeBands = AgeBands()) -> DataFram
             "CASE sex WHEN 'Female' THEN 'F' WHEN 'Male' THEN 'M' END AS sex",
             "bigint(headcount) AS headcount",
         )
-        .withColumn("age_category", F.get(F.lit(list(bands.labels)), F.expr(f"CASE {band} END")))
+        .withColumn("age_category", name_at(bands.labels, f"CASE {band} END"))
         .where("age_category IS NOT NULL AND sex IS NOT NULL")
         .groupBy("age_category", "sex")
         .agg(F.expr("sum(headcount) AS weight"))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import expressions
@@ -12,7 +12,7 @@ from epitally.functions.formatting import count_with_percent, decimal_text
 from epitally.functions.labels import MISSING_WORDS
 from epitally.operators import describe
 from epitally.session import run_together
-from epitally.sources.tables import materialise
+from epitally.sources.tables import listed_rows, materialise, single_row
 
 # The rows of a numeric variable and the statistics that each shows.
 _NUMERIC_ROWS = {
@@ -58,27 +58,26 @@ def format_table(cohort: DataFrame, layout: TableOne) -> DataFrame:
     return reduce(DataFrame.unionByName, run_together(cohort.sparkSession, *parts))
 
 
-def csv_lines(table: DataFrame, layout: TableOne) -> DataFrame:
-    """The result of ``format_table`` as the ordered lines of a CSV file for print, headers included.
+def printed_rows(table: DataFrame, layout: TableOne) -> DataFrame:
+    """The result of ``format_table`` as ordered rows of text cells for print, starting with the header rows.
 
     Only a variable's first row shows its name, its missing values and its p-value.
     """
     cells = expressions("IF(leads, variable_name, NULL)", "level_name")
-    headers = [["Group", "Subgroup"]]
+    headers: list[list[str | None]] = [["Group", "Subgroup"]]
     for side in layout.sides:
         cells += expressions(f"IF(leads, {side}_missing, NULL)", f"{side}_count")
         headers[0] += ["Missing", "Count"]
     if layout.group is not None:
         cells.append(F.when(F.expr("leads"), decimal_text("p_value", decimals=layout.decimals)))
         first, second = layout.groups
-        headers = [["", "", f"Group_{first}", "", f"Group_{second}", "", ""], [*headers[0], "pvalue"]]
+        headers = [[None, None, f"Group_{first}", None, f"Group_{second}", None, None], [*headers[0], "pvalue"]]
 
     position = F.array_position(F.lit([*layout.categorical, *layout.numeric]), F.expr("variable_name"))
-    body = table.select(position.alias("position"), "level_name", _csv_line(cells).alias("line"))
-    header_lines = F.array(*(_csv_line([F.lit(cell) for cell in header]) for header in headers))
-    head = table.sparkSession.range(0, 1, 1, 1).select(F.posexplode(header_lines).alias("position", "line"))
-    head = head.withColumn("position", F.expr(f"position - {len(headers)}"))
-    return body.unionByName(head, allowMissingColumns=True).orderBy("position", "level_name").select("line")
+    body = table.select((position + len(headers)).alias("position"), "level_name", F.array(*cells).alias("cells"))
+    head = single_row(table.sparkSession).select(F.posexplode(F.lit(headers)).alias("position", "cells"))
+    rows = body.unionByName(head, allowMissingColumns=True).orderBy("position", "level_name")
+    return rows.selectExpr(*(f"cells[{n}] AS cell_{n}" for n in range(len(cells))))
 
 
 def _categorical_rows(cohort: DataFrame, layout: TableOne) -> DataFrame:
@@ -106,7 +105,7 @@ def _categorical_rows(cohort: DataFrame, layout: TableOne) -> DataFrame:
 
 def _numeric_rows(cohort: DataFrame, layout: TableOne) -> DataFrame:
     summary = materialise(describe.numeric_summary(cohort, layout.numeric, layout.group))
-    rows = describe.variable_rows(cohort.sparkSession, layout.numeric)
+    rows = listed_rows(cohort.sparkSession, variable_name=layout.numeric)
     if layout.group is not None:
         rows = describe.t_tests(summary, layout.numeric, layout.groups)
     rows = rows.select("*", F.posexplode(F.lit(list(_NUMERIC_ROWS))).alias("_row", "level_name"))
@@ -124,8 +123,3 @@ def _numeric_rows(cohort: DataFrame, layout: TableOne) -> DataFrame:
 def _result_columns(rows: DataFrame, layout: TableOne) -> DataFrame:
     texts = [f"{side}_{text}" for side in layout.sides for text in ("missing", "count")]
     return rows.selectExpr("variable_name", "level_name", *texts, *(["p_value"] if layout.groups else []), "leads")
-
-
-def _csv_line(cells: Sequence[Column]) -> Column:
-    options = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return F.to_csv(F.struct(*cells), options)

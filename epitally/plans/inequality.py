@@ -1,7 +1,6 @@
 """Jobs that standardise rates for age and sex, and compare subgroups on that equal footing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epitally.design import RateDesign
 from epitally.operators import disparity
@@ -16,7 +15,7 @@ from epitally.operators.standardise import (
 )
 from epitally.plans import standard
 from epitally.sources.outputs import OutputFolder
-from epitally.sources.tables import materialise, read_table
+from epitally.sources.tables import listed_rows, materialise, read_table
 from epitally.study import results
 
 
@@ -34,7 +33,7 @@ def standardised_rates(
     """
     out = OutputFolder(spark, out_dir)
     if not from_stored:
-        return results.STANDARDISED.store(out, standardise_patients(spark, data_dir))
+        return results.STANDARDISED.store(out, standard.standardise_patients(spark, data_dir))
     strata = strata_of_crude(results.CRUDE.load(out), standard.BREAKDOWNS)
     census = read_table(spark, data_dir, "standard_population")
     return results.STANDARDISED.store(out, standardise(strata, census, standard.BREAKDOWNS))
@@ -46,13 +45,13 @@ def disparity_scores(spark: SparkSession, data_dir: str, out_dir: str | None = N
     With ``from_stored`` the standardised tables in ``out_dir`` are used instead of the cohort.
     """
     out = OutputFolder(spark, out_dir)
-    rates = results.STANDARDISED.load(out) if from_stored else standardise_patients(spark, data_dir)
+    rates = results.STANDARDISED.load(out) if from_stored else standard.standardise_patients(spark, data_dir)
     return results.write_scores(out, rates, disparity.Comparison(), standard.BOTH_METRICS.dates)
 
 
 def mean_ratios_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How far the subgroups of each grouping typically lie from the overall rate on each date, across conditions."""
-    ratios = disparity.ratios_to_overall(materialise(standardise_patients(spark, data_dir)))
+    ratios = disparity.ratios_to_overall(materialise(standard.standardise_patients(spark, data_dir)))
     means = disparity.mean_ratios(ratios)
     results.write_mean_ratios(OutputFolder(spark, out_dir), means, standard.BOTH_METRICS.dates)
     return means
@@ -62,7 +61,7 @@ def practice_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each practice's standardised prevalence on 1 July 2003, scored against the cohort's, to find unusual practices."""
     design = RateDesign(prevalence=standard.LAST_MID_YEAR)
     method = Standardisation({"Overall": (), "practice": "practice_id"})
-    rates = materialise(standardise_patients(spark, data_dir, design, method))
+    rates = materialise(standard.standardise_patients(spark, data_dir, design, method))
     scores = disparity.with_scores(disparity.ratios_to_overall(rates))
     return scores.selectExpr("condition_name", "subgroup AS practice_id", "rate", "dsr_var", "ratio", "z_score")
 
@@ -74,8 +73,7 @@ def deprivation_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     method = Standardisation({"Overall": (), "deprivation": "imd_quintile"})
     rates = standardise_cohort(with_quintile(patients), census, design, method)
     # A year in which neither fifth has a rate still gets its row.
-    every_year = spark.range(0, 1, 1, 1).select(F.explode(F.lit(condition_columns(patients))).alias("condition_name"))
-    every_year = every_year.withColumn("period_date", F.explode(F.lit(design.dates)))
+    every_year = listed_rows(spark, condition_name=condition_columns(patients), period_date=design.dates)
     most, *_, least = Quintiles().labels
     gaps = disparity.contrast_subgroups(
         rates.unionByName(every_year, allowMissingColumns=True), most, least, every_year.columns
@@ -83,13 +81,3 @@ def deprivation_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.selectExpr(
         *every_year.columns, "first_rate AS rate_most", "second_rate AS rate_least", "ratio", "ratio_lower", "ratio_upper"
     )
-
-
-def standardise_patients(
-    spark: SparkSession,
-    data_dir: str,
-    design: RateDesign = standard.BOTH_METRICS,
-    method: Standardisation = standard.BREAKDOWNS,
-) -> DataFrame:
-    """The patients' standardised rates with their case counts, not yet stored."""
-    return standardise_cohort(*standard.read_tables(spark, data_dir, "patients", "standard_population"), design, method)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epitally.design import RateDesign, Strata
 from epitally.functions.parsing import parse_date
 from epitally.operators import regression
+from epitally.operators.conditions import condition_columns
 from epitally.operators.counting import count_cases
 from epitally.operators.derive import Quintiles, with_quintile
 from epitally.operators.propensity import Traits, fit_propensity, score_propensity
@@ -15,7 +16,7 @@ from epitally.operators.versions import distinct_patients
 from epitally.plans import standard
 from epitally.session import run_together
 from epitally.sources.outputs import OutputFolder
-from epitally.sources.tables import materialise, read_table
+from epitally.sources.tables import listed_rows, materialise, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +40,8 @@ def adjusted_rate_ratios(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     cohort = with_quintile(read_table(spark, data_dir, "patients").where("sex IN ('F', 'M')"))
     cells = Strata.of_columns(*standard.AGE_SEX, "imd_quintile", as_given=True)
-    counts = count_cases(cohort, standard.YEARLY_INCIDENCE, cells)
+    every_condition = listed_rows(spark, condition_name=condition_columns(cohort))
+    counts = count_cases(cohort, standard.YEARLY_INCIDENCE, cells).unionByName(every_condition, allowMissingColumns=True)
     fits = regression.fit_rate_ratios(counts, ["condition_name"], "imd_quintile", Quintiles().labels, standard.AGE_SEX)
     return _store_fits(OutputFolder(spark, out_dir), "rate_ratios", fits)
 
@@ -50,6 +52,8 @@ def exposure_propensity(spark: SparkSession, data_dir: str, out_dir: str | None
     exposed = F.isnotnull(parse_date("bd_type_2_diabetes")).alias("exposed")
     traits = [*BASELINE_TRAITS.categorical, *BASELINE_TRAITS.banded]
     patients = materialise(distinct_patients(read_table(spark, data_dir, "patients").select("patient_id", exposed, *traits)))
+    if patients.isEmpty():
+        return patients.selectExpr("patient_id", "exposed", "double(NULL) AS propensity")
     model = fit_propensity(patients, "exposed", BASELINE_TRAITS)
     scores = score_propensity(model, patients).select("patient_id", "exposed", "propensity")
     return run_together(

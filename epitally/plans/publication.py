@@ -11,7 +11,6 @@ from epitally.operators.disclosure import summarise_suppression
 from epitally.operators.rates import crude_rates, rate_table, with_denominator
 from epitally.operators.standardise import Standardisation, standardise, with_case_counts
 from epitally.plans import standard
-from epitally.plans.inequality import standardise_patients
 from epitally.sources.outputs import OutputFolder
 from epitally.sources.tables import materialise, read_table
 from epitally.study import results
@@ -41,7 +40,7 @@ def publish_standardised_rates(
     if from_stored:
         rates = with_case_counts(results.STANDARDISED.load(out), results.CRUDE.load(out), standard.BREAKDOWNS)
     else:
-        rates = standardise_patients(spark, data_dir)
+        rates = standard.standardise_patients(spark, data_dir)
     return results.PUBLISHED_STANDARDISED.store(out, results.publishable_standardised(rates))
 
 

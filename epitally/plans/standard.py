@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.design import Calendar, RateDesign, Strata
-from epitally.operators.standardise import Standardisation
+from epitally.operators.standardise import Standardisation, standardise_cohort
 from epitally.session import run_together
 from epitally.sources.lookups import LookupFile
 from epitally.sources.tables import read_table, table_path
@@ -79,3 +79,10 @@ def linked_sources(data_dir: str) -> LinkedSources:
     """The data folder's two extracts and its list of moved practices."""
     gold, aurum, moves = (table_path(data_dir, name) for name in LINKED_TABLES)
     return LinkedSources(gold, aurum, LookupFile(moves))
+
+
+def standardise_patients(
+    spark: SparkSession, data_dir: str, design: RateDesign = BOTH_METRICS, method: Standardisation = BREAKDOWNS
+) -> DataFrame:
+    """The patients' standardised rates with their case counts, not yet stored."""
+    return standardise_cohort(*read_tables(spark, data_dir, "patients", "standard_population"), design, method)

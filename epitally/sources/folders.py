@@ -46,6 +46,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def claim(spark: SparkSession, folder: str, fingerprint: str) -> None:
+    """Reserve a folder for the state of one set of settings, and refuse one that holds the state of another."""
+    marker = f"_SETTINGS_{fingerprint}"
+    claims = [name for name in child_names(spark, folder) if name.startswith("_SETTINGS_")]
+    if not claims:
+        create_marker(spark, f"{folder}/{marker}")
+    elif claims != [marker]:
+        raise ValueError(f"{folder} holds counts that were made with other settings; use a new folder")
+
+
 class WorkFolder:
     """A folder that a run makes for its own intermediate results: the only kind that the library ever removes."""
 

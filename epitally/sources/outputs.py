@@ -34,9 +34,9 @@ class OutputFolder:
         """Store a CSV table and return it as stored."""
         return tables.write_csv(table, self.path(name), partition_by)
 
-    def write_lines(self, name: str, lines: DataFrame) -> None:
-        """Store a table of one text column as plain lines, in the table's order."""
-        lines.write.mode("overwrite").text(self.path(name))
+    def write_sheet(self, name: str, cells: DataFrame) -> None:
+        """Store rows that bring their own headers as CSV, in their order."""
+        tables.write_csv(cells, self.path(name), header=False)
 
     def read_parquet(self, name: str) -> DataFrame:
         """A stored Parquet table."""
@@ -44,8 +44,11 @@ class OutputFolder:
 
     def read_csv(self, name: str, types: Mapping[str, str]) -> DataFrame:
         """The stated columns of a stored CSV table, found by their headers and given their types."""
-        stored = tables.read_csv(self.spark, self.finished_path(name))
-        require_columns(stored, types, f"the table at {self.path(name)}")
+        path = self.finished_path(name)
+        # A partitioned table without rows has no files, and so no header to read.
+        headerless = None if folders.first_data_file(self.spark, path) else ", ".join(f"{quote(field)} STRING" for field in types)
+        stored = tables.read_csv(self.spark, path, headerless)
+        require_columns(stored, types, f"the table at {path}")
         return stored.selectExpr(*(f"CAST({quote(field)} AS {kind}) AS {quote(field)}" for field, kind in types.items()))
 
     def finished_path(self, name: str) -> str:

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Sequence
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +17,8 @@ PARQUET = "parquet"
 
 # RFC 4180 quoting, and no trimming. Null is written as nothing at all and the empty string as "".
 _CSV_DIALECT = {
-    "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -62,24 +62,36 @@ def table_format(spark: SparkSession, path: str) -> str:
 
 def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at the path, and return it as stored."""
-    table.write.mode("overwrite").options(partitionOverwriteMode="static").partitionBy(*partition_by).parquet(path)
+    _replacing(table, partition_by).parquet(path)
     return _in_order_of(table, table.sparkSession.read.schema(table.schema).parquet(path))
 
 
-def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = (), header: bool = True) -> DataFrame:
     """Replace the CSV table at the path, a folder of files with a header each, and return it as stored."""
-    writer = table.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(
-        **_CSV_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_CSV_FILE, partitionOverwriteMode="static"
-    ).csv(path)
-    return _in_order_of(table, read_csv(table.sparkSession, path, table.schema))
+    writer = _replacing(table, partition_by).options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
+    writer.csv(path, header=header, lineSep="\n")
+    return _in_order_of(table, read_csv(table.sparkSession, path, table.schema, header))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True) -> DataFrame:
     """A table written by ``write_csv``, value for value; all text if no schema is stated."""
     # Spark reads "" as null unless null is given another spelling, so it is given one that no value has.
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(path, schema=schema)
+    return reader.csv(path, schema=schema, header=header)
+
+
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, to select constants and generators from."""
+    return spark.range(0, 1, numPartitions=1).drop("id")
+
+
+def listed_rows(spark: SparkSession, **values: Sequence) -> DataFrame:
+    """A tiny table with every combination of the listed values, such as the keys that a result must always have."""
+    rows = single_row(spark)
+    for name, listed in values.items():
+        array = F.lit(list(listed)) if listed else F.expr("CAST(array() AS ARRAY<STRING>)")
+        rows = rows.withColumn(name, F.explode(array))
+    return rows
 
 
 def materialise(table: DataFrame) -> DataFrame:
@@ -106,6 +118,11 @@ def fingerprint(*settings: object) -> str:
     return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
 
 
+def _replacing(table: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that replaces all partitions of a table, also in a session that would keep those without new rows."""
+    return table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+
+
 def _ending(path: str) -> str:
     return PurePosixPath(path.removesuffix(".gz")).suffix[1:].lower()
 

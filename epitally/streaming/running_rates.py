@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from epitally.design import RateDesign, Strata
 from epitally.incremental.corrections import CorrectedCounts
 from epitally.operators.counting import CaseCounter
+from epitally.sources.folders import claim
 from epitally.sources.outputs import OutputFolder
 from epitally.sources.snapshots import Snapshots
 from epitally.sources.tables import fingerprint
@@ -33,13 +34,13 @@ class RunningRates:
     ) -> StreamingQuery:
         """Count arriving cohort rows, each once.
 
-        The state is one row of sums per cell and condition, so it does not grow with the patients. A run with another
-        design cannot use that state, and starts again from the first file.
+        The state is one row of sums per cell and condition, so it does not grow with the patients.
         """
         counter = CaseCounter(rows, design)
+        claim(rows.sparkSession, self._progress, fingerprint(design, counter.conditions, strata.columns))
         writer = counter.tally(rows, strata.columns).writeStream.outputMode("complete")
         writer = writer.foreachBatch(lambda tallies, _: self.replace(counter.finish(tallies, strata)))
-        return schedule.start(writer, f"{self._progress}/{fingerprint(design, counter.conditions, strata.columns)}")
+        return schedule.start(writer, self._progress)
 
     def follow_updates(self, updates: DataFrame, counts: CorrectedCounts, schedule: Schedule = Schedule()) -> StreamingQuery:
         """Correct stored counts by arriving updates. A batch that is replayed after a stop changes nothing twice."""

@@ -17,7 +17,7 @@ from epitally.session import run_together
 from epitally.sources import folders
 from epitally.sources.extracts import read_extract
 from epitally.sources.outputs import OutputFolder
-from epitally.sources.tables import files_signature, fingerprint
+from epitally.sources.tables import files_signature, fingerprint, single_row
 from epitally.study.process import REJECTED_LINES
 from epitally.study.results import CRUDE
 from epitally.study.settings import Batching
@@ -55,7 +55,7 @@ class BatchedCohort:
         strata = [name for name in Strata.of_groupings(groupings).columns if has_column(self._cohort, name)]
         # The datasets lie inside the table that lists them, so replacing that list retires all earlier ones.
         contents = F.posexplode(F.lit([", ".join(batch) for batch in self.batches]).cast("array<string>"))
-        self._out.write_csv(COLUMN_FILES, self._out.spark.range(0, 1, 1, 1).select(contents.alias("batch_id", "conditions")))
+        self._out.write_csv(COLUMN_FILES, single_row(self._out.spark).select(contents.alias("batch_id", "conditions")))
 
         def write(batch_id: int) -> DataFrame:
             names = dict.fromkeys([*follow_up.columns, *self.batches[batch_id], *strata])

@@ -20,6 +20,7 @@ from epitally.session import run_together
 from epitally.sources.extracts import read_extract
 from epitally.sources.lookups import read_lookup
 from epitally.sources.outputs import OutputFolder
+from epitally.sources.tables import single_row
 from epitally.study.settings import ConditionChoice, Processing, RecordLink
 
 logger = logging.getLogger(__name__)
@@ -76,7 +77,7 @@ def report_unreadable(out: OutputFolder, counts: Mapping[str, int]) -> None:
         logger.warning("unreadable dates were taken as absent: %s", {name: n for name, n in counts.items() if n})
     if counts:
         cells = (cell for name, n in counts.items() for cell in (F.lit(name), F.expr(f"{n:d}L")))
-        rows = out.spark.range(0, 1, 1, 1).select(F.stack(F.lit(len(counts)), *cells))
+        rows = single_row(out.spark).select(F.stack(F.lit(len(counts)), *cells))
         out.write_csv(UNREADABLE_DATES, rows.toDF("column_name", "n_unreadable"))
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -46,10 +47,12 @@ def compare(out: OutputFolder, study: Study) -> None:
 def censor(out: OutputFolder, study: Study) -> None:
     """Write copies of the rate tables without small counts to the publication folder."""
     crude, threshold = results.CRUDE.load(out), study.censoring.threshold
-    results.PUBLISHED_CRUDE.store(out, results.publishable_crude(crude, threshold))
+    writes = [partial(results.PUBLISHED_CRUDE.store, out, results.publishable_crude(crude, threshold))]
     if study.censoring.standardised:
         counted = with_case_counts(results.STANDARDISED.load(out), crude, study.standardisation)
-        results.PUBLISHED_STANDARDISED.store(out, results.publishable_standardised(counted, threshold))
+        censored = results.publishable_standardised(counted, threshold)
+        writes.append(partial(results.PUBLISHED_STANDARDISED.store, out, censored))
+    run_together(out.spark, *writes)
 
 
 def report(out: OutputFolder, study: Study) -> None:

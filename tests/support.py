@@ -1,13 +1,51 @@
-"""Comparing tables, and running DuckDB statements over a data folder."""
+"""Making and comparing small tables, and running DuckDB statements over a data folder."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import csv
+import io
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def table(spark: SparkSession, schema: str, values: Sequence) -> DataFrame:
+    """A small table from tuples or, for a single column, from plain values."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, value if len(fields) > 1 else [value], strict=True)) for value in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, values: Sequence) -> list:
+    """An expression's result for each of the values, in order."""
+    return [row[0] for row in table(spark, schema, values).select(expression).collect()]
+
+
+def near(values: Sequence[float | None], tolerance: float) -> list:
+    """A list that equals the values within a relative tolerance, and equals None only where they are None."""
+    return [None if value is None else pytest.approx(value, rel=tolerance, abs=0) for value in values]
+
+
+def csv_rows(folder: str | Path) -> list[list[str]]:
+    """The rows of a folder's CSV files in file order, as another tool would read them."""
+    found = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            found += csv.reader(file)
+    return found
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -21,7 +59,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows in any order. Doubles may differ by the relative tolerance."""
-    actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
+    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
@@ -35,13 +73,13 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             equal |= close & np.array([(a is None) == (b is None) for a, b in zip(left, right, strict=True)], dtype=bool)
         if not equal.all():
             row = int(np.argmin(equal))
-            got, wanted = (table.slice(row, 1).to_pylist()[0] for table in (actual, expected))
+            got, wanted = (side.slice(row, 1).to_pylist()[0] for side in (actual, expected))
             raise AssertionError(f"{np.count_nonzero(~equal)} value(s) of {name} differ, first\n{got}\n{wanted}")
 
 
-def rows(table: DataFrame, *names: str) -> list[tuple]:
+def rows(result: DataFrame, *names: str) -> list[tuple]:
     """The table's rows, or their named columns, as sorted tuples with nulls first."""
-    found = (table.select(*names) if names else table).collect()
+    found = (result.select(*names) if names else result).collect()
     return sorted(map(tuple, found), key=lambda row: [(value is not None, value) for value in row])
 
 
