@@ -1,4 +1,4 @@
-"""Safe references to columns whose names hold colons, dots, spaces or commas."""
+"""Naming and checking columns, also those whose names hold colons, dots, spaces or commas."""
 
 from collections.abc import Iterable, Mapping
 

@@ -68,7 +68,7 @@ def blank_as_null(name: str) -> Column:
 
 def strip(text: Column) -> Column:
     """The text without white space of any kind, or a byte order mark, at either end."""
-    return F.regexp_replace(text, r"(?U)^[\s﻿]+|\s+\z", "")
+    return F.regexp_replace(text, r"(?U)^[\s\ufeff]+|\s+\z", "")
 
 
 def _shape(date_format: str) -> str:

@@ -1,7 +1,7 @@
 """Maximum likelihood for a Poisson model of a few dozen aggregated cells, run inside Spark tasks.
 
-Cases have the mean ``exposure * a[stratum] * exp(covariates @ slopes)``. For given slopes the best ``a`` of each stratum
-is known in closed form, so Newton's method only has to move the slopes.
+Cases have the mean ``exposure * a[stratum] * exp(covariates @ slopes)``. For given slopes the best ``a`` of each
+stratum is known in closed form, so Newton's method only has to move the slopes.
 """
 
 from typing import NamedTuple

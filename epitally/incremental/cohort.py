@@ -17,10 +17,12 @@ class UpdatedCohort:
 
     def merge(self, updates: DataFrame) -> None:
         """Store a new table with the updates applied. The earlier table stays current until that is complete."""
-        stored = self._snapshots.current()
-        before = stored.read_parquet(_VERSIONS) if stored else versions.first_versions(self._original)
+        if stored := self._snapshots.current():
+            merged = versions.patch_versions(stored.read_parquet(_VERSIONS), updates)
+        else:
+            merged = versions.apply_updates(versions.first_versions(self._original), updates)
         with self._snapshots.next_version() as version:
-            version.write_parquet(_VERSIONS, versions.apply_updates(before, updates))
+            version.write_parquet(_VERSIONS, merged)
 
     def patients(self) -> DataFrame:
         """One row per current patient, with the ``update_id`` that it comes from."""

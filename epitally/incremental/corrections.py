@@ -17,14 +17,15 @@ _UPDATES = "updates"
 class CorrectedCounts:
     """The counts of a cohort's distinct patients, with all updates so far applied.
 
-    The cohort is counted once. After that only changed patients are: their old row with weight -1 and their new row with
-    weight +1. Counts are whole numbers, so the result is exactly that of counting anew. The cohort is not rewritten
-    either; it is only searched for the rows being replaced. Each patient's winning update is committed together with
-    the counts, which is what makes a repeated or stale update change nothing.
+    The cohort is counted once. After that only changed patients are: their old row with weight -1 and their new row
+    with weight +1. Counts are whole numbers, so the result is exactly that of counting anew. The cohort is not
+    rewritten either; each load only searches it for the rows being replaced. Each patient's winning update is
+    committed together with the counts, which is what makes a repeated or stale update change nothing.
     """
 
     def __init__(self, cohort: DataFrame, root: str, design: RateDesign, strata: Strata = WHOLE_COHORT) -> None:
         self._cohort = cohort
+        self._originals = versions.first_versions(cohort)
         self._snapshots = Snapshots(cohort.sparkSession, root)
         self._design = design
         self._strata = strata
@@ -41,18 +42,10 @@ class CorrectedCounts:
         """Take in one load of updates."""
         self.start()
         stored = self._snapshots.require_current()
-        originals = versions.first_versions(self._cohort)
-        applied = stored.read_parquet(_UPDATES) if stored.has(_UPDATES) else originals.limit(0)
+        applied = stored.read_parquet(_UPDATES) if stored.has(_UPDATES) else self._originals.limit(0)
         with self._snapshots.next_version() as version:
             winners = version.write_parquet(_UPDATES, versions.apply_updates(applied, updates))
-            arriving = winners.where("changed")
-            ids = arriving.select(versions.PATIENT)
-            leaving = versions.apply_updates(
-                *(join_lookup(rows, ids, [versions.PATIENT], "left_semi") for rows in (originals, applied))
-            )
-            signed = versions.current_patients(arriving).selectExpr("*", "1 AS _change")
-            signed = signed.unionByName(versions.current_patients(leaving).selectExpr("*", "-1 AS _change"))
-            correction = count_cases(signed, self._design, self._strata, "_change").selectExpr("*", "true AS is_correction")
+            correction = self._correction(winners.where("changed"), applied).selectExpr("*", "true AS is_correction")
             version.write_parquet(_COUNTS, add_counts(stored.read_parquet(_COUNTS), correction))
 
     def original(self) -> DataFrame:
@@ -64,5 +57,13 @@ class CorrectedCounts:
         counts = add_counts(self._stored_counts().drop("is_correction"))
         return counts.where("n_rows > 0") if self._strata.keys else counts
 
+    def _correction(self, arriving: DataFrame, applied: DataFrame) -> DataFrame:
+        """The counts of the arriving versions, less those of the original or earlier updated rows that they replace."""
+        ids = arriving.select(versions.PATIENT)
+        earlier = (join_lookup(rows, ids, [versions.PATIENT], "left_semi") for rows in (self._originals, applied))
+        leaving = versions.current_patients(versions.apply_updates(*earlier)).selectExpr("*", "-1 AS _change")
+        entering = versions.current_patients(arriving).selectExpr("*", "1 AS _change")
+        return count_cases(entering.unionByName(leaving), self._design, self._strata, weight="_change")
+
     def _stored_counts(self) -> DataFrame:
         return self._snapshots.require_current().read_parquet(_COUNTS)

@@ -20,7 +20,9 @@ class DeliveryCounts:
     Earlier deliveries' rows are never read again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, design: RateDesign, delivery: str, by: tuple[str, ...] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, design: RateDesign, delivery: str, by: tuple[str, ...] = ()
+    ) -> None:
         self._snapshots = Snapshots(spark, root)
         self._design = design
         self._delivery = delivery
@@ -33,8 +35,8 @@ class DeliveryCounts:
         if stored := self._snapshots.current():
             sums = materialise(sums)
             arrived = sums.select(column(self._delivery).alias("_arrived")).distinct()
-            others = stored.read_parquet(_SUMS).join(arrived, F.expr(f"{quote(self._delivery)} <=> _arrived"), "left_anti")
-            sums = sums.unionByName(others)
+            same_delivery = F.expr(f"{quote(self._delivery)} <=> _arrived")
+            sums = sums.unionByName(stored.read_parquet(_SUMS).join(arrived, same_delivery, "left_anti"))
         with self._snapshots.next_version() as version:
             version.write_parquet(_SUMS, sums)
 

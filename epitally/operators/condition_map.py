@@ -17,6 +17,7 @@ logger = logging.getLogger(__name__)
 MOST_MAPPED_NAMES = 100_000
 
 _SYSTEMS = ("gold", "aurum")
+_FRAGMENT_PREFIX = "(BD_MEDI:)?(CPRDAURUM_)?(CPRD_)?"
 
 
 def normalise_map(entries: DataFrame) -> DataFrame:
@@ -28,11 +29,8 @@ def normalise_map(entries: DataFrame) -> DataFrame:
     named = entries.withColumn("short_name", strip(F.expr("paper_short_name"))).where("short_name <> ''")
     trimmed = last_entries(named, "short_name", _SYSTEMS).withColumns({name: strip(F.expr(name)) for name in _SYSTEMS})
     fragments = (rf"nullif(regexp_replace({name}, r':[0-9]+\z', ''), '') AS {name}_fragment" for name in _SYSTEMS)
-    keys = (
-        f"""nullif(upper(replace(regexp_replace({name}_fragment, '^(BD_MEDI:)?(CPRDAURUM_)?(CPRD_)?', ''), '_', '')), '')
-            AS {name}_key"""
-        for name in _SYSTEMS
-    )
+    bodies = {name: f"regexp_replace({name}_fragment, '^{_FRAGMENT_PREFIX}', '')" for name in _SYSTEMS}
+    keys = (f"nullif(upper(replace({body}, '_', '')), '') AS {name}_key" for name, body in bodies.items())
     return trimmed.selectExpr("short_name", *fragments).selectExpr("*", *keys)
 
 

@@ -6,10 +6,10 @@
 * In an incidence period from S up to N it is at risk if I < N, E >= S, and V is absent or (V >= S and V > I). It then
   contributes min(E, V, N) - max(I, S) days, and is a case if V < N, even after E.
 
-**Method.** Most patients lack most conditions, so the cohort is not multiplied by its conditions. Each patient gives one
-*baseline* onset row, which counts all their follow-up, and one onset row per recorded condition, which takes back the
-time lived with it. These are summed on the map side to the finest cells of the strata, so what is shuffled depends on
-the number of cells and not on the number of patients or on how unevenly they are spread. Only then is the baseline
+**Method.** Most patients lack most conditions, so the cohort is not multiplied by its conditions. Each patient gives
+one *baseline* onset row, which counts all their follow-up, and one onset row per recorded condition, which takes back
+the time lived with it. These are summed on the map side to the finest cells of the strata, so what is shuffled depends
+on the number of cells and not on the number of patients or on how unevenly they are spread. Only then is the baseline
 added to every condition and each cell to every grouping. All sums are whole numbers, so they are the same in any order.
 
 **Result.** One row per metric, condition, stratum and period, with
@@ -106,8 +106,8 @@ class PairCounter(CaseCounter):
     """Counts having both conditions of a pair, which begins with the later of their two records.
 
     Results name ``first_condition`` and ``second_condition``, the first not sorting after the second; a condition
-    paired with itself is that condition alone. A patient's pairs are made within their own row, from recorded conditions
-    only, so their number is bounded by the cohort's columns.
+    paired with itself is that condition alone. A patient's pairs are made within their own row, from recorded
+    conditions only, so their number is bounded by the cohort's columns.
     """
 
     def __init__(self, cohort: DataFrame, design: RateDesign) -> None:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.columns import has_column, is_text, quote, require_columns
+from epitally.functions.columns import has_column, is_text, require_columns
 from epitally.operators.joins import join_lookup, last_entries
 from epitally.operators.practice_moves import PRACTICE_PREFIX
 
@@ -57,4 +57,4 @@ def _link_practices(cohort: DataFrame, scores: DataFrame) -> DataFrame:
     cleaned = scores.selectExpr(
         f"'{PRACTICE_PREFIX}' || pracid AS practice_id", r"regexp_replace(imd, r'[^\p{L}\p{N}_]', '') AS imd_pracid"
     )
-    return join_lookup(cohort, cleaned, ["practice_id"]).selectExpr(*map(quote, cohort.columns), "imd_pracid")
+    return join_lookup(cohort, cleaned, ["practice_id"])

@@ -80,7 +80,9 @@ def recode(cohort: DataFrame, recodes: Recodes) -> DataFrame:
     return cohort
 
 
-def merge_earliest(cohort: DataFrame, merges: Merges, date_format: str = ISO_DATE, drop_inputs: bool = False) -> DataFrame:
+def merge_earliest(
+    cohort: DataFrame, merges: Merges, date_format: str = ISO_DATE, drop_inputs: bool = False
+) -> DataFrame:
     """Add composite conditions, given as ``{new column: input columns}``, dated by their earliest readable input.
 
     Merges apply in order, so one may build on another. A merge of a single column does nothing. ``drop_inputs`` drops

@@ -79,7 +79,7 @@ def numeric_summary(cohort: DataFrame, variables: Sequence[str], group: str | No
 
 
 def two_groups(summary: DataFrame, expected: Sequence[str] = ()) -> tuple[str, str]:
-    """The two groups of a summary: the expected ones in their order, then others by name. Any other number is refused."""
+    """The two groups of a summary: the expected ones first, then others by name. Any other number is refused."""
     found = sorted(row.group_label for row in summary.select("group_label").distinct().take(3))
     groups = list(dict.fromkeys([*expected, *found]))
     if len(groups) != 2:
@@ -128,7 +128,7 @@ def pearson_statistic(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def t_tests(summary: DataFrame, variables: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """For each variable of stored ``moments``, Student's test with pooled variance of the first mean minus the second."""
+    """For each variable of stored ``moments``, Student's pooled-variance test of the first mean minus the second."""
     first = F.expr("group_label") == two_groups(summary, groups)[0]
     sides = (
         summary.unionByName(listed_rows(summary.sparkSession, variable_name=variables), allowMissingColumns=True)
@@ -153,7 +153,10 @@ def t_tests(summary: DataFrame, variables: Sequence[str], groups: Sequence[str]
 
 
 def screen_conditions(
-    cohort: DataFrame, variables: Sequence[str], date_format: str = ISO_DATE, missing_words: Sequence[str] = MISSING_WORDS
+    cohort: DataFrame,
+    variables: Sequence[str],
+    date_format: str = ISO_DATE,
+    missing_words: Sequence[str] = MISSING_WORDS,
 ) -> DataFrame:
     """Pearson's statistic for ever having each condition against each variable, all from one pass over the cohort."""
     require_columns(cohort, variables, "the cohort")

@@ -1,7 +1,7 @@
 """Hiding small counts, and whatever was computed from them, before results are published.
 
-Each cell is judged on its own. No further cells are hidden to protect a hidden one; ``summarise_suppression`` shows where
-that leaves a count open to subtraction.
+Each cell is judged on its own. No further cells are hidden to protect a hidden one; ``summarise_suppression`` shows
+where that leaves a count open to subtraction.
 """
 
 from pyspark.sql import Column, DataFrame

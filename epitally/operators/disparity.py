@@ -53,7 +53,8 @@ def ratios_to_overall(rates: DataFrame, groups: Sequence[str] | None = None, sco
 
 def mean_ratios(ratios: DataFrame, by: Sequence[str] = GROUP_AND_DATE) -> DataFrame:
     """The geometric ``mean_ratio`` of the positive ratios in each group, and their number ``n_ratios``."""
-    return ratios.groupBy(*by).agg(geometric_mean("ratio").alias("mean_ratio"), F.expr("count_if(ratio > 0) AS n_ratios"))
+    mean = geometric_mean("ratio").alias("mean_ratio")
+    return ratios.groupBy(*by).agg(mean, F.expr("count_if(ratio > 0) AS n_ratios"))
 
 
 def dates_as_columns(means: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
@@ -64,7 +65,7 @@ def dates_as_columns(means: DataFrame, dates: Sequence[date] | None = None) -> D
 
 
 def with_scores(ratios: DataFrame, baseline: str = "overall_rate", alpha: float = 0.05) -> DataFrame:
-    """Add ``se_log_ratio``, ``z_score`` and the ratio's limits, setting the overall variance against the named column."""
+    """Add ``se_log_ratio``, ``z_score`` and the ratio's limits. The overall variance is set against ``baseline``."""
     errors = ratios.withColumn("se_log_ratio", log_ratio_error("rate", "dsr_var", baseline, "overall_var"))
     return errors.withColumns(ratio_inference("ratio", "se_log_ratio", alpha))
 
@@ -86,7 +87,7 @@ def score_subgroups(rates: DataFrame, comparison: Comparison = Comparison(), sco
 
 
 def contrast_subgroups(rates: DataFrame, first: str, second: str, by: Sequence[str], alpha: float = 0.05) -> DataFrame:
-    """Two subgroups side by side: ``first_rate``, ``second_rate`` and, if both are positive, their ratio with limits."""
+    """Two subgroups side by side: ``first_rate``, ``second_rate`` and, if both are positive, their ratio and limits."""
     figures = (
         F.max(F.when(F.expr("subgroup") == subgroup, F.expr(source))).alias(f"{side}_{figure}")
         for side, subgroup in (("first", first), ("second", second))

@@ -51,7 +51,7 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: M
 
 
 def approximate_quartiles(rows: DataFrame, by: Sequence[str], value: str, rank_error: float = 0.001) -> DataFrame:
-    """Per group the exact ``n``, ``min`` and ``max``, and ``q1``, ``median`` and ``q3`` within the given share of ranks.
+    """Per group the exact ``n``, ``min`` and ``max``, and ``q1``, ``median`` and ``q3`` within a share of the ranks.
 
     One pass with a mergeable sketch of fixed accuracy, for when there are too many groups or rows to rank.
     """

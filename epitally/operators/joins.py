@@ -14,17 +14,25 @@ BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 _SALTS = 32
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the files behind a table are small enough for a copy of it on every executor."""
+    return estimated_bytes(table) <= BROADCAST_LIMIT_BYTES
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join with a lookup that is much smaller than the rows.
 
     A lookup whose size is within the limit is broadcast, and the rows stay where they are. A larger one is repeated
     under several salts, which spreads the rows of a frequent key over as many tasks.
     """
-    if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted_rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {_SALTS}"))
-    salted_lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-    return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
+    if fits_broadcast(lookup):
+        joined = rows.join(F.broadcast(lookup), list(keys), how)
+    else:
+        salted_rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {_SALTS}"))
+        salted_lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+        joined = salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
+    added = joined.columns[len(rows.columns) :]
+    return joined.selectExpr(*map(quote, [*rows.columns, *added]))
 
 
 def last_entries(lookup: DataFrame, key: str, values: Sequence[str], order: str = "line_no") -> DataFrame:

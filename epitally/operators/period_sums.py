@@ -85,8 +85,8 @@ class PeriodSweep:
     """Marks only the periods in which a row starts and stops counting, and fills those between by a running sum.
 
     The cost per row is the same for twenty periods as for twenty thousand. A mark's ``_cases``, ``_days`` and
-    ``_at_risk`` belong to its own period; ``_rows``, ``_open`` and ``_affected`` carry over to all later ones. Period -1
-    is the time before the study.
+    ``_at_risk`` belong to its own period; ``_rows``, ``_open`` and ``_affected`` carry over to all later ones.
+    Period -1 is the time before the study.
     """
 
     keys: Sequence[str] = ("_incidence", "_period")

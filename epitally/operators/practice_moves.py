@@ -1,7 +1,6 @@
 """Linking two record systems without counting the patients of a practice that moved between them twice."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from epitally.functions.columns import expressions, require_columns
 from epitally.operators.joins import join_lookup, last_entries
@@ -55,7 +54,7 @@ def move_report(gold: DataFrame, aurum: DataFrame, moves: DataFrame) -> DataFram
 
 
 def link_counts(report: DataFrame) -> DataFrame:
-    """One row that sums a ``move_report`` up: how many listed practices occur in each system, in both and in neither."""
+    """A ``move_report`` in one row: how many listed practices occur in each system, in both and in neither."""
     return report.agg(
         *expressions(
             "count_if(n_gold > 0) AS n_mapped_gold",

@@ -53,7 +53,8 @@ def estimate_patients(rows: DataFrame, by: str, date_format: str = ISO_DATE) ->
         .groupBy("condition_name", "group_name", "subgroup")
         .agg(
             *expressions(
-                "sum(n_rows) AS n_rows", f"theta_sketch_estimate(theta_union_agg(_sketch, {_SKETCH_BITS})) AS n_patients"
+                "sum(n_rows) AS n_rows",
+                f"theta_sketch_estimate(theta_union_agg(_sketch, {_SKETCH_BITS})) AS n_patients",
             )
         )
     )

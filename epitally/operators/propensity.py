@@ -18,8 +18,8 @@ class Traits:
     """What a propensity model may look at.
 
     ``banded`` gives each numeric trait the width of its bands, so that no shape is assumed and wild values stay
-    harmless. The ``most_levels`` commonest levels get a coefficient; a rarer one leaves a patient's score to their other
-    traits. ``penalty`` shrinks coefficients a little, which keeps them finite for levels where all patients are alike.
+    harmless. The ``most_levels`` commonest levels get a coefficient; a rarer one leaves a patient's score to their
+    other traits. ``penalty`` shrinks coefficients a little, which keeps them finite where all patients are alike.
     """
 
     categorical: Sequence[str]
@@ -36,7 +36,8 @@ def fit_propensity(patients: DataFrame, exposed: str, traits: Traits) -> Pipelin
     """
     require_columns(patients, [exposed, *traits.categorical, *traits.banded], "the cohort")
     values = [f"string({quote(name)})" for name in traits.categorical]
-    values += [f"floor(try_cast({quote(name)} AS DOUBLE) / {width:f})" for name, width in traits.banded.items()]
+    for name, width in traits.banded.items():
+        values.append(f"floor(nanvl(try_cast({quote(name)} AS DOUBLE), NULL) / {float(width)!r}D)")
     levels = ", ".join(f"concat_ws('=', '{n}', {value})" for n, value in enumerate(values))
     describe = SQLTransformer(statement=f"SELECT *, array({levels}) AS _levels FROM __THIS__")
 

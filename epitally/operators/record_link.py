@@ -59,7 +59,7 @@ def link_records(
 
 
 def key_violations(gold: DataFrame, aurum: DataFrame, records: DataFrame, keys: LinkKeys = LinkKeys()) -> DataFrame:
-    """The ids that would break a one-to-one link with both extracts stacked, and how many versions their records have."""
+    """The ids that would break a one-to-one link with both extracts stacked, and their number of differing records."""
     patient, record = quote(keys.cohort), quote(keys.records)
     versions = records.groupBy(*map(quote, records.columns)).agg(F.expr("count(*) AS _copies"))
     counts = ("n_gold", "n_aurum", "n_hospital", "n_hospital_versions")

@@ -1,13 +1,15 @@
 """Keeping one current row per patient when rows are repeated, corrected and withdrawn.
 
-An update is a whole row with ``update_id``, ``recorded_at`` and ``withdrawn``. The latest ``recorded_at`` wins, then the
-highest ``update_id``. A table of *versions* keeps these columns, and keeps withdrawn patients too, so that a stale update
-that comes later still loses. Updates may therefore be applied in any order, in any number of loads, and more than once.
+An update is a whole row with ``update_id``, ``recorded_at`` and ``withdrawn``. The latest ``recorded_at`` wins, then
+the highest ``update_id``. A table of *versions* keeps these columns, and keeps withdrawn patients too, so that a stale
+update that comes later still loses. Updates may therefore be applied in any order, in several loads, and repeatedly.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epitally.functions.columns import quote, require_columns
+from epitally.operators.joins import fits_broadcast, join_lookup
 
 PATIENT = "patient_id"
 
@@ -23,7 +25,7 @@ def distinct_patients(cohort: DataFrame) -> DataFrame:
 def first_versions(cohort: DataFrame) -> DataFrame:
     """A cohort's rows as versions that are older than any update."""
     require_columns(cohort, [PATIENT], "the cohort")
-    return cohort.selectExpr("*", "NULL AS update_id", "NULL AS recorded_at", "false AS withdrawn")
+    return cohort.selectExpr("*", "bigint(NULL) AS update_id", "NULL AS recorded_at", "false AS withdrawn")
 
 
 def apply_updates(versions: DataFrame, updates: DataFrame) -> DataFrame:
@@ -37,6 +39,18 @@ def apply_updates(versions: DataFrame, updates: DataFrame) -> DataFrame:
     return _first_per_patient(candidates, f"{_NEWEST_FIRST}, changed")
 
 
+def patch_versions(versions: DataFrame, updates: DataFrame) -> DataFrame:
+    """As ``apply_updates``, for its own earlier result, which has each patient once.
+
+    If the updated ids can be broadcast, only their rows are shuffled and all other patients pass straight through.
+    """
+    ids = updates.select(PATIENT).distinct()
+    if not fits_broadcast(ids):
+        return apply_updates(versions, updates)
+    touched, untouched = (join_lookup(versions, ids, [PATIENT], how) for how in ("left_semi", "left_anti"))
+    return apply_updates(touched, updates).unionByName(untouched.withColumn("changed", F.lit(False)))
+
+
 def current_patients(versions: DataFrame) -> DataFrame:
     """The patients who have not withdrawn, each with the ``update_id`` that their row comes from."""
     return versions.where("NOT withdrawn").drop("recorded_at", "withdrawn", "changed")

@@ -38,7 +38,9 @@ def derive_quintile_and_age_group(spark: SparkSession, data_dir: str) -> DataFra
     return derived.select("patient_id", "imd_quintile", "age_binary")
 
 
-def validate_cohort_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+def validate_cohort_dates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Every missing, unreadable or inconsistent date of the cohort.
 
     Rows without usable follow-up are stored in ``quarantine``, and the others, with typed dates, in ``cohort``. With

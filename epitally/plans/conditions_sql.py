@@ -71,7 +71,8 @@ RESOLVED_CONDITION_PREVALENCE = with_rate(
     union(
         [
             f"""SELECT '{request}' AS requested_name, period_date, '{name.rpartition("__")[0]}' AS column_name,
-                       numerator, denominator FROM ({prevalence(spells("FROM gold_extract", [name]), "condition_name")})"""
+                       numerator, denominator
+                FROM ({prevalence(spells("FROM gold_extract", [name]), "condition_name")})"""
             for request, name in _RESOLVED.items()
         ]
     )

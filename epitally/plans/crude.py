@@ -52,7 +52,7 @@ def crude_rates_stage(
     groupings: Sequence[Grouping] = standard.GROUPINGS,
     batch_size: int = 10,
 ) -> DataFrame:
-    """Both crude tables, computed in batches of conditions. Started again after a stop, it keeps its finished batches."""
+    """Both crude tables, computed in batches of conditions. After a stop, it resumes from its finished batches."""
     out = OutputFolder(spark, out_dir)
     cohort = BatchedCohort(out, table_path(data_dir, "patients"), Batching(batch_size), design.conditions)
     return cohort.write_crude_rates(design, groupings)
@@ -75,7 +75,8 @@ def crude_rates_from_csv(
 def monthly_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """New cases per 100,000 person-months, by sex, in each month of 2000 to 2020."""
     design = RateDesign(incidence=replace(standard.TREND_YEARS, step=Step(months=1)))
-    return single_metric(crude_rates(read_table(spark, data_dir, "patients"), design, Strata.of_columns("sex")), INCIDENCE)
+    rates = crude_rates(read_table(spark, data_dir, "patients"), design, Strata.of_columns("sex"))
+    return single_metric(rates, INCIDENCE)
 
 
 def daily_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +104,9 @@ def prevalence_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     gold, aurum, moves = standard.read_tables(spark, data_dir, *standard.LINKED_TABLES)
     cohort = conditions.harmonise(link_sources(conditions.tidy_columns(gold), conditions.tidy_columns(aurum), moves))
     rates = crude_rates(cohort, standard.MID_YEAR_PREVALENCE, Strata.of_columns("source_name"))
-    cases, followed = (f"sum({n}) OVER (PARTITION BY condition_name, period_date)" for n in ("numerator", "denominator"))
-    ratio = f"try_divide(try_divide(numerator, denominator), try_divide({cases}, {followed})) AS ratio_to_linked"
+    both_sources = "OVER (PARTITION BY condition_name, period_date)"
+    linked = f"try_divide(sum(numerator) {both_sources}, sum(denominator) {both_sources})"
+    ratio = f"try_divide(try_divide(numerator, denominator), {linked}) AS ratio_to_linked"
     return single_metric(rates, PREVALENCE).drop(*LIMITS).selectExpr("*", ratio)
 
 

@@ -12,9 +12,9 @@ CRUDE_INCIDENCE = sql.with_limits(sql.incidence(_GROUPED, "condition_name, group
 CRUDE_PREVALENCE = sql.with_limits(sql.prevalence(_GROUPED, "condition_name, group_name, subgroup"))
 CRUDE_RATES_STAGE = sql.crude(_GROUPED)
 
-CRUDE_RATES_FROM_CSV = sql.crude(
-    sql.spells(sql.in_groups(["sex", "ethnicity", "age_category, sex"], PROCESS_CSV_EXTRACT), CSV_CONDITIONS, sql.day_first)
-)
+_CSV_ROWS = sql.in_groups(["sex", "ethnicity", "age_category, sex"], PROCESS_CSV_EXTRACT)
+
+CRUDE_RATES_FROM_CSV = sql.crude(sql.spells(_CSV_ROWS, list(CSV_CONDITIONS), sql.day_first))
 
 _MONTHS = """SELECT first_day::DATE AS period_date, (first_day + INTERVAL 1 MONTH)::DATE AS next_date
              FROM range(DATE '2000-01-01', DATE '2021-01-01', INTERVAL 1 MONTH) t(first_day)"""
@@ -37,20 +37,24 @@ _QUARTERS = """
     WITH RECURSIVE bounds(period_date) AS (
         SELECT DATE '2000-08-31'
         UNION ALL SELECT (period_date + INTERVAL 3 MONTH)::DATE FROM bounds WHERE period_date < DATE '2004-01-01')
-    SELECT period_date, (period_date + INTERVAL 3 MONTH)::DATE AS next_date FROM bounds WHERE next_date <= DATE '2004-01-01'"""
+    SELECT period_date, (period_date + INTERVAL 3 MONTH)::DATE AS next_date
+    FROM bounds WHERE next_date <= DATE '2004-01-01'"""
 
 MONTH_END_INCIDENCE = sql.with_rate(f"""
     SELECT condition_name, period_date, next_date, numerator, denominator
     FROM ({sql.incidence_sums(sql.spells(), "condition_name", _QUARTERS)})""")
 
-PRACTICE_INCIDENCE = sql.with_limits(sql.incidence(sql.spells(sql.labelled("practice_id")), "condition_name, practice_id"))
+PRACTICE_INCIDENCE = sql.with_limits(
+    sql.incidence(sql.spells(sql.labelled("practice_id")), "condition_name, practice_id")
+)
 
 _BY_SOURCE = sql.prevalence(sql.spells(PROCESS_LINKED_SOURCES, LINKED_CONDITIONS), "condition_name, source_name")
 _BOTH_SOURCES = sql.prevalence(sql.spells(PROCESS_LINKED_SOURCES, LINKED_CONDITIONS), "condition_name")
 
 PREVALENCE_BY_SOURCE = f"""
     SELECT own.*, own.rate / nullif(linked.rate, 0) AS ratio_to_linked
-    FROM ({sql.with_rate(_BY_SOURCE)}) own JOIN ({sql.with_rate(_BOTH_SOURCES)}) linked USING (condition_name, period_date)"""
+    FROM ({sql.with_rate(_BY_SOURCE)}) own
+    JOIN ({sql.with_rate(_BOTH_SOURCES)}) linked USING (condition_name, period_date)"""
 
 _HOSPITAL_SPELLS = sql.union(
     [
@@ -79,7 +83,8 @@ COMORBIDITY_PREVALENCE = f"""
         SELECT row_no, condition_name, recorded <= DATE '2003-07-01' AS has FROM ({_NUMBERED})
         WHERE DATE '2003-07-01' BETWEEN entered AND ended
         UNION ALL SELECT 0, unnest({list(sql.CONDITIONS)}), false)
-    SELECT * EXCLUDE (overall), 1e5 * numerator / nullif(denominator, 0) AS rate, rate / nullif(overall, 0) AS ratio_to_overall
+    SELECT * EXCLUDE (overall), 1e5 * numerator / nullif(denominator, 0) AS rate,
+           rate / nullif(overall, 0) AS ratio_to_overall
     FROM (SELECT a.condition_name AS given_condition, b.condition_name,
                  count(*) FILTER (a.has AND b.has) AS numerator, count(*) FILTER (a.has) AS denominator,
                  1e5 * count(*) FILTER (b.has) / nullif(count(*) FILTER (row_no > 0), 0) AS overall
@@ -88,7 +93,8 @@ COMORBIDITY_PREVALENCE = f"""
 _PAIR_SPELLS = f"""
     WITH singles AS MATERIALIZED (SELECT row_no, condition_name, entered, ended, recorded FROM ({_NUMBERED}))
     SELECT a.condition_name AS first_condition, b.condition_name AS second_condition, a.entered, a.ended,
-           CASE WHEN a.recorded >= b.recorded THEN a.recorded WHEN a.recorded < b.recorded THEN b.recorded END AS recorded
+           CASE WHEN a.recorded >= b.recorded THEN a.recorded
+                WHEN a.recorded < b.recorded THEN b.recorded END AS recorded
     FROM singles a JOIN singles b USING (row_no) WHERE a.condition_name < b.condition_name"""
 
 MULTIMORBIDITY_INCIDENCE = sql.with_limits(sql.incidence(_PAIR_SPELLS, "first_condition, second_condition"))

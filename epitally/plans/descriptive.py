@@ -63,7 +63,8 @@ def table1_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_association_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly ever having each condition depends on each demographic variable, on deprivation and on practice."""
-    return describe.screen_conditions(read_table(spark, data_dir, "patients"), [*DEMOGRAPHICS, "imd_decile", "practice_id"])
+    variables = [*DEMOGRAPHICS, "imd_decile", "practice_id"]
+    return describe.screen_conditions(read_table(spark, data_dir, "patients"), variables)
 
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def _pearson(rows: str, keys: str, is_case: str) -> str:
         WITH cells AS (
             SELECT {keys}, level_name, count(level_name) AS in_level,
                    unnest([true, false]) AS is_case,
-                   unnest([count(level_name) FILTER ({is_case}), count(level_name) FILTER (NOT ({is_case}))]) AS observed
+                   unnest([count(level_name) FILTER ({is_case}),
+                           count(level_name) FILTER (NOT ({is_case}))]) AS observed
             FROM ({rows}) GROUP BY {keys}, level_name),
         expectations AS (
             SELECT *, greatest(count(level_name) OVER (PARTITION BY {keys}, is_case) - 1, 0) AS dof,
@@ -41,7 +42,8 @@ def _pearson(rows: str, keys: str, is_case: str) -> str:
                             / nullif(sum(observed) OVER (PARTITION BY {keys}), 0) AS expected FROM cells)
         SELECT {keys}, sum(observed)::BIGINT AS n, sum(IF(is_case, observed, 0))::BIGINT AS n_cases, dof,
                IF(n_cases IN (0, n), NULL,
-                  sum(pow(greatest(abs(observed - expected) - IF(dof = 1, 0.5, 0), 0), 2) / nullif(expected, 0))) AS chi_square
+                  sum(pow(greatest(abs(observed - expected) - IF(dof = 1, 0.5, 0), 0), 2) / nullif(expected, 0))
+               ) AS chi_square
         FROM expectations GROUP BY {keys}, dof"""
 
 
@@ -81,8 +83,10 @@ def _formatted(cohort: str) -> str:
 
 
 TABLE1_CATEGORICAL = f"""
-    SELECT exposure, variable_name, level_name, n, 100e0 * n / (group_total - n_missing) AS "percent", n_missing, group_total
-    FROM (SELECT *, sum(IF(level_name IS NULL, n, 0)) OVER whole::BIGINT AS n_missing, sum(n) OVER whole::BIGINT AS group_total
+    SELECT exposure, variable_name, level_name, n, 100e0 * n / (group_total - n_missing) AS "percent",
+           n_missing, group_total
+    FROM (SELECT *, sum(IF(level_name IS NULL, n, 0)) OVER whole::BIGINT AS n_missing,
+                    sum(n) OVER whole::BIGINT AS group_total
           FROM (SELECT exposure, variable_name, level_name, count(*) AS n
                 FROM ({_levels([*_DEMOGRAPHICS, "imd_decile"])}) GROUP BY ALL)
           WINDOW whole AS (PARTITION BY exposure, variable_name))
@@ -90,7 +94,9 @@ TABLE1_CATEGORICAL = f"""
 
 TABLE1_NUMERIC = _numeric_summary(_BY_EXPOSURE)
 
-_CHI_DENSITY = "exp((dof - 1) * ln(greatest(u, 1e-300)) - u * u / 2 - (dof / 2 - 1) * ln(2) - lgamma(greatest(dof, 1) / 2))"
+# The density of the statistic's square root.
+_CHI_DENSITY = """
+    exp((dof - 1) * ln(greatest(u, 1e-300)) - u * u / 2 - (dof / 2 - 1) * ln(2) - lgamma(greatest(dof, 1) / 2))"""
 
 TABLE1_CHI_SQUARE = f"""
     SELECT variable_name, n, dof, chi_square,
@@ -127,19 +133,23 @@ REPORT_TABLE1_TWO_GROUPS = f"""
     GROUP BY ALL"""
 
 CONDITION_ASSOCIATION_SCREEN = _pearson(
-    _levels([*_DEMOGRAPHICS, "imd_decile", "practice_id"], sql.spells()), "condition_name, variable_name", "recorded IS NOT NULL"
+    _levels([*_DEMOGRAPHICS, "imd_decile", "practice_id"], sql.spells()),
+    "condition_name, variable_name",
+    "recorded IS NOT NULL",
 )
 
 BOX_SUMMARY = f"""
     SELECT {sql.label("health_region")} AS health_region, {sql.label("sex")} AS sex, count(*) AS n, min(x) AS min_days,
-           quantile_cont(x, 0.25) AS q1_days, median(x) AS median_days, quantile_cont(x, 0.75) AS q3_days, max(x) AS max_days
+           quantile_cont(x, 0.25) AS q1_days, median(x) AS median_days, quantile_cont(x, 0.75) AS q3_days,
+           max(x) AS max_days
     FROM (SELECT *, ({sql.day("end_date")} - {sql.day("index_date")})::DOUBLE AS x FROM patients)
     WHERE x IS NOT NULL GROUP BY 1, 2"""
 
 HISTOGRAM_COUNTS = f"""
     SELECT condition_name, sex, bin_no, low + bin_no * (high - low) / 30 AS bin_start,
            low + (bin_no + 1) * (high - low) / 30 AS bin_end, count(*) AS n
-    FROM (SELECT *, (CASE WHEN high = low THEN 0 WHEN x = high THEN 29 ELSE 30 * (x - low) // (high - low) END)::INT AS bin_no
+    FROM (SELECT *, CASE WHEN high = low THEN 0 WHEN x = high THEN 29
+                         ELSE 30 * (x - low) // (high - low) END::INT AS bin_no
           FROM (SELECT condition_name, sex, recorded - entered AS x, min(x) OVER chart AS low, max(x) OVER chart AS high
                 FROM ({sql.spells()}) WHERE recorded > entered WINDOW chart AS (PARTITION BY condition_name)))
     GROUP BY ALL"""

@@ -1,11 +1,13 @@
 """Jobs that standardise rates for age and sex, and compare subgroups on that equal footing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitally.design import RateDesign
 from epitally.operators import disparity
 from epitally.operators.conditions import condition_columns
 from epitally.operators.derive import Quintiles, with_quintile
+from epitally.operators.indirect import observed_to_expected
 from epitally.operators.standardise import (
     Standardisation,
     band_population,
@@ -39,7 +41,9 @@ def standardised_rates(
     return results.STANDARDISED.store(out, standardise(strata, census, standard.BREAKDOWNS))
 
 
-def disparity_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None, from_stored: bool = False) -> DataFrame:
+def disparity_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, from_stored: bool = False
+) -> DataFrame:
     """Every subgroup's standardised rate against the overall one: ratio with limits, expected rate and z-score.
 
     With ``from_stored`` the standardised tables in ``out_dir`` are used instead of the cohort.
@@ -58,7 +62,7 @@ def mean_ratios_by_date(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def practice_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each practice's standardised prevalence on 1 July 2003, scored against the cohort's, to find unusual practices."""
+    """Each practice's standardised prevalence on 1 July 2003, scored against the cohort's to find unusual ones."""
     design = RateDesign(prevalence=standard.LAST_MID_YEAR)
     method = Standardisation({"Overall": (), "practice": "practice_id"})
     rates = materialise(standard.standardise_patients(spark, data_dir, design, method))
@@ -66,18 +70,26 @@ def practice_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.selectExpr("condition_name", "subgroup AS practice_id", "rate", "dsr_var", "ratio", "z_score")
 
 
+def practice_expected_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each practice's cases on 1 July 2003 against those that its mix of ages and sexes would lead one to expect.
+
+    This also covers the many practices that are too small for ``practice_disparity`` to standardise.
+    """
+    design = RateDesign(prevalence=standard.LAST_MID_YEAR)
+    ratios = observed_to_expected(read_table(spark, data_dir, "patients"), design, "practice_id", standard.AGE_SEX)
+    return ratios.drop("metric", "period_date")
+
+
 def deprivation_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratio of standardised incidence in the most deprived fifth to that in the least, each year from 2000 to 2020."""
+    """Standardised incidence in the most deprived fifth relative to the least, in each year from 2000 to 2020."""
     patients, census = standard.read_tables(spark, data_dir, "patients", "standard_population")
+    most, *_, least = Quintiles().labels
+    outer_fifths = with_quintile(patients).where(F.expr("imd_quintile").isin(most, least))
     design = RateDesign(incidence=standard.TREND_YEARS)
-    method = Standardisation({"Overall": (), "deprivation": "imd_quintile"})
-    rates = standardise_cohort(with_quintile(patients), census, design, method)
+    rates = standardise_cohort(outer_fifths, census, design, Standardisation({"Overall": (), "fifth": "imd_quintile"}))
     # A year in which neither fifth has a rate still gets its row.
     every_year = listed_rows(spark, condition_name=condition_columns(patients), period_date=design.dates)
-    most, *_, least = Quintiles().labels
-    gaps = disparity.contrast_subgroups(
-        rates.unionByName(every_year, allowMissingColumns=True), most, least, every_year.columns
-    )
-    return gaps.selectExpr(
-        *every_year.columns, "first_rate AS rate_most", "second_rate AS rate_least", "ratio", "ratio_lower", "ratio_upper"
-    )
+    key = every_year.columns
+    gaps = disparity.contrast_subgroups(rates.unionByName(every_year, allowMissingColumns=True), most, least, key)
+    figures = ["first_rate AS rate_most", "second_rate AS rate_least", "ratio", "ratio_lower", "ratio_upper"]
+    return gaps.selectExpr(*key, *figures)

@@ -3,9 +3,10 @@
 from epitally.plans import standard_sql as sql
 
 _STRATUM = "condition_name, group_name, subgroup, age_category, sex"
+_BREAKDOWN_SPELLS = sql.spells(sql.in_breakdowns(sql.BREAKDOWNS))
 
 STANDARD_WEIGHTS = sql.WEIGHTS
-STANDARDISED_RATES = f"SELECT * EXCLUDE (cases) FROM ({sql.standardised(sql.spells(sql.in_breakdowns(sql.BREAKDOWNS)))})"
+STANDARDISED_RATES = f"SELECT * EXCLUDE (cases) FROM ({sql.standardised(_BREAKDOWN_SPELLS)})"
 DISPARITY_SCORES = sql.scores(STANDARDISED_RATES)
 MEAN_RATIOS_BY_DATE = sql.mean_ratios(sql.ratios(STANDARDISED_RATES), "metric, group_name, period_date")
 
@@ -19,6 +20,18 @@ PRACTICE_DISPARITY = f"""
                 THEN ln(ratio) / sqrt(dsr_var / pow(rate, 2) + overall_var / pow(overall, 2)) END AS z_score
     FROM ({sql.ratios(sql.weighted(f"SELECT 'prevalence' AS metric, * FROM ({_PRACTICE_STRATA})"))})"""
 
+PRACTICE_EXPECTED_CASES = f"""
+    WITH people AS (
+        SELECT *, coalesce(DATE '2003-07-01' BETWEEN entered AND ended, false) AS followed,
+               coalesce(followed AND recorded <= DATE '2003-07-01', false)::INT AS is_case FROM ({sql.spells()})),
+    chances AS (
+        SELECT *, avg(is_case) OVER (PARTITION BY condition_name, age_category, sex, followed) AS chance FROM people)
+    SELECT *, observed / nullif(expected, 0) AS ratio,
+           {sql.lower_limit("observed")} / nullif(expected, 0) AS ratio_lower,
+           {sql.upper_limit("observed")} / nullif(expected, 0) AS ratio_upper
+    FROM (SELECT condition_name, {sql.label("practice_id")} AS practice_id,
+                 sum(is_case)::BIGINT AS observed, sum(chance) AS expected FROM chances GROUP BY 1, 2)"""
+
 _WITH_FIFTH = f"SELECT *, {sql.quintile('imd_decile')} AS fifth FROM patients"
 _FIFTH_STRATA = sql.incidence(sql.spells(sql.in_breakdowns({"fifth": "fifth"}, _WITH_FIFTH)), _STRATUM, sql.TREND_YEARS)
 

@@ -42,6 +42,7 @@ def link_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deprivation_link(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The newer extract's patients with their own deprivation score and their practice's."""
-    extract, *lookups = standard.read_tables(spark, data_dir, "aurum_extract", "patient_deprivation", "practice_deprivation")
+    names = ("aurum_extract", "patient_deprivation", "practice_deprivation")
+    extract, *lookups = standard.read_tables(spark, data_dir, *names)
     linked = OutputFolder(spark, out_dir).write_parquet(COHORT, link_deprivation(extract, lookups))
     return linked.select("patient_id", "practice_id", "imd_patid", "imd_pracid")

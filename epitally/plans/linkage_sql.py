@@ -7,7 +7,8 @@ PRACTICE_PAIRS = """
 
 REMAINING_GOLD_ROWS = f"""
     FROM gold_extract g WHERE NOT EXISTS (
-        FROM ({PRACTICE_PAIRS}) JOIN (SELECT DISTINCT practice_id AS present FROM aurum_extract) ON present = aurum_practice_id
+        FROM ({PRACTICE_PAIRS})
+        JOIN (SELECT DISTINCT practice_id AS present FROM aurum_extract) ON present = aurum_practice_id
         WHERE gold_practice_id = g.practice_id)"""
 
 PATIENT_SCORES = """
@@ -15,7 +16,8 @@ PATIENT_SCORES = """
     QUALIFY row_number() OVER (PARTITION BY patid ORDER BY line_no DESC) = 1"""
 
 PRACTICE_SCORES = r"""
-    SELECT 'p' || pracid AS practice_id, regexp_replace(imd, '[^\pL\pN_]', '', 'g') AS imd_pracid FROM practice_deprivation
+    SELECT 'p' || pracid AS practice_id, regexp_replace(imd, '[^\pL\pN_]', '', 'g') AS imd_pracid
+    FROM practice_deprivation
     QUALIFY row_number() OVER (PARTITION BY pracid ORDER BY line_no DESC) = 1"""
 
 SINGLE_HOSPITAL_RECORDS = "FROM hospital_records QUALIFY count(*) OVER (PARTITION BY patid) = 1"

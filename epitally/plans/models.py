@@ -26,11 +26,12 @@ BASELINE_TRAITS = Traits(
 
 
 def incidence_trend_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The average yearly change in each condition's incidence in each region from 2000 to 2020, and its level in 2010."""
+    """The average yearly change of each condition's incidence by region from 2000 to 2020, and its level in 2010."""
     design = RateDesign(incidence=standard.TREND_YEARS)
     counts = count_cases(read_table(spark, data_dir, "patients"), design, Strata.of_columns("health_region"))
     fits = regression.fit_trends(counts, ["condition_name", "health_region"], base_year=2010)
-    return _store_fits(OutputFolder(spark, out_dir), "incidence_trends", fits.withColumnRenamed("base_rate", "rate_2010"))
+    fits = fits.withColumnRenamed("base_rate", "rate_2010")
+    return _store_fits(OutputFolder(spark, out_dir), "incidence_trends", fits)
 
 
 def adjusted_rate_ratios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,8 +41,9 @@ def adjusted_rate_ratios(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     cohort = with_quintile(read_table(spark, data_dir, "patients").where("sex IN ('F', 'M')"))
     cells = Strata.of_columns(*standard.AGE_SEX, "imd_quintile", as_given=True)
-    every_condition = listed_rows(spark, condition_name=condition_columns(cohort))
-    counts = count_cases(cohort, standard.YEARLY_INCIDENCE, cells).unionByName(every_condition, allowMissingColumns=True)
+    counts = count_cases(cohort, standard.YEARLY_INCIDENCE, cells)
+    # A condition gets its rows even if no patient is left to count.
+    counts = counts.unionByName(listed_rows(spark, condition_name=condition_columns(cohort)), allowMissingColumns=True)
     fits = regression.fit_rate_ratios(counts, ["condition_name"], "imd_quintile", Quintiles().labels, standard.AGE_SEX)
     return _store_fits(OutputFolder(spark, out_dir), "rate_ratios", fits)
 
@@ -51,7 +53,8 @@ def exposure_propensity(spark: SparkSession, data_dir: str, out_dir: str | None
     out = OutputFolder(spark, out_dir)
     exposed = F.isnotnull(parse_date("bd_type_2_diabetes")).alias("exposed")
     traits = [*BASELINE_TRAITS.categorical, *BASELINE_TRAITS.banded]
-    patients = materialise(distinct_patients(read_table(spark, data_dir, "patients").select("patient_id", exposed, *traits)))
+    rows = read_table(spark, data_dir, "patients").select("patient_id", exposed, *traits)
+    patients = materialise(distinct_patients(rows))
     if patients.isEmpty():
         return patients.selectExpr("patient_id", "exposed", "double(NULL) AS propensity")
     model = fit_propensity(patients, "exposed", BASELINE_TRAITS)

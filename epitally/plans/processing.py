@@ -4,9 +4,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitally.functions.columns import expressions
 from epitally.operators.derive import AgeSplit, Quintiles
 from epitally.operators.quality import column_profile
 from epitally.plans import standard
+from epitally.sources.delivered import parse_delivery
 from epitally.sources.outputs import OutputFolder
 from epitally.sources.tables import read_table, table_path
 from epitally.study.batches import BatchedCohort
@@ -20,6 +22,14 @@ def process_csv_extract(spark: SparkSession, data_dir: str, out_dir: str | None
     return build_cohort(OutputFolder(spark, out_dir), processing)
 
 
+def rejected_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each delivered file are set aside, why, and where the first is, for asking the sender."""
+    rejected = parse_delivery(read_table(spark, data_dir, "extract_lines"), columns=()).rejected
+    return rejected.groupBy("file_name", "reason").agg(
+        *expressions("count(*) AS n_lines", "min(line_no) AS first_line_no")
+    )
+
+
 def process_parquet_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The patients with blanks as nulls, and with the deprivation fifth and age group that analyses split by."""
     processing = Processing(extract=table_path(data_dir, "patients"), quintiles=Quintiles(), age_split=AgeSplit())

@@ -26,12 +26,23 @@ def _filled(*names: str) -> str:
     return ", ".join(f"nullif({name}, '') AS {name}" for name in names)
 
 
+_SPLIT_LINES = f"""
+    SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
+           CASE WHEN regexp_full_match(line_text, '(?:{_FIELD})(?:,(?:{_FIELD}))*') AND (is_header OR line_text <> '')
+                THEN regexp_extract_all(line_text || ',', '({_FIELD}),', 1) END AS fields
+    FROM extract_lines"""
+
+REJECTED_LINE_SUMMARY = f"""
+    WITH split AS ({_SPLIT_LINES})
+    SELECT file_name,
+           CASE WHEN line_text = '' THEN 'empty line' WHEN fields IS NULL THEN 'stray or unclosed quote'
+                WHEN width IS NULL THEN 'unreadable header' ELSE 'wrong number of fields' END AS reason,
+           count(*) AS n_lines, min(line_no) AS first_line_no
+    FROM split JOIN (SELECT file_name, len(fields) AS width FROM split WHERE is_header) USING (file_name)
+    WHERE NOT is_header AND (len(fields) = width) IS NOT TRUE GROUP BY ALL"""
+
 PROCESS_CSV_EXTRACT = rf"""
-    WITH split AS (
-        SELECT file_name, line_no, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
-               CASE WHEN regexp_full_match(line_text, '(?:{_FIELD})(?:,(?:{_FIELD}))*') AND (is_header OR line_text <> '')
-                    THEN regexp_extract_all(line_text || ',', '({_FIELD}),', 1) END AS fields
-        FROM extract_lines),
+    WITH split AS ({_SPLIT_LINES}),
     cells AS (
         SELECT *, nullif(IF(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '') AS content
         FROM (SELECT file_name, line_no, is_header, len(fields) AS width,
@@ -39,8 +50,9 @@ PROCESS_CSV_EXTRACT = rf"""
     headings AS (
         SELECT file_name, width, place,
                regexp_replace(regexp_replace(content, '^\s+|\s+$', '', 'g'), '^(BD_MEDI:.*):[0-9]+$', '\1') AS heading,
-               IF(starts_with(heading, 'BD_MEDI:'),
-                  upper(replace(regexp_replace(heading, '^BD_MEDI:(CPRDAURUM_|CPRD_)?', ''), '_', '')), NULL) AS condition_key
+               CASE WHEN starts_with(heading, 'BD_MEDI:')
+                    THEN upper(replace(regexp_replace(heading, '^BD_MEDI:(CPRDAURUM_|CPRD_)?', ''), '_', ''))
+               END AS condition_key
         FROM cells WHERE is_header
         QUALIFY row_number() OVER (PARTITION BY file_name, heading ORDER BY place) = 1)
     SELECT {", ".join(_CSV_COLUMNS)}
@@ -52,9 +64,11 @@ PROCESS_PARQUET_EXTRACT = f"""
     FROM patients"""
 
 PROCESS_LINKED_SOURCES = f"""
-    SELECT source_name, patient_id, {_filled("practice_id", "practice_patient_id", *_SHARED[1:], "health_region", "townsend")},
+    SELECT source_name, patient_id,
+           {_filled("practice_id", "practice_patient_id", *_SHARED[1:], "health_region", "townsend")},
            nullif(coalesce(bd_medi__cprdaurum_asthma__1, bd_medi__cprd_asthma__1), '') AS bd_asthma,
-           nullif(coalesce(bd_medi__cprdaurum_type2diabetes__2, bd_medi__cprd_type_2_diabetes__2), '') AS bd_type_2_diabetes,
+           nullif(coalesce(bd_medi__cprdaurum_type2diabetes__2, bd_medi__cprd_type_2_diabetes__2), '')
+               AS bd_type_2_diabetes,
            coalesce(nullif(bd_medi__cprdaurum_heartfailure__3, ''), nullif(bd_medi__heart_failure__8, ''),
                     nullif(bd_medi__cprd_heart_failure__3, '')) AS bd_heart_failure,
            nullif(coalesce(bd_medi__cprdaurum_stroke__4, bd_medi__cprd_stroke__4), '') AS bd_stroke,

@@ -45,7 +45,7 @@ def publish_standardised_rates(
 
 
 def suppression_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """What censoring would hide in each breakdown, and where subtraction would undo it. Stored apart from ``publish/``."""
+    """What censoring would hide in each breakdown, and where subtraction would undo it. Kept out of ``publish/``."""
     counts = count_cases(read_table(spark, data_dir, "patients"), standard.BOTH_METRICS, standard.ALL_GROUPS)
     return OutputFolder(spark, out_dir).write_csv("not_for_publication/suppression", summarise_suppression(counts))
 
@@ -58,7 +58,7 @@ def report_chart_series(
     sets = results.stored_chart_sets(out) if from_stored else _chart_sets(spark, data_dir)
     if not sets:
         raise FileNotFoundError(f"{out.root} holds no rate tables to chart")
-    report = Report(crude_groups=("Overall", *CHARTED_GROUPINGS), standardised_groups=list(CHARTED_BREAKDOWNS.breakdowns))
+    report = Report(None, ("Overall", *CHARTED_GROUPINGS), tuple(CHARTED_BREAKDOWNS.breakdowns))
     return results.write_chart_series(out, sets, report)
 
 

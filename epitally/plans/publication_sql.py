@@ -10,7 +10,8 @@ PUBLISH_STANDARDISED_RATES = sql.published_standardised(sql.spells(sql.in_breakd
 SUPPRESSION_SUMMARY = f"""
     WITH crude AS MATERIALIZED ({CRUDE_RATES_STAGE})
     SELECT metric, condition_name, group_name, period_date, count(*) AS n_cells,
-           count(*) FILTER (numerator <= 10) AS n_hidden, sum(IF(numerator <= 10, numerator, 0))::BIGINT AS hidden_cases,
+           count(*) FILTER (numerator <= 10) AS n_hidden,
+           sum(IF(numerator <= 10, numerator, 0))::BIGINT AS hidden_cases,
            n_hidden = 1 AND min(total) > 10 AS recoverable
     FROM crude
     JOIN (SELECT metric, condition_name, period_date, numerator AS total FROM crude WHERE group_name = 'Overall')
@@ -27,7 +28,8 @@ _SETS = {
 
 REPORT_CHART_SERIES = f"""
     SELECT set_name, {sql.KEY}, rate, IF(low >= 0, 0, low + low / 6.5) AS y_min, high + high / 6.5 AS y_max,
-           IF(upper_ci < y_max, upper_ci, y_max) - rate AS error_plus, rate - IF(lower_ci > y_min, lower_ci, y_min) AS error_minus
+           IF(upper_ci < y_max, upper_ci, y_max) - rate AS error_plus,
+           rate - IF(lower_ci > y_min, lower_ci, y_min) AS error_minus
     FROM (SELECT *, min(rate) OVER chart AS low, max(rate) OVER chart AS high
           FROM ({sql.union([f"SELECT '{name}' AS set_name, * FROM ({rates})" for name, rates in _SETS.items()])})
           WHERE rate IS NOT NULL AND group_name <> 'both'

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.functions.labels import publication_label
 from epitally.operators import disparity, received
-from epitally.operators.disclosure import censor_crude
+from epitally.operators.disclosure import censor_crude, censor_standardised
 from epitally.operators.rates import FIGURES, with_rates
 from epitally.operators.received import RECEIVED_KEY, STUDY
+from epitally.operators.standardise import STANDARDISED_FIGURES
 from epitally.plans import standard
 from epitally.sources.outputs import OutputFolder
 from epitally.sources.tables import read_table
@@ -33,11 +34,18 @@ def standardise_stored_counts(spark: SparkSession, data_dir: str, out_dir: str |
 
 def publish_stored_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The received counts with readable condition labels and rates, and with counts of ten or fewer hidden."""
-    censored = censor_crude(with_rates(_counts(spark, data_dir)))
-    table = censored.select(*RECEIVED_KEY, publication_label("condition_name").alias("condition_label"), *FIGURES)
+    table = _labelled(censor_crude(with_rates(_counts(spark, data_dir))), FIGURES)
     return _store_by_study(OutputFolder(spark, out_dir), "publish/crude", table)
 
 
+def publish_standardised_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The received studies' standardised rates, hidden unless the study's own counts show more than ten cases."""
+    cases = marginal_numerators(spark, data_dir).withColumnRenamed("numerator", "n_cases")
+    counted = _standardised(spark, data_dir).drop("n_cases").join(cases, list(RECEIVED_KEY), "left")
+    table = _labelled(censor_standardised(counted), STANDARDISED_FIGURES)
+    return _store_by_study(OutputFolder(spark, out_dir), "publish/standardised", table)
+
+
 def marginal_numerators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of cases behind each standardised rate of the received studies."""
     return received.sum_out_age_and_sex(_counts(spark, data_dir))
@@ -49,7 +57,7 @@ def marginal_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_ratios_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per study, how far each grouping's subgroups typically lie from the overall rate, over all conditions and dates."""
+    """Per study, how far each grouping's subgroups typically lie from the overall rate, across conditions and dates."""
     ratios = disparity.ratios_to_overall(_standardised(spark, data_dir), scope=STUDY)
     return disparity.mean_ratios(ratios, [*STUDY, "metric", "group_name"])
 
@@ -74,6 +82,11 @@ def _standardised(spark: SparkSession, data_dir: str) -> DataFrame:
     return received.standardise_received(received.distinct_counts(counts), census)
 
 
+def _labelled(rates: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """Two names may share a label, so the name stays as part of the key."""
+    return rates.select(*RECEIVED_KEY, publication_label("condition_name").alias("condition_label"), *figures)
+
+
 def _store_by_study(out: OutputFolder, name: str, table: DataFrame) -> DataFrame:
     """Store one folder per metric, with each file sorted by study.
 

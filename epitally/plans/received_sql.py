@@ -37,6 +37,12 @@ MARGINAL_NUMERATORS = f"""
           WHERE group_name = 'Overall' OR (crossed AND len(pieces) >= 3 AND NOT list_contains(pieces[:2], 'I')))
     GROUP BY ALL"""
 
+PUBLISH_STANDARDISED_COUNTS = f"""
+    SELECT {_KEY}, regexp_replace(condition_name, '_|:|BD_MEDI', '', 'g') AS condition_label,
+           IF(numerator > 10, rate, NULL) AS rate, dsr_var,
+           IF(numerator > 10, lower_ci, NULL) AS lower_ci, IF(numerator > 10, upper_ci, NULL) AS upper_ci
+    FROM ({STANDARDISE_STORED_COUNTS}) LEFT JOIN ({MARGINAL_NUMERATORS}) USING ({_KEY})"""
+
 MARGINAL_CONSISTENCY_CHECK = f"""
     SELECT *, CASE WHEN summed_numerator IS NULL OR direct_numerator IS NULL THEN 'unmatched'
                    WHEN summed_numerator = direct_numerator THEN 'equal' ELSE 'differs' END AS verdict
@@ -53,8 +59,10 @@ MEAN_RATIOS_OVERALL = sql.mean_ratios(_RATIOS, "study_id, metric, group_name")
 
 DISPARITY_SELECTED_GROUPS = f"""
     SELECT {_KEY}, rate, ratio, se AS se_log_ratio, ln(IF(se > 0, ratio, NULL)) / se AS z_score,
-           IF(se > 0, ratio * exp(-{sql.Z} * se), NULL) AS ratio_lower, IF(se > 0, ratio * exp({sql.Z} * se), NULL) AS ratio_upper
-    FROM (SELECT *, IF(rate > 0 AND overall > 0, sqrt(dsr_var / pow(rate, 2) + overall_var / pow(overall, 2)), NULL) AS se
+           IF(se > 0, ratio * exp(-{sql.Z} * se), NULL) AS ratio_lower,
+           IF(se > 0, ratio * exp({sql.Z} * se), NULL) AS ratio_upper
+    FROM (SELECT *, CASE WHEN rate > 0 AND overall > 0
+                         THEN sqrt(dsr_var / pow(rate, 2) + overall_var / pow(overall, 2)) END AS se
           FROM ({_RATIOS}) WHERE group_name IN ('IMD_QUINTILE', 'ETHNICITY', 'REGION'))"""
 
 POOL_STUDY_COUNTS = sql.with_limits(f"""

@@ -49,8 +49,9 @@ GROUPS = (
 )
 BREAKDOWNS = {"ethnicity": "ethnicity", "region": "health_region", "both": "ethnicity, health_region"}
 
-STUDY_YEARS = "SELECT make_date(y, 1, 1) AS period_date, make_date(y + 1, 1, 1) AS next_date FROM range(2001, 2004) t(y)"
-TREND_YEARS = "SELECT make_date(y, 1, 1) AS period_date, make_date(y + 1, 1, 1) AS next_date FROM range(2000, 2021) t(y)"
+_WHOLE_YEAR = "make_date(y, 1, 1) AS period_date, make_date(y + 1, 1, 1) AS next_date"
+STUDY_YEARS = f"SELECT {_WHOLE_YEAR} FROM range(2001, 2004) t(y)"
+TREND_YEARS = f"SELECT {_WHOLE_YEAR} FROM range(2000, 2021) t(y)"
 MID_YEARS = "SELECT make_date(y, 7, 1) AS period_date FROM range(2001, 2004) t(y)"
 
 WEIGHTS = """
@@ -58,7 +59,8 @@ WEIGHTS = """
                 WHEN years < 50 THEN '41-50' WHEN years < 60 THEN '51-60' WHEN years < 70 THEN '61-70'
                 WHEN years < 80 THEN '71-80' ELSE '81+' END AS age_category,
            left(sex, 1) AS sex, sum(headcount)::BIGINT AS weight
-    FROM (SELECT *, CASE WHEN age = '90+' THEN 90 WHEN regexp_full_match(age, '[0-9]+') THEN TRY_CAST(age AS INT) END AS years
+    FROM (SELECT *, CASE WHEN age = '90+' THEN 90
+                         WHEN regexp_full_match(age, '[0-9]+') THEN TRY_CAST(age AS INT) END AS years
           FROM standard_population)
     WHERE years < 115 AND sex IN ('Female', 'Male')
     GROUP BY 1, 2"""
@@ -179,7 +181,8 @@ def with_rate(counts: str) -> str:
 def with_limits(counts: str) -> str:
     """Counts with their rate and its limits."""
     return f"""SELECT *, 1e5 * {lower_limit("numerator")} / nullif(denominator, 0) AS lower_ci,
-                         1e5 * {upper_limit("numerator")} / nullif(denominator, 0) AS upper_ci FROM ({with_rate(counts)})"""
+                         1e5 * {upper_limit("numerator")} / nullif(denominator, 0) AS upper_ci
+               FROM ({with_rate(counts)})"""
 
 
 def crude(rows: str) -> str:
@@ -238,7 +241,8 @@ def scores(rates: str) -> str:
 
 def mean_ratios(ratio_rows: str, keys: str) -> str:
     """The geometric mean of the positive ratios."""
-    return f"""SELECT {keys}, exp(avg(ln(IF(ratio > 0, ratio, NULL)))) AS mean_ratio, count(*) FILTER (ratio > 0) AS n_ratios
+    return f"""SELECT {keys}, exp(avg(ln(IF(ratio > 0, ratio, NULL)))) AS mean_ratio,
+                      count(*) FILTER (ratio > 0) AS n_ratios
                FROM ({ratio_rows}) GROUP BY ALL"""
 
 

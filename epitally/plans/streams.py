@@ -1,7 +1,7 @@
 """Jobs that read a table as a stream of arriving files.
 
-Each takes in what has arrived, ends, and returns the stored result. Run again with the same ``out_dir``, it resumes with
-the files that are new. ``files_per_batch`` bounds the size of one batch.
+Each takes in what has arrived, ends, and returns the stored result. Run again with the same ``out_dir``, it resumes
+with the files that are new. ``files_per_batch`` bounds the size of one batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ def stream_prevalence(
 def stream_published_rates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Standardised rates, overall and by region, published anew after each batch; each once it rests on enough cases."""
+    """Standardised rates, overall and by region, published anew after each batch, each once it has enough cases."""
     census = read_table(spark, data_dir, "standard_population")
     method = Standardisation({"Overall": (), "region": "health_region"})
 
@@ -62,7 +62,11 @@ def stream_corrected_prevalence(
     out = OutputFolder(spark, out_dir)
     patients = read_table(spark, data_dir, "patients")
     counts = CorrectedCounts(patients, out.path("prevalence_counts"), standard.MID_YEAR_PREVALENCE)
-    rates = RunningRates(out, "corrected_prevalence", lambda now: single_metric(rate_table(now), PREVALENCE).drop(*LIMITS))
+
+    def prevalence(current: DataFrame) -> DataFrame:
+        return single_metric(rate_table(current), PREVALENCE).drop(*LIMITS)
+
+    rates = RunningRates(out, "corrected_prevalence", prevalence)
     rates.follow_updates(_arrivals(spark, data_dir, "patient_updates", files_per_batch), counts).awaitTermination()
     return rates.current()
 
@@ -72,10 +76,11 @@ def stream_process_extract(
 ) -> DataFrame:
     """The older system's extract cleaned, typed and given its practice's deprivation as it arrives.
 
-    Rows of practices that have moved to the newer system are left out. All columns are stored; the main ones are returned.
+    Rows of practices that have moved to the newer system are left out. All columns are stored, the main ones returned.
     """
     out = OutputFolder(spark, out_dir)
-    aurum, moves, scores = standard.read_tables(spark, data_dir, "aurum_extract", "practice_moves", "practice_deprivation")
+    at_rest = ("aurum_extract", "practice_moves", "practice_deprivation")
+    aurum, moves, scores = standard.read_tables(spark, data_dir, *at_rest)
     # A stream evaluates its static side in every batch, so the newer extract is searched once, beforehand.
     superseded = materialise(practice_moves.superseded_practices(aurum, moves))
 
@@ -91,7 +96,7 @@ def stream_process_extract(
 def stream_deduplicated_cohort(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A cohort table with each patient once, however often their row is delivered, so that no rate counts them twice."""
+    """A cohort table with each patient once, however often they are delivered, so that no rate counts them twice."""
     out = OutputFolder(spark, out_dir)
     rows = _arrivals(spark, data_dir, "patients", files_per_batch)
     intake.admit_once(rows, out).awaitTermination()

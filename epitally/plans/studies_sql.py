@@ -24,7 +24,8 @@ _YOUNG_SPELLS = f"""
     SELECT * REPLACE (short_name AS condition_name)
     FROM ({sql.spells(sql.in_groups(_YOUNG_GROUPS, _YOUNG_COHORT), CSV_CONDITIONS, sql.day_first)})
     JOIN ({LOAD_CONDITION_MAP})
-      ON upper(replace(condition_name[4:], '_', '')) = IF(gold_key IN {tuple(CSV_CONDITIONS.values())}, gold_key, aurum_key)
+      ON upper(replace(condition_name[4:], '_', ''))
+         = IF(gold_key IN {tuple(CSV_CONDITIONS.values())}, gold_key, aurum_key)
     WHERE short_name IN ('Dyslexia', 'Hay fever')"""
 
 STUDY_YOUNG_PEOPLE = sql.hide_small_counts(sql.crude(_YOUNG_SPELLS))

@@ -7,10 +7,12 @@ MERGE_PARTIAL_SUMS = sql.with_rate(
 )
 
 UPSERT_COHORT = """
-    SELECT DISTINCT *, NULL::BIGINT AS update_id FROM patients WHERE patient_id NOT IN (SELECT patient_id FROM patient_updates)
+    SELECT DISTINCT *, NULL::BIGINT AS update_id FROM patients
+    WHERE patient_id NOT IN (SELECT patient_id FROM patient_updates)
     UNION ALL BY NAME
     SELECT * EXCLUDE (recorded_at, received_at, withdrawn)
-    FROM (FROM patient_updates QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY recorded_at DESC, update_id DESC) = 1)
+    FROM (FROM patient_updates
+          QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY recorded_at DESC, update_id DESC) = 1)
     WHERE NOT withdrawn"""
 
 

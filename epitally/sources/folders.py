@@ -1,13 +1,17 @@
 """The few file system operations that Spark's readers and writers do not offer."""
 
 import tempfile
+import threading
 import uuid
+from functools import cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_LOCK = threading.Lock()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the path, which may be a glob pattern, names anything."""
@@ -21,6 +25,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the path is the folder or something in it, however the two are spelled."""
+    inner, outer = (f"{system.makeQualified(place)}/" for system, place in (_locate(spark, p) for p in (path, folder)))
+    return inner.startswith(outer)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -57,11 +67,13 @@ def claim(spark: SparkSession, folder: str, fingerprint: str) -> None:
 
 
 class WorkFolder:
-    """A folder that a run makes for its own intermediate results: the only kind that the library ever removes."""
+    """A new folder that a run makes for its own intermediate results: the only kind that the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
         self.path = f"{parent}/{name}"
         self._file_system, self._location = _locate(spark, self.path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(f"{self.path} was not made by this run")
         self._file_system.mkdirs(self._location)
 
     def remove(self) -> None:
@@ -70,13 +82,19 @@ class WorkFolder:
 
 
 def new_scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's part of the cluster's shared checkpoint folder."""
+    """An unused path in this session's part of the cluster's shared checkpoint folder."""
     return f"{scratch_folder(spark).path}/{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> WorkFolder:
-    """Where this application keeps intermediate tables. Remove it once no result built on them is needed."""
-    return WorkFolder(spark, _shared_folder(spark), f"epitally-{spark.sparkContext.applicationId}")
+    """Where this session keeps intermediate tables. Remove it once no result built on them is needed."""
+    with _SCRATCH_LOCK:
+        return _scratch_folder_in(spark, _shared_folder(spark))
+
+
+@cache
+def _scratch_folder_in(spark: SparkSession, parent: str) -> WorkFolder:
+    return WorkFolder(spark, parent, f"epitally-{uuid.uuid4().hex}")
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -46,10 +46,12 @@ class OutputFolder:
         """The stated columns of a stored CSV table, found by their headers and given their types."""
         path = self.finished_path(name)
         # A partitioned table without rows has no files, and so no header to read.
-        headerless = None if folders.first_data_file(self.spark, path) else ", ".join(f"{quote(field)} STRING" for field in types)
-        stored = tables.read_csv(self.spark, path, headerless)
+        has_header = folders.first_data_file(self.spark, path) is not None
+        as_text = ", ".join(f"{quote(field)} STRING" for field in types)
+        stored = tables.read_csv(self.spark, path, None if has_header else as_text)
         require_columns(stored, types, f"the table at {path}")
-        return stored.selectExpr(*(f"CAST({quote(field)} AS {kind}) AS {quote(field)}" for field, kind in types.items()))
+        typed = (f"CAST({quote(field)} AS {kind}) AS {quote(field)}" for field, kind in types.items())
+        return stored.selectExpr(*typed)
 
     def finished_path(self, name: str) -> str:
         """Where the named table lies; stops if it has not been written to its end."""

@@ -3,6 +3,8 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,9 +31,20 @@ def append_to_cohort(rows: DataFrame, out: OutputFolder, schedule: Schedule = Sc
 
 
 def admit_once(rows: DataFrame, out: OutputFolder, schedule: Schedule = Schedule()) -> StreamingQuery:
-    """Append each patient's first row, and no later one, however much later it comes."""
+    """Append each patient's first row, and no later one, however much later it comes.
+
+    Spark's stateful deduplication sends every copy of a row to one task. Copies within a block of rows are therefore
+    dropped before that shuffle, which leaves one row per block of even the most repeated patient.
+    """
+
+    def first_in_each_block(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            ids = block[PATIENT]
+            yield block.take(pc.index_in(pc.unique(ids), ids))
+
+    firsts = rows.mapInArrow(first_in_each_block, rows.schema).dropDuplicates([PATIENT])
     with _settings(rows.sparkSession, _LARGE_STATE):
-        return append_to_cohort(rows.dropDuplicates([PATIENT]), out, schedule)
+        return append_to_cohort(firsts, out, schedule)
 
 
 def appended_rows(rows: DataFrame, out: OutputFolder) -> DataFrame:

@@ -42,7 +42,9 @@ class RunningRates:
         writer = writer.foreachBatch(lambda tallies, _: self.replace(counter.finish(tallies, strata)))
         return schedule.start(writer, self._progress)
 
-    def follow_updates(self, updates: DataFrame, counts: CorrectedCounts, schedule: Schedule = Schedule()) -> StreamingQuery:
+    def follow_updates(
+        self, updates: DataFrame, counts: CorrectedCounts, schedule: Schedule = Schedule()
+    ) -> StreamingQuery:
         """Correct stored counts by arriving updates. A batch that is replayed after a stop changes nothing twice."""
 
         def correct(batch: DataFrame, _: int) -> None:

@@ -1,6 +1,7 @@
 """The rates stage: crude rates in batches of conditions, so that a stopped run over a very wide cohort can resume."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
@@ -17,7 +18,7 @@ from epitally.session import run_together
 from epitally.sources import folders
 from epitally.sources.extracts import read_extract
 from epitally.sources.outputs import OutputFolder
-from epitally.sources.tables import files_signature, fingerprint, single_row
+from epitally.sources.tables import files_signature, fingerprint, single_row, write_parquet
 from epitally.study.process import REJECTED_LINES
 from epitally.study.results import CRUDE
 from epitally.study.settings import Batching
@@ -68,26 +69,29 @@ class BatchedCohort:
     def write_crude_rates(self, design: RateDesign, groupings: Sequence[Grouping]) -> DataFrame:
         """Store the crude incidence and prevalence tables, and return them as stored.
 
-        Each batch's counts are kept in a work folder named after the settings and the cohort's files. The same run,
-        started again, skips the batches that it finished; any other run has another folder and cannot mistake them.
+        Each batch's counts go to a work folder that is named after the settings and the cohort's files, and that is
+        removed once the tables are complete. A run that finds the folder of a stopped attempt with the same name takes
+        over its finished batches, but leaves that folder in place. No other run can mistake them for its own.
         """
         strata = Strata.of_groupings(groupings)
         require_columns(self._cohort, [*design.follow_up.columns, *strata.columns], "the cohort")
         if len(self.batches) <= 1:
             return CRUDE.store(self._out, rate_table(self._count(0, design, strata), strata, design.scale))
 
-        run_name = f"_batches_{fingerprint(self._signature, self.batches, design, strata)}"
-        work = folders.WorkFolder(self._out.spark, self._out.root, run_name)
-        results = OutputFolder(self._out.spark, work.path)
-        counts = []
-        for batch_id in range(len(self.batches)):
-            name = f"batch_{batch_id}"
-            if results.has(name):
-                logger.info("batch %d was finished before the restart", batch_id)
-                counts.append(results.read_parquet(name))
-            else:
-                counts.append(results.write_parquet(name, self._count(batch_id, design, strata)))
-        stored = CRUDE.store(self._out, rate_table(reduce(DataFrame.unionByName, counts), strata, design.scale))
+        spark = self._out.spark
+        prefix = f"_batches_{fingerprint(self._signature, self.batches, design, strata)}"
+        stopped = [name for name in folders.child_names(spark, self._out.root) if name.startswith(prefix)]
+        work = folders.WorkFolder(spark, self._out.root, f"{prefix}_{uuid.uuid4().hex[:8]}")
+
+        def counts_of(batch_id: int) -> DataFrame:
+            for attempt in stopped:
+                if self._out.has(f"{attempt}/batch_{batch_id}"):
+                    logger.info("batch %d is taken over from %s", batch_id, self._out.path(attempt))
+                    return self._out.read_parquet(f"{attempt}/batch_{batch_id}")
+            return write_parquet(self._count(batch_id, design, strata), f"{work.path}/batch_{batch_id}")
+
+        counts = reduce(DataFrame.unionByName, map(counts_of, range(len(self.batches))))
+        stored = CRUDE.store(self._out, rate_table(counts, strata, design.scale))
         work.remove()
         return stored
 

@@ -18,6 +18,7 @@ from epitally.operators.deprivation import link_deprivation
 from epitally.operators.quality import UnreadableDates
 from epitally.session import run_together
 from epitally.sources.extracts import read_extract
+from epitally.sources.folders import lies_within
 from epitally.sources.lookups import read_lookup
 from epitally.sources.outputs import OutputFolder
 from epitally.sources.tables import single_row
@@ -85,6 +86,8 @@ def _stack_extracts(out: OutputFolder, processing: Processing) -> tuple[DataFram
     reports: list[Report] = []
 
     def cleaned(path: str, rejected_name: str) -> DataFrame:
+        if lies_within(out.spark, path, out.path(COHORT)):
+            raise ValueError(f"writing the cohort to {out.path(COHORT)} would replace its own input {path}")
         rows, rejected = read_extract(out.spark, path, processing.csv_columns)
         if rejected is not None:
             reports.append(partial(out.write_csv, rejected_name, rejected))

@@ -1,7 +1,7 @@
 """The result tables in a study's folder, and the steps that write the later ones from the earlier ones.
 
-Only censored tables are ever written below ``publish/``. They are censored within the plan that writes them, so not even
-a stopped run leaves a small count there.
+Only censored tables are ever written below ``publish/``. They are censored within the plan that writes them, so not
+even a stopped run leaves a small count there.
 """
 
 import logging

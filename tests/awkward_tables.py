@@ -19,7 +19,8 @@ NO_NUMBERS = [None, "", " 5", "5\n", "3.0", "90+", "2147483648", "٣", "0", "-1"
 ETHNICITIES = [
     *("Lowland", "Lowland ", " Lowland", "lowland", "Sørvani", "Ireland", "Overall", "I"),
     *(None, "", " ", "null", "none", "MISSING"),
-    *("a, b", "a", '"', '""', 'say "hi", then', "two\nlines", "three\r\nlines\r", "back\\slash\\", "#hash", "${x}", "😀"),
+    *("a, b", "a", '"', '""', 'say "hi", then', "two\nlines", "three\r\nlines\r"),
+    *("back\\slash\\", "#hash", "${x}", "😀"),
 ]
 REGIONS = ["North Vale", "West Moor", "East Fen", "Mid Wold", "Uplands", "Ireland", "b, c", "c", None, "", "null"]
 PRACTICES = ["p1", "p1", "p1", "p2", "p3", "p4", "p5", "p 6", "P1", "p", "null", "", None]
@@ -79,7 +80,8 @@ class _Maker(random.Random):
         return self.choice(odd) if self.random() < share_odd else usual
 
     def day(self, first_year: int, last_year: int) -> date:
-        return self.mostly(date(first_year, 1, 1) + timedelta(self.randrange(365 * (last_year - first_year))), EDGE_DAYS)
+        offset = timedelta(self.randrange(365 * (last_year - first_year)))
+        return self.mostly(date(first_year, 1, 1) + offset, EDGE_DAYS)
 
     def day_text(self, first_year: int, last_year: int) -> str | None:
         return self.mostly(self.day(first_year, last_year).isoformat(), NO_DAYS, 0.05)
@@ -101,7 +103,8 @@ class _Maker(random.Random):
         }
 
     def patient(self, number: int) -> dict:
-        conditions = {name: self.record() for name in CONDITIONS} | {"bd_epilepsy": self.record(0.01), "bd_narcolepsy": None}
+        conditions = {name: self.record() for name in CONDITIONS}
+        conditions |= {"bd_epilepsy": self.record(0.01), "bd_narcolepsy": None}
         return self.person(number) | {
             "imd_decile": self.mostly(str(self.randint(1, 10)), NO_NUMBERS),
             "bmi": self.mostly(self.gauss(26, 5), [None, float("nan"), float("inf"), float("-inf"), -3.0, 0.0, 1e5]),
@@ -112,7 +115,8 @@ class _Maker(random.Random):
         updates = []
         for update_id in range(400):
             stamp = datetime(2022, 1, self.randint(1, 3))
-            version = {"update_id": update_id, "recorded_at": stamp, "received_at": stamp, "withdrawn": self.random() < 0.3}
+            version = {"update_id": update_id, "recorded_at": stamp, "received_at": stamp}
+            version["withdrawn"] = self.random() < 0.3
             patient = self.patient(self.mostly(self.randrange(1400, 1600), [3, 5], 0.3))
             updates.append(version | patient | {"health_region": self.mostly(patient["health_region"], ["New Shore"])})
         return updates + updates[:60]
@@ -137,9 +141,11 @@ class _Maker(random.Random):
             texts = [header]
             for _ in range(500):
                 line = ",".join(self.csv_field(heading.strip(' "')) for heading in header.split(","))
-                broken = ["", line + ",,", line[:-12], line + '"', '"' + line, 'a"b' + line, '"a"b' + line, ' "a"' + line]
+                broken = ["", line + ",,", line[:-12], line + '"']
+                broken += [start + line for start in ('"', 'a"b', '"a"b', ' "a"')]
                 texts += [self.mostly(line, broken)] * self.mostly(1, [2])
-            lines += [{"file_name": name, "line_no": 5 * first_line + 2 * n, "line_text": t} for n, t in enumerate(texts)]
+            for n, text in enumerate(texts):
+                lines.append({"file_name": name, "line_no": 5 * first_line + 2 * n, "line_text": text})
         return lines
 
     def hospital_records(self) -> list[dict]:
@@ -154,13 +160,15 @@ class _Maker(random.Random):
     def study_counts(self) -> list[dict]:
         strata = [f"{age}, {sex}" for age in AGE_CATEGORIES for sex in "FMI"]
         levels = ["Q1 (most deprived)", "Q1(most deprived)", "a, b", "Ireland", "null", "I", ""]
-        labels = [("Overall", ""), ("Overall", "all"), ("SEX", "I"), ("AGE_CATEGORY", "0-16"), ("AGE_CATEGORY, SEXUAL", "x")]
+        labels = [("Overall", ""), ("Overall", "all"), ("SEX", "I"), ("AGE_CATEGORY", "0-16")]
+        labels += [("AGE_CATEGORY, SEXUAL", "x")]
         labels += [("AGE_CATEGORY, SEX", stratum) for stratum in (*strata, "0-16,F", "I, F", "81+, M, extra")]
         for group in ("ETHNICITY", "REGION", "SMOKER, CARER"):
             labels += [(group, level) for level in levels] + [(f"AGE_CATEGORY, SEX, {group}", "0-16")]
             labels += [(f"AGE_CATEGORY, SEX, {group}", f"{stratum}, {level}") for stratum in strata for level in levels]
         counts = [
-            {"study_id": study, "metric": metric, "condition_name": condition, "group_name": group, "subgroup": subgroup}
+            {"study_id": study, "metric": metric, "condition_name": condition}
+            | {"group_name": group, "subgroup": subgroup}
             | {"period_date": date(2005, 1, 1), "numerator": self.randrange(14) * self.mostly(1, [0, 1000])}
             | {"denominator": self.mostly(self.uniform(5, 900), [0.0, 1e-8, -4.0, 10.0], 0.05)}
             for study in (1, 2)
@@ -175,7 +183,8 @@ class _Maker(random.Random):
         def numbered(names: str, *rows: tuple) -> list[dict]:
             return [dict(zip(("line_no", *names.split()), (n, *row), strict=True)) for n, row in enumerate(rows)]
 
-        scores = [("1", "9"), ("1", "'2'"), ("2", "10*"), ("3", "4"), ("3", None), ("4", "é_ ٣.0"), ("", "*"), (None, "5")]
+        scores = [("1", "9"), ("1", "'2'"), ("2", "10*"), ("3", "4"), ("3", None), ("4", "é_ ٣.0")]
+        scores += [("", "*"), (None, "5")]
         return {
             "patient_deprivation": numbered(
                 "patid imd", *((2**40 + self.randrange(1500), self.choice(NO_NUMBERS)) for _ in range(1500))

@@ -60,7 +60,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows in any order. Doubles may differ by the relative tolerance."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
@@ -70,7 +70,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         equal = np.array([a == b for a, b in zip(left, right, strict=True)], dtype=bool)
         if name in doubles:
             close = np.isclose(np.array(left, float), np.array(right, float), tolerance, 1e-12, equal_nan=True)
-            equal |= close & np.array([(a is None) == (b is None) for a, b in zip(left, right, strict=True)], dtype=bool)
+            equal |= close & (np.array(actual[name].is_null(), bool) == np.array(expected[name].is_null(), bool))
         if not equal.all():
             row = int(np.argmin(equal))
             got, wanted = (side.slice(row, 1).to_pylist()[0] for side in (actual, expected))

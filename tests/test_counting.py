@@ -1,4 +1,4 @@
-"""Counting cases and person-time: by hand, against a loop over rows and periods, and the shape of its plan."""
+"""Counting cases and person-time: by hand, and against a loop over rows and periods."""
 
 import random
 from collections import defaultdict

@@ -39,7 +39,8 @@ def test_quantiles_are_exact_however_the_values_are_sliced(spark, n_slices):
 
 
 def test_series_share_their_charts_bins(spark):
-    values = [("a", "F", 0), ("a", "F", 4), ("a", "M", 5), ("a", "M", 10), ("b", "F", 7), ("b", "F", 7), ("b", "F", None)]
+    values = [("a", "F", 0), ("a", "F", 4), ("a", "M", 5), ("a", "M", 10)]
+    values += [("b", "F", 7), ("b", "F", 7), ("b", "F", None)]
     counts = histogram(table(spark, "chart string, sex string, x int", values), ["chart"], ["sex"], "x", bins=2)
     assert rows(counts) == [("a", "F", 0, 0, 5, 2), ("a", "M", 1, 5, 10, 2), ("b", "F", 0, 7, 7, 2)]
 

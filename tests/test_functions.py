@@ -107,7 +107,8 @@ def test_numbers_are_printed_rounded_half_up_without_trailing_zeros(spark):
     values = [50.0, 7.2, 7.25, 2.345, 0.145, 99.999, -0.001, -1.005, 1e21, None]
     printed = ["50.0", "7.2", "7.25", "2.35", "0.15", "100.0", "0.0", "-1.01", "1" + "0" * 21 + ".0", None]
     assert evaluate(spark, formatting.decimal_text("x"), "x double", values) == printed
-    shares = evaluate(spark, formatting.count_with_percent("n", "total"), "n int, total int", [(1, 3), (57, 800), (0, 0)])
+    share = formatting.count_with_percent("n", "total")
+    shares = evaluate(spark, share, "n int, total int", [(1, 3), (57, 800), (0, 0)])
     assert shares == ["1 (33.33%)", "57 (7.13%)", "0 (0.0%)"]
 
 

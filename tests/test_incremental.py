@@ -1,16 +1,20 @@
 """Stored results do not depend on the order, the number or the repetition of loads, and survive a failed one."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from epitally.design import Strata
 from epitally.incremental.cohort import UpdatedCohort
 from epitally.incremental.corrections import CorrectedCounts
 from epitally.incremental.deliveries import DeliveryCounts
+from epitally.operators import joins
 from epitally.operators.counting import count_cases
 from epitally.plans import standard, updates, updates_sql
 from tests.support import assert_same_table, rows, run_sql
 
+SPARK_FAILURES = (PySparkException, Py4JJavaError)
+
 
 @pytest.fixture
 def patients_and_updates(spark, awkward_tables):
@@ -28,7 +32,7 @@ def test_a_delivery_that_comes_again_replaces_only_itself(spark, patients_and_up
     store = DeliveryCounts(spark, out.root, standard.YEARLY_INCIDENCE, "health_region", by=("sex",))
     for delivery in (no_region.where("sex = 'F'"), named_null, empty_region, no_region):
         store.load(delivery)
-    with pytest.raises(PySparkException, match="made to fail"):
+    with pytest.raises(SPARK_FAILURES, match="made to fail"):
         store.load(failing(named_null))
 
     expected = count_cases(patients, standard.YEARLY_INCIDENCE, Strata.of_columns("sex"))
@@ -37,19 +41,22 @@ def test_a_delivery_that_comes_again_replaces_only_itself(spark, patients_and_up
         DeliveryCounts(spark, out.root, standard.MID_YEAR_PREVALENCE, "health_region", by=("sex",))
 
 
-def test_updates_may_come_in_any_order_and_twice(patients_and_updates, awkward_tables, out):
+@pytest.mark.parametrize("limit", [0, joins.BROADCAST_LIMIT_BYTES])
+def test_updates_may_come_in_any_order_and_twice(patients_and_updates, awkward_tables, out, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
     patients, changes = patients_and_updates
     assert UpdatedCohort(patients, out.root).patients().count() == patients.distinct().count()
     for load in ("day(recorded_at) = 3", "day(recorded_at) < 3", "update_id < 100"):
         UpdatedCohort(patients, out.root).merge(changes.where(load))
-    with pytest.raises(PySparkException, match="made to fail"):
+    with pytest.raises(SPARK_FAILURES, match="made to fail"):
         UpdatedCohort(patients, out.root).merge(failing(changes))
     assert_same_table(UpdatedCohort(patients, out.root).patients(), run_sql(updates_sql.UPSERT_COHORT, awkward_tables))
 
 
 def test_a_patient_who_leaves_a_stratum_leaves_no_trace_in_it(patients_and_updates, out):
     patients, changes = patients_and_updates
-    mover = changes.where("health_region = 'New Shore' AND NOT withdrawn").join(patients, "patient_id", "left_semi").first()
+    moves = changes.where("health_region = 'New Shore' AND NOT withdrawn")
+    mover = moves.join(patients, "patient_id", "left_semi").first()
     cohort = patients.where(f"patient_id = {mover.patient_id}")
     counts = CorrectedCounts(cohort, out.root, standard.YEARLY_INCIDENCE, Strata.of_columns("health_region"))
     counts.apply(changes.where(f"update_id = {mover.update_id}"))

@@ -54,21 +54,25 @@ def test_trends_agree_with_bisection(spark, data_dir):
     for fit, (key, series) in zip(fits, sums.groupby(["condition_name", "health_region"]), strict=True):
         used = series[series.person_days > 0]
         years = np.array([day.year - 2010 for day in used.period_date])
-        enough = np.count_nonzero(used.numerator) >= 2
-        expected = trend_by_bisection(used.numerator.to_numpy(), used.person_days.to_numpy(), years) if enough else [None] * 3
+        expected = [None] * 3
+        if np.count_nonzero(used.numerator) >= 2:
+            expected = trend_by_bisection(used.numerator.to_numpy(), used.person_days.to_numpy(), years)
         assert fit == (*key, used.numerator.sum(), *near(expected, 1e-9))
     assert {fit[3] is None for fit in fits} == {True, False}
 
 
 def test_rate_ratios_agree_with_iterative_scaling(spark, data_dir):
-    cohort = f"SELECT *, {sql.quintile('imd_decile')} AS fifth FROM patients WHERE sex IN ('F', 'M') AND fifth IS NOT NULL"
-    sums = run_sql(sql.incidence_sums(sql.spells(cohort), "condition_name, age_category, sex, fifth"), data_dir).to_pandas()
+    cohort = f"""SELECT *, {sql.quintile("imd_decile")} AS fifth FROM patients
+                 WHERE sex IN ('F', 'M') AND fifth IS NOT NULL"""
+    statement = sql.incidence_sums(sql.spells(cohort), "condition_name, age_category, sex, fifth")
+    sums = run_sql(statement, data_dir).to_pandas()
     cells = sums.groupby(["condition_name", "age_category", "sex", "fifth"])[["numerator", "person_days"]].sum()
     expected = []
     for name, grid in cells[cells.person_days > 0].unstack(fill_value=0).groupby("condition_name"):
         ratios = ratios_by_scaling(grid.numerator.to_numpy(), grid.person_days.to_numpy())
         for n, label in enumerate(Quintiles().labels):
-            expected.append((name, label, grid.numerator[label].sum(), None if ratios is None else pytest.approx(ratios[n])))
+            ratio = None if ratios is None else pytest.approx(ratios[n])
+            expected.append((name, label, grid.numerator[label].sum(), ratio))
     assert rows(models.adjusted_rate_ratios(spark, data_dir)) == expected
     assert {row[3] is None for row in expected} == {True, False}
 
@@ -104,7 +108,8 @@ def test_fits_that_do_not_converge_are_reported(spark, small_tables, out, monkey
 
 def test_propensities_are_calibrated_and_come_from_the_saved_model(spark, data_dir, out):
     result = models.exposure_propensity(spark, data_dir, out.root)
-    statement = f"SELECT DISTINCT patient_id, age_category, {sql.day('bd_type_2_diabetes')} IS NOT NULL AS truth FROM patients"
+    has_diabetes = f"{sql.day('bd_type_2_diabetes')} IS NOT NULL"
+    statement = f"SELECT DISTINCT patient_id, age_category, {has_diabetes} AS truth FROM patients"
     scores = run_sql(statement, data_dir).to_pandas().merge(result.toArrow().to_pandas(), how="outer", validate="1:1")
     assert (scores.exposed == scores.truth).all()
     assert scores.propensity.between(0, 1, inclusive="neither").all()

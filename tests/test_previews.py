@@ -21,9 +21,10 @@ def sql_rows(statement, data_dir) -> list[tuple]:
 
 
 def test_practice_quartiles_lie_within_a_percent_of_their_rank(spark, data_dir):
-    statement = f"SELECT {sql.label('practice_id')}, list(bmi ORDER BY bmi) FROM patients WHERE isfinite(bmi) GROUP BY 1"
-    found = rows(previews.approx_practice_quartiles(spark, data_dir))
-    for (name, n, least, *quartiles, greatest), (practice, values) in zip(found, sql_rows(statement, data_dir), strict=True):
+    statement = f"""SELECT {sql.label("practice_id")}, list(bmi ORDER BY bmi)
+                    FROM patients WHERE isfinite(bmi) GROUP BY 1"""
+    found, exact = rows(previews.approx_practice_quartiles(spark, data_dir)), sql_rows(statement, data_dir)
+    for (name, n, least, *quartiles, greatest), (practice, values) in zip(found, exact, strict=True):
         assert (name, n, least, greatest) == (practice, len(values), values[0], values[-1])
         for p, quartile in zip((0.25, 0.5, 0.75), quartiles, strict=True):
             low, high = max(1, math.floor((p - 0.01) * n)), min(n, math.ceil((p + 0.01) * n) + 1)
@@ -38,13 +39,15 @@ def test_quartiles_keep_their_accuracy_when_many_sketches_are_merged(spark):
 
 def test_case_counts_are_exact_while_the_sketches_are_not_full(spark, data_dir):
     delivered = "FROM patients UNION ALL BY NAME FROM patient_updates WHERE NOT withdrawn"
-    statement = f"""SELECT condition_name, group_name, subgroup, count(*) AS n_rows, count(DISTINCT patient_id) AS n_patients
-                    FROM ({sql.spells(sql.in_groups(["health_region"], delivered))}) WHERE recorded IS NOT NULL GROUP BY ALL"""
+    statement = f"""
+        SELECT condition_name, group_name, subgroup, count(*) AS n_rows, count(DISTINCT patient_id) AS n_patients
+        FROM ({sql.spells(sql.in_groups(["health_region"], delivered))}) WHERE recorded IS NOT NULL GROUP BY ALL"""
     assert_same_table(previews.approx_case_counts(spark, data_dir), run_sql(statement, data_dir))
 
 
 def test_full_sketches_are_close_and_ignore_repeats_and_order(spark):
-    cohort = spark.range(300_000).selectExpr("id * 977 AS patient_id", "string(id % 3) AS region", "'2001-01-01' AS bd_x")
+    columns = ["id * 977 AS patient_id", "string(id % 3) AS region", "'2001-01-01' AS bd_x"]
+    cohort = spark.range(300_000).selectExpr(*columns)
     once = rows(estimate_patients(cohort, "region"), "subgroup", "n_patients")
     assert dict(once) == pytest.approx({"": 300_000, "0": 100_000, "1": 100_000, "2": 100_000}, rel=0.03)
     assert rows(estimate_patients(cohort.union(cohort).repartition(3), "region"), "subgroup", "n_patients") == once

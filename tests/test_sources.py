@@ -13,7 +13,6 @@ from epitally.sources import folders, tables
 from epitally.sources.delivered import parse_delivery, read_lines
 from epitally.sources.extracts import read_extract
 from epitally.sources.lookups import LookupFile, read_census, read_lookup
-from epitally.sources.outputs import OutputFolder
 from epitally.sources.snapshots import Snapshots
 from tests.support import assert_same_table, rows, spark_settings, table
 
@@ -27,7 +26,7 @@ def test_csv_tables_come_back_value_for_value(spark, out):
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes('﻿"ID", SEX,B.FLAG,BD_MEDI:X:1,BD_MEDI:X:2\r\n1,"",1,,lost\r\n'.encode())
+    (tmp_path / "a.csv").write_bytes('\ufeff"ID", SEX,B.FLAG,BD_MEDI:X:1,BD_MEDI:X:2\r\n1,"",1,,lost\r\n'.encode())
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'BD_MEDI:X:9,ID,NOTE\n7-3-2002,2," a, ""b"""\n'))
     extract = read_extract(spark, str(tmp_path))
     assert sorted(extract.rows.columns) == ["BD_MEDI:X", "ID", "NOTE", "SEX"]

@@ -21,7 +21,8 @@ SERIES = ("prevalence", "bd_x", date(2001, 7, 1))
 
 @pytest.fixture
 def census(spark):
-    people = [("5", "Female", 100), ("16", "Female", 300), ("90+", "Male", 7), ("Total", "Male", 9), ("5", "Persons", 9)]
+    people = [("5", "Female", 100), ("16", "Female", 300), ("90+", "Male", 7)]
+    people += [("Total", "Male", 9), ("5", "Persons", 9)]
     return table(spark, "age string, sex string, headcount bigint", people)
 
 
@@ -65,8 +66,9 @@ def test_breakdowns_need_a_plain_overall(breakdowns):
 
 @pytest.mark.parametrize(("baseline", "baseline_rate"), [("overall", 100), ("expected", 100 * 4 / 2)])
 def test_scores_by_hand(spark, baseline, baseline_rate):
-    figures = [("Overall", "Overall", 100.0, 25.0), ("g", "a", 200.0, 400.0), ("g", "b", 800.0, 1.0), ("g", "c", 0.0, 0.0)]
-    rates = table(spark, f"{KEY}, rate double, dsr_var double", [(*SERIES, *row) for row in [*figures, ("h", "a", 1.0, 1.0)]])
+    figures = [("Overall", "Overall", 100.0, 25.0), ("h", "a", 1.0, 1.0)]
+    figures += [("g", "a", 200.0, 400.0), ("g", "b", 800.0, 1.0), ("g", "c", 0.0, 0.0)]
+    rates = table(spark, f"{KEY}, rate double, dsr_var double", [(*SERIES, *row) for row in figures])
     scores = disparity.score_subgroups(rates, disparity.Comparison(["g"], baseline))
     a, _, c = rows(scores, "subgroup", "ratio", "expected_rate", *disparity.SCORES)
     error = math.sqrt(400 / 200**2 + 25 / baseline_rate**2)
@@ -77,7 +79,8 @@ def test_scores_by_hand(spark, baseline, baseline_rate):
 
 def test_each_count_is_judged_on_its_own(spark):
     schema = "numerator bigint, denominator double, rate double, lower_ci double, upper_ci double"
-    rates = table(spark, schema, [(*counts, 2.0, 1.0, 3.0) for counts in ((11, 10.5), (10, 500.0), (12, 10.0), (0, 0.0))])
+    counts = [(11, 10.5), (10, 500.0), (12, 10.0), (0, 0.0)]
+    rates = table(spark, schema, [(*pair, 2.0, 1.0, 3.0) for pair in counts])
     hidden = (None, None, None)
     expected = [(None, None, *hidden), (None, 500, *hidden), (11, 10.5, 2, 1, 3), (12, None, *hidden)]
     assert rows(disclosure.censor_crude(rates)) == expected

@@ -29,8 +29,9 @@ def assert_stream_is_right(spark, name, data_dir, out):
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_a_restarted_stream_takes_up_new_files_however_old(spark, awkward_tables, out, tmp_path, name):
-    data_dir = shutil.copytree(awkward_tables, tmp_path / "data", ignore=shutil.ignore_patterns(f"{STREAMED_TABLES[name]}.*"))
-    folder = data_dir / f"{STREAMED_TABLES[name]}.parquet"
+    streamed = f"{STREAMED_TABLES[name]}.parquet"
+    data_dir = shutil.copytree(awkward_tables, tmp_path / "data", ignore=shutil.ignore_patterns(streamed))
+    folder = data_dir / streamed
     folder.mkdir()
     *later, first = sorted(Path(awkward_tables, folder.name).iterdir())
     shutil.copy(first, folder)

@@ -17,8 +17,9 @@ from epitally.sources.outputs import OutputFolder
 from epitally.sources.tables import read_table, table_path
 from epitally.study import batches, results
 from epitally.study.batches import BatchedCohort
+from epitally.study.process import build_cohort
 from epitally.study.runner import run_study
-from epitally.study.settings import Batching
+from epitally.study.settings import Batching, Processing
 from epitally.study.settings_file import load_study, study_from_mapping
 from tests.support import assert_same_table, csv_rows, rows, run_sql
 
@@ -69,11 +70,11 @@ def run_until_stopped(cohort, monkeypatch, before_batch):
 def test_a_stopped_rates_stage_resumes_after_its_last_batch(spark, small_tables, out, counted, monkeypatch):
     arguments = (out, table_path(small_tables, "patients"), Batching(1), THREE_CONDITIONS)
     run_until_stopped(BatchedCohort(*arguments), monkeypatch, before_batch=2)
-    assert not out.has("crude")
+    (left_by_stop,) = Path(out.root).iterdir()
     stored = BatchedCohort(*arguments).write_crude_rates(standard.BOTH_METRICS, ["sex"])
     assert [conditions for conditions, _ in counted] == [[name] for name in THREE_CONDITIONS]
     assert_same_table(stored, expected_rates(spark, small_tables))
-    assert [path.name for path in Path(out.root).iterdir()] == ["crude"]
+    assert {path.name for path in Path(out.root).iterdir()} == {"crude", left_by_stop.name}
 
 
 def test_batches_left_by_other_settings_are_neither_used_nor_removed(spark, small_tables, out, monkeypatch):
@@ -102,6 +103,14 @@ def test_column_files_are_used_only_while_they_fit(spark, small_tables, out, cou
     assert not reads_column_files(["ethnicity"])
     path.touch()
     assert not reads_column_files(["sex"])
+    assert {path.name for path in Path(out.root).iterdir()} == {"crude", "condition_batches"}
+
+
+def test_processing_refuses_to_replace_its_own_input(spark, out):
+    out.write_parquet("cohort", spark.range(3))
+    with pytest.raises(ValueError, match="would replace its own input"):
+        build_cohort(out, Processing(extract=f"file://{out.root}/./cohort/"))
+    assert out.read_parquet("cohort").count() == 3
 
 
 def test_the_rates_stage_reads_a_csv_cohort_and_other_spellings_of_its_conditions(spark, small_tables, out):
@@ -131,9 +140,11 @@ def test_stages_run_one_by_one_give_the_result_of_a_whole_run(spark, awkward_tab
 def test_a_study_of_text_files_from_the_command_line(spark, tmp_path, monkeypatch):
     header = "PATIENT_ID,PRACTICE_ID,INDEX_DATE,END_DATE,SEX,AGE_CATEGORY"
     followed = "1/1/2000,1/1/2009,F,0-16"
+    gold = [f"{n},p{1 + n % 2},{followed},1/6/2000" for n in range(40)]
+    aurum = [f"{n},p9,{followed}," for n in range(100, 160)]
     files = {
-        "gold.csv": [f"{header},BD_MEDI:CPRD_HAY_FEVER:1", *(f"{n},p{1 + n % 2},{followed},1/6/2000" for n in range(40))],
-        "aurum.csv": [f"{header},BD_MEDI:CPRDAURUM_HAYFEVER:7", *(f"{n},p9,{followed}," for n in range(100, 160)), "short"],
+        "gold.csv": [f"{header},BD_MEDI:CPRD_HAY_FEVER:1", *gold],
+        "aurum.csv": [f"{header},BD_MEDI:CPRDAURUM_HAYFEVER:7", *aurum, "short"],
         "hospital.csv": ["patid,hes_hay_fever", *(f"{n},1/1/2001" for n in range(100, 105))],
         "moves.txt": ["old\tdate\tnew", "1\t2012-01-01\t9"],
         "scores.csv": ["pracid,score", "2,1*", "9,10"],
@@ -154,7 +165,10 @@ def test_a_study_of_text_files_from_the_command_line(spark, tmp_path, monkeypatc
             "deprivation": [{"path": at["scores"], "columns": {"imd": 1}}],
             "quintiles": {"source": "IMD_pracid", "output": "IMD_QUINTILE"},
         },
-        "design": {"prevalence": {"start": "2001-07-01", "end": "2001-12-31"}, "follow_up": {"date_format": "d/M/yyyy"}},
+        "design": {
+            "prevalence": {"start": "2001-07-01", "end": "2001-12-31"},
+            "follow_up": {"date_format": "d/M/yyyy"},
+        },
         "batching": {"column_files": True},
         "standard_population": at["census"],
         "standardisation": {"breakdowns": {"Overall": [], "deprivation": "IMD_QUINTILE"}},
@@ -181,7 +195,8 @@ def test_the_example_settings_are_valid(path):
 
 
 def test_settings_fill_in_defaults_and_add_the_groupings_that_standardising_needs():
-    design = {"incidence": {"start": date(2001, 1, 1), "end": "2001-12-31", "step": {"months": 3}}, "scale": {"per": 1000}}
+    quarters = {"start": date(2001, 1, 1), "end": "2001-12-31", "step": {"months": 3}}
+    design = {"incidence": quarters, "scale": {"per": 1000}}
     processing = {"extract": "cohort.csv", "recodes": {"decile": {"high": [1, 2]}}}
     breakdowns = {"Overall": [], "region": "region"}
     study = study_from_mapping(
