@@ -73,7 +73,7 @@ class RateScale:
 
 @dataclass(frozen=True)
 class FollowUp:
-    """Where a cohort keeps each patient's first and last day, and how it writes all its dates."""
+    """Where a cohort keeps each patient's first and last day, and how it writes dates: 'd/M/yyyy' or '%d/%m/%Y'."""
 
     index_column: str = "index_date"
     end_column: str = "end_date"

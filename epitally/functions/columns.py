@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType
 
 
 def quote(name: str) -> str:
@@ -40,14 +40,19 @@ def rewrite_columns(table: DataFrame, values: Mapping[str, Column]) -> DataFrame
     )
 
 
+def column_type(table: DataFrame, name: str) -> DataType | None:
+    """The type of the table's column, found ignoring case as Spark does; None if there is no such column."""
+    return next((field.dataType for field in table.schema if field.name.lower() == name.lower()), None)
+
+
 def has_column(table: DataFrame, name: str) -> bool:
-    """Whether the table has the column, ignoring case as Spark does."""
-    return name.lower() in (present.lower() for present in table.columns)
+    """Whether the table has the column."""
+    return column_type(table, name) is not None
 
 
 def is_text(table: DataFrame, name: str) -> bool:
-    """Whether the table's column of this name holds strings."""
-    return any(field.name.lower() == name.lower() and isinstance(field.dataType, StringType) for field in table.schema)
+    """Whether the table has a column of strings under this name."""
+    return isinstance(column_type(table, name), StringType)
 
 
 def require_columns(table: DataFrame, names: Iterable[str], description: str) -> None:

@@ -80,8 +80,8 @@ def harmonised_name(spellings: Sequence[ConditionColumn]) -> str:
 
 def is_listed(candidate: ConditionColumn, entries: Sequence[str]) -> bool:
     """Whether a list names the column in full, by its stem, or by the last words of its name."""
-    words = (candidate.system + candidate.body).replace("_", "")
-    endings = tuple(filter(None, (_without_prefix(entry).replace("_", "") for entry in entries)))
+    words = _squeeze(candidate.system + candidate.body)
+    endings = tuple(filter(None, (_squeeze(_without_prefix(entry)) for entry in entries)))
     return candidate.name in entries or candidate.stem in entries or words.endswith(endings)
 
 

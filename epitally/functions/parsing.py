@@ -4,8 +4,9 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from epitally.functions.columns import is_text, quote
+from epitally.functions.columns import column, column_type, is_text, quote
 
 ISO_DATE = "yyyy-MM-dd"
 DAY_FIRST_DATE = "d-M-yyyy"
@@ -25,10 +26,20 @@ _FIELD_SHAPES = {
 }
 _FIELD_SEPARATORS = "-/.: "
 
+# The fields of strptime formats. Its days and months need no leading zero.
+_STRPTIME_FIELDS = {"%Y": "yyyy", "%B": "MMMM", "%b": "MMM", "%m": "M", "%d": "d", "%H": "HH", "%M": "mm", "%S": "ss"}
+
+
+def spark_date_format(date_format: str) -> str:
+    """A format such as '%d-%m-%Y' in Spark's notation, 'd-M-yyyy'. One that is in Spark's notation already stays."""
+    separated = any(separator in date_format for separator in _FIELD_SEPARATORS)
+    fields = _STRPTIME_FIELDS if separated else _STRPTIME_FIELDS | {"%m": "MM", "%d": "dd"}
+    return re.sub("%.", lambda match: fields.get(match.group(), match.group()), date_format)
+
 
 def parse_date(name: str, date_format: str = ISO_DATE) -> Column:
-    """The text as a date if it is a real day written exactly in the Spark date format, else null."""
-    text = quote(name)
+    """The text as a date if it is a real day written exactly in the format, else null."""
+    text, date_format = quote(name), spark_date_format(date_format)
     # Where the format allows it, a cast is several times faster than a formatter.
     read = f"try_cast({text} AS DATE)" if date_format == ISO_DATE else f"try_to_date({text}, '{date_format}')"
     return F.expr(rf"CASE WHEN {text} RLIKE r'^{_shape(date_format)}\z' THEN {read} END")
@@ -39,6 +50,13 @@ def as_date(table: DataFrame, name: str, date_format: str = ISO_DATE) -> Column:
     return parse_date(name, date_format) if is_text(table, name) else F.expr(f"CAST({quote(name)} AS DATE)")
 
 
+def as_text(table: DataFrame, name: str, date_format: str = ISO_DATE) -> Column:
+    """The table's column as text, with dates written in the format."""
+    if isinstance(column_type(table, name), DateType):
+        return F.date_format(column(name), spark_date_format(date_format))
+    return F.expr(f"CAST({quote(name)} AS STRING)")
+
+
 def is_unreadable_date(name: str, date_format: str = ISO_DATE) -> Column:
     """True for text that is filled in and yet is no date."""
     return F.expr(f"coalesce({quote(name)} <> '', false)") & F.isnull(parse_date(name, date_format))

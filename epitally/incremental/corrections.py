@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from epitally.design import WHOLE_COHORT, RateDesign, Strata
+from epitally.joins import join_lookup
 from epitally.operators import versions
 from epitally.operators.counting import add_counts, count_cases
-from epitally.operators.joins import join_lookup
 from epitally.sources.folders import claim
 from epitally.sources.snapshots import Snapshots
 from epitally.sources.tables import fingerprint

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import expressions, quote
-from epitally.sources.tables import estimated_bytes
 
 # Measured on compressed files, so a lookup of this size may take some hundred megabytes of memory.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
@@ -15,8 +14,9 @@ _SALTS = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind a table are small enough for a copy of it on every executor."""
-    return estimated_bytes(table) <= BROADCAST_LIMIT_BYTES
+    """Whether a table may be copied to every executor, by the size that Spark derives from the files behind it."""
+    estimated_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimated_bytes <= BROADCAST_LIMIT_BYTES
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

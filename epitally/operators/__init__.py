@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where their inputs lie."""
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. Those that need an aggregate more than once compute it when they are called, and keep it in the shared
+checkpoint folder. Working columns start with an underscore.
+"""

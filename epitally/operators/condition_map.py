@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epitally.functions.columns import require_columns
 from epitally.functions.condition_names import parse_conditions
 from epitally.functions.parsing import strip
-from epitally.operators.joins import last_entries
+from epitally.joins import last_entries
 
 logger = logging.getLogger(__name__)
 

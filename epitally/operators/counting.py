@@ -27,7 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.design import WHOLE_COHORT, RateDesign, Strata
+from epitally.design import WHOLE_COHORT, Calendar, FollowUp, RateDesign, Strata
 from epitally.functions.columns import column, expressions, name_at, quote, require_columns
 from epitally.functions.labels import stratum_label
 from epitally.functions.parsing import as_date
@@ -163,6 +163,12 @@ def count_pairs(cohort: DataFrame, design: RateDesign, strata: Strata = WHOLE_CO
     return counter.finish(counter.tally(cohort, strata.columns), strata)
 
 
+def followed_during(cohort: DataFrame, calendar: Calendar, follow_up: FollowUp = FollowUp()) -> DataFrame:
+    """The rows whose follow-up reaches into a calendar. No others add to the whole cohort's prevalence."""
+    entry, leaving = (as_date(cohort, name, follow_up.date_format) for name in follow_up.columns)
+    return cohort.where((entry <= calendar.bounds[-1]) & (leaving >= calendar.start))
+
+
 def add_counts(*counts: DataFrame) -> DataFrame:
     """The counts of several parts of a cohort, added up wherever all their other columns agree."""
     keys = [quote(name) for name in counts[0].columns if name not in ADDITIVE_COLUMNS]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import has_column, is_text, require_columns
-from epitally.operators.joins import join_lookup, last_entries
+from epitally.joins import join_lookup, last_entries
 from epitally.operators.practice_moves import PRACTICE_PREFIX
 
 

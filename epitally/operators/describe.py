@@ -25,7 +25,7 @@ def level_counts(
     """
     require_columns(cohort, variables, "the cohort")
     values = [recorded_value(name, missing_words) for name in variables]
-    rows = cohort.select(_group_label(cohort, group), _unpivot(values, "level_name"))
+    rows = cohort.select(group_label(cohort, group), _unpivot(values, "level_name"))
     counts = rows.groupBy("group_label", "_variable", "level_name").agg(F.expr("count(*) AS n"))
     return materialise(_name_variables(counts, variables))
 
@@ -177,7 +177,8 @@ def screen_conditions(
     return pearson_statistic(table, ["condition_name", "variable_name"]).withColumnRenamed("n_first", "n_cases")
 
 
-def _group_label(cohort: DataFrame, group: str | None) -> Column:
+def group_label(cohort: DataFrame, group: str | None) -> Column:
+    """The ``group_label`` of each row; '' for all rows if there is no group column."""
     names = [] if group is None else [group]
     require_columns(cohort, names, "the cohort")
     return stratum_label(*names).alias("group_label")
@@ -185,7 +186,7 @@ def _group_label(cohort: DataFrame, group: str | None) -> Column:
 
 def _numeric_values(cohort: DataFrame, variables: Sequence[str], group: str | None) -> DataFrame:
     require_columns(cohort, variables, "the cohort")
-    return cohort.select(_group_label(cohort, group), _unpivot([finite_number(name) for name in variables], "value"))
+    return cohort.select(group_label(cohort, group), _unpivot([finite_number(name) for name in variables], "value"))
 
 
 def _unpivot(values: Sequence[Column], name: str) -> Column:

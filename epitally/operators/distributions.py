@@ -66,7 +66,7 @@ def approximate_quartiles(rows: DataFrame, by: Sequence[str], value: str, rank_e
 
 
 def histogram(rows: DataFrame, chart: Sequence[str], series: Sequence[str], value: str, bins: int = 30) -> DataFrame:
-    """Counts of a whole-number value in equal bins. The series of one chart share its range, and so its bins.
+    """Counts of a value in equal bins. The series of one chart share its range, and so its bins.
 
     The greatest value belongs to the last bin, and bins without values give no row.
     """
@@ -74,7 +74,7 @@ def histogram(rows: DataFrame, chart: Sequence[str], series: Sequence[str], valu
     keys = [*chart_keys, *map(quote, series)]
     counts = materialise(_value_counts(rows, keys, value))
     ranges = counts.groupBy(*chart_keys).agg(*expressions("min(_value) AS _low", "max(_value) - min(_value) AS _range"))
-    bin_no = f"int(least({bins:d}L * (_value - _low) DIV greatest(_range, 1), {bins - 1:d})) AS bin_no"
+    bin_no = f"IF(_range = 0, 0, least(int({bins:d}D * (_value - _low) / _range), {bins - 1:d})) AS bin_no"
     return (
         counts.join(ranges, list(chart))
         .selectExpr("*", bin_no)

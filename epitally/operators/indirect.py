@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from epitally.design import RateDesign, RateScale, Strata
 from epitally.functions.columns import expressions, quote
+from epitally.joins import join_lookup
 from epitally.operators.counting import count_cases
-from epitally.operators.joins import join_lookup
 from epitally.operators.rates import with_rates
 from epitally.sources.tables import materialise
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from epitally.functions.columns import expressions, require_columns
-from epitally.operators.joins import join_lookup, last_entries
+from epitally.functions.columns import column_type, expressions, require_columns, rewrite_columns
+from epitally.functions.parsing import ISO_DATE, as_text
+from epitally.joins import join_lookup, last_entries
 
 # Extracts write this before a practice's number; lookup files do not.
 PRACTICE_PREFIX = "p"
@@ -30,16 +31,24 @@ def without_practices(extract: DataFrame, practices: DataFrame) -> DataFrame:
     return join_lookup(extract, practices, ["practice_id"], "left_anti")
 
 
-def stack_sources(gold: DataFrame, aurum: DataFrame) -> DataFrame:
-    """Both extracts in one table, told apart by ``source_name``. The newer system's columns come first."""
-    return aurum.selectExpr("'aurum' AS source_name", "*").unionByName(
-        gold.selectExpr("'gold' AS source_name", "*"), allowMissingColumns=True
-    )
+def stack_sources(gold: DataFrame, aurum: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
+    """Both extracts in one table, told apart by ``source_name``. The newer system's columns come first.
+
+    A column whose type differs between them, as when only one came as CSV, becomes text, which can hold every value.
+    """
+    differing = [field.name for field in aurum.schema if column_type(gold, field.name) not in (None, field.dataType)]
+
+    def named(source: str, extract: DataFrame) -> DataFrame:
+        if differing:
+            extract = rewrite_columns(extract, {name: as_text(extract, name, date_format) for name in differing})
+        return extract.selectExpr(f"'{source}' AS source_name", "*")
+
+    return named("aurum", aurum).unionByName(named("gold", gold), allowMissingColumns=True)
 
 
-def link_sources(gold: DataFrame, aurum: DataFrame, moves: DataFrame) -> DataFrame:
+def link_sources(gold: DataFrame, aurum: DataFrame, moves: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """Both extracts stacked, with a moved practice's patients taken from the newer system only."""
-    return stack_sources(without_practices(gold, superseded_practices(aurum, moves)), aurum)
+    return stack_sources(without_practices(gold, superseded_practices(aurum, moves)), aurum, date_format)
 
 
 def move_report(gold: DataFrame, aurum: DataFrame, moves: DataFrame) -> DataFrame:

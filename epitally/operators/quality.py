@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epitally.design import FollowUp
 from epitally.functions.columns import column, expressions, is_text, name_at, quote, require_columns, rewrite_columns
 from epitally.functions.labels import MISSING_WORDS, stratum_label
-from epitally.functions.parsing import ISO_DATE, as_date, is_unreadable_date, parse_date
+from epitally.functions.parsing import ISO_DATE, as_date, as_text, is_unreadable_date, parse_date
 from epitally.operators.conditions import condition_columns
 
 
@@ -21,7 +21,7 @@ def date_faults(cohort: DataFrame, follow_up: FollowUp = FollowUp(), id_column:
     """
     require_columns(cohort, [id_column, *follow_up.columns], "the cohort")
     checked = [*follow_up.columns, *condition_columns(cohort)]
-    texts = F.array(*(_as_text(cohort, name, follow_up.date_format) for name in checked))
+    texts = F.array(*(as_text(cohort, name, follow_up.date_format) for name in checked))
     entry, leaving = (as_date(cohort, name, follow_up.date_format) for name in follow_up.columns)
     problem = """CASE WHEN coalesce(raw_value, '') = '' THEN 'missing'
                       WHEN _day IS NULL THEN 'unreadable'
@@ -119,7 +119,3 @@ def column_profile(table: DataFrame) -> DataFrame:
             )
         )
     )
-
-
-def _as_text(table: DataFrame, name: str, date_format: str) -> Column:
-    return column(name) if is_text(table, name) else F.date_format(column(name), date_format)

@@ -1,7 +1,7 @@
 """The formatted table of a cohort's characteristics that opens a study report, for one group or two."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,7 @@ _NUMERIC_ROWS = {
 
 @dataclass(frozen=True)
 class TableOne:
-    """The variables to describe and, for a comparison, the ``group`` column with its two values ``groups``."""
+    """The variables to describe and, for a comparison, the ``group`` column and the order of its two ``groups``."""
 
     categorical: Sequence[str] = ()
     numeric: Sequence[str] = ()
@@ -35,9 +35,15 @@ class TableOne:
     def __post_init__(self) -> None:
         if not self.categorical and not self.numeric:
             raise ValueError("the descriptive table needs at least one variable")
-        if len(self.groups) != (0 if self.group is None else 2):
+        if self.groups and (self.group is None or len(self.groups) != 2):
             raise ValueError("a comparison needs a group column and exactly two of its values")
 
+    def for_cohort(self, cohort: DataFrame) -> "TableOne":
+        """The layout with its ``groups`` filled in from the cohort, if it has a group column and they are not named."""
+        if self.group is None or self.groups:
+            return self
+        return replace(self, groups=describe.two_groups(cohort.select(describe.group_label(cohort, self.group))))
+
     @property
     def sides(self) -> dict[str, str]:
         """The prefix of each group's result columns, with that group's label."""
@@ -50,6 +56,7 @@ def format_table(cohort: DataFrame, layout: TableOne) -> DataFrame:
     A comparison adds ``second_missing``, ``second_count`` and the variable's ``p_value``. ``leads`` marks the first row
     of each variable.
     """
+    layout = layout.for_cohort(cohort)
     parts = []
     if layout.categorical:
         parts.append(lambda: materialise(_categorical_rows(cohort, layout)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import quote, require_columns
-from epitally.operators.joins import fits_broadcast, join_lookup
+from epitally.joins import fits_broadcast, join_lookup
 
 PATIENT = "patient_id"
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epitally.design import INCIDENCE, PREVALENCE, RateDesign, Strata
 from epitally.incremental.corrections import CorrectedCounts
 from epitally.operators import conditions, derive, practice_moves, quality
+from epitally.operators.counting import followed_during
 from epitally.operators.deprivation import link_deprivation
 from epitally.operators.rates import LIMITS, rate_table, single_metric, with_denominator
 from epitally.operators.standardise import Standardisation, standardise
@@ -60,7 +61,7 @@ def stream_corrected_prevalence(
 ) -> DataFrame:
     """Mid-year prevalence kept right while corrections and withdrawals arrive late, twice or out of order."""
     out = OutputFolder(spark, out_dir)
-    patients = read_table(spark, data_dir, "patients")
+    patients = followed_during(read_table(spark, data_dir, "patients"), standard.MID_YEARS)
     counts = CorrectedCounts(patients, out.path("prevalence_counts"), standard.MID_YEAR_PREVALENCE)
 
     def prevalence(current: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterable
 from functools import cache
 
 from py4j.java_gateway import JavaObject
@@ -39,15 +40,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def first_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The name of one file below the folder that Spark would read."""
-    file_system, location = _locate(spark, folder)
-    files = file_system.listFiles(location, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name
-    return None
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of one file at or below the path that Spark would read. It passes over names that start with _ or ."""
+    file_system, location = _locate(spark, path)
+
+    def search(statuses: Iterable[JavaObject]) -> str | None:
+        for status in statuses:
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if found := name if status.isFile() else search(file_system.listStatus(status.getPath())):
+                return found
+        return None
+
+    return search(file_system.globStatus(location) or ())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

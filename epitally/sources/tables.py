@@ -102,11 +102,6 @@ def materialise(table: DataFrame) -> DataFrame:
     return write_parquet(table, folders.new_scratch_path(table.sparkSession))
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's estimate of a table's size, which it derives from the sizes of the files behind it."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def files_signature(spark: SparkSession, path: str) -> str:
     """A text that changes whenever a file below the path is added, removed or rewritten. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

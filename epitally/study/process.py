@@ -38,7 +38,7 @@ Report = Callable[[], object]
 def build_cohort(out: OutputFolder, processing: Processing, date_format: str = ISO_DATE) -> DataFrame:
     """Clean, link and enrich the extracts as the settings say. Stores the cohort and returns it as stored."""
     deprivation = [read_lookup(out.spark, source) for source in processing.deprivation]
-    cohort, reports = _stack_extracts(out, processing)
+    cohort, reports = _stack_extracts(out, processing, date_format)
     cohort = _name_conditions(cohort, processing.conditions)
     if processing.hospital:
         cohort = attach_records(out, cohort, processing.hospital)
@@ -82,7 +82,7 @@ def report_unreadable(out: OutputFolder, counts: Mapping[str, int]) -> None:
         out.write_csv(UNREADABLE_DATES, rows.toDF("column_name", "n_unreadable"))
 
 
-def _stack_extracts(out: OutputFolder, processing: Processing) -> tuple[DataFrame, list[Report]]:
+def _stack_extracts(out: OutputFolder, processing: Processing, date_format: str) -> tuple[DataFrame, list[Report]]:
     reports: list[Report] = []
 
     def cleaned(path: str, rejected_name: str) -> DataFrame:
@@ -102,7 +102,7 @@ def _stack_extracts(out: OutputFolder, processing: Processing) -> tuple[DataFram
     aurum = cleaned(processing.linked.aurum, f"{REJECTED_LINES}_of_aurum")
     counts = practice_moves.link_counts(practice_moves.move_report(gold, aurum, moves))
     reports.append(partial(out.write_csv, LINK_COUNTS, counts))
-    return practice_moves.link_sources(gold, aurum, moves), reports
+    return practice_moves.link_sources(gold, aurum, moves, date_format), reports
 
 
 def _name_conditions(extract: DataFrame, choice: ConditionChoice) -> DataFrame:

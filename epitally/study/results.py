@@ -91,6 +91,7 @@ def publishable_standardised(rates: DataFrame, threshold: int = disclosure.LARGE
 
 def write_table_one(out: OutputFolder, cohort: DataFrame, layout: table_one.TableOne) -> DataFrame:
     """Store the descriptive table as a CSV file for print, and return it with every cell filled in."""
+    layout = layout.for_cohort(cohort)
     table = table_one.format_table(cohort, layout)
     out.write_sheet(TABLE_ONE, table_one.printed_rows(table, layout))
     return table.drop("leads")

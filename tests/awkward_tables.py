@@ -38,7 +38,7 @@ CSV_HEADERS = {
     "plain.csv": "PATIENT_ID,PRACTICE_ID,INDEX_DATE,END_DATE,SEX,AGE,AGE_CATEGORY,ETHNICITY,IMD_DECILE,B.SMOKER,"
     "B_MEDI:CPRD_ASTHMA:1,BD_MEDI:CPRD_ASTHMA:1,BD_MEDI:CPRD_ASTHMA:5,BD_MEDI:CPRD_HAY_FEVER:3,BD_MEDI:HAYFEVER",
     "spaced.csv": ' SEX , AGE_CATEGORY,"INDEX_DATE",END_DATE ,BD_MEDI:HAYFEVER:2, BD_MEDI:CPRD_HAY_FEVER:1 ,'
-    "BD_MEDI:CPRDAURUM_Dyslexia:4,BD_MEDI:GOUT,ETHNICITY,ETHNICITY,,age,BD_ASTHMA",
+    "BD_MEDI:CPRDAURUM_Dyslexia:4,BD_MEDI:GOUT,ETHNICITY,ETHNICITY,,age,BD_ASTHMA,BD_MEDI:ASTHMA:1:2",
     "single.csv": "PATIENT_ID",
     "broken header.csv": 'PATIENT_ID,"SEX',
 }

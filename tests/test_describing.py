@@ -45,6 +45,13 @@ def test_series_share_their_charts_bins(spark):
     assert rows(counts) == [("a", "F", 0, 0, 5, 2), ("a", "M", 1, 5, 10, 2), ("b", "F", 0, 7, 7, 2)]
 
 
+def test_fractions_are_binned_as_numpy_bins_them(spark):
+    values = np.random.default_rng(5).normal(26, 5, 500)
+    counts = histogram(table(spark, "chart int, x double", [(1, x) for x in values]), ["chart"], [], "x", bins=7)
+    expected, edges = np.histogram(values, 7)
+    assert rows(counts, "bin_start", "n") == list(zip(map(pytest.approx, edges), expected, strict=False))
+
+
 def test_chi_square_with_yates_correction_and_in_degenerate_tables(spark):
     cells = {("a", "yes"): 12, ("a", "no"): 5, ("b", "yes"): 7, ("b", "no"): 9}
     cohort = table(spark, "arm string, answer string", [cell for cell, n in cells.items() for _ in range(n)])
@@ -101,6 +108,11 @@ def test_the_printed_comparison_names_both_groups_above_its_headers(people, out)
     ]
 
 
+def test_groups_that_are_not_named_are_taken_in_sorted_order(people, out):
+    write_table_one(out, people, TableOne(["colour"], group="arm"))
+    assert csv_rows(out.path("report/table1"))[0] == ["", "", "Group_control", "", "Group_treated", "", ""]
+
+
 def test_a_group_without_rows_has_no_texts(people, out):
     layout = TableOne(["colour"], ["size"], "arm", ("treated", "control"))
     comparison = write_table_one(out, people.where("arm = 'control'"), layout)

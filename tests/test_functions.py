@@ -42,7 +42,8 @@ def test_only_real_days_in_the_exact_format_are_dates(spark, texts):
         ("d-M-yyyy", ["7-3-2002", "07-03-2002"], ["2002-03-07", "7-3-02", "31-2-2002", "7-3-2002 ", "007-3-2002", ""]),
         ("dd/MM/yyyy", ["07/03/2002"], ["7/3/2002", "07-03-2002", None]),
         ("d MMM yyyy", ["7 Mar 2002"], ["7 Mrz 2002"]),
-        ("yyyyMMdd", ["20020307"], ["2002037"]),
+        ("%Y%m%d", ["20020307"], ["2002037"]),
+        ("%Y-%m-%d", ["2002-03-07", "2002-3-7"], ["2002-03-07 00:00:00"]),
     ],
 )
 def test_other_date_formats(spark, date_format, readable, unreadable):

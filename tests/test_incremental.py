@@ -4,11 +4,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from epitally import joins
 from epitally.design import Strata
 from epitally.incremental.cohort import UpdatedCohort
 from epitally.incremental.corrections import CorrectedCounts
 from epitally.incremental.deliveries import DeliveryCounts
-from epitally.operators import joins
 from epitally.operators.counting import count_cases
 from epitally.plans import standard, updates, updates_sql
 from tests.support import assert_same_table, rows, run_sql

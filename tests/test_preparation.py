@@ -5,8 +5,10 @@ from datetime import date
 
 import pytest
 
-from epitally.operators import conditions, derive, joins
+from epitally import joins
+from epitally.operators import conditions, derive
 from epitally.operators.deprivation import link_deprivation
+from epitally.operators.practice_moves import stack_sources
 from epitally.operators.record_link import link_records, repeated_ids
 from epitally.plans import cleaning, linkage, linkage_sql, processing
 from epitally.plans import conditions as condition_jobs
@@ -58,6 +60,13 @@ def test_conditions_under_report_names_are_still_found_after_storing(spark, out)
         conditions.fold_columns(extract, {"Gout": [], "gout": []}, dropped=[])
 
 
+def test_sources_of_different_types_are_stacked_as_text(spark):
+    gold = table(spark, "PATIENT_ID string, INDEX_DATE string, bmi double", [("no number", "7-3-2002", 20.0)])
+    aurum = table(spark, "patient_id bigint, index_date date, bmi double", [(1, date(2003, 4, 8), None)])
+    stacked = stack_sources(gold, aurum, "d-M-yyyy")
+    assert rows(stacked) == [("aurum", "1", "8-4-2003", None), ("gold", "no number", "7-3-2002", 20)]
+
+
 def test_an_id_repeated_on_either_side_links_nothing(spark):
     cohort = table(spark, "patient_id string", ["1", "2", "3", "3", "4", "not a number", None])
     records = table(spark, "patid bigint, code string", [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (9, "d")])

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from epitally.operators import joins
+from epitally import joins
 from epitally.sources import folders, tables
 from epitally.sources.delivered import parse_delivery, read_lines
 from epitally.sources.extracts import read_extract

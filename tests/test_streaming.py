@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from epitally.operators import joins
+from epitally import joins
 from epitally.plans import streams, streams_sql
+from epitally.sources.extracts import read_extract
 from epitally.streaming.running_rates import RunningRates
 from tests.support import assert_same_table, run_sql
 
@@ -58,7 +59,7 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward_ta
 def test_a_stream_can_use_lookups_that_are_too_large_to_broadcast(spark, awkward_tables, out, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     assert_stream_is_right(spark, "stream_process_extract", awkward_tables, out)
-    stored = spark.read.parquet(out.path("cohort"))
+    stored = read_extract(spark, out.path("cohort")).rows
     assert [kind for name, kind in stored.dtypes if name.startswith("bd_")] == ["date"] * 6
 
 
