@@ -10,22 +10,21 @@ from pyspark.sql import functions as F
 from epitally.functions.columns import quote
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED = '(?:[^"]++|"")*+'
+_PLAIN = '[^",]*+'
+_FIELD = f'(?:"{_QUOTED}"|{_PLAIN})'
 
 
 def raw_fields(name: str) -> Column:
-    """The line's fields, still in their quotes; null for a line with a stray or unclosed quote."""
+    """The line's fields without their outer quotes; null for a line with a stray or unclosed quote."""
     line = quote(name)
     return F.expr(
-        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-                 WHEN {line} RLIKE r'^(?:{_FIELD})(?:,(?:{_FIELD}))*+\\z'
-                 THEN regexp_extract_all({line} || ',', r'({_FIELD}),', 1) END"""
+        rf"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
+                  WHEN {line} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'
+                  THEN regexp_extract_all({line} || ',', r'"?((?<="){_QUOTED}|{_PLAIN})"?,', 1) END"""
     )
 
 
 def field_value(raw_field: str) -> str:
-    """SQL for the text that a raw field stands for; null if it is empty, quoted or not."""
-    return f"""CASE WHEN {raw_field} IN ('', '""') THEN NULL
-                    WHEN startswith({raw_field}, '"')
-                    THEN replace(substr({raw_field}, 2, length({raw_field}) - 2), '""', '"')
-                    ELSE {raw_field} END"""
+    """SQL for the text that a raw field stands for; null if it is empty."""
+    return f"""IF({raw_field} = '', NULL, replace({raw_field}, '""', '"'))"""

@@ -57,11 +57,6 @@ def as_text(table: DataFrame, name: str, date_format: str = ISO_DATE) -> Column:
     return F.expr(f"CAST({quote(name)} AS STRING)")
 
 
-def is_unreadable_date(name: str, date_format: str = ISO_DATE) -> Column:
-    """True for text that is filled in and yet is no date."""
-    return F.expr(f"coalesce({quote(name)} <> '', false)") & F.isnull(parse_date(name, date_format))
-
-
 def whole_number(name: str) -> Column:
     """The text as a 32-bit integer if it is an optional sign and ASCII digits, else null."""
     text = quote(name)

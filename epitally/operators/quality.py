@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epitally.design import FollowUp
 from epitally.functions.columns import column, expressions, is_text, name_at, quote, require_columns, rewrite_columns
 from epitally.functions.labels import MISSING_WORDS, stratum_label
-from epitally.functions.parsing import ISO_DATE, as_date, as_text, is_unreadable_date, parse_date
+from epitally.functions.parsing import ISO_DATE, as_date, as_text, parse_date
 from epitally.operators.conditions import condition_columns
 
 
@@ -55,22 +55,36 @@ def with_typed_dates(cohort: DataFrame, follow_up: FollowUp = FollowUp()) -> Dat
 
 def require_readable(cohort: DataFrame, follow_up: FollowUp = FollowUp()) -> None:
     """Stop if any follow-up date is filled in and yet unreadable, which usually means a wrong date format."""
-    texts = [name for name in follow_up.columns if is_text(cohort, name)]
-    counts = [F.count_if(is_unreadable_date(name, follow_up.date_format)) for name in texts]
+    counts = [
+        F.count_if((column(name) != "") & F.isnull(parse_date(name, follow_up.date_format)))
+        for name in follow_up.columns
+        if is_text(cohort, name)
+    ]
     if counts and (n_unreadable := sum(cohort.agg(*counts).first())):
         raise ValueError(f"{n_unreadable} follow-up date(s) cannot be read as {follow_up.date_format}")
 
 
-class UnreadableDates:
-    """Counts the unreadable dates in some text columns while another action reads ``table``, at no extra scan."""
+class DateReading:
+    """Parses text columns into dates, and counts the unreadable values on the way, at no extra scan.
+
+    ``table`` has the named columns as dates. Names that are no text columns of the input are passed over.
+    """
 
     def __init__(self, table: DataFrame, names: Sequence[str], date_format: str = ISO_DATE) -> None:
         self._names = [name for name in names if is_text(table, name)]
         self._observation = Observation()
-        counts = [F.count_if(is_unreadable_date(name, date_format)).alias(name) for name in self._names]
-        self.table = table.observe(self._observation, *counts) if counts else table
+        self.table = table
+        if self._names:
+            filled = {f"_filled_{n}": F.expr(f"{quote(name)} <> ''") for n, name in enumerate(self._names)}
+            dates = {name: parse_date(name, date_format) for name in self._names}
+            counts = (
+                f"count_if({was_filled} AND {quote(name)} IS NULL) AS {quote(name)}"
+                for was_filled, name in zip(filled, dates, strict=True)
+            )
+            parsed = rewrite_columns(table.withColumns(filled), dates)
+            self.table = parsed.observe(self._observation, *expressions(*counts)).drop(*filled)
 
-    def counts(self) -> dict[str, int]:
+    def unreadable(self) -> dict[str, int]:
         """The count per column. Call this only after an action on ``table`` has ended."""
         try:
             return self._observation.get if self._names else {}

@@ -12,7 +12,7 @@ from epitally.operators import conditions, derive
 from epitally.operators.comorbidity import conditional_prevalence, pair_incidence
 from epitally.operators.counting import count_cases
 from epitally.operators.practice_moves import link_sources
-from epitally.operators.quality import UnreadableDates
+from epitally.operators.quality import DateReading
 from epitally.operators.rates import LIMITS, crude_rates, single_metric, with_denominator, with_rates
 from epitally.operators.record_link import link_records
 from epitally.plans import standard
@@ -65,10 +65,10 @@ def crude_rates_from_csv(
     out = OutputFolder(spark, out_dir)
     design = replace(standard.BOTH_METRICS, follow_up=FollowUp(date_format=date_format))
     rows, rejected = read_extract(spark, table_path(data_dir, "extract_lines"), standard.CSV_COHORT_COLUMNS)
-    unreadable = UnreadableDates(rows, design.follow_up.columns, date_format)
-    rates = crude_rates(unreadable.table, design, Strata.of_groupings(["sex", "ethnicity", standard.AGE_SEX]))
+    follow_up = DateReading(rows, design.follow_up.columns, date_format)
+    rates = crude_rates(follow_up.table, design, Strata.of_groupings(["sex", "ethnicity", standard.AGE_SEX]))
     stored, _ = run_together(spark, lambda: CRUDE.store(out, rates), lambda: out.write_csv(REJECTED_LINES, rejected))
-    report_unreadable(out, unreadable.counts())
+    report_unreadable(out, follow_up.unreadable())
     return stored
 
 

@@ -15,7 +15,7 @@ from epitally.functions.parsing import ISO_DATE
 from epitally.operators import conditions, derive, practice_moves, record_link
 from epitally.operators.condition_map import mapped_columns
 from epitally.operators.deprivation import link_deprivation
-from epitally.operators.quality import UnreadableDates
+from epitally.operators.quality import DateReading
 from epitally.session import run_together
 from epitally.sources.extracts import read_extract
 from epitally.sources.folders import lies_within
@@ -66,9 +66,9 @@ def store_merged(
     out: OutputFolder, cohort: DataFrame, merges: derive.Merges, date_format: str = ISO_DATE, drop_inputs: bool = True
 ) -> DataFrame:
     """Store the cohort with its composite conditions, and report the dates that merging could not read."""
-    unreadable = UnreadableDates(cohort, derive.merged_inputs(merges), date_format)
-    stored = out.write_parquet(COHORT, derive.merge_earliest(unreadable.table, merges, date_format, drop_inputs))
-    report_unreadable(out, unreadable.counts())
+    dates = DateReading(cohort, derive.merged_inputs(merges), date_format)
+    stored = out.write_parquet(COHORT, derive.merge_earliest(dates.table, merges, date_format, drop_inputs))
+    report_unreadable(out, dates.unreadable())
     return stored
 
 

@@ -10,8 +10,9 @@ from epitally.operators import conditions, derive
 from epitally.operators.deprivation import link_deprivation
 from epitally.operators.practice_moves import stack_sources
 from epitally.operators.record_link import link_records, repeated_ids
-from epitally.plans import cleaning, linkage, linkage_sql, processing
+from epitally.plans import cleaning, crude, linkage, linkage_sql, processing, processing_sql
 from epitally.plans import conditions as condition_jobs
+from epitally.plans.standard_sql import day_first
 from epitally.sources.tables import read_table
 from tests.support import assert_same_table, physical_plan, rows, run_sql, spark_settings, table
 
@@ -149,6 +150,16 @@ def test_unreadable_dates_in_merged_columns_are_counted(spark, awkward_tables, o
     assert "unreadable dates" in caplog.text
 
 
+def test_rates_from_csv_report_rejected_lines_and_unreadable_follow_up(spark, awkward_tables, out):
+    crude.crude_rates_from_csv(spark, awkward_tables, out.root)
+    reported = dict(rows(out.read_csv("unreadable_dates", {"column_name": "STRING", "n_unreadable": "BIGINT"})))
+    counts = (f"count(*) FILTER ({name} <> '' AND {day_first(name)} IS NULL) AS {name}" for name in reported)
+    expected = run_sql(f"SELECT {', '.join(counts)} FROM ({processing_sql.PROCESS_CSV_EXTRACT})", awkward_tables)
+    assert list(reported) == ["end_date", "index_date"] and [reported] == expected.to_pylist()
+    n_rejected = sum(run_sql(processing_sql.REJECTED_LINE_SUMMARY, awkward_tables)["n_lines"].to_pylist())
+    assert out.read_csv("rejected_lines", {"file_name": "STRING", "line_no": "BIGINT"}).count() == n_rejected
+
+
 def test_validation_splits_the_cohort_without_losing_a_row(spark, awkward_tables, out):
     with pytest.raises(ValueError, match="cannot be read as yyyy-MM-dd"):
         cleaning.validate_cohort_dates(spark, awkward_tables, out.root, strict=True)
