@@ -140,9 +140,9 @@ class Strata:
 
     @property
     def columns(self) -> list[str]:
-        """The cohort columns that the strata are made from, once each."""
+        """The cohort columns that the strata are made from, once each however they are capitalised."""
         sources = (source for rollup in self.rollups for source in rollup.values() if not isinstance(source, str))
-        return list(dict.fromkeys(name for source in sources for name in source))
+        return list({name.lower(): name for source in sources for name in source}.values())
 
 
 WHOLE_COHORT = Strata()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import expressions
+from epitally.joins import join_lookup
 from epitally.operators.rates import LIMITS, RATE_KEY
 from epitally.sources.tables import materialise
 
@@ -31,7 +32,7 @@ def chart_series(sets: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     return (
-        points.join(axes, list(CHART))
+        join_lookup(points, axes, CHART, "inner")
         .selectExpr(
             "set_name",
             *RATE_KEY,

@@ -122,8 +122,9 @@ def recorded_dates(cohort: DataFrame, kept: Sequence[str], date_format: str = IS
 def unpivot_dates(
     cohort: DataFrame, kept: Sequence[str], conditions: Sequence[str], date_format: str, only_if: str = "true"
 ) -> DataFrame:
-    """Each row once with ``_condition`` 0, and again for each filled condition, numbered from 1, with its ``_recorded``
-    date. The conditions of a row are looked at only if it meets the SQL predicate.
+    """Each row once with ``_condition`` 0, and again with the ``_recorded`` date of each filled condition.
+
+    Conditions are numbered from 1. Those of a row are looked at only if it meets the SQL predicate ``only_if``.
     """
     all_text = bool(conditions) and all(is_text(cohort, name) for name in conditions)
     if not all_text:

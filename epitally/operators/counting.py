@@ -92,10 +92,12 @@ class CaseCounter:
         return unpivot_dates(spells, kept, self.conditions, self.design.follow_up.date_format, self._meets_study())
 
     def _meets_study(self) -> str:
+        """SQL for whether a row's follow-up reaches into any period; the conditions of other rows change nothing."""
         bounds = day_numbers(self.design.incidence) + day_numbers(self.design.prevalence)
         return f"_entry <= {max(bounds)} AND _exit >= {min(bounds)}"
 
     def _condition_numbers(self) -> str:
+        """SQL for the array 1 to n. It is sliced because ``sequence(1, 0)`` would count down instead of being empty."""
         return f"slice(sequence(0, {len(self.conditions)}), 2, {len(self.conditions)})"
 
     def _condition_names(self) -> dict[str, Column]:

@@ -9,6 +9,7 @@ from epitally.functions.columns import expressions, name_at, require_columns
 from epitally.functions.labels import MISSING_WORDS, recorded_value, stratum_label
 from epitally.functions.parsing import ISO_DATE, finite_number
 from epitally.functions.statistics import chi_square_p_value, student_t_p_value
+from epitally.joins import join_lookup
 from epitally.operators.conditions import condition_columns, record_flags
 from epitally.operators.distributions import exact_quantiles
 from epitally.sources.tables import listed_rows, materialise
@@ -35,18 +36,9 @@ def categorical_summary(counts: DataFrame) -> DataFrame:
     totals = counts.groupBy(*_GROUP_AND_VARIABLE).agg(
         *expressions("sum(IF(level_name IS NULL, n, 0)) AS n_missing", "sum(n) AS group_total")
     )
-    return (
-        counts.where("level_name IS NOT NULL")
-        .join(totals, _GROUP_AND_VARIABLE)
-        .selectExpr(
-            *_GROUP_AND_VARIABLE,
-            "level_name",
-            "n",
-            "100D * n / (group_total - n_missing) AS percent",
-            "n_missing",
-            "group_total",
-        )
-    )
+    levels = join_lookup(counts.where("level_name IS NOT NULL"), totals, _GROUP_AND_VARIABLE, "inner")
+    percent = "100D * n / (group_total - n_missing) AS percent"
+    return levels.selectExpr(*_GROUP_AND_VARIABLE, "level_name", "n", percent, "n_missing", "group_total")
 
 
 def moments(cohort: DataFrame, variables: Sequence[str], group: str | None = None) -> DataFrame:
@@ -121,7 +113,7 @@ def pearson_statistic(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     distance = "greatest(abs(_level_first - double(_level_n) * n_first / n) - IF(dof = 1, 0.5D, 0), 0)"
     term = f"pow({distance}, 2) * n / _level_n * (1 / n_first + 1 / (n - n_first))"
     return (
-        recorded.join(totals, list(keys))
+        join_lookup(recorded, totals, keys, "inner")
         .groupBy(*keys, "n", "n_first", "dof")
         .agg(F.expr(f"sum(CASE WHEN _level_n > 0 AND n_first > 0 AND n_first < n THEN {term} END) AS chi_square"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epitally.functions.columns import require_columns
 from epitally.functions.labels import OVERALL
 from epitally.functions.statistics import geometric_mean, log_ratio_error, ratio_inference
+from epitally.joins import join_lookup
 
 SCORES = ("z_score", "ratio_lower", "ratio_upper")
 GROUP_AND_DATE = ("metric", "group_name", "period_date")
@@ -79,7 +80,7 @@ def score_subgroups(rates: DataFrame, comparison: Comparison = Comparison(), sco
     ratios = ratios_to_overall(rates, comparison.groups, scope)
     baseline = "expected_rate / nullif(ratio, 0)" if comparison.baseline == EXPECTED_BASELINE else "overall_rate"
     expected = (
-        ratios.join(mean_ratios(ratios, keys), keys)
+        join_lookup(ratios, mean_ratios(ratios, keys), keys, "inner")
         .selectExpr("*", "overall_rate * mean_ratio AS expected_rate")
         .selectExpr("*", f"{baseline} AS _baseline")
     )

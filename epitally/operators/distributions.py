@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import expressions, quote
+from epitally.joins import join_lookup
 from epitally.sources.tables import materialise
 
 
@@ -76,7 +77,7 @@ def histogram(rows: DataFrame, chart: Sequence[str], series: Sequence[str], valu
     ranges = counts.groupBy(*chart_keys).agg(*expressions("min(_value) AS _low", "max(_value) - min(_value) AS _range"))
     bin_no = f"IF(_range = 0, 0, least(int({bins:d}D * (_value - _low) / _range), {bins - 1:d})) AS bin_no"
     return (
-        counts.join(ranges, list(chart))
+        join_lookup(counts, ranges, chart, "inner")
         .selectExpr("*", bin_no)
         .groupBy(*keys, "bin_no", "_low", "_range")
         .agg(F.expr("sum(_count) AS n"))

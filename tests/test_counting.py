@@ -142,6 +142,12 @@ def test_equal_labels_merge_and_missing_values_read_null(spark):
     assert rows(counts, "group_name", "subgroup", "n_rows") == expected
 
 
+def test_groupings_may_capitalise_a_column_differently(spark):
+    cohort = table(spark, f"Sex string, band string, {COHORT}", [("F", "1", None, None, None)])
+    counts = count_cases(cohort, RateDesign(incidence=YEAR_2001), Strata.of_groupings(["SEX", ("band", "sex")]))
+    assert rows(counts, "group_name", "subgroup") == [("Overall", ""), ("SEX", "F"), ("band, sex", "1, F")]
+
+
 def test_any_column_names_types_format_and_scale(spark):
     schema = "`first day` string, `last.day` date, `BD_MEDI:A:1` string, `Heart, any` date, `band.no` int"
     cohort = table(spark, schema, [("1/1/2001", date(2009, 1, 1), "2/1/2001", None, 3)])

@@ -27,7 +27,7 @@ def test_csv_tables_come_back_value_for_value(spark, out):
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes('\ufeff"ID", SEX,B.FLAG,BD_MEDI:X:1,BD_MEDI:X:2\r\n1,"",1,,lost\r\n'.encode())
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'BD_MEDI:X:9,ID,NOTE\n7-3-2002,2," a, ""b"""\n'))
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'BD_MEDI:X:9,Id,NOTE\n7-3-2002,2," a, ""b"""\n'))
     extract = read_extract(spark, str(tmp_path))
     assert sorted(extract.rows.columns) == ["BD_MEDI:X", "ID", "NOTE", "SEX"]
     expected = [("1", None, None, None), ("2", None, "7-3-2002", ' a, "b"')]
