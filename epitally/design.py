@@ -1,4 +1,4 @@
-"""What a rate study measures: its calendars, its strata and the scale of its rates. Plain values, without Spark."""
+"""What a rate study measures: its calendars, its strata and the scale of its rates."""
 
 from calendar import monthrange
 from collections.abc import Iterable, Mapping, Sequence

@@ -42,7 +42,7 @@ class CorrectedCounts:
         """Take in one load of updates."""
         self.start()
         stored = self._snapshots.require_current()
-        applied = stored.read_parquet(_UPDATES) if stored.has(_UPDATES) else self._originals.limit(0)
+        applied = stored.read_parquet(_UPDATES) if stored.has(_UPDATES) else self._originals.where("false")
         with self._snapshots.next_version() as version:
             winners = version.write_parquet(_UPDATES, versions.apply_updates(applied, updates))
             correction = self._correction(winners.where("changed"), applied).selectExpr("*", "true AS is_correction")

@@ -11,6 +11,7 @@ from epitally.functions.columns import column, expressions, is_text, name_at, qu
 from epitally.functions.labels import MISSING_WORDS, stratum_label
 from epitally.functions.parsing import ISO_DATE, as_date, as_text, parse_date
 from epitally.operators.conditions import condition_columns
+from epitally.sources.tables import listed_rows
 
 
 def date_faults(cohort: DataFrame, follow_up: FollowUp = FollowUp(), id_column: str = "patient_id") -> DataFrame:
@@ -121,15 +122,12 @@ def missingness(
 def column_profile(table: DataFrame) -> DataFrame:
     """Per ``column_name``, the table's ``n_rows`` and the column's exact ``n_filled`` and ``n_distinct``."""
     texts = ", ".join(f"string({quote(name)})" for name in table.columns)
-    values = table.selectExpr(f"posexplode(array({texts})) AS (_position, _value)")
+    values = table.selectExpr(f"posexplode(array({texts})) AS (_position, _value)").where("_value IS NOT NULL")
     counts = values.groupBy("_position", "_value").agg(F.expr("count(*) AS _count"))
-    no_rows = table.sparkSession.range(0, len(table.columns), 1, 1).selectExpr("int(id) AS _position", "0L AS _count")
+    figures = (f"{table.count()}L AS n_rows", "coalesce(sum(_count), 0) AS n_filled", "count(_value) AS n_distinct")
     return (
-        counts.unionByName(no_rows, allowMissingColumns=True)
-        .groupBy(name_at(table.columns, "_position").alias("column_name"))
-        .agg(
-            *expressions(
-                "sum(_count) AS n_rows", "sum(IF(_value IS NULL, 0, _count)) AS n_filled", "count(_value) AS n_distinct"
-            )
-        )
+        counts.withColumn("column_name", name_at(table.columns, "_position"))
+        .unionByName(listed_rows(table.sparkSession, column_name=table.columns), allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(*expressions(*figures))
     )

@@ -100,7 +100,7 @@ def practice_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prevalence_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record system's prevalence in the linked cohort and its ratio to that of both, to judge pooling them."""
+    """Each record system's prevalence in the linked cohort and its ratio to that of both, before pooling them."""
     gold, aurum, moves = standard.read_tables(spark, data_dir, *standard.LINKED_TABLES)
     cohort = conditions.harmonise(link_sources(conditions.tidy_columns(gold), conditions.tidy_columns(aurum), moves))
     rates = crude_rates(cohort, standard.MID_YEAR_PREVALENCE, Strata.of_columns("source_name"))

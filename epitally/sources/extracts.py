@@ -24,6 +24,6 @@ def read_extract(spark: SparkSession, path: str, csv_columns: Sequence[str] | No
         table = delivered.read_lines(spark, path)
     else:
         table = spark.read.parquet(path)
-    if set(table.columns) == set(delivered.LINE_COLUMNS):
+    if set(delivered.LINE_COLUMNS) <= set(table.columns):
         return Extract(*delivered.parse_delivery(table, csv_columns))
     return Extract(table)

@@ -51,6 +51,7 @@ class RunningRates:
             counts.apply(batch)
             self.replace(counts.current())
 
+        counts.start()
         return schedule.start(updates.writeStream.foreachBatch(correct), self._progress)
 
     def replace(self, counts: DataFrame) -> None:
