@@ -2,19 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.columns import expressions, quote
+from epitally.functions.columns import column, expressions, quote
+from epitally.session import shuffle_partitions
 
 # Measured on compressed files, so a lookup of this size may take some hundred megabytes of memory.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
-_SALTS = 32
+_ROWS_PER_SALT = 128
+
+# Any other key holds less than a hundred-thousandth of the rows, which one task can take.
+_MOST_SALTED_KEYS = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table may be copied to every executor, by the size that Spark derives from the files behind it."""
+    """Whether a table may be copied to every executor, by the size that Spark derives from the files behind it.
+
+    That size is true of a stored table, and far too high after a filter or a join: store such a table first.
+    """
     estimated_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return estimated_bytes <= BROADCAST_LIMIT_BYTES
 
@@ -22,20 +29,55 @@ def fits_broadcast(table: DataFrame) -> bool:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join with a lookup that is much smaller than the rows.
 
-    A lookup whose size is within the limit is broadcast, and the rows stay where they are. A larger one is repeated
-    under several salts, which spreads the rows of a frequent key over as many tasks.
+    A lookup whose size is within the limit is broadcast, and the rows stay where they are. Beyond it, see
+    ``join_spread``.
+    """
+    if not fits_broadcast(lookup):
+        return join_spread(rows, lookup, keys, how)
+    return _in_join_order(rows, rows.join(F.broadcast(lookup), list(keys), how))
+
+
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", counted_in: str | None = None
+) -> DataFrame:
+    """A shuffled inner, left, semi or anti join in which the rows of a frequent key are dealt over many tasks.
+
+    Only frequent keys are salted, each in proportion to its rows. The salt is a hash of the row, so a repeated task
+    sends every row where it went before. The rows are read twice, unless ``counted_in`` names a column of the lookup
+    that says about how many rows each key has.
     """
-    if fits_broadcast(lookup):
-        joined = rows.join(F.broadcast(lookup), list(keys), how)
+    key_hash = F.xxhash64(*map(column, keys))
+    if counted_in:
+        counts = lookup.select(key_hash.alias("_key"), column(counted_in).alias("_rows"))
+        counts = counts.where(F.col("_rows") > _ROWS_PER_SALT).groupBy("_key").agg(F.max("_rows").alias("_rows"))
     else:
-        salted_rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {_SALTS}"))
-        salted_lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-        joined = salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
-    added = joined.columns[len(rows.columns) :]
-    return joined.selectExpr(*map(quote, [*rows.columns, *added]))
+        counts = rows.groupBy(key_hash.alias("_key")).agg(F.count("*").alias("_rows"))
+    most_salts = 2 * shuffle_partitions(rows.sparkSession)
+    frequent = (
+        counts.where(F.col("_rows") > _ROWS_PER_SALT)
+        .orderBy(F.desc("_rows"), "_key")
+        .limit(_MOST_SALTED_KEYS)
+        .selectExpr("_key", f"int(least(ceil(_rows / {_ROWS_PER_SALT}), {most_salts})) AS _salts")
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", key_hash).join(F.broadcast(frequent), "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    hashable = (column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    dealt = salted(rows, F.pmod(F.hash(*hashable), salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _in_join_order(rows, dealt.join(repeated, [*keys, "_salt"], how).drop("_salt"))
 
 
 def last_entries(lookup: DataFrame, key: str, values: Sequence[str], order: str = "line_no") -> DataFrame:
     """One row per non-null key, with the values of its last entry even where they are null."""
     latest = (f"max_by({quote(name)}, {quote(order)}) AS {quote(name)}" for name in values)
     return lookup.where(f"{quote(key)} IS NOT NULL").groupBy(quote(key)).agg(*expressions(*latest))
+
+
+def _in_join_order(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """Move the keys, which a join puts first, back to their places."""
+    added = joined.columns[len(rows.columns) :]
+    return joined.selectExpr(*map(quote, [*rows.columns, *added]))

@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MOST_ACTIONS_AT_ONCE = 4
+
 
 def start_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on so many local cores or, without ``cores``, wherever ``spark-submit`` points.
@@ -26,12 +28,17 @@ def start_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run actions that do not depend on each other at the same time, and return their results in order.
+    """Run actions that do not depend on each other, a few at a time, and return their results in order.
 
     Small side outputs then fill idle cores instead of waiting their turn. All actions have ended, one way or the
     other, by the time a failure is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
