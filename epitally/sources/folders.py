@@ -32,6 +32,12 @@ def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     return inner.startswith(outer)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as libraries outside Spark need it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
