@@ -27,6 +27,12 @@ def small_batches(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[
             yield batch[start:stop]
 
 
+def values_of(texts: pa.Array) -> Iterator[str]:
+    """A text column's values, of which only a few are Python objects at a time."""
+    for start, stop in slice_bounds(texts, SLICE_BYTES // 16):
+        yield from texts[start:stop].to_numpy(zero_copy_only=False)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows as tuples of Python values."""
     for batch in batches:

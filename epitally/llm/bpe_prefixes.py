@@ -6,35 +6,18 @@ the last token before it.
 """
 
 import json
-import re
-import unicodedata
 from array import array
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from os.path import commonprefix
-from typing import Any
 
-from epitally.llm.chunks import LETTER, SIGN, Chunker
+from epitally.llm.chunks import Chunker, Memo
 
 _START = -1
-_MOST_REMEMBERED = 400_000
 
 # How far back a new character can change the division into words. It exceeds the length of any special token.
 _REACH = 24
 
 
-class _Memo(dict):
-    """A function's results by argument. It starts afresh when it is full."""
-
-    def __init__(self, function: Callable[[Any], Any]) -> None:
-        self._function = function
-
-    def __missing__(self, key: Hashable) -> Any:
-        if len(self) >= _MOST_REMEMBERED:
-            self.clear()
-        value = self[key] = self._function(key)
-        return value
-
-
 class Merges:
     """What a BPE model says about the tokens that can end a prefix, and about which token may follow which."""
 
@@ -48,8 +31,8 @@ class Merges:
             self._ranks[self._ids[left], self._ids[right]] = rank
             self._made_by.setdefault(self._ids[left + right], (rank, self._ids[left], self._ids[right]))
         self._beginnings = {token[:stop] for token in self._ids for stop in range(len(token) + 1)}
-        self.steps = _Memo(self._step)
-        self.may_follow = _Memo(self._may_follow)
+        self.steps = Memo(self._step)
+        self.may_follow = Memo(self._may_follow)
 
     def _step(self, symbols: str) -> tuple[str, list[tuple[int, int]], list[tuple[int, int]]]:
         """The longest ending that can still grow into a token, and the tokens that end here within and ending a word."""
@@ -130,29 +113,21 @@ class PrefixCounter:
         self.chunker = Chunker(definition)
         merges = Merges(json.loads(definition)["model"])
         self._table, self._table_of_first_word = PrefixTable(merges), PrefixTable(merges)
-        self._special = re.compile("|".join(map(re.escape, self.chunker.special_tokens)) or "(?!)")
-        self._words = _Memo(self._split)
-        self._spellings = _Memo(lambda point: "".join(self._split(chr(point))))
-        self._kinds = _Memo(lambda point: str(self.chunker.kind(chr(point))))
-        self._is_one_run = re.compile(f"{LETTER}+|{SIGN}+").fullmatch
+        self._words = Memo(self.chunker.words)
 
     def counts(self, chunks: Iterable[str]) -> array:
         """For each character of each chunk, the tokens of the chunk up to it. Sorted chunks share most of the work."""
         found = array("i")
         for chunk in chunks:
-            kinds = chunk.removeprefix(" ").translate(self._kinds)
-            if self._is_one_run(kinds) and unicodedata.is_normalized("NFC", chunk):
-                found.extend(self._of_one_word(chunk))
-            else:
-                found.extend(self._of_any_text(chunk))
+            word = self.chunker.as_one_word(chunk)
+            found.extend(self._of_one_word(chunk, word) if word else self._of_any_text(chunk))
         return found
 
-    def _of_one_word(self, chunk: str) -> list[int]:
-        """For a chunk of which every prefix is a single word, spelled character by character."""
-        counts = self._table.counts(chunk.translate(self._spellings))
+    def _of_one_word(self, chunk: str, word: str) -> list[int]:
+        counts = self._table.counts(word)
         if chunk.isascii():
             return counts[-len(chunk) :]
-        stop, spellings = 0, self._spellings
+        stop, spellings = 0, self.chunker.spellings
         return [counts[stop := stop + len(spellings[ord(character)])] for character in chunk]
 
     def _of_any_text(self, chunk: str) -> Iterator[int]:
@@ -176,11 +151,3 @@ class PrefixCounter:
         if stem and words:
             return self._table_of_first_word.counts(stem + words[0])[-1] + self._total("", words[1:])
         return sum(self._table.counts(word)[-1] if word else 1 for word in words)
-
-    def _split(self, text: str) -> list[str]:
-        """The text's words in the tokenizer's symbols, with an empty word for each special token."""
-        tokenizer, words = self.chunker.tokenizer, []
-        for part in self._special.split(text):
-            normalised = tokenizer.normalizer.normalize_str(part) if tokenizer.normalizer is not None else part
-            words += [*(word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)), ""]
-        return words[:-1]

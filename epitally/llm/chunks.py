@@ -2,9 +2,12 @@
 
 import json
 import os
+import re
 import unicodedata
+from collections.abc import Callable, Hashable
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +15,13 @@ from tokenizers import Tokenizer
 
 from epitally.llm.arrays import binary_column, flat_bytes, slice_bounds
 
-# Kinds of character. OTHER is whatever may join its neighbours: marks, apostrophes, the signs in special tokens.
-LETTER, DIGIT, SIGN, BLANK, BREAK, OTHER, _UNSEEN = range(7)
-_KIND_OF_CATEGORY = {"L": LETTER, "N": DIGIT, "P": SIGN, "S": SIGN}
+# Kinds of character. _OTHER is whatever may join its neighbours: marks, apostrophes, the signs in special tokens.
+_LETTER, _DIGIT, _SIGN, _BLANK, _BREAK, _OTHER, _UNSEEN = range(7)
+_KIND_OF_CATEGORY = {"L": _LETTER, "N": _DIGIT, "P": _SIGN, "S": _SIGN}
+
+_ONE_RUN = re.compile(f"{_LETTER}+|{_SIGN}+")
+
+_MOST_REMEMBERED = 400_000
 
 _TRIAL_TEXT = "They're 42%  sure:\nÉtude no. 1234,\n\n«naïve» x=y\t(東京)!\n"
 
@@ -37,6 +44,19 @@ def read_tokenizer(path: str) -> str:
     return definition
 
 
+class Memo(dict):
+    """A function's results by argument. It starts afresh when it is full."""
+
+    def __init__(self, function: Callable[[Any], Any]) -> None:
+        self._function = function
+
+    def __missing__(self, key: Hashable) -> Any:
+        if len(self) >= _MOST_REMEMBERED:
+            self.clear()
+        value = self[key] = self._function(key)
+        return value
+
+
 @dataclass(frozen=True)
 class ChunkedSlice:
     """Some consecutive texts: the numbers of their chunks in order, and the offsets of each text's chunks."""
@@ -60,17 +80,25 @@ class Chunker:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self._joining = {"'"} | {sign for token in self.special_tokens for sign in token if not sign.isalpha()}
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self._joining = {"'"} | {sign for token in special for sign in token if not sign.isalpha()}
         self._kinds = np.full(0x110000, _UNSEEN, np.uint8)
-
-    def kind(self, character: str) -> int:
-        """The kind of a character; OTHER if normalising it could change its kind or its length."""
-        if character in self._joining or len(unicodedata.normalize("NFC", character).lower()) > 1:
-            return OTHER
-        if character in " \t\n\r":
-            return BLANK if character == " " else BREAK
-        return _KIND_OF_CATEGORY.get(unicodedata.category(character)[0], OTHER)
+        self._kind_digits = Memo(lambda point: str(self._kind(chr(point))))
+        self.spellings = Memo(lambda point: "".join(self.words(chr(point))))
+
+    def words(self, text: str) -> list[str]:
+        """The text normalised and split, in the symbols of the model, with an empty word for each special token."""
+        normalizer, words = self.tokenizer.normalizer, []
+        for part in self._special.split(text):
+            normalised = part if normalizer is None else normalizer.normalize_str(part)
+            words += [*(word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalised)), ""]
+        return words[:-1]
+
+    def as_one_word(self, chunk: str) -> str | None:
+        """A quick ``words`` for the usual chunk, of which every prefix is one word spelled character by character."""
+        is_one_run = _ONE_RUN.fullmatch(chunk.removeprefix(" ").translate(self._kind_digits))
+        return chunk.translate(self.spellings) if is_one_run and unicodedata.is_normalized("NFC", chunk) else None
 
     def cut(self, texts: pa.Array) -> ChunkedTexts:
         """Chunks whose tokens, end to end, are those of their text. A null text has none."""
@@ -88,16 +116,23 @@ class Chunker:
         data, text_offsets = flat_bytes(texts)
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         for point in np.flatnonzero(np.bincount(points[self._kinds[points] == _UNSEEN])):
-            self._kinds[point] = self.kind(chr(point))
+            self._kinds[point] = self._kind(chr(point))
         kinds = self._kinds[points]
 
-        solid = kinds <= SIGN
+        solid = kinds <= _SIGN
         opens_chunk = np.zeros(len(kinds), bool)
-        opens_chunk[1:] = solid[:-1] & (kinds[1:] != kinds[:-1]) & (kinds[1:] != OTHER)
-        opens_chunk[2:] |= solid[:-2] & (kinds[1:-1] == BREAK) & solid[2:]
+        opens_chunk[1:] = solid[:-1] & (kinds[1:] != kinds[:-1]) & (kinds[1:] != _OTHER)
+        opens_chunk[2:] |= solid[:-2] & (kinds[1:-1] == _BREAK) & solid[2:]
 
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-1][data & 0xC0 != 0x80] = opens_chunk
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         return binary_column(data, cuts), np.searchsorted(cuts, text_offsets)
+
+    def _kind(self, character: str) -> int:
+        if character in self._joining or len(unicodedata.normalize("NFC", character).lower()) > 1:
+            return _OTHER
+        if character in " \t\n\r":
+            return _BLANK if character == " " else _BREAK
+        return _KIND_OF_CATEGORY.get(unicodedata.category(character)[0], _OTHER)

@@ -1,23 +1,21 @@
 """Packing documents into training sequences by the sum-of-squares rule (Csirik et al., 2006)."""
 
 import math
-import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from epitally.functions.columns import column, require_columns
-from epitally.llm.arrays import binary_column, flat_bytes, offsets_of, positions_in
+from epitally.llm.arrays import binary_column, flat_bytes, offsets_of, positions_in, values_of
 from epitally.llm.chunks import Chunker, read_tokenizer
 from epitally.sources.tables import materialise
 
 _ID = np.dtype("<u4")
 _PLACEMENT = ("sequence_id", "offset")
-_CHUNKS_PER_CALL = 256
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, separator_id: int = 0) -> DataFrame:
@@ -34,11 +32,10 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, separator_
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         chunker = Chunker(definition.value)
         for batch in batches:
             chunked, done = chunker.cut(batch["text"]), 0
-            chunk_ids = _encode(chunker.tokenizer, chunked.distinct)
+            chunk_ids = _encode(chunker, chunked.distinct)
             for texts in chunked.slices:
                 data, chunk_offsets = flat_bytes(chunk_ids.take(texts.codes))
                 offsets = chunk_offsets[texts.offsets] // _ID.itemsize
@@ -131,15 +128,17 @@ def sum_of_squares(sizes: list[int], capacity: int) -> tuple[np.ndarray, np.ndar
     return bins, offsets
 
 
-def _encode(tokenizer: Tokenizer, chunks: pa.Array) -> pa.Array:
+def _encode(chunker: Chunker, chunks: pa.Array) -> pa.Array:
     """The token ids of each chunk, as bytes."""
-    ids, lengths = [np.empty(0, _ID)], [np.empty(0, np.int64)]
-    for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-        some = chunks[start : start + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, _ID))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return binary_column(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+    tokenizer, tokenize = chunker.tokenizer, chunker.tokenizer.model.tokenize
+    ids, offsets = array("I"), array("q", [0])
+    for chunk in values_of(chunks):
+        if word := chunker.as_one_word(chunk):
+            ids.extend([token.id for token in tokenize(word)])
+        else:
+            ids.extend(tokenizer.encode(chunk, add_special_tokens=False).ids)
+        offsets.append(len(ids))
+    return binary_column(np.array(ids, _ID), np.array(offsets))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: int) -> pa.RecordBatch:

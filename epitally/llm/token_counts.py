@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import require_columns
-from epitally.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, slice_bounds
+from epitally.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, values_of
 from epitally.llm.bpe_prefixes import PrefixCounter
 from epitally.llm.chunks import ChunkedSlice, read_tokenizer
 
@@ -59,8 +59,7 @@ def _count_changes(counter: PrefixCounter, chunks: pa.Array) -> pa.Array:
     """For each chunk, by how much each of its characters changes the count, as the bytes of 32-bit integers."""
     order = pc.sort_indices(chunks)
     ordered = chunks.take(order)
-    in_portions = (ordered[start:stop].to_numpy(zero_copy_only=False) for start, stop in slice_bounds(ordered, 1 << 16))
-    counts = np.array(counter.counts(chunk for portion in in_portions for chunk in portion), np.int32)
+    counts = np.array(counter.counts(values_of(ordered)), np.int32)
     offsets = offsets_of(pc.utf8_length(ordered).to_numpy())
     changes = np.diff(counts, prepend=np.int32(0))
     changes[offsets[:-1]] = counts[offsets[:-1]]
