@@ -18,8 +18,9 @@ from epitally.llm import simhash
 from epitally.llm.carrying import ROW_KEY, keyed_documents, restored
 from epitally.llm.workspace import Workspace, workspace
 
-# The shortest item of each class, in words. Items of the last class are covered by several of the widest windows.
-_LENGTH_CLASSES = (1, 2, 3, 4, 5, 6, 8, 12, 16, 24, 32, 45, 64, 93)
+# The shortest item of each class, in words. The last class has windows of 31 words, and a longer item is covered by
+# several: a wider fingerprint would compile to a method too large for the JVM to optimise.
+_LENGTH_CLASSES = (1, 2, 3, 4, 5, 6, 8, 12, 16, 24, 32, 45)
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,10 @@
 """SimHash fingerprints of word windows, and their search by Hamming distance, as DataFrame expressions."""
 
+from collections import deque
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One less than a power of two. A wider circuit would compile to a method too large for the JVM to optimise.
-WIDEST_WINDOW = 63
-
 _BLOCKS = 4
 _BLOCK_BITS = 16
 
@@ -22,11 +21,12 @@ def with_fingerprint(windows: DataFrame, hashes: Column, widest: int) -> DataFra
         *kept, *(f"coalesce(get(votes, {index}), {-(index % 2)}L) AS v{index}" for index in range(count))
     )
     while count := count // 2:
-        parity, carries = "v0", []
+        # The adders form a tree: Spark takes time exponential in the length of a chain of shared subexpressions.
+        sums, carries = deque(f"v{index}" for index in range(2 * count + 1)), []
         for index in range(count):
-            first, second = f"v{2 * index + 1}", f"v{2 * index + 2}"
-            carries.append(f"({first} & {second}) | ({parity} & ({first} | {second})) AS v{index}")
-            parity = f"({parity} ^ {first} ^ {second})"
+            a, b, c = (sums.popleft() for _ in range(3))
+            carries.append(f"({a} & {b}) | ({c} & ({a} | {b})) AS v{index}")
+            sums.append(f"({a} ^ {b} ^ {c})")
         layer = layer.selectExpr(*kept, *carries)
     return layer.withColumnRenamed("v0", "fingerprint")
 
