@@ -74,7 +74,7 @@ class Block:
 def leaf_blocks(html: str | None) -> list[Block]:
     """The blocks of a whole page in order. Unclosed and stray tags are mended much as a browser does."""
     parser = _BlockParser()
-    parser.feed((html or "").removeprefix("﻿"))
+    parser.feed((html or "").removeprefix("\ufeff"))
     parser.close()
     return parser.blocks
 
@@ -149,6 +149,8 @@ class _BlockParser(HTMLParser):
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
+            if self._open[-1][0] in _BLOCK_TAGS:
+                self._end_block()
             closed, _ = self._open.pop()
             self._open_counts[closed] -= 1
 
