@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.joins import join_spread
-from epitally.llm.arrays import binary_column, list_column, offsets_of, positions_in, slice_bounds, small_batches
+from epitally.llm.arrays import binary_column, offsets_of, positions_in, slice_bounds, small_batches
 from epitally.llm.carrying import ROW_KEY, keyed_documents, restored
-from epitally.llm.suffix_tree import repeated_windows
+from epitally.llm.suffix_tree import maximal_repeats
 from epitally.llm.words import WHITE_SPACE, Phrases, word_hashes
 from epitally.llm.workspace import workspace
 
@@ -27,9 +27,9 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50, suffixes_per_g
     """The documents without repeated runs of words, with ``n_words`` (before), ``n_removed`` and ``repeats``.
 
     A word is removed if it lies in a window of so many words that also starts at another place, in any document or
-    the same one; no occurrence is spared. ``repeats`` lists the maximal runs of such windows as word positions
-    ``start`` and ``stop``. The white space between kept words stays as it was. ``suffixes_per_group`` sets the memory
-    of a task, at some 150 bytes a suffix.
+    the same one; no occurrence is spared. ``repeats`` lists the maximal repeats, which may overlap, by their word
+    positions ``start`` and ``stop``. The white space between kept words stays as it was. ``suffixes_per_group`` sets
+    the memory of a task, at some 250 bytes a suffix.
 
     A null text has no words and stays null. Texts may have any length. Every row is a place of its own, whatever its
     id, so repeated rows are copies of each other. Other columns pass through, and an empty table gives an empty table.
@@ -46,11 +46,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50, suffixes_per_g
             .agg(F.count("*").alias("copies"), F.first("words").alias("words"))
             .withColumn("passage", F.monotonically_increasing_id())
         )
-        spans = work.store(
-            repeated_windows(passages.drop("digest"), window, suffixes_per_group)
-            .mapInArrow(lambda batches: (_chained(batch, window) for batch in batches), f"passage long, spans {_SPANS}")
-            .join(passages.drop("words"), "passage")
-        )
+        by_passage = maximal_repeats(passages.drop("digest"), window, suffixes_per_group)
+        spans = work.store(by_passage.join(passages.drop("words"), "passage"))
         repeats = work.keep(
             join_spread(found.drop("words"), spans, ["digest"], "inner", counted_in="copies")
             .select(*ROW_KEY, "first_word", F.inline("spans"))
@@ -132,17 +129,6 @@ def _uncleared_passages(texts: DataFrame, window: int) -> DataFrame:
     ).withColumn("digest", F.unhex(F.md5("words")))
 
 
-def _chained(repeated: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Join each passage's repeated windows that follow each other word by word into maximal spans."""
-    starts = repeated["offsets"].flatten().to_numpy()
-    owners = np.repeat(np.arange(len(repeated)), repeated["offsets"].value_lengths().to_numpy())
-    firsts, counts = _consecutive(starts, owners)
-    stops = (starts[firsts] + counts + window - 1).astype(np.int32)
-    spans = pa.StructArray.from_arrays([starts[firsts], stops], ["start", "stop"])
-    offsets = np.searchsorted(owners[firsts], np.arange(len(repeated) + 1))
-    return pa.record_batch({"passage": repeated["passage"], "spans": list_column(spans, offsets)})
-
-
 def _cut_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, repeats in batches:
         for start, stop in slice_bounds(texts):

@@ -2,7 +2,9 @@
 
 The tree is cut off at the depth of one window, and its edges end at the depths 1, 3, 9 and so on. A suffix is then
 described in full by its path: the fingerprints of its prefixes at those few depths. An internal node at full depth is
-a window that occurs more than once, and the leaves below it are the places where it does.
+a window that occurs more than once, and the leaves below it are the places where it does. A maximal repeat begins at a
+leaf that shares the word before it with no sibling, and ends at one that shares the word after its window with none.
+Only those leaves are reported.
 """
 
 import math
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, positions_in, small_batches
+from epitally.llm.arrays import binary_column, flat_bytes, offsets_of, positions_in, small_batches
 from epitally.llm.words import Phrases
 from epitally.session import shuffle_partitions
 
@@ -24,6 +26,8 @@ _LARGEST_SHARE = 1 / 4
 # Extended prefixes go to every task, at eight bytes each.
 _MOST_EXTENDED_PREFIXES = 8_000_000
 
+_NO_WORD = 0
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -39,8 +43,9 @@ class Partitioning:
 
     @property
     def leaf(self) -> np.dtype:
-        """A suffix: its path, its place, and whether it stands for several equal suffixes."""
-        return np.dtype([("path", "u8", (len(self.depths),)), ("passage", "i8"), ("offset", "i4"), ("several", "?")])
+        """A suffix: its path, the words around its window, its place, and whether it stands for several suffixes."""
+        words = [("path", "u8", (len(self.depths),)), ("before", "u8"), ("after", "u8")]
+        return np.dtype([*words, ("passage", "i8"), ("offset", "i4"), ("several", "?")])
 
     def prefix_levels(self, paths: np.ndarray) -> np.ndarray:
         """How many times each suffix's prefix was extended."""
@@ -51,8 +56,8 @@ class Partitioning:
         return levels
 
 
-def repeated_windows(passages: DataFrame, window: int, suffixes_per_group: int) -> DataFrame:
-    """For each passage with repeated windows, the ``offsets`` at which they start.
+def maximal_repeats(passages: DataFrame, window: int, suffixes_per_group: int) -> DataFrame:
+    """For each passage with repeats of at least a window, their ``spans``, as word positions ``start`` and ``stop``.
 
     ``passages`` is a stored table of ``passage``, a unique number, ``words``, their fingerprints as bytes, and
     ``copies``, how often the passage itself occurs. No passage is shorter than the window.
@@ -67,19 +72,16 @@ def repeated_windows(passages: DataFrame, window: int, suffixes_per_group: int)
             yield _dealt(_leaves(batch, partitioning), partitioning, groups)
 
     def search(group: pa.Table) -> pa.Table:
-        leaves = flat_bytes(group["leaves"].combine_chunks())[0].view(partitioning.leaf)
-        repeated = _leaves_of_deep_nodes(leaves)
-        repeated = repeated[np.argsort(leaves["passage"][repeated])]
-        numbers, counts = np.unique(leaves["passage"][repeated], return_counts=True)
-        return pa.table({"passage": numbers, "offsets": list_column(leaves["offset"][repeated], offsets_of(counts))})
+        return _repeat_ends(flat_bytes(group["leaves"].combine_chunks())[0].view(partitioning.leaf), window)
 
     return (
         passages.mapInArrow(deal, "group int, leaves binary")
         .repartitionById(tasks, "group")
         .groupBy("group")
-        .applyInArrow(search, "passage long, offsets array<int>")
+        .applyInArrow(search, "passage long, start int, stop int")
         .groupBy("passage")
-        .agg(F.sort_array(F.flatten(F.collect_list("offsets"))).alias("offsets"))
+        .agg(*(F.sort_array(F.collect_list(end)).alias(end) for end in ("start", "stop")))
+        .select("passage", F.arrays_zip("start", "stop").alias("spans"))
     )
 
 
@@ -121,11 +123,14 @@ def _leaves(passages: pa.RecordBatch, partitioning: Partitioning) -> np.ndarray:
     offsets = byte_offsets // 8
     counts = np.diff(offsets) - partitioning.depths[-1] + 1
     starts = positions_in(offsets[:-1], counts)
-    phrases = Phrases(data.view(np.uint64))
+    words = data.view(np.uint64)
+    phrases = Phrases(words)
 
     leaves = np.empty(len(starts), partitioning.leaf)
     for level, depth in enumerate(partitioning.depths):
         leaves["path"][:, level] = phrases.at(starts, depth)
+    leaves["before"] = words.take(starts - 1, mode="clip")
+    leaves["after"] = words.take(starts + partitioning.depths[-1], mode="clip")
     leaves["passage"] = np.repeat(passages["passage"].to_numpy(), counts)
     leaves["offset"] = starts - np.repeat(offsets[:-1], counts)
     leaves["several"] = np.repeat(passages["copies"].to_numpy() > 1, counts)
@@ -140,19 +145,42 @@ def _dealt(leaves: np.ndarray, partitioning: Partitioning, groups: int) -> pa.Re
     leaves["several"] |= at_full_depth
     prefixes = leaves["path"][np.arange(len(leaves)), levels - at_full_depth]
     prefixes[at_full_depth] += (leaves["passage"] + leaves["offset"])[at_full_depth].view(np.uint64)
+    # No repeat is followed out of its passage, nor between scattered leaves and others.
+    breaks = np.flatnonzero(np.append((np.diff(leaves["passage"]) != 0) | np.diff(at_full_depth), True))
+    leaves["after"][breaks] = leaves["before"][(breaks + 1) % len(leaves)] = _NO_WORD
 
     group = (prefixes % np.uint64(groups)).astype(np.int32)
     numbers, counts = np.unique(group, return_counts=True)
-    return pa.record_batch({"group": numbers, "leaves": binary_column(leaves[np.argsort(group)], offsets_of(counts))})
+    by_group = binary_column(leaves[np.argsort(group, kind="stable")], offsets_of(counts))
+    return pa.record_batch({"group": numbers, "leaves": by_group})
+
+
+def _repeat_ends(leaves: np.ndarray, window: int) -> pa.Table:
+    """A row for each leaf of a deep node at which a repeat has its ``start``, its ``stop`` or both."""
+    below, nodes = _deep_nodes(leaves)
+    deep = leaves[below]
+    from_left, to_right = (
+        _branch(nodes, deep[side], deep["several"])[1] & (deep[side] != _NO_WORD) for side in ("before", "after")
+    )
+    starts, stops = pa.array(deep["offset"].copy(), mask=from_left), pa.array(deep["offset"] + window, mask=to_right)
+    return pa.table({"passage": deep["passage"].copy(), "start": starts, "stop": stops}).filter(~(from_left & to_right))
 
 
-def _leaves_of_deep_nodes(leaves: np.ndarray) -> np.ndarray:
-    """Grow the subtrees from their roots down, a level at a time; a suffix that is alone below a node is done."""
+def _deep_nodes(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves below internal nodes at full depth, and their nodes.
+
+    The subtrees grow from their roots down, a level at a time. A suffix that is alone on an edge goes no further.
+    """
     below = np.arange(len(leaves))
     nodes = np.zeros(len(leaves), np.int64)
     for edges in leaves["path"].T:
-        _, labels = np.unique(edges[below], return_inverse=True)
-        _, nodes = np.unique(nodes * len(leaves) + labels, return_inverse=True)
-        is_internal = np.bincount(nodes, 1 + leaves["several"][below]) > 1
-        below, nodes = below[is_internal[nodes]], nodes[is_internal[nodes]]
-    return below
+        nodes, is_shared = _branch(nodes, edges[below], leaves["several"][below])
+        below, nodes = below[is_shared], nodes[is_shared]
+    return below, nodes
+
+
+def _branch(nodes: np.ndarray, edges: np.ndarray, several: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The child that each suffix reaches from its node along its edge, and whether another suffix reaches it too."""
+    _, labels = np.unique(edges, return_inverse=True)
+    _, children = np.unique(nodes * len(nodes) + labels, return_inverse=True)
+    return children, np.bincount(children, 1 + several)[children] > 1
