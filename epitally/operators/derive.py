@@ -29,15 +29,15 @@ class Quintiles:
 
 @dataclass(frozen=True)
 class AgeSplit:
-    """Two age groups: below the threshold, and from it on."""
+    """Two age groups: below the threshold, and from it on. Without ``labels`` they are named after the threshold."""
 
     source: str = "age"
     output: str = "age_binary"
     threshold: int = 18
-    labels: Sequence[str] = ("Under 18", "18 and over")
+    labels: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
-        if len(self.labels) != 2:
+        if self.labels is not None and len(self.labels) != 2:
             raise ValueError(f"an age split needs exactly two labels, not {len(self.labels)}")
 
 
@@ -60,9 +60,10 @@ def with_quintile(cohort: DataFrame, rule: Quintiles = Quintiles()) -> DataFrame
 def with_age_group(cohort: DataFrame, rule: AgeSplit = AgeSplit()) -> DataFrame:
     """Add the age group; null unless the source is a whole number."""
     require_columns(cohort, [rule.source], "the cohort")
+    labels = rule.labels or (f"Under {rule.threshold}", f"{rule.threshold} and over")
     return (
         cohort.withColumn("_years", as_whole_number(cohort, rule.source))
-        .withColumn(rule.output, name_at(rule.labels, f"int(_years >= {rule.threshold:d})"))
+        .withColumn(rule.output, name_at(labels, f"int(_years >= {rule.threshold:d})"))
         .drop("_years")
     )
 
