@@ -13,10 +13,10 @@ EXACT_LIMITS_BELOW = 10
 SMALLEST_P_VALUE = 1e-12
 
 # Apache Commons Math ships with Spark, so its special functions are on every executor.
-_SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
+_GAMMA_FUNCTIONS = "org.apache.commons.math3.special.Gamma"
 
-# Past this many degrees of freedom the incomplete beta function loses more digits than the normal approximation.
-_NEARLY_NORMAL_DOF = 1_000_000
+# The trapezoidal rule's step and its number of points to each side. Both leave an error below a double's rounding.
+_STEP, _POINTS = 0.125, 320
 
 
 def normal_quantile(alpha: float) -> float:
@@ -39,19 +39,20 @@ def poisson_upper(name: str, alpha: float = 0.05) -> Column:
 def chi_square_p_value(statistic: str, dof: str) -> Column:
     """Upper tail probability of a chi-square statistic; 1 without degrees of freedom."""
     x, k = quote(statistic), quote(dof)
-    tail = _special("Gamma", "regularizedGammaQ", f"{k} / 2D", f"{x} / 2D")
+    tail = f"double(java_method('{_GAMMA_FUNCTIONS}', 'regularizedGammaQ', {k} / 2D, {x} / 2D))"
     return _p_value(f"CASE WHEN {x} >= 0 AND {k} = 0 THEN 1D WHEN {x} >= 0 AND {k} > 0 THEN {tail} END")
 
 
 def student_t_p_value(statistic: str, dof: str) -> Column:
-    """Two-sided tail probability of a t statistic."""
-    square, k = f"pow({quote(statistic)}, 2)", f"double({quote(dof)})"
-    exact = _special("Beta", "regularizedBeta", f"{k} / ({k} + {square})", f"{k} / 2", "0.5D")
-    z_square = f"{square} * pow(1 - 1 / (4 * {k}), 2) / (1 + {square} / (2 * {k}))"
-    nearly_normal = _special("Gamma", "regularizedGammaQ", "0.5D", f"{z_square} / 2")
-    return _p_value(
-        f"CASE WHEN {square} >= 0 AND {k} > 0 THEN IF({k} > {_NEARLY_NORMAL_DOF}, {nearly_normal}, {exact}) END"
-    )
+    """Two-sided tail probability of a t statistic with k degrees of freedom.
+
+    It is the integral over all u of (1 + t^2 (1 + e^2u) / k)^(-k / 2) / (pi cosh u), after Craig (1991). Every term is
+    positive and keeps its digits however large k is, which the incomplete beta function does not.
+    """
+    square, k, u = f"pow({quote(statistic)}, 2)", f"double({quote(dof)})", f"({_STEP!r}D * _point)"
+    term = f"exp(-{k} / 2 * log1p({square} * (1 + exp(2 * {u})) / {k})) / cosh({u})"
+    tail = f"aggregate(sequence(-{_POINTS}, {_POINTS}), 0D, (_sum, _point) -> _sum + {term}) * {_STEP!r}D / pi()"
+    return _p_value(f"CASE WHEN {square} >= 0 AND {k} > 0 THEN least({tail}, 1D) END")
 
 
 def geometric_mean(name: str) -> Column:
@@ -94,9 +95,5 @@ def _poisson_mean(count: int, probability: float) -> float:
     return middle
 
 
-def _special(java_class: str, method: str, *arguments: str) -> str:
-    return f"double(java_method('{_SPECIAL_FUNCTIONS}.{java_class}', '{method}', {', '.join(arguments)}))"
-
-
 def _p_value(probability: str) -> Column:
     return F.expr(f"IF({probability} < {SMALLEST_P_VALUE!r}D, 0D, {probability})")
