@@ -3,12 +3,16 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from epitally.functions.columns import expressions, quote, require_columns
+from epitally.functions.columns import column, quote, require_columns
+from epitally.sources.folders import new_scratch_path
+from epitally.sources.tables import materialise
 
 _SMALLEST_CHANCE = 1e-9
 
@@ -18,13 +22,13 @@ class Traits:
     """What a propensity model may look at.
 
     ``banded`` gives each numeric trait the width of its bands, so that no shape is assumed and wild values stay
-    harmless. The ``most_levels`` commonest levels get a coefficient; a rarer one leaves a patient's score to their
-    other traits. ``penalty`` shrinks coefficients a little, which keeps them finite where all patients are alike.
+    harmless. Every level counts, however many there are: it is hashed to two of the model's ``coefficients``, and two
+    levels hardly ever share both. ``penalty`` shrinks them a little, which keeps them finite where patients are alike.
     """
 
     categorical: Sequence[str]
     banded: Mapping[str, float] = field(default_factory=dict)
-    most_levels: int = 1024
+    coefficients: int = 1 << 16
     penalty: float = 1e-4
 
 
@@ -38,32 +42,34 @@ def fit_propensity(patients: DataFrame, exposed: str, traits: Traits) -> Pipelin
     values = [f"string({quote(name)})" for name in traits.categorical]
     for name, width in traits.banded.items():
         values.append(f"floor(nanvl(try_cast({quote(name)} AS DOUBLE), NULL) / {float(width)!r}D)")
-    levels = ", ".join(f"concat_ws('=', '{n}', {value})" for n, value in enumerate(values))
+    levels = ", ".join(f"concat_ws('=', '{n}{copy}', {value})" for n, value in enumerate(values) for copy in "ab")
     describe = SQLTransformer(statement=f"SELECT *, array({levels}) AS _levels FROM __THIS__")
+    encode = HashingTF(inputCol="_levels", outputCol="_features", numFeatures=traits.coefficients)
 
-    profiles = (
+    profiles = materialise(
         describe.transform(patients)
-        .groupBy("_levels")
-        .agg(*expressions("double(count(*)) AS _patients", f"avg(int({quote(exposed)})) AS _share"))
-        .persist()
+        .groupBy("_levels", column(exposed).cast("double").alias("_exposed"))
+        .agg(F.expr("double(count(*)) AS _patients"))
     )
-    encode = CountVectorizer(inputCol="_levels", outputCol="_features", vocabSize=traits.most_levels)
-    regress = GeneralizedLinearRegression(
-        family="binomial",
+    regress = LogisticRegression(
         featuresCol="_features",
-        labelCol="_share",
+        labelCol="_exposed",
         weightCol="_patients",
-        predictionCol="propensity",
+        probabilityCol="_chances",
+        rawPredictionCol="_margins",
+        predictionCol="_prediction",
         regParam=traits.penalty,
-        tol=1e-2,
+        standardization=False,
+        family="binomial",
     )
-    try:
-        return PipelineModel([describe, *Pipeline(stages=[encode, regress]).fit(profiles).stages])
-    finally:
-        profiles.unpersist()
+    # A fresh fit holds its training summary and with it the session, which cannot always be sent to tasks.
+    path = new_scratch_path(patients.sparkSession)
+    regress.fit(encode.transform(profiles)).save(path)
+    return PipelineModel([describe, encode, LogisticRegressionModel.load(path)])
 
 
 def score_propensity(model: PipelineModel, patients: DataFrame) -> DataFrame:
     """Add ``propensity``, kept strictly between 0 and 1 so that inverse weights stay finite."""
-    bounded = f"least(greatest(propensity, {_SMALLEST_CHANCE!r}D), {1 - _SMALLEST_CHANCE!r}D) AS propensity"
-    return model.transform(patients).selectExpr(*map(quote, patients.columns), bounded)
+    chance = vector_to_array(F.col("_chances"))[1]
+    bounded = F.least(F.greatest(chance, F.lit(_SMALLEST_CHANCE)), F.lit(1 - _SMALLEST_CHANCE))
+    return model.transform(patients).select(*map(column, patients.columns), bounded.alias("propensity"))

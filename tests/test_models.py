@@ -141,3 +141,15 @@ def test_propensities_stay_inside_their_bounds_when_exposure_is_certain(spark, e
     scores = score_propensity(fit_propensity(people, "exposed", Traits(["colour"])), people).toArrow().to_pandas()
     assert scores.propensity.between(0, 1, inclusive="neither").all()
     assert log_loss(scores.exposed, scores.propensity) < 0.01
+
+
+def test_a_large_level_drives_its_scores_among_thousands_of_levels(spark):
+    people = spark.range(20_000).selectExpr(
+        "IF(id < 11000, 'large', string(id % 3000)) AS colour",
+        "id % 2 * int(id >= 11000) AS shape",
+        "id < 11000 OR id % 11 = 0 AS exposed",
+    )
+    model = fit_propensity(people, "exposed", Traits(["colour", "shape"]))
+    scores = score_propensity(model, people).toArrow().to_pandas()
+    assert scores.propensity[scores.colour == "large"].min() > 0.99
+    assert scores.propensity.mean() == pytest.approx(scores.exposed.mean(), abs=1e-3)
