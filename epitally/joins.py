@@ -12,6 +12,7 @@ from epitally.session import shuffle_partitions
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 _ROWS_PER_SALT = 128
+_SALTS_OF_A_STREAM = 32
 
 # Any other key holds less than a hundred-thousandth of the rows, which one task can take.
 _MOST_SALTED_KEYS = 100_000
@@ -44,7 +45,7 @@ def join_spread(
 
     Only frequent keys are salted, each in proportion to its rows. The salt is a hash of the row, so a repeated task
     sends every row where it went before. The rows are read twice, unless ``counted_in`` names a column of the lookup
-    that says about how many rows each key has.
+    that says about how many rows each key has. A stream cannot be counted beforehand, so all its keys are salted.
     """
     key_hash = F.xxhash64(*map(column, keys))
     if counted_in:
@@ -61,22 +62,35 @@ def join_spread(
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key_hash).join(F.broadcast(frequent), "_key", "left")
+        if rows.isStreaming:
+            marked = side.withColumn("_salts", F.lit(_SALTS_OF_A_STREAM))
+        else:
+            marked = side.withColumn("_key", key_hash).join(F.broadcast(frequent), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    hashable = (column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
-    dealt = salted(rows, F.pmod(F.hash(*hashable), salts))
+    dealt = salted(rows, F.pmod(_row_hash(rows), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _in_join_order(rows, dealt.join(repeated, [*keys, "_salt"], how).drop("_salt"))
 
 
+def join_by_id(rows: DataFrame, per_id: DataFrame, row_id: Column, other_id: Column) -> DataFrame:
+    """A left join of two tables that grow together. Rows without an id match nothing, and do not meet in one task."""
+    scattered = F.when(row_id.isNull(), _row_hash(rows)).otherwise(0)
+    # The right side is always 0. As a literal, it would make this a filter and no part of the shuffle key.
+    return rows.join(per_id, (row_id == other_id) & (scattered == F.hash(other_id) % 1), "left")
+
+
 def last_entries(lookup: DataFrame, key: str, values: Sequence[str], order: str = "line_no") -> DataFrame:
     """One row per non-null key, with the values of its last entry even where they are null."""
     latest = (f"max_by({quote(name)}, {quote(order)}) AS {quote(name)}" for name in values)
     return lookup.where(f"{quote(key)} IS NOT NULL").groupBy(quote(key)).agg(*expressions(*latest))
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    return F.hash(*(rows[quote(name)] for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def _in_join_order(rows: DataFrame, joined: DataFrame) -> DataFrame:
     """Move the keys, which a join puts first, back to their places."""
     added = joined.columns[len(rows.columns) :]

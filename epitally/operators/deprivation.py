@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import has_column, is_text, require_columns
-from epitally.joins import join_lookup, last_entries
+from epitally.joins import join_by_id, join_lookup, last_entries
 from epitally.operators.practice_moves import PRACTICE_PREFIX
 
 
@@ -44,11 +44,11 @@ def _merged(lookups: Sequence[DataFrame], key: str) -> DataFrame:
 
 
 def _link_patients(cohort: DataFrame, scores: DataFrame) -> DataFrame:
-    """This lookup grows with the cohort and its keys are evenly spread, so it is an ordinary join."""
+    """This lookup grows with the cohort, so both are shuffled by id."""
     require_columns(cohort, ["patient_id"], "the cohort")
     as_text = is_text(cohort, "patient_id") or is_text(scores, "patid")
-    match = "string(patient_id) = string(_patid)" if as_text else "patient_id = _patid"
-    return cohort.join(scores.toDF("_patid", "imd_patid"), F.expr(match), "left").drop("_patid")
+    ids = (F.col(name).cast("string") if as_text else F.col(name) for name in ("patient_id", "_patid"))
+    return join_by_id(cohort, scores.toDF("_patid", "imd_patid"), *ids).drop("_patid")
 
 
 def _link_practices(cohort: DataFrame, scores: DataFrame) -> DataFrame:

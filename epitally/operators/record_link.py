@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import expressions, has_column, is_text, quote, require_columns
+from epitally.joins import join_by_id
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def link_records(
             *(f"IF(count(*) = 1, first({value}), NULL) AS {value}" for value in values),
         )
     )
-    linked = cohort.join(per_id, F.expr(f"{cohort_id} = _link_id"), "left")
+    linked = join_by_id(cohort, per_id, F.expr(cohort_id), F.col("_link_id"))
     return linked.drop("_link_id").fillna("none", ["link_status"])
 
 
