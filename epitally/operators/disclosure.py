@@ -4,6 +4,8 @@ Each cell is judged on its own. No further cells are hidden to protect a hidden
 where that leaves a count open to subtraction.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,11 @@ def censor_crude(rates: DataFrame, threshold: int = LARGEST_HIDDEN_COUNT) -> Dat
     )
 
 
-def censor_standardised(rates: DataFrame, threshold: int = LARGEST_HIDDEN_COUNT) -> DataFrame:
-    """Hide a rate and its limits unless ``n_cases`` is known to be above the threshold, and drop that count."""
-    hidden = {name: _shown_if(f"n_cases > {threshold:d}", name) for name in ("rate", *LIMITS)}
+def censor_standardised(
+    rates: DataFrame, threshold: int = LARGEST_HIDDEN_COUNT, figures: Sequence[str] = ("rate", *LIMITS)
+) -> DataFrame:
+    """Hide a rate's figures unless ``n_cases`` is known to be above the threshold, and drop that count."""
+    hidden = {name: _shown_if(f"n_cases > {threshold:d}", name) for name in figures}
     return rates.withColumns(hidden).drop("n_cases")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epitally.functions.columns import require_columns
 from epitally.functions.labels import OVERALL
 from epitally.functions.statistics import geometric_mean, log_ratio_error, ratio_inference
-from epitally.joins import join_lookup
+from epitally.sources.tables import materialise
 
 SCORES = ("z_score", "ratio_lower", "ratio_upper")
 GROUP_AND_DATE = ("metric", "group_name", "period_date")
@@ -75,12 +75,13 @@ def score_subgroups(rates: DataFrame, comparison: Comparison = Comparison(), sco
     """Each subgroup's ratio and scores, and its ``expected_rate``. Undefined values are null.
 
     The expected rate is the overall rate times the ratio that is typical of the group on that date, across conditions.
+    Those means are stored first, so that Spark chooses their join by their true size.
     """
     keys = [*scope, *GROUP_AND_DATE]
     ratios = ratios_to_overall(rates, comparison.groups, scope)
     baseline = "expected_rate / nullif(ratio, 0)" if comparison.baseline == EXPECTED_BASELINE else "overall_rate"
     expected = (
-        join_lookup(ratios, mean_ratios(ratios, keys), keys, "inner")
+        ratios.join(materialise(mean_ratios(ratios, keys)), keys)
         .selectExpr("*", "overall_rate * mean_ratio AS expected_rate")
         .selectExpr("*", f"{baseline} AS _baseline")
     )

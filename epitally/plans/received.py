@@ -12,7 +12,7 @@ from epitally.operators.received import RECEIVED_KEY, STUDY
 from epitally.operators.standardise import STANDARDISED_FIGURES
 from epitally.plans import standard
 from epitally.sources.outputs import OutputFolder
-from epitally.sources.tables import read_table
+from epitally.sources.tables import materialise, read_table
 
 SELECTED_GROUPS = ("IMD_QUINTILE", "ETHNICITY", "REGION")
 
@@ -39,10 +39,9 @@ def publish_stored_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def publish_standardised_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The received studies' standardised rates, hidden unless the study's own counts show more than ten cases."""
-    cases = marginal_numerators(spark, data_dir).withColumnRenamed("numerator", "n_cases")
-    counted = _standardised(spark, data_dir).drop("n_cases").join(cases, list(RECEIVED_KEY), "left")
-    table = _labelled(censor_standardised(counted), STANDARDISED_FIGURES)
+    """The received studies' standardised rates, hidden with their variances unless their strata hold over ten cases."""
+    censored = censor_standardised(_standardised(spark, data_dir), figures=STANDARDISED_FIGURES)
+    table = _labelled(censored, STANDARDISED_FIGURES)
     return _store_by_study(OutputFolder(spark, out_dir), "publish/standardised", table)
 
 
@@ -58,13 +57,14 @@ def marginal_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_ratios_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study, how far each grouping's subgroups typically lie from the overall rate, across conditions and dates."""
-    ratios = disparity.ratios_to_overall(_standardised(spark, data_dir), scope=STUDY)
+    ratios = disparity.ratios_to_overall(materialise(_standardised(spark, data_dir)), scope=STUDY)
     return disparity.mean_ratios(ratios, [*STUDY, "metric", "group_name"])
 
 
 def disparity_selected_groups(spark: SparkSession, data_dir: str, groups: Sequence[str] = SELECTED_GROUPS) -> DataFrame:
     """Ratios and z-scores of the chosen groupings' subgroups against each study's own overall rate."""
-    scores = disparity.with_scores(disparity.ratios_to_overall(_standardised(spark, data_dir), groups, STUDY))
+    rates = materialise(_standardised(spark, data_dir))
+    scores = disparity.with_scores(disparity.ratios_to_overall(rates, groups, STUDY))
     return scores.select(*RECEIVED_KEY, "rate", "ratio", "se_log_ratio", *disparity.SCORES)
 
 
@@ -88,10 +88,11 @@ def _labelled(rates: DataFrame, figures: Sequence[str]) -> DataFrame:
 
 
 def _store_by_study(out: OutputFolder, name: str, table: DataFrame) -> DataFrame:
-    """Store one folder per metric, with each file sorted by study.
+    """Store one folder per metric, in which each file holds one range of studies, sorted.
 
     A reader of one study then skips the others by Parquet's statistics, while a folder per study would mean millions of
     tiny files. A folder's name cannot say '', so that metric comes back as null and is restored.
     """
-    stored = out.write_parquet(name, table.sortWithinPartitions("metric", *STUDY), partition_by=["metric"])
+    ranged = table.repartitionByRange("metric", *STUDY, "condition_name", "group_name", "subgroup")
+    stored = out.write_parquet(name, ranged.sortWithinPartitions("metric", *STUDY), partition_by=["metric"])
     return stored.fillna("", ["metric"])

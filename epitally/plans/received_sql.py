@@ -39,9 +39,9 @@ MARGINAL_NUMERATORS = f"""
 
 PUBLISH_STANDARDISED_COUNTS = f"""
     SELECT {_KEY}, regexp_replace(condition_name, '_|:|BD_MEDI', '', 'g') AS condition_label,
-           IF(numerator > 10, rate, NULL) AS rate, dsr_var,
-           IF(numerator > 10, lower_ci, NULL) AS lower_ci, IF(numerator > 10, upper_ci, NULL) AS upper_ci
-    FROM ({STANDARDISE_STORED_COUNTS}) LEFT JOIN ({MARGINAL_NUMERATORS}) USING ({_KEY})"""
+           IF(cases > 10, rate, NULL) AS rate, IF(cases > 10, dsr_var, NULL) AS dsr_var,
+           IF(cases > 10, lower_ci, NULL) AS lower_ci, IF(cases > 10, upper_ci, NULL) AS upper_ci
+    FROM ({sql.weighted(_STRATA, _KEY)})"""
 
 MARGINAL_CONSISTENCY_CHECK = f"""
     SELECT *, CASE WHEN summed_numerator IS NULL OR direct_numerator IS NULL THEN 'unmatched'
