@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame
 
 from epitally.operators import versions
+from epitally.sources.folders import claim
 from epitally.sources.snapshots import Snapshots
+from epitally.sources.tables import fingerprint, source_signature
 
 _VERSIONS = "patients"
 
 
 class UpdatedCohort:
-    """The cohort as of the last merge; before the first one, the distinct rows of ``original``."""
+    """The cohort as of the last merge; before the first one, the distinct rows of ``original``.
+
+    A root that was started from other files of the cohort is refused.
+    """
 
     def __init__(self, original: DataFrame, root: str) -> None:
         self._original = original
         self._snapshots = Snapshots(original.sparkSession, root)
+        claim(original.sparkSession, root, fingerprint(original.columns, source_signature(original)))
 
     def merge(self, updates: DataFrame) -> None:
         """Store a new table with the updates applied. The earlier table stays current until that is complete."""

@@ -1,17 +1,20 @@
 """Stored counts that stay right while single patients are corrected, added and withdrawn."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from epitally.design import WHOLE_COHORT, RateDesign, Strata
-from epitally.joins import join_lookup
 from epitally.operators import versions
 from epitally.operators.counting import add_counts, count_cases
-from epitally.sources.folders import claim
+from epitally.session import run_together
+from epitally.sources import folders
+from epitally.sources.outputs import OutputFolder
 from epitally.sources.snapshots import Snapshots
-from epitally.sources.tables import fingerprint
+from epitally.sources.tables import fingerprint, source_signature, temporary_tables
 
 _COUNTS = "counts"
-_UPDATES = "updates"
+_LOADS = "_LOADS_"
 
 
 class CorrectedCounts:
@@ -19,17 +22,19 @@ class CorrectedCounts:
 
     The cohort is counted once. After that only changed patients are: their old row with weight -1 and their new row
     with weight +1. Counts are whole numbers, so the result is exactly that of counting anew. The cohort is not
-    rewritten either; each load only searches it for the rows being replaced. Each patient's winning update is
-    committed together with the counts, which is what makes a repeated or stale update change nothing.
+    rewritten either; each load only searches it, and the history of winning updates, for the rows being replaced.
+    The history's length is committed together with the counts, which is what makes a repeated or stale update change
+    nothing. A root that was started with other settings, or from other files of the cohort, is refused.
     """
 
     def __init__(self, cohort: DataFrame, root: str, design: RateDesign, strata: Strata = WHOLE_COHORT) -> None:
+        self._spark = cohort.sparkSession
         self._cohort = cohort
-        self._originals = versions.first_versions(cohort)
-        self._snapshots = Snapshots(cohort.sparkSession, root)
+        self._snapshots = Snapshots(self._spark, root)
+        self._history = OutputFolder(self._spark, f"{root}/history")
         self._design = design
         self._strata = strata
-        claim(cohort.sparkSession, root, fingerprint(design, strata, cohort.columns))
+        folders.claim(self._spark, root, fingerprint(design, strata, cohort.columns, source_signature(cohort)))
 
     def start(self) -> None:
         """Count the cohort, unless that has been done before."""
@@ -37,16 +42,29 @@ class CorrectedCounts:
             counts = count_cases(versions.distinct_patients(self._cohort), self._design, self._strata)
             with self._snapshots.next_version() as version:
                 version.write_parquet(_COUNTS, counts.selectExpr("*", "false AS is_correction"))
+                folders.create_marker(self._spark, version.path(f"{_LOADS}0"))
 
     def apply(self, updates: DataFrame) -> None:
-        """Take in one load of updates."""
+        """Take in one load of updates. Only the rows of its own patients are shuffled."""
         self.start()
         stored = self._snapshots.require_current()
-        applied = stored.read_parquet(_UPDATES) if stored.has(_UPDATES) else self._originals.where("false")
-        with self._snapshots.next_version() as version:
-            winners = version.write_parquet(_UPDATES, versions.apply_updates(applied, updates))
-            correction = self._correction(winners.where("changed"), applied).selectExpr("*", "true AS is_correction")
-            version.write_parquet(_COUNTS, add_counts(stored.read_parquet(_COUNTS), correction))
+        (marker,) = (name for name in folders.child_names(self._spark, stored.root) if name.startswith(_LOADS))
+        load = int(marker.removeprefix(_LOADS)) + 1
+        history = {part: self._history.read_parquet(str(part)) for part in _history_parts(load - 1)}
+        earlier = reduce(DataFrame.unionByName, history.values(), versions.first_versions(self._cohort))
+        absorbed = [rows for part, rows in history.items() if part not in _history_parts(load)]
+
+        with temporary_tables(self._spark) as store, self._snapshots.next_version() as version:
+            arrived = store(versions.latest_updates(updates))
+            changes = store(versions.replacements(versions.rows_of(earlier, arrived), arrived))
+            new_part = reduce(DataFrame.unionByName, absorbed, changes.where("changed").drop("changed"))
+            counts = add_counts(stored.read_parquet(_COUNTS), self._correction(changes))
+            run_together(
+                self._spark,
+                lambda: self._history.write_parquet(str(load), new_part),
+                lambda: version.write_parquet(_COUNTS, counts),
+            )
+            folders.create_marker(self._spark, version.path(f"{_LOADS}{load}"))
 
     def original(self) -> DataFrame:
         """The counts before any update."""
@@ -57,13 +75,19 @@ class CorrectedCounts:
         counts = add_counts(self._stored_counts().drop("is_correction"))
         return counts.where("n_rows > 0") if self._strata.keys else counts
 
-    def _correction(self, arriving: DataFrame, applied: DataFrame) -> DataFrame:
-        """The counts of the arriving versions, less those of the original or earlier updated rows that they replace."""
-        ids = arriving.select(versions.PATIENT)
-        earlier = (join_lookup(rows, ids, [versions.PATIENT], "left_semi") for rows in (self._originals, applied))
-        leaving = versions.current_patients(versions.apply_updates(*earlier)).selectExpr("*", "-1 AS _change")
-        entering = versions.current_patients(arriving).selectExpr("*", "1 AS _change")
-        return count_cases(entering.unionByName(leaving), self._design, self._strata, weight="_change")
+    def _correction(self, changes: DataFrame) -> DataFrame:
+        """The counts of the winning updates, less those of the rows that they replace."""
+        weighted = versions.current_patients(changes.selectExpr("*", "IF(changed, 1, -1) AS _change"))
+        counts = count_cases(weighted, self._design, self._strata, weight="_change")
+        return counts.selectExpr("*", "true AS is_correction")
 
     def _stored_counts(self) -> DataFrame:
         return self._snapshots.require_current().read_parquet(_COUNTS)
+
+
+def _history_parts(loads: int) -> list[int]:
+    """The tables that hold the history of so many loads, each named after its last: 8, 12 and 13 for thirteen.
+
+    Tables merge like the digits of a binary counter. So few are ever read, and a load is rewritten only a few times.
+    """
+    return [loads >> digit << digit for digit in range(loads.bit_length()) if loads >> digit & 1]

@@ -1,10 +1,9 @@
 """Counts that are built up from separate deliveries of a cohort."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from epitally.design import RateDesign, Strata
-from epitally.functions.columns import column, quote
+from epitally.functions.columns import column
 from epitally.operators.counting import add_counts, count_cases
 from epitally.sources.folders import claim
 from epitally.sources.snapshots import Snapshots
@@ -30,16 +29,18 @@ class DeliveryCounts:
         claim(spark, root, fingerprint(design, self._strata))
 
     def load(self, rows: DataFrame) -> None:
-        """Take in one whole delivery, or several in one pass."""
-        sums = count_cases(rows, self._design, self._strata)
-        if stored := self._snapshots.current():
-            sums = materialise(sums)
-            arrived = sums.select(column(self._delivery).alias("_arrived")).distinct()
-            same_delivery = F.expr(f"{quote(self._delivery)} <=> _arrived")
-            sums = sums.unionByName(stored.read_parquet(_SUMS).join(arrived, same_delivery, "left_anti"))
-        with self._snapshots.next_version() as version:
-            version.write_parquet(_SUMS, sums)
+        """Take in one or more whole deliveries. After one scan of the rows, each delivery is committed by itself."""
+        sums = materialise(count_cases(rows, self._design, self._strata))
+        for (delivery,) in sums.select(column(self._delivery)).distinct().toLocalIterator():
+            self._merge(sums, column(self._delivery).eqNullSafe(delivery))
 
     def totals(self) -> DataFrame:
         """The counts of all deliveries so far, as ``count_cases`` would give them for the whole cohort."""
         return add_counts(self._snapshots.require_current().read_parquet(_SUMS).drop(self._delivery))
+
+    def _merge(self, sums: DataFrame, of_delivery: Column) -> None:
+        merged = sums.where(of_delivery)
+        if stored := self._snapshots.current():
+            merged = merged.unionByName(stored.read_parquet(_SUMS).where(~of_delivery))
+        with self._snapshots.next_version() as version:
+            version.write_parquet(_SUMS, merged)

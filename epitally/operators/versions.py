@@ -8,8 +8,9 @@ update that comes later still loses. Updates may therefore be applied in any ord
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.columns import quote, require_columns
-from epitally.joins import fits_broadcast, join_lookup
+from epitally.functions.columns import column, quote, require_columns
+from epitally.joins import fits_broadcast
+from epitally.sources.tables import materialise
 
 PATIENT = "patient_id"
 
@@ -30,13 +31,38 @@ def first_versions(cohort: DataFrame) -> DataFrame:
 
 def apply_updates(versions: DataFrame, updates: DataFrame) -> DataFrame:
     """The winning version of every patient. ``changed`` tells those that come from these updates."""
-    names = [name for name in versions.columns if name != "changed"]
-    require_columns(updates, names, "the table of updates")
-    columns = [quote(name) for name in names]
-    candidates = versions.selectExpr(*columns, "false AS changed").unionByName(
-        updates.selectExpr(*columns, "true AS changed")
+    return _first_per_patient(_candidates(versions, updates), f"{_NEWEST_FIRST}, changed")
+
+
+def replacements(versions: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each update that wins, with ``changed`` true, and the version that it replaces, if any, with false.
+
+    ``updates`` has each patient once at most.
+    """
+    newest_first = f"OVER (PARTITION BY {PATIENT} ORDER BY {_NEWEST_FIRST}, changed)"
+    return (
+        _candidates(versions, updates)
+        .selectExpr("*", f"row_number() {newest_first} AS _rank")
+        .where("_rank <= 2")
+        .selectExpr("*", f"first(changed) {newest_first} AS _update_wins")
+        .where("_update_wins")
+        .drop("_rank", "_update_wins")
     )
-    return _first_per_patient(candidates, f"{_NEWEST_FIRST}, changed")
+
+
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Each patient's winning update among these."""
+    return _first_per_patient(updates, _NEWEST_FIRST)
+
+
+def rows_of(table: DataFrame, patients: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The table's rows of the patients in a stored table, or with 'left_anti' those of all others.
+
+    While that table is small enough to broadcast, the rows are not shuffled. Beyond that, ids spread evenly.
+    """
+    ids = patients.select(PATIENT)
+    found = table.join(F.broadcast(ids) if fits_broadcast(patients) else ids, PATIENT, how)
+    return found.select(*map(column, table.columns))
 
 
 def patch_versions(versions: DataFrame, updates: DataFrame) -> DataFrame:
@@ -44,10 +70,10 @@ def patch_versions(versions: DataFrame, updates: DataFrame) -> DataFrame:
 
     If the updated ids can be broadcast, only their rows are shuffled and all other patients pass straight through.
     """
-    ids = updates.select(PATIENT).distinct()
+    ids = materialise(updates.select(PATIENT).distinct())
     if not fits_broadcast(ids):
         return apply_updates(versions, updates)
-    touched, untouched = (join_lookup(versions, ids, [PATIENT], how) for how in ("left_semi", "left_anti"))
+    touched, untouched = (rows_of(versions, ids, how) for how in ("left_semi", "left_anti"))
     return apply_updates(touched, updates).unionByName(untouched.withColumn("changed", F.lit(False)))
 
 
@@ -56,6 +82,15 @@ def current_patients(versions: DataFrame) -> DataFrame:
     return versions.where("NOT withdrawn").drop("recorded_at", "withdrawn", "changed")
 
 
+def _candidates(versions: DataFrame, updates: DataFrame) -> DataFrame:
+    names = [name for name in versions.columns if name != "changed"]
+    require_columns(updates, names, "the table of updates")
+    columns = [quote(name) for name in names]
+    return versions.selectExpr(*columns, "false AS changed").unionByName(
+        updates.selectExpr(*columns, "true AS changed")
+    )
+
+
 def _first_per_patient(rows: DataFrame, order: str) -> DataFrame:
     """Spark applies this limit in each input partition before it shuffles, so no patient's rows pile up in one task."""
     rank = f"row_number() OVER (PARTITION BY {PATIENT} ORDER BY {order}) AS _rank"

@@ -50,7 +50,7 @@ def stream_published_rates(
     def publication(counts: DataFrame) -> DataFrame:
         return publishable_standardised(standardise(with_denominator(counts), census, method)).drop("dsr_var")
 
-    rates = RunningRates(OutputFolder(spark, out_dir), "publish/standardised", publication)
+    rates = RunningRates(OutputFolder(spark, out_dir), "censored_versions", publication, "publish/standardised")
     rows = _arrivals(spark, data_dir, "patients", files_per_batch)
     rates.follow_cohort(rows, standard.BOTH_METRICS, method.strata).awaitTermination()
     return rates.current()

@@ -15,8 +15,8 @@ from epitally.sources.tables import read_table
 def merge_partial_sums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly incidence by age, built from one delivery per region.
 
-    Each region's sums are stored apart, so that a region which is sent again replaces only its own. The regions that
-    the table holds are loaded in one pass, which gives the same totals as loading them one by one.
+    Each region's sums are stored apart, so that a region which is sent again replaces only its own. The table is
+    scanned once, and its regions are then merged into the stored sums one at a time.
     """
     root = OutputFolder(spark, out_dir).path("delivery_sums")
     deliveries = DeliveryCounts(spark, root, standard.YEARLY_INCIDENCE, "health_region", by=("age_category",))

@@ -1,10 +1,11 @@
 """The few file system operations that Spark's readers and writers do not offer."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterable
-from functools import cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SCRATCH_LOCK = threading.Lock()
+_scratch_folders: dict[tuple[str, str], "WorkFolder"] = {}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -69,13 +71,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def claim(spark: SparkSession, folder: str, fingerprint: str) -> None:
-    """Reserve a folder for the state of one set of settings, and refuse one that holds the state of another."""
+    """Reserve a folder for the state of one set of settings and inputs, and refuse one that holds that of another."""
     marker = f"_SETTINGS_{fingerprint}"
     claims = [name for name in child_names(spark, folder) if name.startswith("_SETTINGS_")]
     if not claims:
         create_marker(spark, f"{folder}/{marker}")
     elif claims != [marker]:
-        raise ValueError(f"{folder} holds counts that were made with other settings; use a new folder")
+        raise ValueError(f"{folder} holds results of other settings or another cohort; use a new folder")
 
 
 class WorkFolder:
@@ -101,12 +103,11 @@ def new_scratch_path(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> WorkFolder:
     """Where this session keeps intermediate tables. Remove it once no result built on them is needed."""
     with _SCRATCH_LOCK:
-        return _scratch_folder_in(spark, _shared_folder(spark))
-
-
-@cache
-def _scratch_folder_in(spark: SparkSession, parent: str) -> WorkFolder:
-    return WorkFolder(spark, parent, f"epitally-{uuid.uuid4().hex}")
+        parent = _shared_folder(spark)
+        key = (spark.sparkContext.applicationId, parent)
+        if key not in _scratch_folders:
+            _scratch_folders[key] = WorkFolder(spark, parent, f"epitally-{uuid.uuid4().hex}")
+        return _scratch_folders[key]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -115,7 +116,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="epitally-"))
+    own_folder = tempfile.mkdtemp(prefix="epitally-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

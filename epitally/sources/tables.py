@@ -2,8 +2,10 @@
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -102,12 +104,28 @@ def materialise(table: DataFrame) -> DataFrame:
     return write_parquet(table, folders.new_scratch_path(table.sparkSession))
 
 
-def files_signature(spark: SparkSession, path: str) -> str:
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialise`` whose tables are removed at the end of the block."""
+    folder = folders.WorkFolder(spark, folders.scratch_folder(spark).path, uuid.uuid4().hex)
+    try:
+        yield lambda table: write_parquet(table, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        folder.remove()
+
+
+def files_signature(spark: SparkSession, path: str | list[str]) -> str:
     """A text that changes whenever a file below the path is added, removed or rewritten. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return str(files.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0])
 
 
+def source_signature(table: DataFrame) -> str:
+    """The ``files_signature`` of the files that a table is read from; empty if there are none."""
+    files = [unquote(name) for name in table.inputFiles()]
+    return files_signature(table.sparkSession, files) if files else ""
+
+
 def fingerprint(*settings: object) -> str:
     """A short name for a combination of settings, by which a run recognises its own intermediate results."""
     return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]

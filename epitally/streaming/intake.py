@@ -1,27 +1,16 @@
-"""Appending arriving rows to a cohort table. Spark's file sink commits each batch exactly once, across restarts."""
+"""Appending arriving rows to a cohort table. Each batch is committed exactly once, across restarts."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from epitally.operators.versions import PATIENT
+from epitally.operators import versions
+from epitally.sources import folders
 from epitally.sources.outputs import OutputFolder
+from epitally.sources.tables import temporary_tables
 from epitally.streaming.arrivals import Schedule
 
 COHORT = "cohort"
-
-# The ids seen so far grow with the cohort, so they are kept on the executors' disks and checkpointed as change logs.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+ARRIVAL = "arrival_batch"
 
 
 def append_to_cohort(rows: DataFrame, out: OutputFolder, schedule: Schedule = Schedule()) -> StreamingQuery:
@@ -33,33 +22,24 @@ def append_to_cohort(rows: DataFrame, out: OutputFolder, schedule: Schedule = Sc
 def admit_once(rows: DataFrame, out: OutputFolder, schedule: Schedule = Schedule()) -> StreamingQuery:
     """Append each patient's first row, and no later one, however much later it comes.
 
-    Spark's stateful deduplication sends every copy of a row to one task. Copies within a block of rows are therefore
-    dropped before that shuffle, which leaves one row per block of even the most repeated patient.
+    The cohort table has a partition per batch, and its id column is all the state there is. A batch is compared with
+    the partitions before its own, so one that is replayed after a stop writes the same rows again.
     """
 
-    def first_in_each_block(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            ids = block[PATIENT]
-            yield block.take(pc.index_in(pc.unique(ids), ids))
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        spark, newcomers = batch.sparkSession, versions.distinct_patients(batch)
+        with temporary_tables(spark) as store:
+            if batch_id > 0:
+                earlier = spark.read.parquet(out.path(COHORT)).where(f"{ARRIVAL} < {batch_id}").select(versions.PATIENT)
+                known = store(versions.rows_of(earlier, store(batch.select(versions.PATIENT).distinct())))
+                newcomers = versions.rows_of(newcomers, known, "left_anti")
+            out.write_parquet(f"{COHORT}/{ARRIVAL}={batch_id}", newcomers)
 
-    firsts = rows.mapInArrow(first_in_each_block, rows.schema).dropDuplicates([PATIENT])
-    with _settings(rows.sparkSession, _LARGE_STATE):
-        return append_to_cohort(firsts, out, schedule)
+    return schedule.start(rows.writeStream.foreachBatch(admit), out.path(f"_progress/{COHORT}"))
 
 
 def appended_rows(rows: DataFrame, out: OutputFolder) -> DataFrame:
     """What has been committed of a stream so far."""
-    return out.spark.read.schema(rows.schema).parquet(out.path(COHORT))
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks while a query starts; the query keeps its own copy."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
+    if not folders.exists(out.spark, out.path(COHORT)):
+        return out.spark.createDataFrame([], rows.schema)
+    return out.spark.read.schema(rows.schema).parquet(out.path(COHORT)).drop(ARRIVAL)

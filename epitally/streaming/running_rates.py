@@ -20,14 +20,18 @@ _RATES = "rates"
 class RunningRates:
     """A stored table that ``present`` makes anew from the counts whenever they change.
 
-    Only what ``present`` returns is written below ``name``. The query's progress and its uncensored state are kept
-    elsewhere in the folder, so ``name`` may be a publication.
+    Its versions lie below ``name``. A ``publication`` is a further table that only ever holds the current one, so a
+    row that is withdrawn is gone from it. The query's progress and its uncensored state are kept apart from both.
     """
 
-    def __init__(self, out: OutputFolder, name: str, present: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self, out: OutputFolder, name: str, present: Callable[[DataFrame], DataFrame], publication: str | None = None
+    ) -> None:
+        self._out = out
         self._progress = out.path(f"_progress/{name}")
         self._snapshots = Snapshots(out.spark, out.path(name))
         self._present = present
+        self._publication = publication
 
     def follow_cohort(
         self, rows: DataFrame, design: RateDesign, strata: Strata, schedule: Schedule = Schedule()
@@ -52,12 +56,16 @@ class RunningRates:
             self.replace(counts.current())
 
         counts.start()
+        if self._snapshots.current() is None:
+            self.replace(counts.current())
         return schedule.start(updates.writeStream.foreachBatch(correct), self._progress)
 
     def replace(self, counts: DataFrame) -> None:
         """Make the table from these counts the current one."""
         with self._snapshots.next_version() as version:
-            version.write_parquet(_RATES, self._present(counts))
+            rates = version.write_parquet(_RATES, self._present(counts))
+        if self._publication:
+            self._out.write_parquet(self._publication, rates)
 
     def current(self) -> DataFrame:
         """The latest complete table."""
