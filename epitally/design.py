@@ -73,11 +73,15 @@ class RateScale:
 
 @dataclass(frozen=True)
 class FollowUp:
-    """Where a cohort keeps each patient's first and last day, and how it writes dates: 'd/M/yyyy' or '%d/%m/%Y'."""
+    """Where a cohort keeps each patient's first and last day, and how it writes dates: 'd/M/yyyy' or '%d/%m/%Y'.
+
+    An unreadable date is taken as absent. With ``strict``, one in either of these columns stops the rates stage.
+    """
 
     index_column: str = "index_date"
     end_column: str = "end_date"
     date_format: str = ISO_DATE
+    strict: bool = False
 
     @property
     def columns(self) -> list[str]:

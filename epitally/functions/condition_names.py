@@ -73,16 +73,35 @@ def stem_of(name: str) -> str:
 
 
 def harmonised_name(spellings: Sequence[ConditionColumn]) -> str:
-    """The cohort's name for the condition that these columns all record."""
-    best = min(spellings, key=lambda spelling: _NAMING_PREFERENCE.index(spelling.system.lower()))
-    return CONDITION_PREFIX + best.body.lower()
+    """The cohort's name for the condition that these columns all record, in the case of the best of them."""
+    best = min(spellings, key=lambda spelling: (_NAMING_PREFERENCE.index(spelling.system.lower()), spelling.body))
+    return best.marker[: len(CONDITION_PREFIX)] + best.body
+
+
+def harmonised_sources(names: Sequence[str]) -> dict[str, list[str]]:
+    """For each condition among the names, under the cohort's name for it, the columns that record it."""
+    spellings: dict[str, list[ConditionColumn]] = {}
+    for candidate in parse_conditions(names):
+        spellings.setdefault(candidate.name if candidate.is_harmonised else candidate.key, []).append(candidate)
+    sources: dict[str, list[str]] = {}
+    for group in spellings.values():
+        sources.setdefault(harmonised_name(group), []).extend(candidate.name for candidate in group)
+    return sources
 
 
 def is_listed(candidate: ConditionColumn, entries: Sequence[str]) -> bool:
-    """Whether a list names the column in full, by its stem, or by the last words of its name."""
-    words = _squeeze(candidate.system + candidate.body)
-    endings = tuple(filter(None, (_squeeze(_without_prefix(entry)) for entry in entries)))
-    return candidate.name in entries or candidate.stem in entries or words.endswith(endings)
+    """Whether a list names the column in full, by its stem, or by the last words of its name.
+
+    Case matters where both are written as in a CSV header, starting with ``BD_``.
+    """
+
+    def ends_with(entry: str) -> bool:
+        words, ending = (text.replace("_", "") for text in (candidate.system + candidate.body, _without_prefix(entry)))
+        if not (entry.startswith("BD_") and candidate.name.startswith("BD_")):
+            words, ending = words.upper(), ending.upper()
+        return bool(ending) and words.endswith(ending)
+
+    return candidate.name in entries or candidate.stem in entries or any(map(ends_with, entries))
 
 
 def resolve_request(request: str, names: Sequence[str]) -> str | None:

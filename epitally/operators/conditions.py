@@ -29,9 +29,15 @@ def condition_columns(table: DataFrame) -> list[str]:
     ]
 
 
-def as_condition(dates: Column, name: str) -> Column:
-    """The values as a column that counts as a condition whatever its name."""
-    return dates.alias(name, metadata={CONDITION_MARK: True})
+def as_condition(dates: Column, name: str, condition: str | None = None) -> Column:
+    """The values as a column that counts as a condition whatever its name. ``condition`` is that name by default."""
+    return dates.alias(name, metadata={CONDITION_MARK: condition or name})
+
+
+def condition_values(table: DataFrame) -> dict[str, Column]:
+    """The table's condition columns by their conditions' names, which unlike column names may differ in case alone."""
+    marks = {field.name: field.metadata.get(CONDITION_MARK, field.name) for field in table.schema}
+    return {marks[name]: column(name) for name in condition_columns(table)}
 
 
 def tidy_columns(extract: DataFrame) -> DataFrame:
@@ -56,14 +62,8 @@ def keep_listed(extract: DataFrame, entries: Sequence[str]) -> DataFrame:
 
 def harmonise(extract: DataFrame) -> DataFrame:
     """Fold all export columns of each condition into one ``bd_`` column, holding the leftmost filled value."""
-    spellings: dict[str, list[condition_names.ConditionColumn]] = {}
-    for candidate in condition_names.parse_conditions(extract.columns):
-        if not candidate.is_harmonised:
-            spellings.setdefault(candidate.key, []).append(candidate)
-    sources = {
-        condition_names.harmonised_name(group): [candidate.name for candidate in group] for group in spellings.values()
-    }
-    return fold_columns(extract, sources, dropped=[name for names in sources.values() for name in names])
+    exported = [found.name for found in condition_names.parse_conditions(extract.columns) if not found.is_harmonised]
+    return fold_columns(extract, condition_names.harmonised_sources(exported), exported) if exported else extract
 
 
 def fold_columns(extract: DataFrame, sources: Mapping[str, Sequence[str]], dropped: Sequence[str]) -> DataFrame:
@@ -91,14 +91,22 @@ def resolve_conditions(table: DataFrame, requests: Sequence[str]) -> dict[str, s
 
 
 def filled_values(
-    table: DataFrame, kept: Sequence[str], values: Mapping[str, Column], name_column: str, value_column: str
+    table: DataFrame,
+    kept: Sequence[str],
+    values: Mapping[str, Column],
+    name_column: str,
+    value_column: str,
+    keep_unfilled_rows: bool = False,
 ) -> DataFrame:
-    """Unpivot text values into one row per name whose value is neither null nor empty."""
+    """Unpivot text values into one row per name whose value is neither null nor empty.
+
+    With ``keep_unfilled_rows``, a row without any such value stays once, with a null name and value.
+    """
     texts = F.array(*values.values()).cast("array<string>")
-    return (
-        table.select(*map(column, kept), F.posexplode(texts).alias("_position", value_column))
-        .where(f"{quote(value_column)} <> ''")
-        .select(*map(column, kept), name_at(values, "_position").alias(name_column), column(value_column))
+    filled = F.transform(texts, lambda text, position: F.when(text != "", F.struct(position, text)))
+    unpivot = F.inline_outer if keep_unfilled_rows else F.inline
+    return table.select(*map(column, kept), unpivot(F.array_compact(filled)).alias("_position", value_column)).select(
+        *map(column, kept), name_at(values, "_position").alias(name_column), column(value_column)
     )
 
 

@@ -80,7 +80,7 @@ class CaseCounter:
         keys = [*map(quote, strata.keys), "_condition"]
         targets = f"IF(_condition > {_BASELINE}, array(_condition), {self._condition_numbers()})"
         sums = (
-            tallies.select(*_stratum_keys(strata), *expressions("_condition", *self._periods.keys, *measures))
+            tallies.select(*stratum_keys(strata), *expressions("_condition", *self._periods.keys, *measures))
             .withColumn("_condition", F.expr(f"explode({targets})"))
             .groupBy(*keys, *self._periods.keys)
             .agg(*expressions(*(f"sum({name}) AS {name}" for name in measures)))
@@ -178,7 +178,7 @@ def add_counts(*counts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, counts).groupBy(*keys).agg(*sums)
 
 
-def _stratum_keys(strata: Strata) -> list[Column]:
+def stratum_keys(strata: Strata) -> list[Column]:
     """A generator that repeats a cell under its key in each rollup; nothing for the whole cohort."""
 
     def key(source: str | tuple[str, ...]) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from epitally.functions.columns import column_type, expressions, require_columns, rewrite_columns
+from epitally.functions.columns import column, column_type, expressions, require_columns, rewrite_columns
 from epitally.functions.parsing import ISO_DATE, as_text
 from epitally.joins import join_lookup, last_entries
 
@@ -43,7 +43,12 @@ def stack_sources(gold: DataFrame, aurum: DataFrame, date_format: str = ISO_DATE
             extract = rewrite_columns(extract, {name: as_text(extract, name, date_format) for name in differing})
         return extract.selectExpr(f"'{source}' AS source_name", "*")
 
-    return named("aurum", aurum).unionByName(named("gold", gold), allowMissingColumns=True)
+    stacked = named("aurum", aurum).unionByName(named("gold", gold), allowMissingColumns=True)
+    # A union keeps only its first table's column metadata, which is what marks a condition under a report name.
+    for field in gold.schema:
+        if field.metadata and column_type(aurum, field.name) is None:
+            stacked = stacked.withColumn(field.name, column(field.name).alias(field.name, metadata=field.metadata))
+    return stacked
 
 
 def link_sources(gold: DataFrame, aurum: DataFrame, moves: DataFrame, date_format: str = ISO_DATE) -> DataFrame:

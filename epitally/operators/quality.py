@@ -1,16 +1,17 @@
 """Checks of a cohort's dates and of how completely its columns are recorded."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from epitally.design import FollowUp
+from epitally.design import FollowUp, Strata
 from epitally.functions.columns import column, expressions, is_text, name_at, quote, require_columns, rewrite_columns
 from epitally.functions.labels import MISSING_WORDS, stratum_label
 from epitally.functions.parsing import ISO_DATE, as_date, as_text, parse_date
 from epitally.operators.conditions import condition_columns
+from epitally.operators.counting import stratum_keys
 from epitally.sources.tables import listed_rows
 
 
@@ -54,17 +55,31 @@ def with_typed_dates(cohort: DataFrame, follow_up: FollowUp = FollowUp()) -> Dat
     return rewrite_columns(cohort, {name: as_date(cohort, name, follow_up.date_format) for name in dated})
 
 
-def require_readable(cohort: DataFrame, follow_up: FollowUp = FollowUp()) -> None:
-    """Stop if any follow-up date is filled in and yet unreadable, which usually means a wrong date format."""
-    counts = [
-        F.count_if((column(name) != "") & F.isnull(parse_date(name, follow_up.date_format)))
-        for name in follow_up.columns
-        if is_text(cohort, name)
-    ]
-    if counts and (n_unreadable := sum(cohort.agg(*counts).first())):
+def unreadable_follow_up(cohort: DataFrame, follow_up: FollowUp = FollowUp()) -> dict[str, int]:
+    """For both follow-up columns, how many values are filled in and yet are no dates."""
+    counts = cohort.agg(*map(F.count_if, _are_unreadable(cohort, follow_up))).first()
+    return dict(zip(follow_up.columns, counts, strict=True))
+
+
+def require_readable(unreadable: Mapping[str, int], follow_up: FollowUp = FollowUp()) -> None:
+    """Stop if any follow-up date was unreadable, which usually means a wrong date format."""
+    if n_unreadable := sum(unreadable.values()):
         raise ValueError(f"{n_unreadable} follow-up date(s) cannot be read as {follow_up.date_format}")
 
 
+def unreadable_by_stratum(cohort: DataFrame, strata: Strata, follow_up: FollowUp = FollowUp()) -> DataFrame:
+    """Each stratum's ``n_rows``, and as ``n_unreadable`` those of them with an unreadable follow-up date."""
+    index, end = _are_unreadable(cohort, follow_up)
+    cells = cohort.groupBy(*map(column, strata.columns)).agg(
+        F.count("*").alias("n_rows"), F.count_if(index | end).alias("n_unreadable")
+    )
+    return (
+        cells.select(*stratum_keys(strata), "n_rows", "n_unreadable")
+        .groupBy(*map(column, strata.keys))
+        .agg(*expressions("sum(n_rows) AS n_rows", "sum(n_unreadable) AS n_unreadable"))
+    )
+
+
 class DateReading:
     """Parses text columns into dates, and counts the unreadable values on the way, at no extra scan.
 
@@ -74,7 +89,7 @@ class DateReading:
     def __init__(self, table: DataFrame, names: Sequence[str], date_format: str = ISO_DATE) -> None:
         self._names = [name for name in names if is_text(table, name)]
         self._observation = Observation()
-        self.table = table
+        self._source = self.table = table
         if self._names:
             filled = {f"_filled_{n}": F.expr(f"{quote(name)} <> ''") for n, name in enumerate(self._names)}
             dates = {name: parse_date(name, date_format) for name in self._names}
@@ -91,6 +106,8 @@ class DateReading:
             return self._observation.get if self._names else {}
         except Py4JJavaError:
             # Spark drops the counting step from a plan once it knows that no row reaches it, and has nothing to report.
+            if not self._source.isEmpty():
+                raise
             return dict.fromkeys(self._names, 0)
 
 
@@ -131,3 +148,11 @@ def column_profile(table: DataFrame) -> DataFrame:
         .groupBy("column_name")
         .agg(*expressions(*figures))
     )
+
+
+def _are_unreadable(cohort: DataFrame, follow_up: FollowUp) -> list[Column]:
+    require_columns(cohort, follow_up.columns, "the cohort")
+    return [
+        (column(name).cast("string") != "") & F.isnull(as_date(cohort, name, follow_up.date_format))
+        for name in follow_up.columns
+    ]

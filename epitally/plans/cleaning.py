@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.design import FollowUp
 from epitally.operators import derive, quality
 from epitally.operators.practice_moves import stack_sources
 from epitally.plans import standard
@@ -49,7 +48,7 @@ def validate_cohort_dates(
     patients = read_table(spark, data_dir, "patients")
     usable, quarantined = quality.split_by_follow_up(patients)
     if strict:
-        quality.require_readable(patients, FollowUp())
+        quality.require_readable(quality.unreadable_follow_up(patients))
     out = OutputFolder(spark, out_dir)
     return run_together(
         spark,

@@ -1,6 +1,6 @@
 """The results of the jobs in ``conditions``, as DuckDB SQL."""
 
-from epitally.plans.standard_sql import prevalence, spells, union, with_rate
+from epitally.plans.standard_sql import accepted_lines, prevalence, spells, union, with_cells, with_rate
 
 # What the listed and the requested names select among the standard extracts' columns.
 _LISTED = {
@@ -67,6 +67,19 @@ SELECT_LISTED_CONDITIONS = union(
     ]
 )
 
+SELECT_DELIVERED_SLOTS = f"""
+    {with_cells("wide_extract_lines")},
+    judged AS (
+        SELECT *, heading IN ('BD_MEDI:CPRD_ASTHMA:287', 'BD_MEDI:CPRDAURUM_ASTHMA:287') OR stem = 'BD_MEDI:CPRD_STROKE'
+                  OR replace(stem, '_', '') LIKE '%GOUT' AS is_listed
+        FROM headings WHERE heading ^@ 'BD_'),
+    selected AS (FROM judged QUALIFY is_listed = bool_or(is_listed) OVER (PARTITION BY file_name)),
+    remaining AS (FROM selected QUALIFY row_number() OVER (PARTITION BY file_name, stem ORDER BY place) = 1)
+    SELECT file_name, patient_id, stem AS column_name, content AS event_text
+    FROM cells JOIN remaining USING (file_name, width, place)
+    JOIN ({accepted_lines(["patient_id"])}) USING (file_name, line_no)
+    WHERE content IS NOT NULL"""
+
 RESOLVED_CONDITION_PREVALENCE = with_rate(
     union(
         [

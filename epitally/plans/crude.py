@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.design import INCIDENCE, PREVALENCE, Calendar, FollowUp, Grouping, RateDesign, Step, Strata
+from epitally.functions.column_choice import ColumnChoice
 from epitally.functions.parsing import DAY_FIRST_DATE
 from epitally.operators import conditions, derive
 from epitally.operators.comorbidity import conditional_prevalence, pair_incidence
 from epitally.operators.counting import count_cases
 from epitally.operators.practice_moves import link_sources
-from epitally.operators.quality import DateReading
-from epitally.operators.rates import LIMITS, crude_rates, single_metric, with_denominator, with_rates
+from epitally.operators.quality import DateReading, unreadable_by_stratum
+from epitally.operators.rates import FIGURES, LIMITS, RATE_KEY, crude_rates, single_metric, with_denominator, with_rates
 from epitally.operators.record_link import link_records
 from epitally.plans import standard
 from epitally.session import run_together
@@ -64,7 +65,8 @@ def crude_rates_from_csv(
     """Both crude tables straight from delivered CSV files, with a report of broken lines and unreadable follow-up."""
     out = OutputFolder(spark, out_dir)
     design = replace(standard.BOTH_METRICS, follow_up=FollowUp(date_format=date_format))
-    rows, rejected = read_extract(spark, table_path(data_dir, "extract_lines"), standard.CSV_COHORT_COLUMNS)
+    columns = ColumnChoice.of_columns(standard.CSV_COHORT_COLUMNS)
+    rows, rejected, _ = read_extract(spark, table_path(data_dir, "extract_lines"), columns)
     follow_up = DateReading(rows, design.follow_up.columns, date_format)
     rates = crude_rates(follow_up.table, design, Strata.of_groupings(["sex", "ethnicity", standard.AGE_SEX]))
     stored, _ = run_together(spark, lambda: CRUDE.store(out, rates), lambda: out.write_csv(REJECTED_LINES, rejected))
@@ -72,6 +74,25 @@ def crude_rates_from_csv(
     return stored
 
 
+def checked_rates_of_export(
+    cohort: DataFrame,
+    out_dir: str | None = None,
+    follow_up: FollowUp = FollowUp(),
+    groupings: Sequence[Grouping] = ("ethnicity",),
+) -> DataFrame:
+    """Export a cohort as CSV and run the rates stage on those files.
+
+    Each rate comes with its subgroup's ``n_rows`` and ``n_unreadable``, which show whether the files hold every patient
+    and how many of them lack readable follow-up.
+    """
+    out = OutputFolder(cohort.sparkSession, out_dir)
+    exported = out.write_csv("cohort_csv", cohort)
+    design = replace(standard.BOTH_METRICS, follow_up=follow_up)
+    rates = BatchedCohort(out, out.path("cohort_csv")).write_crude_rates(design, groupings)
+    sizes = unreadable_by_stratum(exported, Strata.of_groupings(groupings), follow_up)
+    return rates.join(sizes, ["group_name", "subgroup"]).select(*RATE_KEY, "n_rows", "n_unreadable", *FIGURES)
+
+
 def monthly_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """New cases per 100,000 person-months, by sex, in each month of 2000 to 2020."""
     design = RateDesign(incidence=replace(standard.TREND_YEARS, step=Step(months=1)))

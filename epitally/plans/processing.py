@@ -4,7 +4,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitally.functions.column_choice import ColumnChoice
 from epitally.functions.columns import expressions
+from epitally.operators.conditions import condition_values, filled_values
 from epitally.operators.derive import AgeSplit, Quintiles
 from epitally.operators.quality import column_profile
 from epitally.plans import standard
@@ -13,7 +15,7 @@ from epitally.sources.outputs import OutputFolder
 from epitally.sources.tables import read_table, table_path
 from epitally.study.batches import BatchedCohort
 from epitally.study.process import build_cohort
-from epitally.study.settings import Batching, Processing, RecordLink
+from epitally.study.settings import Batching, ConditionChoice, Processing, RecordLink
 
 
 def process_csv_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -22,9 +24,29 @@ def process_csv_extract(spark: SparkSession, data_dir: str, out_dir: str | None
     return build_cohort(OutputFolder(spark, out_dir), processing)
 
 
+def process_mapped_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, age_threshold: int = 65
+) -> DataFrame:
+    """A narrow cohort from a full-width delivery: only the mapped conditions are parsed, under their report names.
+
+    A file in which the map matches nothing keeps all its conditions. Returns each patient with each condition value
+    that they have, or once if they have none.
+    """
+    processing = Processing(
+        extract=table_path(data_dir, "wide_extract_lines"),
+        csv_columns=standard.WIDE_CSV_COLUMNS,
+        conditions=ConditionChoice(map=standard.lookup_file(data_dir, "condition_map"), keep_unmapped_files=True),
+        age_split=AgeSplit(threshold=age_threshold),
+    )
+    cohort = build_cohort(OutputFolder(spark, out_dir), processing)
+    kept = ["patient_id", "practice_id", "index_date", "end_date", "sex", "ethnicity", "age_binary"]
+    values = condition_values(cohort)
+    return filled_values(cohort, kept, values, "condition_name", "event_text", keep_unfilled_rows=True)
+
+
 def rejected_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each delivered file are set aside, why, and where the first is, for asking the sender."""
-    rejected = parse_delivery(read_table(spark, data_dir, "extract_lines"), columns=()).rejected
+    rejected = parse_delivery(read_table(spark, data_dir, "extract_lines"), ColumnChoice.of_columns(())).rejected
     return rejected.groupBy("file_name", "reason").agg(
         *expressions("count(*) AS n_lines", "min(line_no) AS first_line_no")
     )

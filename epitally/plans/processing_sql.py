@@ -1,7 +1,17 @@
 """The results of the jobs in ``processing``, as DuckDB SQL."""
 
+from epitally.plans.conditions_sql import LOAD_CONDITION_MAP
 from epitally.plans.linkage_sql import PATIENT_SCORES, PRACTICE_SCORES, REMAINING_GOLD_ROWS, SINGLE_HOSPITAL_RECORDS
-from epitally.plans.standard_sql import CONDITIONS, age_group, day, quintile, union
+from epitally.plans.standard_sql import (
+    CONDITIONS,
+    accepted_lines,
+    age_group,
+    day,
+    quintile,
+    split_lines,
+    union,
+    with_cells,
+)
 
 CSV_CONDITIONS = {"bd_asthma": "ASTHMA", "bd_dyslexia": "DYSLEXIA", "bd_hay_fever": "HAYFEVER", "bd_gout": "GOUT"}
 LINKED_CONDITIONS = (
@@ -15,10 +25,8 @@ LINKED_CONDITIONS = (
 )
 
 _SHARED = ("practice_id", "index_date", "end_date", "sex", "age", "age_category", "ethnicity")
-_FIELD = '"(?:[^"]|"")*"|[^",]*'
-_CSV_COLUMNS = [
-    *(f"max(content) FILTER (heading = '{name.upper()}') AS {name}" for name in ("patient_id", *_SHARED, "imd_decile")),
-    *(f"arg_min(content, place) FILTER (condition_key = '{key}') AS {name}" for name, key in CSV_CONDITIONS.items()),
+_FIRST_FILLED = [
+    f"arg_min(content, place) FILTER (condition_key = '{key}') AS {name}" for name, key in CSV_CONDITIONS.items()
 ]
 
 
@@ -26,14 +34,8 @@ def _filled(*names: str) -> str:
     return ", ".join(f"nullif({name}, '') AS {name}" for name in names)
 
 
-_SPLIT_LINES = f"""
-    SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
-           CASE WHEN regexp_full_match(line_text, '(?:{_FIELD})(?:,(?:{_FIELD}))*') AND (is_header OR line_text <> '')
-                THEN regexp_extract_all(line_text || ',', '({_FIELD}),', 1) END AS fields
-    FROM extract_lines"""
-
 REJECTED_LINE_SUMMARY = f"""
-    WITH split AS ({_SPLIT_LINES})
+    WITH split AS ({split_lines("extract_lines")})
     SELECT file_name,
            CASE WHEN line_text = '' THEN 'empty line' WHEN fields IS NULL THEN 'stray or unclosed quote'
                 WHEN width IS NULL THEN 'unreadable header' ELSE 'wrong number of fields' END AS reason,
@@ -41,22 +43,24 @@ REJECTED_LINE_SUMMARY = f"""
     FROM split JOIN (SELECT file_name, len(fields) AS width FROM split WHERE is_header) USING (file_name)
     WHERE NOT is_header AND (len(fields) = width) IS NOT TRUE GROUP BY ALL"""
 
-PROCESS_CSV_EXTRACT = rf"""
-    WITH split AS ({_SPLIT_LINES}),
-    cells AS (
-        SELECT *, nullif(IF(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '') AS content
-        FROM (SELECT file_name, line_no, is_header, len(fields) AS width,
-                     unnest(fields) AS field, generate_subscripts(fields, 1) AS place FROM split)),
-    headings AS (
-        SELECT file_name, width, place,
-               regexp_replace(regexp_replace(content, '^\s+|\s+$', '', 'g'), '^(BD_MEDI:.*):[0-9]+$', '\1') AS heading,
-               CASE WHEN starts_with(heading, 'BD_MEDI:')
-                    THEN upper(replace(regexp_replace(heading, '^BD_MEDI:(CPRDAURUM_|CPRD_)?', ''), '_', ''))
-               END AS condition_key
-        FROM cells WHERE is_header
-        QUALIFY row_number() OVER (PARTITION BY file_name, heading ORDER BY place) = 1)
-    SELECT {", ".join(_CSV_COLUMNS)}
-    FROM cells JOIN headings USING (file_name, width, place) WHERE NOT is_header GROUP BY file_name, line_no"""
+PROCESS_CSV_EXTRACT = f"""
+    {with_cells("extract_lines")}
+    SELECT * EXCLUDE (file_name, line_no)
+    FROM ({accepted_lines(["patient_id", *_SHARED, "imd_decile"], *_FIRST_FILLED)})"""
+
+PROCESS_MAPPED_DELIVERY = f"""
+    {with_cells("wide_extract_lines")},
+    mapped AS (SELECT file_name, width, place, short_name AS condition_name
+               FROM kept JOIN ({LOAD_CONDITION_MAP}) ON condition_key IN (gold_key, aurum_key)),
+    chosen AS (FROM mapped UNION ALL
+               SELECT file_name, width, place, condition_name FROM kept JOIN named USING (condition_key)
+               WHERE file_name NOT IN (SELECT file_name FROM mapped))
+    SELECT patient_id, practice_id, index_date, end_date, sex, ethnicity, {age_group("age", 65)} AS age_binary,
+           condition_name, event_text
+    FROM ({accepted_lines(["patient_id", *_SHARED])})
+    LEFT JOIN (SELECT file_name, line_no, condition_name, arg_min(content, place) AS event_text
+               FROM cells JOIN chosen USING (file_name, width, place) WHERE content IS NOT NULL GROUP BY ALL)
+    USING (file_name, line_no)"""
 
 PROCESS_PARQUET_EXTRACT = f"""
     SELECT patient_id, {_filled(*_SHARED, "health_region", "imd_decile")}, bmi, {_filled(*CONDITIONS)},

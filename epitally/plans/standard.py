@@ -39,22 +39,10 @@ BREAKDOWNS = Standardisation(
 
 LINKED_TABLES = ("gold_extract", "aurum_extract", "practice_moves")
 
-# The columns taken from delivered CSV files.
-CSV_COHORT_COLUMNS = (
-    "patient_id",
-    "practice_id",
-    "index_date",
-    "end_date",
-    "sex",
-    "age",
-    "age_category",
-    "ethnicity",
-    "imd_decile",
-    "bd_asthma",
-    "bd_dyslexia",
-    "bd_hay_fever",
-    "bd_gout",
-)
+# The columns taken from delivered CSV files: from a narrow delivery, and besides conditions from a full-width one.
+_PERSON = ("patient_id", "practice_id", "index_date", "end_date", "sex", "age", "age_category", "ethnicity")
+CSV_COHORT_COLUMNS = (*_PERSON, "imd_decile", "bd_asthma", "bd_dyslexia", "bd_hay_fever", "bd_gout")
+WIDE_CSV_COLUMNS = (*_PERSON, "health_region", "imd_decile")
 
 COMPOSITE_CONDITIONS = {
     "bd_mood": ("bd_depression", "bd_anxiety"),

@@ -91,9 +91,10 @@ def quintile(text: str) -> str:
                     WHEN {decile} IN (9, 10) THEN 'Q5 (least deprived)' END"""
 
 
-def age_group(text: str) -> str:
-    """Child or adult."""
-    return f"CASE WHEN {whole(text)} < 18 THEN 'Under 18' WHEN {whole(text)} >= 18 THEN '18 and over' END"
+def age_group(text: str, threshold: int = 18) -> str:
+    """Below the threshold or not."""
+    years = whole(text)
+    return f"CASE {years} < {threshold} WHEN true THEN 'Under {threshold}' WHEN false THEN '{threshold} and over' END"
 
 
 def label(columns: str) -> str:
@@ -106,6 +107,49 @@ def union(statements: Sequence[str]) -> str:
     return " UNION ALL BY NAME ".join(f"({statement})" for statement in statements)
 
 
+def split_lines(delivery: str) -> str:
+    """A delivery's lines with their ``fields``, which are null for an empty or broken line."""
+    field = '"(?:[^"]|"")*"|[^",]*'
+    return f"""
+        SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
+               CASE WHEN regexp_full_match(line_text, '(?:{field})(?:,(?:{field}))*') AND (is_header OR line_text <> '')
+                    THEN regexp_extract_all(line_text || ',', '({field}),', 1) END AS fields
+        FROM {delivery}"""
+
+
+def with_cells(delivery: str) -> str:
+    """A WITH clause that takes a delivery apart.
+
+    ``cells`` has the fields of data lines and ``headings`` those of headers; they join on file, width and place.
+    ``kept`` has the leftmost heading of each stem, and ``named`` each condition's name in a cohort.
+    """
+    return rf"""
+        WITH all_cells AS MATERIALIZED (
+            SELECT *, nullif(IF(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '') AS content
+            FROM (SELECT file_name, line_no, is_header, len(fields) AS width, unnest(fields) AS field,
+                         generate_subscripts(fields, 1) AS place FROM ({split_lines(delivery)}))),
+        cells AS (SELECT file_name, line_no, width, place, content FROM all_cells WHERE NOT is_header),
+        headings AS (
+            SELECT file_name, width, place, regexp_replace(content, '^\s+|\s+$', '', 'g') AS heading,
+                   regexp_replace(heading, '^(BD_MEDI:.*):[0-9]+$', '\1') AS stem,
+                   IF(stem ^@ 'BD_MEDI:', regexp_replace(stem, '^BD_MEDI:(CPRDAURUM_|CPRD_)?', ''), NULL) AS spelling,
+                   upper(replace(spelling, '_', '')) AS condition_key
+            FROM all_cells WHERE is_header),
+        kept AS (FROM headings QUALIFY row_number() OVER (PARTITION BY file_name, stem ORDER BY place) = 1),
+        named AS (
+            SELECT condition_key,
+                   'BD_' || first(spelling ORDER BY stem ^@ 'BD_MEDI:CPRD_' DESC, stem ^@ 'BD_MEDI:CPRDAURUM_',
+                                                    spelling) AS condition_name
+            FROM kept WHERE condition_key IS NOT NULL GROUP BY ALL)"""
+
+
+def accepted_lines(names: Sequence[str], *figures: str) -> str:
+    """After ``with_cells``: each accepted line's place, the fields that the names head, and further aggregates."""
+    fields = (f"max(content) FILTER (stem = '{name.upper()}') AS {name}" for name in names)
+    return f"""SELECT file_name, line_no, {", ".join([*fields, *figures])}
+               FROM cells JOIN kept USING (file_name, width, place) GROUP BY file_name, line_no"""
+
+
 def spells(cohort: str = "FROM patients", conditions: Sequence[str] = CONDITIONS, read: Callable = day) -> str:
     """Every cohort row with every condition: ``entered``, ``ended`` and ``recorded`` are its three dates."""
     names = ", ".join(f"'{name}'" for name in conditions)

@@ -35,6 +35,11 @@ def study_linked_sources(spark: SparkSession, data_dir: str, out_dir: str | None
     return results.PUBLISHED_STANDARDISED.load(run_study(spark, linked_systems(data_dir, out_dir)))
 
 
+def study_wide_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every condition of a full-width delivery, some hundreds. Returns the subgroups' inequality scores."""
+    return results.SCORES.load(run_study(spark, wide_extract(data_dir, out_dir)))
+
+
 def young_people(data_dir: str, out_dir: str | None = None) -> Study:
     """The settings of ``study_young_people``. The split at 18 cuts across the age bands, so it stays crude."""
     singles = ("age_category", "sex", "imd_quintile", "ethnicity", "age_binary")
@@ -90,3 +95,22 @@ def linked_systems(data_dir: str, out_dir: str | None = None) -> Study:
         standardisation=standard.BREAKDOWNS,
         report=Report(TableOne(singles), ("Overall", *singles), ("Overall", "ethnicity", "region")),
     )
+
+
+def wide_extract(data_dir: str, out_dir: str | None = None, strict: bool = False) -> Study:
+    """The settings of ``study_wide_extract``. With ``strict``, an unreadable follow-up date stops the rates stage."""
+    singles = ("age_category", "sex", "ethnicity", "health_region", "imd_quintile")
+    breakdowns = {"Overall": (), "ethnicity": "ethnicity", "region": "health_region", "imd_quintile": "imd_quintile"}
+    return Study(
+        out_dir=out_dir,
+        processing=Processing(
+            extract=table_path(data_dir, "wide_extract_lines"),
+            csv_columns=standard.WIDE_CSV_COLUMNS,
+            quintiles=Quintiles(),
+        ),
+        design=replace(standard.BOTH_METRICS, follow_up=FollowUp(strict=strict)),
+        groupings=singles,
+        standard_population=standard.lookup_file(data_dir, "standard_population"),
+        standardisation=Standardisation(breakdowns),
+        report=Report(TableOne(singles), ("Overall", *singles), tuple(breakdowns)),
+    )

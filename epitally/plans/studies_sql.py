@@ -42,3 +42,16 @@ STUDY_DEPRIVATION_BY_REGION = sql.scores(sql.standardised(sql.spells(_ROSACEA_RO
 STUDY_LINKED_SOURCES = sql.published_standardised(
     sql.spells(sql.in_breakdowns(sql.BREAKDOWNS, PROCESS_LINKED_SOURCES), LINKED_CONDITIONS)
 )
+
+_WIDE_COLUMNS = ("index_date", "end_date", "sex", "age_category", "ethnicity", "health_region", "imd_decile")
+_WIDE_SPELLS = f"""
+    {sql.with_cells("wide_extract_lines")}
+    SELECT *, {sql.quintile("imd_decile")} AS imd_quintile,
+           {sql.day("index_date")} AS entered, {sql.day("end_date")} AS ended, {sql.day("event_text")} AS recorded
+    FROM ({sql.accepted_lines(_WIDE_COLUMNS)}) CROSS JOIN named
+    LEFT JOIN (SELECT file_name, line_no, condition_key, arg_min(content, place) AS event_text
+               FROM cells JOIN kept USING (file_name, width, place) WHERE content IS NOT NULL GROUP BY ALL)
+    USING (file_name, line_no, condition_key)"""
+_WIDE_BREAKDOWNS = {"ethnicity": "ethnicity", "region": "health_region", "imd_quintile": "imd_quintile"}
+
+STUDY_WIDE_EXTRACT = sql.scores(sql.standardised(sql.in_breakdowns(_WIDE_BREAKDOWNS, _WIDE_SPELLS)))

@@ -1,29 +1,34 @@
-"""Opening a wide patient table, whichever way it was delivered."""
+"""Opening a wide patient table, whichever way it was delivered or stored."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitally.functions.column_choice import ColumnChoice
 from epitally.sources import delivered, tables
 
 
 class Extract(NamedTuple):
-    """An extract's rows and, if it came as CSV, the lines that were set aside."""
+    """An extract's rows and, if it came as CSV, the reports of a ``ParsedDelivery``."""
 
     rows: DataFrame
     rejected: DataFrame | None = None
+    selected: DataFrame | None = None
 
 
-def read_extract(spark: SparkSession, path: str, csv_columns: Sequence[str] | None = None) -> Extract:
-    """Read CSV files, a Parquet table of their lines, or a Parquet table of rows. Other formats are refused.
+def read_extract(spark: SparkSession, path: str, csv_choice: ColumnChoice = ColumnChoice()) -> Extract:
+    """Read CSV files with one record per line, a Parquet table of their lines, or a Parquet table of rows.
 
-    ``csv_columns`` states the columns to take from CSV; see ``parse_delivery``.
+    Other formats are refused. ``csv_choice`` says which columns to take from CSV.
     """
     if tables.table_format(spark, path) == tables.CSV:
-        table = delivered.read_lines(spark, path)
-    else:
-        table = spark.read.parquet(path)
+        return Extract(*delivered.parse_files(spark, path, csv_choice))
+    table = spark.read.parquet(path)
     if set(delivered.LINE_COLUMNS) <= set(table.columns):
-        return Extract(*delivered.parse_delivery(table, csv_columns))
+        return Extract(*delivered.parse_delivery(table, csv_choice))
     return Extract(table)
+
+
+def read_cohort(spark: SparkSession, path: str) -> DataFrame:
+    """A finished cohort: Parquet, or CSV files with one header, whose quoted values may span lines. No row is lost."""
+    return tables.read_csv(spark, path) if tables.table_format(spark, path) == tables.CSV else spark.read.parquet(path)

@@ -13,19 +13,24 @@ from epitally.design import FollowUp, Grouping, RateDesign, Strata
 from epitally.functions.columns import has_column, quote, require_columns
 from epitally.operators.conditions import condition_columns, resolve_conditions
 from epitally.operators.counting import count_cases
+from epitally.operators.quality import require_readable, unreadable_follow_up
 from epitally.operators.rates import rate_table
 from epitally.session import run_together
 from epitally.sources import folders
-from epitally.sources.extracts import read_extract
+from epitally.sources.extracts import read_cohort
 from epitally.sources.outputs import OutputFolder
 from epitally.sources.tables import files_signature, fingerprint, single_row, write_parquet
-from epitally.study.process import REJECTED_LINES
+from epitally.study.process import report_unreadable
 from epitally.study.results import CRUDE
 from epitally.study.settings import Batching
 
 logger = logging.getLogger(__name__)
 
 COLUMN_FILES = "condition_batches"
+UNREADABLE_FOLLOW_UP = "unreadable_follow_up"
+
+# The work folders of stages that this process has begun and not finished, by output folder and fingerprint.
+_unfinished: dict[tuple[str, str], folders.WorkFolder] = {}
 
 
 class BatchedCohort:
@@ -38,9 +43,7 @@ class BatchedCohort:
         self, out: OutputFolder, path: str, batching: Batching = Batching(), requested: Sequence[str] | None = None
     ) -> None:
         self._out = out
-        self._cohort, rejected = read_extract(out.spark, path)
-        if rejected is not None:
-            out.write_csv(REJECTED_LINES, rejected)
+        self._cohort = read_cohort(out.spark, path)
         self._signature = files_signature(out.spark, path)
         conditions = condition_columns(self._cohort)
         if requested is not None:
@@ -69,22 +72,40 @@ class BatchedCohort:
     def write_crude_rates(self, design: RateDesign, groupings: Sequence[Grouping]) -> DataFrame:
         """Store the crude incidence and prevalence tables, and return them as stored.
 
-        Each batch's counts go to a work folder that is named after the settings and the cohort's files, and that is
-        removed once the tables are complete. A run that finds the folder of a stopped attempt with the same name takes
-        over its finished batches, but leaves that folder in place. No other run can mistake them for its own.
+        Unreadable follow-up dates are counted in a report. If the design's follow-up is ``strict``, they stop the stage
+        before any rate is written.
         """
         strata = Strata.of_groupings(groupings)
         require_columns(self._cohort, [*design.follow_up.columns, *strata.columns], "the cohort")
+        check, write = partial(self._check_follow_up, design.follow_up), partial(self._write_rates, design, strata)
+        if design.follow_up.strict:
+            require_readable(check(), design.follow_up)
+            return write()
+        return run_together(self._out.spark, write, check)[0]
+
+    def _check_follow_up(self, follow_up: FollowUp) -> dict[str, int]:
+        unreadable = unreadable_follow_up(self._cohort, follow_up)
+        report_unreadable(self._out, unreadable, UNREADABLE_FOLLOW_UP)
+        return unreadable
+
+    def _write_rates(self, design: RateDesign, strata: Strata) -> DataFrame:
+        """Each batch's counts go to a work folder that is named after the settings and the cohort's files.
+
+        A stage that is started again continues in that folder, and removes it once the tables are complete. If the
+        folder is another process's, its finished batches are taken over, and it is left with a warning.
+        """
         if len(self.batches) <= 1:
             return CRUDE.store(self._out, rate_table(self._count(0, design, strata), strata, design.scale))
 
-        spark = self._out.spark
+        spark, root = self._out.spark, self._out.root
         prefix = f"_batches_{fingerprint(self._signature, self.batches, design, strata)}"
-        stopped = [name for name in folders.child_names(spark, self._out.root) if name.startswith(prefix)]
-        work = folders.WorkFolder(spark, self._out.root, f"{prefix}_{uuid.uuid4().hex[:8]}")
+        attempts = [name for name in folders.child_names(spark, root) if name.startswith(prefix)]
+        if (root, prefix) not in _unfinished:
+            _unfinished[root, prefix] = folders.WorkFolder(spark, root, f"{prefix}_{uuid.uuid4().hex[:8]}")
+        work = _unfinished[root, prefix]
 
         def counts_of(batch_id: int) -> DataFrame:
-            for attempt in stopped:
+            for attempt in attempts:
                 if self._out.has(f"{attempt}/batch_{batch_id}"):
                     logger.info("batch %d is taken over from %s", batch_id, self._out.path(attempt))
                     return self._out.read_parquet(f"{attempt}/batch_{batch_id}")
@@ -92,7 +113,9 @@ class BatchedCohort:
 
         counts = reduce(DataFrame.unionByName, map(counts_of, range(len(self.batches))))
         stored = CRUDE.store(self._out, rate_table(counts, strata, design.scale))
-        work.remove()
+        _unfinished.pop((root, prefix)).remove()
+        for path in sorted(set(map(self._out.path, attempts)) - {work.path}):
+            logger.warning("%s was left by a stopped process and is no longer needed; it may be removed", path)
         return stored
 
     def _count(self, batch_id: int, design: RateDesign, strata: Strata) -> DataFrame:

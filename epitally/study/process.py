@@ -1,22 +1,25 @@
 """The process stage: from raw extracts to one stored cohort table.
 
-All steps form a single plan, so the patient rows are read once and written once. Reports about the inputs are written
-beside the cohort at the same time.
+CSV is parsed once, into just the chosen columns. All further steps form a single plan, so the patient rows are read
+once and written once. Reports about the inputs are written beside the cohort at the same time.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.functions.column_choice import ColumnChoice, as_delivered
+from epitally.functions.condition_names import harmonised_sources, parse_conditions
 from epitally.functions.parsing import ISO_DATE
 from epitally.operators import conditions, derive, practice_moves, record_link
 from epitally.operators.condition_map import mapped_columns
 from epitally.operators.deprivation import link_deprivation
 from epitally.operators.quality import DateReading
 from epitally.session import run_together
+from epitally.sources.delivered import warn_of_unmatched_files
 from epitally.sources.extracts import read_extract
 from epitally.sources.folders import lies_within
 from epitally.sources.lookups import read_lookup
@@ -28,6 +31,7 @@ logger = logging.getLogger(__name__)
 
 COHORT = "cohort"
 REJECTED_LINES = "rejected_lines"
+SELECTED_COLUMNS = "selected_columns"
 LINK_COUNTS = "link_counts"
 REPEATED_IDS = "repeated_ids"
 UNREADABLE_DATES = "unreadable_dates"
@@ -39,7 +43,8 @@ def build_cohort(out: OutputFolder, processing: Processing, date_format: str = I
     """Clean, link and enrich the extracts as the settings say. Stores the cohort and returns it as stored."""
     deprivation = [read_lookup(out.spark, source) for source in processing.deprivation]
     cohort, reports = _stack_extracts(out, processing, date_format)
-    cohort = _name_conditions(cohort, processing.conditions)
+    if processing.conditions.map is None:
+        cohort = conditions.harmonise(cohort)
     if processing.hospital:
         cohort = attach_records(out, cohort, processing.hospital)
     cohort = link_deprivation(derive.recode(cohort, processing.recodes), deprivation)
@@ -72,46 +77,76 @@ def store_merged(
     return stored
 
 
-def report_unreadable(out: OutputFolder, counts: Mapping[str, int]) -> None:
+def report_unreadable(out: OutputFolder, counts: Mapping[str, int], name: str = UNREADABLE_DATES) -> None:
     """Store how many dates were unreadable in each column checked, and warn if there were any."""
     if any(counts.values()):
-        logger.warning("unreadable dates were taken as absent: %s", {name: n for name, n in counts.items() if n})
+        logger.warning("unreadable dates were taken as absent: %s", {key: n for key, n in counts.items() if n})
     if counts:
-        cells = (cell for name, n in counts.items() for cell in (F.lit(name), F.expr(f"{n:d}L")))
+        cells = (cell for key, n in counts.items() for cell in (F.lit(key), F.expr(f"{n:d}L")))
         rows = single_row(out.spark).select(F.stack(F.lit(len(counts)), *cells))
-        out.write_csv(UNREADABLE_DATES, rows.toDF("column_name", "n_unreadable"))
+        out.write_csv(name, rows.toDF("column_name", "n_unreadable"))
+
+
+def report_selection(out: OutputFolder, selected: DataFrame, name: str = SELECTED_COLUMNS) -> None:
+    """Store how many condition columns were read from each delivered file, and warn of files where none matched."""
+    out.write_csv(name, selected)
+    warn_of_unmatched_files(selected)
 
 
 def _stack_extracts(out: OutputFolder, processing: Processing, date_format: str) -> tuple[DataFrame, list[Report]]:
     reports: list[Report] = []
+    choice = processing.conditions
 
-    def cleaned(path: str, rejected_name: str) -> DataFrame:
+    def cleaned(path: str, report_suffix: str = "") -> DataFrame:
         if lies_within(out.spark, path, out.path(COHORT)):
             raise ValueError(f"writing the cohort to {out.path(COHORT)} would replace its own input {path}")
-        rows, rejected = read_extract(out.spark, path, processing.csv_columns)
-        if rejected is not None:
-            reports.append(partial(out.write_csv, rejected_name, rejected))
-        if processing.conditions.names is not None and processing.conditions.map is None:
-            rows = conditions.keep_listed(rows, processing.conditions.names)
-        return derive.blanks_to_null(conditions.tidy_columns(rows))
+        rows, rejected, selected = read_extract(out.spark, path, _csv_choice(out.spark, processing))
+        if rejected is None:
+            return _choose_conditions(derive.blanks_to_null(rows), choice)
+        reports.append(partial(out.write_csv, REJECTED_LINES + report_suffix, rejected))
+        if _states_conditions(processing):
+            return _choose_conditions(rows, choice)
+        if choice.names is not None or choice.map is not None:
+            reports.append(partial(report_selection, out, selected, SELECTED_COLUMNS + report_suffix))
+        return rows
 
     if processing.linked is None:
-        return cleaned(processing.extract, REJECTED_LINES), reports
+        return cleaned(processing.extract), reports
     moves = read_lookup(out.spark, processing.linked.moves)
-    gold = cleaned(processing.linked.gold, f"{REJECTED_LINES}_of_gold")
-    aurum = cleaned(processing.linked.aurum, f"{REJECTED_LINES}_of_aurum")
+    gold, aurum = cleaned(processing.linked.gold, "_of_gold"), cleaned(processing.linked.aurum, "_of_aurum")
     counts = practice_moves.link_counts(practice_moves.move_report(gold, aurum, moves))
     reports.append(partial(out.write_csv, LINK_COUNTS, counts))
     return practice_moves.link_sources(gold, aurum, moves, date_format), reports
 
 
-def _name_conditions(extract: DataFrame, choice: ConditionChoice) -> DataFrame:
+def _states_conditions(processing: Processing) -> bool:
+    return bool(parse_conditions(processing.csv_columns or ()))
+
+
+def _csv_choice(spark: SparkSession, processing: Processing) -> ColumnChoice:
+    """The choice of conditions for CSV files, where it is made for each file before any line is parsed."""
+    choice = processing.conditions
+    if _states_conditions(processing):
+        return ColumnChoice.of_columns(processing.csv_columns)
+    if choice.map is not None:
+        fallback = harmonised_sources if choice.keep_unmapped_files else None
+        return ColumnChoice(processing.csv_columns, naming=partial(_mapped_sources, spark, choice), fallback=fallback)
+    # Linked extracts are harmonised once they are stacked, so that both name a condition alike.
+    return ColumnChoice(processing.csv_columns, choice.names, as_delivered if processing.linked else harmonised_sources)
+
+
+def _choose_conditions(extract: DataFrame, choice: ConditionChoice) -> DataFrame:
+    """The same choice for a table, where it is a projection."""
     if choice.map is None:
-        return conditions.harmonise(extract)
-    entries = read_lookup(extract.sparkSession, choice.map)
-    sources = mapped_columns(extract.columns, entries, choice.names, choice.first_key_only)
+        listed = extract if choice.names is None else conditions.keep_listed(extract, choice.names)
+        return conditions.tidy_columns(listed)
+    tidy = conditions.tidy_columns(extract)
+    sources = _mapped_sources(extract.sparkSession, choice, tidy.columns)
+    return conditions.fold_columns(tidy, sources, dropped=conditions.condition_columns(tidy))
+
+
+def _mapped_sources(spark: SparkSession, choice: ConditionChoice, columns: Sequence[str]) -> dict[str, list[str]]:
+    sources = mapped_columns(columns, read_lookup(spark, choice.map), choice.names, choice.first_key_only)
     if choice.keep_unmatched:
-        sources = {name: sources.get(name, []) for name in choice.names or sources}
-    else:
-        sources = {name: columns for name, columns in sources.items() if columns}
-    return conditions.fold_columns(extract, sources, dropped=conditions.condition_columns(extract))
+        return {name: sources.get(name, []) for name in choice.names or sources}
+    return {name: found for name, found in sources.items() if found}

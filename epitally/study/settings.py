@@ -27,13 +27,15 @@ class ConditionChoice:
     """Which of an extract's conditions the cohort keeps; all of them without ``names``.
 
     With a ``map``, the names are its short names and become the cohort's column names. ``keep_unmatched`` keeps a name
-    that no column records, as a condition that nobody has. For ``first_key_only``, see ``mapped_columns``.
+    that no column records, as a condition that nobody has. For ``first_key_only``, see ``mapped_columns``. With
+    ``keep_unmapped_files``, a CSV file in which the map matches nothing keeps all its conditions.
     """
 
     names: Sequence[str] | None = None
     map: LookupFile | None = None
     first_key_only: bool = False
     keep_unmatched: bool = False
+    keep_unmapped_files: bool = False
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,10 @@ class RecordLink:
 
 @dataclass(frozen=True)
 class Processing:
-    """How the cohort is made, from either one ``extract`` or two ``linked`` ones."""
+    """How the cohort is made, from either one ``extract`` or two ``linked`` ones.
+
+    ``csv_columns`` limits what is read from CSV besides conditions. If it names conditions too, only those are read.
+    """
 
     extract: str | None = None
     linked: LinkedSources | None = None
