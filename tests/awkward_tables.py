@@ -42,6 +42,15 @@ CSV_HEADERS = {
     "single.csv": "PATIENT_ID",
     "broken header.csv": 'PATIENT_ID,"SEX',
 }
+_PERSON = "PATIENT_ID,INDEX_DATE,END_DATE,SEX,AGE,AGE_CATEGORY,ETHNICITY,HEALTH_REGION,IMD_DECILE"
+WIDE_CSV_HEADERS = {
+    "slots.csv": f"{_PERSON},BD_MEDI:CPRD_ASTHMA:1,BD_MEDI:CPRD_ASTHMA:287,BD_MEDI:GOUT,BD_MEDI:CPRD_HAY_FEVER:3,"
+    "B_MEDI:CPRD_GOUT:4,BD_MEDI:CPRDAURUM_KNEEPAIN:5,BD_MEDI:CPRD_Gout",
+    "order.csv": f"BD_MEDI:HAYFEVER:2,BD_MEDI:CPRD_PSEUDO_GOUT:1,BD_MEDI:GOUT:9,{_PERSON},BD_MEDI:ROSACEA,"
+    "BD_MEDI:CPRD_CPRD_ROSACEA",
+    "unmapped.csv": f'{_PERSON},"BD_MEDI:CPRD_KNEE_PAIN:1", BD_MEDI:CPRD_KNEEP_AIN,BD_MEDI:CPRD_ASTHMA:2,BD_ASTHMA',
+    "broken header.csv": 'PATIENT_ID,"SEX',
+}
 
 _TYPES = {
     **dict.fromkeys(("patient_id", "patid", "update_id", "line_no", "study_id", "numerator", "headcount"), pa.int64()),
@@ -61,10 +70,11 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         "patient_updates": maker.updates(),
         "gold_extract": [maker.extract_row(n, GOLD_CONDITIONS) | {"townsend": maker.choice("12")} for n in range(600)],
         "aurum_extract": [maker.extract_row(n, AURUM_CONDITIONS) for n in range(400, 1300)],
-        "extract_lines": maker.lines(),
+        "extract_lines": maker.lines(CSV_HEADERS),
         "hospital_records": maker.hospital_records(),
         "study_counts": maker.study_counts(),
         **maker.lookups(),
+        "wide_extract_lines": _Maker(seed).lines(WIDE_CSV_HEADERS),
     }
     for name, rows in tables.items():
         maker.shuffle(rows)
@@ -135,9 +145,9 @@ class _Maker(random.Random):
         needs_quotes = '"' in value or "," in value or self.random() < 0.1
         return '"' + value.replace('"', '""') + '"' if needs_quotes else value
 
-    def lines(self) -> list[dict]:
+    def lines(self, headers: dict[str, str]) -> list[dict]:
         lines = []
-        for first_line, (name, header) in enumerate(CSV_HEADERS.items()):
+        for first_line, (name, header) in enumerate(headers.items()):
             texts = [header]
             for _ in range(500):
                 line = ",".join(self.csv_field(heading.strip(' "')) for heading in header.split(","))

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from epitally.session import start_session
+from epitally.sources import tables
 from epitally.sources.outputs import OutputFolder
 from tests.awkward_tables import write_awkward_tables
+from tests.support import physical_plan, spark_settings
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +59,17 @@ def out(spark: SparkSession, tmp_path: Path) -> OutputFolder:
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[list[str]]:
+    """The physical plan of every table that is written during the test."""
+    plans, replacing = [], tables._replacing
+
+    def recording(table, partition_by):
+        plans.append(physical_plan(table))
+        return replacing(table, partition_by)
+
+    monkeypatch.setattr(tables, "_replacing", recording)
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        yield plans

@@ -1,9 +1,8 @@
 """Making and comparing small tables, and running DuckDB statements over a data folder."""
 
 import csv
-import io
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -15,11 +14,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def table(spark: SparkSession, schema: str, values: Sequence) -> DataFrame:
+def arrow_table(schema: str, values: Sequence) -> pa.Table:
     """A small table from tuples or, for a single column, from plain values."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(fields.names, value if len(fields) > 1 else [value], strict=True)) for value in values]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return pa.Table.from_pylist(records, fields)
+
+
+def table(spark: SparkSession, schema: str, values: Sequence) -> DataFrame:
+    """An ``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, values))
 
 
 def evaluate(spark: SparkSession, expression: Column, schema: str, values: Sequence) -> list:
@@ -42,10 +46,8 @@ def csv_rows(folder: str | Path) -> list[list[str]]:
 
 
 def physical_plan(result: DataFrame) -> str:
-    """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    """The plan that Spark starts to run."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

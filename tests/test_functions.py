@@ -4,6 +4,7 @@ import csv
 import math
 import re
 from datetime import date
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epitally.functions import condition_names, formatting, labels, parsing, statistics
-from epitally.functions.csv_fields import field_value, raw_fields
+from epitally.functions.csv_fields import chosen_fields, field_values, raw_fields
 from tests.support import evaluate, near, table
 
 ALMOST_DATES = st.builds(
@@ -94,8 +95,27 @@ def test_t_tail_matches_its_closed_forms_and_its_normal_limit(spark):
     expected = [0.5, 1 - 3 / math.sqrt(11), 1, math.erfc(6 / math.sqrt(2)), 0, None, None]
     p_value = statistics.student_t_p_value("t", "k")
     assert evaluate(spark, p_value, "t double, k bigint", cases) == near(expected, 1e-9)
-    exact, approximate = evaluate(spark, p_value, "t double, k bigint", [(4.0, 10**6), (4.0, 10**6 + 1)])
-    assert approximate == pytest.approx(exact, rel=1e-8)
+
+
+@pytest.mark.parametrize("t", [1e-6, 0.5, 2.0, 6.0])
+def test_t_tail_is_right_from_few_degrees_of_freedom_to_trillions(spark, t):
+    def by_series(k: int) -> float:
+        """The finite series for even k, in exact fractions."""
+        share, term, total = Fraction(k) / (k + Fraction(t) ** 2), Fraction(1), Fraction(0)
+        for n in range(k // 2):
+            total, term = total + term, term * share * (2 * n + 1) / (2 * n + 2)
+        square = (1 - share) * total**2
+        return float(1 - square) / (1 + math.sqrt(square))
+
+    def by_expansion(k: int) -> float:
+        """The normal tail with its first two corrections."""
+        corrections = (t**3 + t) / (4 * k) + (3 * t**7 - 7 * t**5 - 5 * t**3 - 3 * t) / (96 * k**2)
+        return math.erfc(t / math.sqrt(2)) + corrections * math.exp(-t * t / 2) * math.sqrt(2 / math.pi)
+
+    expected = {k: by_series(k) for k in (2, 4, 10, 100, 400)} | {10**n: by_expansion(10**n) for n in range(6, 14)}
+    expected[1] = 2 * math.atan(1 / t) / math.pi
+    found = evaluate(spark, statistics.student_t_p_value("t", "k"), "t double, k bigint", [(t, k) for k in expected])
+    assert found == near(list(expected.values()), 1e-10)
 
 
 def test_geometric_mean_ignores_what_has_no_logarithm(spark):
@@ -126,14 +146,17 @@ def test_csv_lines_split_into_the_fields_that_were_written(spark, records):
         write = staticmethod(str)
 
     lines = [csv.writer(Line, lineterminator="").writerow(record) for record in records]
-    split = table(spark, "x string", lines).select(raw_fields("x").alias("fields"))
-    values = split.select(F.expr(f"transform(fields, field -> {field_value('field')})"))
-    assert [row[0] for row in values.collect()] == [[value or None for value in record] for record in records]
+    values = [[value or None for value in record] for record in records]
+    assert evaluate(spark, field_values(raw_fields("x")), "x string", lines) == values
+    chosen = evaluate(spark, field_values(chosen_fields("x", 4, [3, None, 1, 1])), "x string", lines)
+    assert chosen == [[row[3], None, row[1], row[1]] if len(row) == 4 else None for row in values]
 
 
 def test_broken_quotes_are_refused_and_long_lines_are_not(spark):
     lines = ['a"b,c', '"a"b,c', '"a,b', ' "a",b', '"' + 'x""' * 50_000 + '"' + ",y" * 50_000]
     assert evaluate(spark, F.array_size(raw_fields("x")), "x string", lines) == [None, None, None, None, 50_001]
+    assert evaluate(spark, chosen_fields("x", 2, [1]), "x string", lines) == [None] * 5
+    assert evaluate(spark, chosen_fields("x", 50_001, range(1, 2000, 2)), "x string", lines[-1:]) == [["y"] * 1000]
 
 
 @pytest.mark.parametrize(
@@ -158,7 +181,7 @@ def test_other_columns_are_no_conditions(name):
 
 def test_a_condition_is_named_after_gold_then_unprefixed_then_aurum():
     spellings = condition_names.parse_conditions(["BD_MEDI:CPRDAURUM_ABC", "BD_MEDI:A_BC", "BD_MEDI:CPRD_A_B_C"])
-    assert [condition_names.harmonised_name(spellings[:n]) for n in (3, 2, 1)] == ["bd_a_b_c", "bd_a_bc", "bd_abc"]
+    assert [condition_names.harmonised_name(spellings[:n]) for n in (3, 2, 1)] == ["BD_A_B_C", "BD_A_BC", "BD_ABC"]
 
 
 def test_requests_prefer_the_same_name_then_a_system_column():

@@ -1,5 +1,8 @@
 """Stored results do not depend on the order, the number or the repetition of loads, and survive a failed one."""
 
+import re
+from functools import partial
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +14,8 @@ from epitally.incremental.corrections import CorrectedCounts
 from epitally.incremental.deliveries import DeliveryCounts
 from epitally.operators.counting import count_cases
 from epitally.plans import standard, updates, updates_sql
-from tests.support import assert_same_table, rows, run_sql
+from epitally.sources.tables import read_table
+from tests.support import assert_same_table, rows, run_sql, spark_settings
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
@@ -68,3 +72,27 @@ def test_refreshing_again_changes_nothing(spark, awkward_tables, out):
     updates.refresh_incidence(spark, awkward_tables, out.root)
     again = updates.refresh_incidence(spark, awkward_tables, out.root)
     assert_same_table(again, run_sql(updates_sql.REFRESH_INCIDENCE, awkward_tables))
+
+
+def test_a_folder_that_was_started_from_another_cohort_is_refused(spark, small_tables, awkward_tables, out):
+    first, other = (read_table(spark, data_dir, "patients") for data_dir in (small_tables, awkward_tables))
+    for name, store in (("rows", UpdatedCohort), ("counts", partial(CorrectedCounts, design=standard.BOTH_METRICS))):
+        store(first, out.path(name))
+        with pytest.raises(ValueError, match="another cohort"):
+            store(other, out.path(name))
+
+
+def test_a_small_load_after_a_large_history_shuffles_neither(spark, medium_tables, out, monkeypatch, written_plans):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 20_000)
+    patients, changes = standard.read_tables(spark, medium_tables, "patients", "patient_updates")
+    counts = CorrectedCounts(patients, out.root, standard.MID_YEAR_PREVALENCE)
+    counts.apply(changes.where("update_id % 400 > 0"))
+    assert not joins.fits_broadcast(out.read_parquet("history/1"))
+    written_plans.clear()
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts.apply(changes.where("update_id % 400 = 0"))
+
+    (search,) = (plan for plan in written_plans if "/patients.parquet" in plan)
+    *above_scans, _ = re.split(r"FileScan.*(?:/patients\.parquet|/history/1)", search)
+    assert len(above_scans) == 2
+    assert all("BroadcastHashJoin" in above.rpartition("Exchange hashpartitioning")[2] for above in above_scans)

@@ -1,14 +1,19 @@
 """What keeps the jobs fast on a cluster shows in their plans, even on small tables."""
 
 import re
+import threading
+import time
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from epitally.operators import versions
 from epitally.operators.counting import CaseCounter
 from epitally.plans import cleaning, conditions, crude, descriptive, inequality, linkage, previews, received, standard
+from epitally.session import run_together
 from epitally.sources.tables import materialise, read_table
-from tests.support import physical_plan, spark_settings
+from tests.support import physical_plan, rows, spark_settings
 
 SINGLE_PASS_JOBS = [
     crude.monthly_incidence,
@@ -89,3 +94,32 @@ def test_a_small_load_of_updates_does_not_shuffle_the_other_patients(spark, smal
         ("BroadcastHashJoin", "LeftSemi"),
         ("BroadcastHashJoin", "LeftAnti"),
     ]
+
+
+@pytest.mark.parametrize(
+    "job", [received.mean_ratios_overall, received.disparity_selected_groups, received.publish_standardised_counts]
+)
+def test_received_counts_are_scanned_once(spark, small_tables, written_plans, job):
+    result = job(spark, small_tables)
+    assert "".join([*written_plans, physical_plan(result)]).count("/study_counts.parquet") == 1
+
+
+def test_scoring_subgroups_needs_no_salt(spark, small_tables, written_plans):
+    inequality.disparity_scores(spark, small_tables)
+    assert "_salt" not in "".join(written_plans)
+
+
+def test_stored_files_cover_separate_ranges_of_studies(spark, medium_tables, out):
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = received.publish_stored_counts(spark, medium_tables, out.root).where("metric = 'incidence'")
+    by_file = stored.withColumn("file", F.input_file_name()).groupBy("file")
+    spans = rows(by_file.agg(F.min("study_id"), F.max("study_id")).drop("file"))
+    assert len(spans) > 2 and all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+
+
+def test_only_a_few_actions_run_at_once(spark):
+    def action() -> int:
+        time.sleep(0.01)
+        return threading.get_ident()
+
+    assert 1 < len(set(run_together(spark, *[action] * 40))) <= 4

@@ -1,6 +1,8 @@
 """Choosing conditions, linking and deriving columns. All patients here are made up for the tests."""
 
 import logging
+import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -14,6 +16,8 @@ from epitally.plans import cleaning, crude, linkage, linkage_sql, processing, pr
 from epitally.plans import conditions as condition_jobs
 from epitally.plans.standard_sql import day_first
 from epitally.sources.tables import read_table
+from epitally.study.process import build_cohort
+from epitally.study.settings import ConditionChoice, Processing
 from tests.support import assert_same_table, physical_plan, rows, run_sql, spark_settings, table
 
 
@@ -25,10 +29,49 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch,
         assert "BroadcastHashJoin" in physical_plan(joins.join_lookup(facts, lookup, ["key"], how))
         monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
         salted = joins.join_lookup(facts, lookup, ["key"], how)
-        assert "Broadcast" not in physical_plan(salted)
+        assert re.search(r"SortMergeJoin \[key#\w+, _salt", physical_plan(salted))
         assert_same_table(salted, facts.join(lookup, "key", how))
 
 
+def test_neither_a_frequent_key_nor_missing_ids_meet_in_one_task(spark):
+    cohort = spark.range(0, 9000, 1, 1).selectExpr("id", "IF(id < 6000, NULL, id) AS patient_id", "id DIV 6000 AS key")
+    records = spark.range(9000).selectExpr("id AS patid", "id AS line_no", "'1' AS imd")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        spread = joins.join_spread(cohort, spark.range(2).toDF("key"), ["key"], "inner")
+        for joined in (spread, link_records(cohort, records), link_deprivation(cohort, [records])):
+            tasks = Counter(row.task for row in joined.selectExpr("*", "spark_partition_id() AS task").collect())
+            assert tasks.total() == 9000 and max(tasks.values()) < 3000
+
+
+@pytest.mark.parametrize("kind", ["csv", "parquet"])
+def test_a_listed_slot_is_chosen_from_either_format(spark, out, kind):
+    schema = "ID string, `BD_MEDI:CPRD_A:1` string, `BD_MEDI:CPRD_A:2` string, `BD_MEDI:CPRD_B:3` string"
+    getattr(out, f"write_{kind}")("extract", table(spark, schema, [("1", "first", "second", "other")]).coalesce(1))
+    cohort = build_cohort(out, Processing(out.path("extract"), conditions=ConditionChoice(["BD_MEDI:CPRD_A:2"])))
+    assert cohort.first().asDict() == {"ID": "1", "BD_A": "second"}
+
+
+def test_each_delivered_file_is_judged_and_reported_by_itself(spark, awkward_tables, out, caplog):
+    found = processing.process_mapped_delivery(spark, awkward_tables, out.root, age_threshold=30)
+    names = {None, "Hay fever", "Rosacea", "rosacea", "BD_ASTHMA", "BD_KNEEP_AIN"}
+    assert {name for (name,) in rows(found, "condition_name")} == names
+    assert set(rows(found, "age_binary")) == {(None,), ("Under 30",), ("30 and over",)}
+    report = out.read_csv("selected_columns", {"file_name": "STRING", "n_selected": "INT", "matched": "BOOLEAN"})
+    assert rows(report) == [
+        ("broken header.csv", 0, False),
+        ("order.csv", 4, True),
+        ("slots.csv", 3, True),
+        ("unmapped.csv", 3, False),
+    ]
+    assert "unmapped.csv" in caplog.text and "slots.csv" not in caplog.text
+
+
+def test_a_mapped_condition_of_the_older_system_alone_stays_a_condition(spark, out):
+    gold = conditions.fold_columns(table(spark, "id int, x string", []), {"Gout": ["x"]}, dropped=["x"])
+    out.write_parquet("cohort", stack_sources(gold, table(spark, "id int", [1])))
+    assert conditions.condition_columns(out.read_parquet("cohort")) == ["Gout"]
+
+
 def test_a_list_that_matches_nothing_keeps_everything_and_says_so(spark, caplog):
     extract = table(spark, "id int, `BD_MEDI:CPRD_PSEUDO_GOUT:1` string, `BD_MEDI:ASTHMA:2` string", [])
     assert conditions.keep_listed(extract, ["BD_GOUT"]).columns == ["id", "BD_MEDI:CPRD_PSEUDO_GOUT:1"]
@@ -121,6 +164,11 @@ def test_derived_groups_need_the_right_number_of_labels():
         derive.AgeSplit(labels=("young",))
 
 
+def test_age_labels_follow_the_threshold(spark):
+    derived = derive.with_age_group(table(spark, "age string", ["40", "65"]), derive.AgeSplit(threshold=65))
+    assert rows(derived) == [("40", "Under 65"), ("65", "65 and over")]
+
+
 def test_groups_are_also_derived_from_numeric_columns(spark):
     cohort = table(spark, "imd_decile double, age double", [(3.7, 17.9), (float("nan"), 65.0)])
     derived = derive.with_age_group(derive.with_quintile(cohort), derive.AgeSplit(threshold=65, labels=("a", "b")))

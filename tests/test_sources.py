@@ -9,12 +9,13 @@ from types import SimpleNamespace
 import pytest
 
 from epitally import joins
+from epitally.functions.column_choice import ColumnChoice
 from epitally.sources import folders, tables
-from epitally.sources.delivered import parse_delivery, read_lines
+from epitally.sources.delivered import parse_delivery, parse_files
 from epitally.sources.extracts import read_extract
 from epitally.sources.lookups import LookupFile, read_census, read_lookup
 from epitally.sources.snapshots import Snapshots
-from tests.support import assert_same_table, rows, spark_settings, table
+from tests.support import assert_same_table, physical_plan, rows, spark_settings, table
 
 
 def test_csv_tables_come_back_value_for_value(spark, out):
@@ -51,9 +52,9 @@ def test_broken_lines_are_set_aside_with_their_place_and_reason(spark, tmp_path)
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
     for name, n_lines in (("long.csv", 3000), ("short.csv", 5)):
-        (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, n_lines + 1)))
+        (tmp_path / name).write_text("A,B\n" + "".join(f"{n}\n" for n in range(2, n_lines + 2)))
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = rows(read_lines(spark, str(tmp_path)), "line_no", "line_text")
+        numbered = rows(parse_files(spark, str(tmp_path)).rejected, "line_no", "line_text")
     assert len(numbered) == 3005
     assert all(str(number) == text for number, text in numbered)
 
@@ -67,6 +68,15 @@ def test_a_delivery_with_too_many_files_to_broadcast_reads_the_same(spark, awkwa
     assert broadcast.rows.count() + broadcast.rejected.count() + n_headers == lines.count()
 
 
+def test_one_pass_matches_each_line_once_and_stores_only_the_chosen_fields(spark, tmp_path, written_plans):
+    (tmp_path / "a.csv").write_text('ID,NOTE,BD_MEDI:X:1,BD_MEDI:Y:2\n1,"a, b",x,y\n2,a"b,x,y\n')
+    extract = read_extract(spark, str(tmp_path), ColumnChoice.of_columns(["id", "bd_y"]))
+    assert (rows(extract.rows), rows(extract.rejected, "line_no")) == ([("1", "y")], [(3,)])
+    assert "".join([*written_plans, *map(physical_plan, extract)]).count("regexp_replace(") == 1
+    stored = spark.read.option("mergeSchema", True).parquet(*extract.rows.inputFiles())
+    assert "a, b" not in str(stored.collect())
+
+
 def test_other_formats_and_absent_inputs_are_refused(spark, tmp_path):
     (tmp_path / "cohort.json").write_text("{}")
     for path in (tmp_path / "cohort.json", tmp_path):

@@ -1,15 +1,20 @@
 """Streams end with the result of the tables at rest, whatever the batches and wherever a run stops."""
 
 import os
+import re
 import shutil
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from epitally import joins
-from epitally.plans import streams, streams_sql
+from epitally.incremental.corrections import CorrectedCounts
+from epitally.operators.rates import rate_table
+from epitally.plans import standard, streams, streams_sql
 from epitally.sources.extracts import read_extract
+from epitally.streaming.arrivals import read_arrivals
 from epitally.streaming.running_rates import RunningRates
 from tests.support import assert_same_table, run_sql
 
@@ -44,11 +49,12 @@ def test_a_restarted_stream_takes_up_new_files_however_old(spark, awkward_tables
 
 @pytest.mark.parametrize("name", ["stream_incidence", "stream_corrected_prevalence"])
 def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, awkward_tables, out, monkeypatch, name):
-    replace = RunningRates.replace
+    replace, calls = RunningRates.replace, count(1)
 
     def replace_and_stop(self, counts):
         replace(self, counts)
-        raise OSError("made to fail")
+        if next(calls) == 2:
+            raise OSError("made to fail")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made to fail"):
         patched.setattr(RunningRates, "replace", replace_and_stop)
@@ -63,15 +69,30 @@ def test_a_stream_can_use_lookups_that_are_too_large_to_broadcast(spark, awkward
     assert [kind for name, kind in stored.dtypes if name.startswith("bd_")] == ["date"] * 6
 
 
-def test_the_publication_folder_holds_neither_state_nor_counts(spark, awkward_tables, out):
-    published = streams.stream_published_rates(spark, awkward_tables, out.root)
+def test_after_restarts_the_publication_folder_holds_only_the_current_table(spark, awkward_tables, out, tmp_path):
+    data_dir = shutil.copytree(awkward_tables, tmp_path / "data", ignore=shutil.ignore_patterns("patients.parquet"))
+    (data_dir / "patients.parquet").mkdir()
+    for path in Path(awkward_tables, "patients.parquet").iterdir():
+        shutil.copy(path, data_dir / "patients.parquet")
+        published = streams.stream_published_rates(spark, str(data_dir), out.root)
     files = [path for path in Path(out.path("publish")).rglob("[!._]*") if path.is_file()]
     assert {path.suffix for path in files} == {".parquet"}
-    assert spark.read.parquet(*map(str, files)).columns == published.columns
+    assert_same_table(spark.read.parquet(*map(str, files)), published)
 
 
-def test_admitting_patients_leaves_the_sessions_settings_as_they_were(spark, small_tables, out):
-    before = spark.conf.getAll
-    streams.stream_deduplicated_cohort(spark, small_tables, out.root)
-    assert spark.conf.getAll == before
-    assert "RocksDBStateStoreProvider" in Path(out.path("_progress/cohort/offsets/0")).read_text()
+def test_corrected_rates_are_stored_before_the_first_update(spark, small_tables, out, tmp_path):
+    patients, updates = standard.read_tables(spark, small_tables, "patients", "patient_updates")
+    counts = CorrectedCounts(patients, out.path("counts"), standard.MID_YEAR_PREVALENCE)
+    rates = RunningRates(out, "rates", rate_table)
+    (tmp_path / "inbox").mkdir()
+    rates.follow_updates(read_arrivals(spark, str(tmp_path / "inbox"), updates.schema), counts).awaitTermination()
+    assert rates.current().count() == 16 * 3
+
+
+def test_a_replayed_batch_admits_its_patients_once_without_leaving_the_jvm(spark, awkward_tables, out, written_plans):
+    assert_stream_is_right(spark, "stream_deduplicated_cohort", awkward_tables, out)
+    for last_commit in Path(out.path("_progress/cohort/commits")).glob("*2*"):
+        last_commit.unlink()
+    written_plans.clear()
+    assert_stream_is_right(spark, "stream_deduplicated_cohort", awkward_tables, out)
+    assert written_plans and not re.search("Python|Arrow", "".join(written_plans))

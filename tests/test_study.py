@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -9,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from epitally import __main__ as command_line
-from epitally.design import Calendar, RateDesign, Step, Strata
+from epitally.design import Calendar, FollowUp, RateDesign, Step, Strata
 from epitally.operators.rates import crude_rates
 from epitally.plans import standard, studies, studies_sql
 from epitally.sources.folders import WorkFolder
@@ -21,7 +22,7 @@ from epitally.study.process import build_cohort
 from epitally.study.runner import run_study
 from epitally.study.settings import Batching, Processing
 from epitally.study.settings_file import load_study, study_from_mapping
-from tests.support import assert_same_table, csv_rows, rows, run_sql
+from tests.support import assert_same_table, csv_rows, rows, run_sql, table
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 THREE_CONDITIONS = ["bd_asthma", "bd_gout", "bd_stroke"]
@@ -67,14 +68,33 @@ def run_until_stopped(cohort, monkeypatch, before_batch):
         cohort.write_crude_rates(standard.BOTH_METRICS, ["sex"])
 
 
-def test_a_stopped_rates_stage_resumes_after_its_last_batch(spark, small_tables, out, counted, monkeypatch):
+@pytest.mark.parametrize("in_new_process", [False, True])
+def test_a_stopped_rates_stage_resumes_after_its_last_batch(
+    spark, small_tables, out, counted, monkeypatch, caplog, in_new_process
+):
     arguments = (out, table_path(small_tables, "patients"), Batching(1), THREE_CONDITIONS)
     run_until_stopped(BatchedCohort(*arguments), monkeypatch, before_batch=2)
-    (left_by_stop,) = Path(out.root).iterdir()
+    (left_by_stop,) = Path(out.root).glob("_batches_*")
+    if in_new_process:
+        monkeypatch.setattr(batches, "_unfinished", {})
     stored = BatchedCohort(*arguments).write_crude_rates(standard.BOTH_METRICS, ["sex"])
     assert [conditions for conditions, _ in counted] == [[name] for name in THREE_CONDITIONS]
     assert_same_table(stored, expected_rates(spark, small_tables))
-    assert {path.name for path in Path(out.root).iterdir()} == {"crude", left_by_stop.name}
+    assert list(Path(out.root).glob("_batches_*")) == [left_by_stop] * in_new_process
+    assert (f"{left_by_stop} was left by a stopped process" in caplog.text) == in_new_process
+
+
+def test_a_wrong_date_format_is_reported_and_stops_a_strict_run(spark, out, caplog):
+    patients = [("2001-01-01", "", "junk"), ("2001-01-01", "2009-01-01", None), ("1/1/2001", "1/1/2009", "junk")]
+    out.write_parquet("cohort", table(spark, "index_date string, end_date string, bd_a string", patients))
+    cohort = BatchedCohort(out, out.path("cohort"))
+    for strict in (True, False):
+        design = replace(standard.BOTH_METRICS, follow_up=FollowUp(date_format="d/M/yyyy", strict=strict))
+        with pytest.raises(ValueError, match="3 follow-up date") if strict else nullcontext():
+            cohort.write_crude_rates(design, [])
+        assert out.has("crude") != strict
+        assert csv_rows(out.path("unreadable_follow_up"))[1:] == [["index_date", "2"], ["end_date", "1"]]
+    assert "unreadable dates" in caplog.text
 
 
 def test_batches_left_by_other_settings_are_neither_used_nor_removed(spark, small_tables, out, monkeypatch):
@@ -103,7 +123,7 @@ def test_column_files_are_used_only_while_they_fit(spark, small_tables, out, cou
     assert not reads_column_files(["ethnicity"])
     path.touch()
     assert not reads_column_files(["sex"])
-    assert {path.name for path in Path(out.root).iterdir()} == {"crude", "condition_batches"}
+    assert {path.name for path in Path(out.root).iterdir()} == {"crude", "condition_batches", "unreadable_follow_up"}
 
 
 def test_processing_refuses_to_replace_its_own_input(spark, out):
@@ -113,10 +133,12 @@ def test_processing_refuses_to_replace_its_own_input(spark, out):
     assert out.read_parquet("cohort").count() == 3
 
 
-def test_the_rates_stage_reads_a_csv_cohort_and_other_spellings_of_its_conditions(spark, small_tables, out):
-    out.write_csv("export", read_table(spark, small_tables, "patients"))
+def test_the_rates_stage_reads_a_csv_cohort_with_line_breaks_and_other_spellings(spark, awkward_tables, out):
+    out.write_csv("export", read_table(spark, awkward_tables, "patients"))
     cohort = BatchedCohort(out, out.path("export"), requested=["BD_ASTHMA", "gout", "bd_stroke", "bd_scurvy"])
-    assert_same_table(cohort.write_crude_rates(standard.BOTH_METRICS, ["sex"]), expected_rates(spark, small_tables))
+    stored = cohort.write_crude_rates(standard.BOTH_METRICS, ["ethnicity"])
+    assert ("two\nlines",) in rows(stored, "subgroup")
+    assert_same_table(stored, expected_rates(spark, awkward_tables, groupings=["ethnicity"]))
 
 
 def test_stages_run_one_by_one_give_the_result_of_a_whole_run(spark, awkward_tables, out):
@@ -133,7 +155,7 @@ def test_stages_run_one_by_one_give_the_result_of_a_whole_run(spark, awkward_tab
     assert {path.parent.relative_to(out.root).as_posix() for path in Path(out.root).rglob("_SUCCESS")} == {
         *("cohort", "link_counts", "crude", "standardised", "publish/crude", "publish/standardised"),
         *("disparity/scores", "disparity/mean_ratios_by_date", "disparity/mean_ratios_overall"),
-        *("report/table1", "report/chart_series"),
+        *("report/table1", "report/chart_series", "unreadable_follow_up"),
     }
 
 
