@@ -30,14 +30,17 @@ _ENDED_BY = {
 _ZONE_NAMES = {
     "furniture": frozenset(
         "ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments "
-        "complementary consent contentinfo cookie cookies copyright dialog discussion footer form gdpr login masthead "
+        "complementary consent contentinfo cookie cookies copyright dialog discussion footer gdpr login masthead "
         "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share side "
         "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
     ),
+    "form": frozenset({"form"}),
     "header": frozenset({"header"}),
     "content": frozenset("article content entry main post story".split()),
 }
 
+# A class such as "has-sidebar" or "tag-cookies" says something about an element, but not what it is.
+_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -131,7 +134,7 @@ class _BlockParser(HTMLParser):
             return replace(outer, is_link=True) if tag == "a" and "href" in attributes else outer
 
         naming = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        names = frozenset(map(str.lower, _NAME_WORD.findall(naming)))
+        names = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", naming))))
         zone = next((zone for zone, marks in _ZONE_NAMES.items() if tag in marks or not marks.isdisjoint(names)), None)
         self._elements += 1
         return Surroundings(
