@@ -103,5 +103,5 @@ def _prepare(docs: DataFrame, likeness: Likeness, work: Workspace) -> _Corpus:
     distinct = work.store(
         documents.groupBy("set_key", "most_unshared").agg(F.min("doc_id").alias("doc_id"), F.expr("count(*) AS n_copies"))
     )
-    sets = work.store(cells.sets_with_prospects(texts, heads, distinct, likeness))
+    sets = work.store(cells.whole_sets(texts, work.store(cells.with_prospects(heads, distinct)), likeness))
     return _Corpus(documents.drop("most_unshared"), distinct, sets, work.store(cells.cell_entries(sets, likeness, work)))

@@ -50,8 +50,8 @@ def set_heads(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def sets_with_prospects(texts: DataFrame, heads: DataFrame, distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """``doc_id, size, shingles, bitmap`` for those of the distinct sets whose heads do not rule out a partner."""
+def with_prospects(heads: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``doc_id`` and ``set_key`` of those of the distinct sets whose heads do not rule out a partner."""
     unshared = (
         heads.join(distinct, ["doc_id", "set_key"], "left_semi")
         .select("doc_id", F.explode("head").alias("shingle"))
@@ -62,6 +62,11 @@ def sets_with_prospects(texts: DataFrame, heads: DataFrame, distinct: DataFrame,
         .agg(F.count("*").alias("n_unshared"))
     )
     prospects = distinct.join(unshared, "doc_id", "left").where("coalesce(n_unshared, 0) <= most_unshared")
+    return prospects.select("doc_id", "set_key")
+
+
+def whole_sets(texts: DataFrame, chosen: DataFrame, likeness: Likeness) -> DataFrame:
+    """``doc_id, size, shingles, bitmap`` for each chosen ``doc_id`` and ``set_key``."""
 
     def expand(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch["text"], likeness.shingle_words)
@@ -77,7 +82,7 @@ def sets_with_prospects(texts: DataFrame, heads: DataFrame, distinct: DataFrame,
         ).filter(is_chosen)
 
     return (
-        texts.join(prospects.select("doc_id", "set_key"), "doc_id")
+        texts.join(chosen, "doc_id")
         .mapInArrow(
             lambda batches: map(expand, small_batches(batches, "text")),
             "doc_id long, size long, shingles array<long>, bitmap binary",
