@@ -35,7 +35,7 @@ class Merges:
         self.may_follow = Memo(self._may_follow)
 
     def _step(self, symbols: str) -> tuple[str, list[tuple[int, int]], list[tuple[int, int]]]:
-        """The longest ending that can still grow into a token, and the tokens that end here within and ending a word."""
+        """The longest ending that can grow into a token; the tokens that end here, inside a word and at its end."""
         while symbols not in self._beginnings:
             symbols = symbols[1:]
         endings = [symbols[start:] for start in range(len(symbols))]

@@ -22,10 +22,9 @@ from epitally.llm.member_files import MemberWriter, read_members
 from epitally.llm.urls import url_key
 from epitally.sources.folders import full_uri
 
-_ENTRY = pa.schema({"url_key": pa.string(), "archive": pa.string(), "offset": pa.int64(), "length": pa.int64()})
-_SHARD = pa.schema(
-    {"first_key": pa.string(), "last_key": pa.string(), "shard": pa.string(), "offset": pa.int64(), "length": pa.int64()}
-)
+_BYTE_RANGE = {"offset": pa.int64(), "length": pa.int64()}
+_ENTRY = pa.schema({"url_key": pa.string(), "archive": pa.string(), **_BYTE_RANGE})
+_SHARD = pa.schema({"first_key": pa.string(), "last_key": pa.string(), "shard": pa.string(), **_BYTE_RANGE})
 _REQUEST = pa.schema({"shard": pa.int32(), "start": pa.string(), "stop": pa.string()})
 
 # Keys consist of the printable ASCII characters, which lie between these two.
@@ -105,7 +104,8 @@ def _search_shard(index_uri: str, place: tuple[str, int, int], ranges: Iterable[
             if block != held:
                 held, lines = block, read(*directory[block][2:])
             first, beyond = (bisect_left(lines, key, key=itemgetter(0)) for key in (start, stop))
-            yield from ((key, archive, int(offset), int(length)) for key, archive, offset, length in lines[first:beyond])
+            for key, archive, offset, length in lines[first:beyond]:
+                yield key, archive, int(offset), int(length)
 
 
 def _overlapping(spans: Sequence[Sequence], start: str, stop: str) -> range:

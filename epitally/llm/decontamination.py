@@ -94,10 +94,8 @@ def _leaks(keyed: DataFrame, benchmark: DataFrame, search: LeakSearch, work: Wor
     probes = simhash.with_block_keys(_document_windows(keyed, classes))
     item_windows = _item_windows(items, classes[-1].width)
     share = F.pmod(F.xxhash64("item", "offset"), F.lit(passes))
-    passages = reduce(
-        DataFrame.union,
-        (work.store(_nearby_passages(probes, item_windows.where(share == turn), search.radius)) for turn in range(passes)),
-    )
+    found = (_nearby_passages(probes, item_windows.where(share == turn), search.radius) for turn in range(passes))
+    passages = reduce(DataFrame.union, map(work.store, found))
     weighted = work.store(_weighted_shingles(items, search.shingle_words))
     return (
         join_lookup(passages, weighted, ["item"], "inner")
@@ -121,7 +119,8 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         .where(F.size("words") >= shingle_words)
         .withColumn("shortest", shortest)
         .withColumn("stride", F.expr("int(greatest(1, shortest DIV 3))"))
-        .selectExpr("monotonically_increasing_id() AS item", "item_id", "words", "shortest - stride + 1 AS width", "stride")
+        .withColumn("width", F.expr("shortest - stride + 1"))
+        .selectExpr("monotonically_increasing_id() AS item", "item_id", "words", "width", "stride")
     )
 
 
@@ -178,8 +177,8 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _shared_weight() -> Column:
-    missing_weight = "aggregate(light, 0D, (sum, one) -> sum + IF(array_contains(found, one.shingle), 1 - one.weight, 0))"
-    return F.expr(f"size(array_intersect(found, shingles)) - {missing_weight}")
+    discount = "IF(array_contains(found, one.shingle), 1 - one.weight, 0)"
+    return F.expr(f"size(array_intersect(found, shingles)) - aggregate(light, 0D, (sum, one) -> sum + {discount})")
 
 
 def _words() -> Column:

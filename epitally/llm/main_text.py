@@ -35,9 +35,10 @@ def train_extractor(labelled: DataFrame, most_pages: int = 2_000, most_page_byte
 
     pages = (
         labelled.where(f"octet_length(html) <= {most_page_bytes} AND main_text IS NOT NULL")
-        .selectExpr("make_valid_utf8(html) AS html", "make_valid_utf8(main_text) AS main_text", "xxhash64(html) AS turn")
+        .selectExpr("html", "main_text", "xxhash64(html) AS turn")
         .orderBy("turn")
         .limit(most_pages)
+        .selectExpr("make_valid_utf8(html) AS html", "make_valid_utf8(main_text) AS main_text")
         .mapInArrow(
             lambda batches: map(describe, small_batches(batches, "html")),
             "blocks array<struct<features: array<string>, step: long, is_main: boolean>>",

@@ -32,7 +32,7 @@ def with_fingerprint(windows: DataFrame, hashes: Column, widest: int) -> DataFra
 
 
 def with_block_keys(windows: DataFrame) -> DataFrame:
-    """One row per block of each ``fingerprint``, with a ``block_key`` of the window's ``width``, the block and its bits."""
+    """One row per block of each ``fingerprint``, with a ``block_key`` of its ``width``, the block and its bits."""
     bits = f"shiftrightunsigned(fingerprint, block * {_BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
     return (
         windows.withColumn("block", F.explode(F.lit(list(range(_BLOCKS)))))
@@ -48,7 +48,8 @@ def with_nearby_block_keys(windows: DataFrame, radius: int) -> DataFrame:
     that (Norouzi et al., 2012). So an equi-join of these keys with the plain ones misses none.
     """
     flip = F.expr(f"explode(array({', '.join(map(str, _flips(radius)))}))")
-    return with_block_keys(windows).withColumn("flip", flip).withColumn("block_key", F.expr("block_key ^ flip")).drop("flip")
+    flipped = with_block_keys(windows).withColumn("flip", flip)
+    return flipped.withColumn("block_key", F.expr("block_key ^ flip")).drop("flip")
 
 
 def nearby_key_count(radius: int) -> int:

@@ -45,10 +45,9 @@ def build_index(vectors: DataFrame, bits: int = 6, vectors_per_page: int = 2048)
             for start in range(0, len(batch), vectors_per_page):
                 yield _page(batch[start : start + vectors_per_page], bits)
 
-    return _usable(vectors, "vec_id", number).mapInArrow(
-        paginate,
-        f"vec_ids array<long>, origin array<double>, spacing array<double>, bits int, cells binary, exact array<{number}>",
-    )
+    approximation = "origin array<double>, spacing array<double>, bits int, cells binary"
+    page = f"vec_ids array<long>, {approximation}, exact array<{number}>"
+    return _usable(vectors, "vec_id", number).mapInArrow(paginate, page)
 
 
 def search_index(
@@ -76,7 +75,8 @@ def search_index(
         blocks = max(1, math.ceil(count * ((dimensions or 0) + 2 * k) / components_per_block))
         for turn in range(blocks):
             block = stored.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == turn).toArrow()
-            shared = spark.sparkContext.broadcast((block["query_id"].to_numpy(), _matrix(block["vector"].combine_chunks())))
+            vectors = _matrix(block["vector"].combine_chunks())
+            shared = spark.sparkContext.broadcast((block["query_id"].to_numpy(), vectors))
             found = _search_block(index, shared, k, skip_own, number.simpleString())
             found.write.mode("append").parquet(results)
             shared.destroy()
@@ -179,7 +179,8 @@ def _search_page(page: _Page, queries: np.ndarray, barred: np.ndarray, scores: n
     while len(waiting):
         is_next = ranks_in_runs(query[waiting]) < reads
         asking, read = query[waiting[is_next]], vector[waiting[is_next]]
-        _keep_best(scores, ids, asking, np.einsum("ij,ij->i", queries[asking], page.exact[read, :width]), page.ids[read])
+        exact_scores = np.einsum("ij,ij->i", queries[asking], page.exact[read, :width])
+        _keep_best(scores, ids, asking, exact_scores, page.ids[read])
         waiting = waiting[~is_next & (bounds[waiting] >= scores[query[waiting], -1])]
         reads = min(2 * reads, _MOST_READS_AT_ONCE)
 

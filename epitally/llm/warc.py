@@ -58,9 +58,9 @@ def write_archives(
     named there count. Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
     written as a response and the others as revisits of it.
 
-    Null markup is an empty payload, and a null or empty address is ``about:blank``. Pages may have any length. Repeated rows
-    each get a record; rows without an id, and all that have the largest, are responses. Other columns are left out,
-    and an empty table gives no archive.
+    Null markup is an empty payload, and a null or empty address is ``about:blank``. Pages may have any length. Repeated
+    rows each get a record; rows without an id, and all that have the largest, are responses. Other columns are left
+    out, and an empty table gives no archive.
     """
     require_columns(pages, ["page_id", "url", "html"], "the page table")
     spark = pages.sparkSession

@@ -73,7 +73,8 @@ def test_a_fingerprint_holds_the_majority_of_each_bit(spark):
 def test_block_keys_miss_no_fingerprint_within_the_radius(spark, radius):
     random = Random(radius)
     changed = [sum(1 << bit for bit in random.sample(range(64), radius)) - 2**63 for _ in range(500)]
-    probes, index = (table(spark, "fingerprint long", some).withColumn("width", F.lit(9)) for some in (changed, [-(2**63)]))
+    probes = table(spark, "fingerprint long, width int", [(fingerprint, 9) for fingerprint in changed])
+    index = table(spark, "fingerprint long, width int", [(-(2**63), 9)])
     met = simhash.with_block_keys(probes).join(simhash.with_nearby_block_keys(index, radius), "block_key", "left_semi")
     assert {row.fingerprint for row in met.collect()} == set(changed)
 

@@ -14,6 +14,7 @@ from epitally.llm.main_text import extract_main_text, train_extractor
 from tests.llm.corpus import prose, with_columns
 from tests.support import rows, table
 
+MARKUP = "<p> </p> <li> <td> <tr> <b> </b> <p\thidden> <svg> </li> <body> <![ <!-- < & x".split(" ")
 LABELLED = "html string, main_text string"
 
 
@@ -50,7 +51,7 @@ def test_blocks_hold_the_visible_text(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <b> </b> <p\thidden> <svg> </li> <body> <![ <!-- < & x".split(" "))))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_can_be_read(pieces):
     assert all(block.text for block in leaf_blocks("".join(pieces)))
 

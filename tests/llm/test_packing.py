@@ -40,7 +40,8 @@ def test_documents_come_back_from_their_sequences(spark):
     texts += ["a" + " a" * (count - 2) for count in (63, 64, 65, 128)]
     texts += ["It's  <|endoftext|>\n\n 12,5 é 東京  😀 \n", "ab" * 100_000]
     placed = pack_pieces(cut_pieces(documents(spark, enumerate(texts)), TOKENIZER, 64), 64, pieces_per_shard=800)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    assembled = assemble_sequences(placed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
 
     rebuilt: list[list[int]] = [[] for _ in texts]
     for row in placed.orderBy("doc_id", "piece").collect():

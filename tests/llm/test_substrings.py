@@ -30,21 +30,21 @@ def test_exactly_the_words_of_repeated_windows_go(spark, monkeypatch, window, su
     texts += [f"{prose(random, n)} {common} {prose(random, 80 - n)}" for n in range(80)]
     texts += [f"{prose(random, 9)} {shared} {prose(random, 9)}" for shared in (whole, whole, short, short)]
     texts += ["x " * window, "y " * (window + 1), "p q " * 3 * window, *[prose(random, 60)] * 3, whole.upper()]
-    partitionings, partition = [], suffix_tree._partition
-    monkeypatch.setattr(suffix_tree, "_partition", lambda *given: partitionings.append(partition(*given)) or partitionings[0])
+    used, partition = [], suffix_tree._partition
+    monkeypatch.setattr(suffix_tree, "_partition", lambda *given: used.append(partition(*given)) or used[0])
 
     result = remove_repeated_substrings(documents(spark, enumerate(texts)), window, suffixes_per_group)
     found = rows(result, "doc_id", "text", "n_words", "n_removed")
     assert [words_of(text) for _, text, _, _ in found] == kept_words(texts, window)
     assert all(n_words == len(words_of(texts[n])) == gone + len(words_of(text)) for n, text, n_words, gone in found)
     if suffixes_per_group == 150:
-        assert len(partitionings[0].extended) == len(partitionings[0].depths)
+        assert len(used[0].extended) == len(used[0].depths)
 
 
 def test_odd_rows_have_their_stated_results(spark):
     long = " ".join(f"w{n}" for n in range(400_000))
-    given = [(1, None), (2, ""), (3, " \n"), (4, "keep\t me\n\na b c\nand  me"), (None, "a b c"), (4, "other text here")]
-    given += [(5, "twice the same"), (5, "twice the same"), (6, f"{long} w7 w8 w9")]
+    given = [(1, None), (2, ""), (3, " \n"), (4, "keep\t me\n\na b c\nand  me"), (None, "a b c")]
+    given += [(4, "other text here"), (5, "twice the same"), (5, "twice the same"), (6, f"{long} w7 w8 w9")]
     docs = with_columns(documents(spark, given), "carried", "n_removed", "a.b", "cut")
     result = remove_repeated_substrings(docs, window=3)
     assert result.columns == [*docs.columns, "n_words", "repeats"]

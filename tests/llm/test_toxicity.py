@@ -37,7 +37,8 @@ def test_one_word_decides_a_text_of_any_length(spark, chain):
     docs = with_columns(documents(spark, given), "toxicity")
     verdicts = score_toxicity(docs, chain).selectExpr("doc_id", *(f"int(toxicity.{name} > 0.5)" for name in CATEGORIES))
     assert rows(verdicts) == [(None, 1, 0, 1), *[(1, 1, 0, 1)] * 2, (2, 0, 1, 1), *((n, 0, 0, 0) for n in (3, 4, 5))]
-    assert rows(drop_toxic(docs, chain, ["threat", "insult"]), "doc_id", "toxicity") == [(n, "toxicity") for n in (3, 4, 5)]
+    kept = drop_toxic(docs, chain, ["threat", "insult"])
+    assert rows(kept, "doc_id", "toxicity") == [(n, "toxicity") for n in (3, 4, 5)]
     assert score_toxicity(documents(spark, []), chain).isEmpty()
     assert min(chain.accuracies) > 0.99
 
@@ -75,7 +76,8 @@ def test_without_labels_nothing_is_dropped(spark):
 
 def test_held_out_documents_of_the_sample_tables_are_judged_well(spark, large_tables):
     docs, labels = (read_table(spark, large_tables, name) for name in ("documents", "labels"))
-    chain = train_toxicity(docs, labels.where("doc_id % 4 > 0").selectExpr("*", "1 - quality AS junk"), ["junk", "toxic"])
+    seen = labels.where("doc_id % 4 > 0").selectExpr("*", "1 - quality AS junk")
+    chain = train_toxicity(docs, seen, ["junk", "toxic"])
     held_out = score_toxicity(docs.join(labels.where("doc_id % 4 = 0 AND quality = 1"), "doc_id"), chain)
     flagged = dict(rows(held_out.selectExpr("toxic", "int(toxicity.toxic > 0.5) AS flag").groupBy("toxic").avg("flag")))
     assert flagged[1] > 0.9 and flagged[0] < 0.01
