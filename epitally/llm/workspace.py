@@ -1,42 +1,38 @@
 """Intermediate tables of operators that work in several steps."""
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.sources import folders, tables
+from epitally.sources.tables import materialise, temporary_tables
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@dataclass(frozen=True)
 class Workspace:
-    """Stores one operator's steps in the cluster's shared checkpoint folder, where they outlive any executor."""
+    """Two ways to compute a table into the cluster's shared checkpoint folder, where it outlives any executor.
 
-    def __init__(self, folder: folders.WorkFolder) -> None:
-        self._folder = folder
-
-    def store(self, table: DataFrame) -> DataFrame:
-        """Compute a table that is needed only until the workspace is closed."""
-        return tables.write_parquet(table, f"{self._folder.path}/{uuid.uuid4().hex}")
+    ``store`` is for a step that is needed only until the workspace is closed. ``keep`` is for the table on which the
+    operator's result is built, which stays with the session's scratch folder.
+    """
 
-    def keep(self, table: DataFrame) -> DataFrame:
-        """Compute a table on which the operator's result is built. It stays with the session's scratch folder."""
-        return tables.materialise(table)
+    store: Callable[[DataFrame], DataFrame]
+    keep: Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """A workspace that is removed at the end of the block.
+    """A workspace whose steps are removed at the end of the block.
 
     Nothing is recomputed behind a stored table, so within the block a step's shuffle files go when the step ends.
     """
-    folder = folders.WorkFolder(spark, folders.scratch_folder(spark).path, uuid.uuid4().hex)
     cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield Workspace(folder)
+        with temporary_tables(spark) as store:
+            yield Workspace(store, materialise)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
-        folder.remove()

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from epitally.llm import simhash
 from epitally.llm.decontamination import LeakSearch, find_leaks, mark_contamination
-from epitally.llm.workspace import Workspace
 from tests.llm.corpus import documents, prose, some_words, with_columns
-from tests.support import physical_plan, rows, table
+from tests.support import rows, table
 
 BENCHMARK = "item_id long, text string"
 
@@ -38,7 +37,7 @@ def leaks_by_brute_force(texts: list[str], items: list[str]) -> list[tuple]:
     return leaks
 
 
-def test_leaks_are_those_of_comparing_every_passage(spark, monkeypatch):
+def test_leaks_are_those_of_comparing_every_passage(spark, written_plans):
     random = Random(7)
     stock = prose(random, 40)
     items = [prose(random, length) for length in (5, 7, 11, 12, 15, 23, 31, 44, 60, 92, 200)]
@@ -52,12 +51,24 @@ def test_leaks_are_those_of_comparing_every_passage(spark, monkeypatch):
         edited[place] = edited[place + 60] = "changed"
         texts.append(" ".join(some_words(random, place) + edited))
 
-    plans, store = [], Workspace.store
-    monkeypatch.setattr(Workspace, "store", lambda work, step: plans.append(physical_plan(step)) or store(work, step))
     benchmark = table(spark, BENCHMARK, list(enumerate(items)))
     found = find_leaks(documents(spark, enumerate(texts)), benchmark, LeakSearch(keys_per_pass=20_000))
     assert rows(found, "doc_id", "item_id", "similarity") == leaks_by_brute_force(texts, items)
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(written_plans))
+
+
+def test_nearly_all_copies_with_a_changed_word_are_found(spark):
+    random = Random(14)
+    items = [some_words(random, length) for length in range(13, 73)]
+    texts = []
+    for words in items * 5:
+        place = random.randrange(len(words)) if len(words) >= 49 else random.choice([0, len(words) - 1])
+        copy = [*words[:place], "changed", *words[place + 1 :]]
+        texts.append(" ".join([*some_words(random, random.randrange(40)), *copy, *some_words(random, 20)]))
+    benchmark = table(spark, BENCHMARK, list(enumerate(map(" ".join, items))))
+    found = rows(find_leaks(documents(spark, enumerate(texts)), benchmark), "doc_id", "item_id")
+    assert all(doc_id % len(items) == item_id for doc_id, item_id in found)
+    assert len(found) >= 0.9 * len(texts)
 
 
 def test_a_fingerprint_holds_the_majority_of_each_bit(spark):
@@ -93,3 +104,4 @@ def test_odd_rows_have_their_stated_results(spark):
         *[(5, True, 1, 3, "words")] * 2,
     ]
     assert mark_contamination(docs.where("doc_id = 5"), benchmark.limit(0)).where("NOT contaminated").count() == 3
+    assert find_leaks(documents(spark, []), benchmark).collect() == []

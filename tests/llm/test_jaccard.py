@@ -70,6 +70,7 @@ def test_odd_rows_have_their_stated_results(spark):
     given_rows = [(1, "a b"), (1, "a b"), (None, "a b"), (2, "A B"), (3, "a b"), (3, long), (4, f"{long} more")]
     docs = with_columns(documents(spark, given_rows), "component_id", "set_key", "size")
     assert rows(near_duplicate_groups(docs)) == [(1, 1, 1), (2, 1, 1), (3, 99_996, 3), (4, 99_997, 3)]
+    assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
 def test_a_long_path_becomes_one_star(spark):

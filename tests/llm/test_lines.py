@@ -40,3 +40,4 @@ def test_odd_rows_have_their_stated_results(spark):
         (4, "y", 2, 1, "lines"),
         (5, "z\n" * 100_000, 200_001, 100_000, "lines"),
     ]
+    assert drop_shared_lines(documents(spark, [])).collect() == []

@@ -60,5 +60,6 @@ def test_odd_rows_have_their_stated_results(spark):
     found = rows(placed, "doc_id", "length", "number", "sequence_id")
     assert found == [(doc_id, n, "number", 0) for doc_id, n in [(None, 2), (1, 1), (2, 1), (3, 3), (3, 3)]]
     assert rows(placed, "offset") == [(0,), (3,), (6,), (8,), (9,)]
+    assert pack_pieces(cut_pieces(documents(spark, []), TOKENIZER)).collect() == []
     with pytest.raises(ValueError, match="3 piece"):
         pack_pieces(table(spark, "length long", [0, None, 9, 8]), capacity=8)
