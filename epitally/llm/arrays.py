@@ -1,14 +1,36 @@
-"""Moving between Arrow columns and flat NumPy arrays inside a task."""
+"""Moving between Arrow columns and flat NumPy arrays inside a task, in portions of bounded size."""
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays take some ten times the bytes of the texts they describe.
 SLICE_BYTES = 2 << 20
 
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the size of Arrow batches, in a session that has no limit of its own.
+
+    A batch is held several times over outside the JVM's heap, where an executor has little room. Spark's default of
+    64 MB suits narrow rows, which never reach it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand what earlier work has left in this process back to the system."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
 
 def slice_bounds(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges that hold at most so many bytes of a text or binary column, or a single longer value."""

@@ -4,16 +4,16 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable, Hashable
-from dataclasses import dataclass
+from collections.abc import Callable, Hashable, Iterator
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from epitally.llm.arrays import binary_column, flat_bytes, slice_bounds
+from epitally.llm.arrays import BATCH_BYTES, binary_column, flat_bytes, release_memory, slice_bounds
 
 # Kinds of character. _OTHER is whatever may join its neighbours: marks, apostrophes, the signs in special tokens.
 _LETTER, _DIGIT, _SIGN, _BLANK, _BREAK, _OTHER, _UNSEEN = range(7)
@@ -34,8 +34,7 @@ def read_tokenizer(path: str) -> str:
     definition = Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
     settings = json.loads(definition)
     chunker = Chunker(definition)
-    chunked = chunker.cut(pa.array([_TRIAL_TEXT]))
-    chunks = chunked.distinct.take(chunked.slices[0].codes).to_pylist()
+    chunks = chunker.cut(pa.array([_TRIAL_TEXT]))[0].to_pylist()
     piecewise = chunker.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
     whole = chunker.tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False)
     is_byte_level_bpe = settings["model"]["type"] == "BPE" and "ByteLevel" in str(settings["pre_tokenizer"])
@@ -57,26 +56,11 @@ class Memo(dict):
         return value
 
 
-@dataclass(frozen=True)
-class ChunkedSlice:
-    """Some consecutive texts: the numbers of their chunks in order, and the offsets of each text's chunks."""
-
-    codes: pa.Array
-    offsets: np.ndarray
-
-
-@dataclass(frozen=True)
-class ChunkedTexts:
-    """The distinct chunks of many texts, and the texts in slices that are small enough to expand."""
-
-    distinct: pa.Array
-    slices: list[ChunkedSlice]
-
-
 class Chunker:
     """Cuts texts where the kind of character changes, and before white space that follows a word."""
 
     def __init__(self, definition: str) -> None:
+        release_memory()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -100,19 +84,8 @@ class Chunker:
         is_one_run = _ONE_RUN.fullmatch(chunk.removeprefix(" ").translate(self._kind_digits))
         return chunk.translate(self.spellings) if is_one_run and unicodedata.is_normalized("NFC", chunk) else None
 
-    def cut(self, texts: pa.Array) -> ChunkedTexts:
-        """Chunks whose tokens, end to end, are those of their text. A null text has none."""
-        parts = [self._cut_slice(texts[start:stop]) for start, stop in slice_bounds(texts)]
-        coded = pa.chunked_array([chunks for chunks, _ in parts], pa.binary()).dictionary_encode()
-        codes = pa.chunked_array([part.indices for part in coded.chunks], pa.int32())
-        slices, start = [], 0
-        for chunks, offsets in parts:
-            slices.append(ChunkedSlice(codes[start : start + len(chunks)].combine_chunks(), offsets))
-            start += len(chunks)
-        distinct = coded.chunk(0).dictionary if coded.num_chunks else pa.array([], pa.binary())
-        return ChunkedTexts(distinct.cast(pa.string()), slices)
-
-    def _cut_slice(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Chunks whose tokens, end to end, are those of the texts, and the offsets of each text's. Null has none."""
         data, text_offsets = flat_bytes(texts)
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         for point in np.flatnonzero(np.bincount(points[self._kinds[points] == _UNSEEN])):
@@ -128,7 +101,7 @@ class Chunker:
         is_cut[:-1][data & 0xC0 != 0x80] = opens_chunk
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return binary_column(data, cuts), np.searchsorted(cuts, text_offsets)
+        return binary_column(data, cuts).view(pa.string()), np.searchsorted(cuts, text_offsets)
 
     def _kind(self, character: str) -> int:
         if character in self._joining or len(unicodedata.normalize("NFC", character).lower()) > 1:
@@ -136,3 +109,32 @@ class Chunker:
         if character in " \t\n\r":
             return _BLANK if character == " " else _BREAK
         return _KIND_OF_CATEGORY.get(unicodedata.category(character)[0], _OTHER)
+
+
+class ChunkCache:
+    """Replaces each chunk of a text by bytes that ``compute`` gives for it, and remembers them from batch to batch."""
+
+    def __init__(self, chunker: Chunker, compute: Callable[[pa.Array], pa.Array]) -> None:
+        self._chunker, self._compute = chunker, compute
+        self._known, self._results = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def expand(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one slice of the texts after another, the bytes of all its chunks and the offsets of each text's."""
+        for start, stop in slice_bounds(texts, 2 * BATCH_BYTES):
+            chunks, text_offsets = self._chunker.cut(texts[start:stop])
+            coded = chunks.dictionary_encode()
+            data, chunk_offsets = flat_bytes(self._results_of(coded.dictionary).take(coded.indices))
+            yield data, chunk_offsets[text_offsets]
+
+    def _results_of(self, distinct: pa.Array) -> pa.Array:
+        """A full cache keeps its oldest chunks, among which are all the common ones."""
+        self._known, self._results = self._known[:_MOST_REMEMBERED], self._results[:_MOST_REMEMBERED]
+        asked_at = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._results = pa.concat_arrays([self._results, self._compute(new)])
+        return self._results.take(places)

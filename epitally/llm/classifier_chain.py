@@ -23,7 +23,9 @@ class Presence:
 
     def among(self, vocabulary: np.ndarray) -> "Presence":
         """Only the features in the sorted vocabulary, numbered by their places there."""
-        is_known = np.isin(self.features, vocabulary, kind="table")
+        in_vocabulary = np.zeros(max(self.features.max(initial=0), vocabulary.max(initial=0)) + 1, bool)
+        in_vocabulary[vocabulary] = True
+        is_known = in_vocabulary[self.features]
         return Presence(self.n_rows, self.rows[is_known], np.searchsorted(vocabulary, self.features[is_known]))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import require_columns
-from epitally.llm.arrays import slice_bounds, small_batches
+from epitally.llm.arrays import prefer_small_batches, slice_bounds, small_batches
 from epitally.llm.crf import ChainCrf, Sequences, fit_crf
 from epitally.llm.html_blocks import Block, leaf_blocks
 
@@ -58,6 +58,7 @@ def extract_main_text(pages: DataFrame, extractor: ChainCrf) -> DataFrame:
     row is read on its own. Other columns pass through, and an empty table gives an empty table.
     """
     require_columns(pages, ["html"], "the page table")
+    prefer_small_batches(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -3,6 +3,7 @@
 import math
 from array import array
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import column, require_columns
-from epitally.llm.arrays import binary_column, flat_bytes, offsets_of, positions_in, values_of
-from epitally.llm.chunks import Chunker, read_tokenizer
+from epitally.llm.arrays import binary_column, offsets_of, positions_in, prefer_small_batches, values_of
+from epitally.llm.chunks import ChunkCache, Chunker, read_tokenizer
 from epitally.sources.tables import materialise
 
 _ID = np.dtype("<u4")
@@ -29,16 +30,16 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, separator_
     only the separator. Texts may have any length. Other columns are left out, and an empty table has no pieces.
     """
     require_columns(docs, ["doc_id", "text"], "the document table")
+    prefer_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunker = Chunker(definition.value)
+        cache = ChunkCache(chunker, partial(_encode, chunker))
         for batch in batches:
-            chunked, done = chunker.cut(batch["text"]), 0
-            chunk_ids = _encode(chunker, chunked.distinct)
-            for texts in chunked.slices:
-                data, chunk_offsets = flat_bytes(chunk_ids.take(texts.codes))
-                offsets = chunk_offsets[texts.offsets] // _ID.itemsize
+            done = 0
+            for data, byte_offsets in cache.expand(batch["text"]):
+                offsets = byte_offsets // _ID.itemsize
                 ids, lengths = np.insert(data.view(_ID), offsets[1:], separator_id), np.diff(offsets) + 1
                 yield _pieces(batch["doc_id"][done : done + len(lengths)], ids, lengths, capacity)
                 done += len(lengths)

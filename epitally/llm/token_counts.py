@@ -1,6 +1,7 @@
 """Exact token counts at every prefix of a text, and the questions that they answer without a tokenizer."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import require_columns
-from epitally.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, values_of
+from epitally.llm.arrays import binary_column, list_column, offsets_of, prefer_small_batches, values_of
 from epitally.llm.bpe_prefixes import PrefixCounter
-from epitally.llm.chunks import ChunkedSlice, read_tokenizer
+from epitally.llm.chunks import ChunkCache, read_tokenizer
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -25,15 +26,12 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     its id. Other columns pass through, and an empty table gives an empty table.
     """
     require_columns(docs, ["text"], "the document table")
+    prefer_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     @F.arrow_udf("array<int>")
     def prefix_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(definition.value)
-        for texts in batches:
-            chunked = counter.chunker.cut(texts)
-            changes = _count_changes(counter, chunked.distinct)
-            yield from (_running_counts(changes, part) for part in chunked.slices)
+        yield from _counts_by_slice(PrefixCounter(definition.value), batches)
 
     return docs.withColumn("prefix_counts", prefix_counts(F.make_valid_utf8("text")))
 
@@ -55,6 +53,13 @@ def truncated(budget: Column | int) -> Column:
     return F.left("text", fitting_length(budget))
 
 
+def _counts_by_slice(counter: PrefixCounter, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    cache = ChunkCache(counter.chunker, partial(_count_changes, counter))
+    for texts in batches:
+        for data, byte_offsets in cache.expand(texts):
+            yield _running_counts(data.view(np.int32), byte_offsets // 4)
+
+
 def _count_changes(counter: PrefixCounter, chunks: pa.Array) -> pa.Array:
     """For each chunk, by how much each of its characters changes the count, as the bytes of 32-bit integers."""
     order = pc.sort_indices(chunks)
@@ -66,10 +71,8 @@ def _count_changes(counter: PrefixCounter, chunks: pa.Array) -> pa.Array:
     return binary_column(changes, offsets).take(pc.sort_indices(order))
 
 
-def _running_counts(changes: pa.Array, texts: ChunkedSlice) -> pa.Array:
-    data, chunk_offsets = flat_bytes(changes.take(texts.codes))
-    offsets = chunk_offsets[texts.offsets] // 4
-    counts = np.cumsum(np.insert(data.view(np.int32), offsets[:-1], 0), dtype=np.int32)
+def _running_counts(changes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    counts = np.cumsum(np.insert(changes, offsets[:-1], 0), dtype=np.int32)
     offsets += np.arange(len(offsets))
     counts -= np.repeat(counts[offsets[:-1]], np.diff(offsets))
     return list_column(counts, offsets)

@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import column, require_columns
-from epitally.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, slice_bounds
+from epitally.llm.arrays import (
+    binary_column,
+    flat_bytes,
+    list_column,
+    offsets_of,
+    prefer_small_batches,
+    release_memory,
+    slice_bounds,
+)
 from epitally.llm.classifier_chain import ClassifierChain, Presence, fit_chain
 from epitally.llm.workspace import workspace
 
@@ -81,7 +89,9 @@ def train_toxicity(
         sizes = examples.select("turn", "entries").toArrow().sort_by("turn")
         beyond = sizes["turn"].to_numpy()[np.cumsum(sizes["entries"].to_numpy()) > training.most_entries]
         taken = examples.where(F.col("turn") < int(beyond[0])) if len(beyond) else examples
-        return _fit(taken.toArrow().sort_by("turn"), categories, training)
+        chain = _fit(taken.toArrow().sort_by("turn"), categories, training)
+    release_memory()
+    return chain
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
@@ -90,18 +100,19 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     A null or empty text has no features and gets the chain's base rates. Texts may have any length. Every row is scored
     on its own, whatever its id. Other columns pass through, and an empty table gives an empty table.
     """
-    require_columns(docs, ["text"], "the document table")
-    return docs.withColumn("toxicity", _probabilities(chain))
+    return docs.withColumn("toxicity", _probabilities(docs, chain))
 
 
 def drop_toxic(docs: DataFrame, chain: ClassifierChain, categories: Sequence[str], threshold: float = 0.5) -> DataFrame:
     """The rows, unchanged, to which ``score_toxicity`` gives no more than the threshold in each of these categories."""
-    require_columns(docs, ["text"], "the document table")
-    probabilities = _probabilities(chain)
+    probabilities = _probabilities(docs, chain)
     return docs.where(~reduce(or_, (probabilities[name] > threshold for name in categories)))
 
 
-def _probabilities(chain: ClassifierChain) -> Column:
+def _probabilities(docs: DataFrame, chain: ClassifierChain) -> Column:
+    require_columns(docs, ["text"], "the document table")
+    prefer_small_batches(docs.sparkSession)
+
     @F.arrow_udf("array<double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         is_used = np.zeros(1 << _FEATURE_BITS, bool)
@@ -126,6 +137,7 @@ def _fit(examples: pa.Table, categories: Sequence[str], training: Training) -> C
     features = flat_bytes(examples["features"].combine_chunks())[0].view(np.int32)
     rows = np.repeat(np.arange(len(examples), dtype=np.int32), examples["entries"].to_numpy())
     labels = pc.list_flatten(examples["labels"]).to_numpy().reshape(len(examples), len(categories))
+    release_memory()
     presence = Presence(len(examples), rows, features)
     return fit_chain(presence, labels, categories, examples["fold"].to_numpy(), training.features_per_link)
 

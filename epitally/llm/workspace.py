@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitally.llm.arrays import prefer_small_batches
 from epitally.sources.tables import materialise, temporary_tables
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -29,6 +30,7 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
 
     Nothing is recomputed behind a stored table, so within the block a step's shuffle files go when the step ends.
     """
+    prefer_small_batches(spark)
     cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

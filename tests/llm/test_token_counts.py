@@ -34,8 +34,8 @@ def encoded_length(tokenizer: Tokenizer, text: str) -> int:
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=10).map("".join), min_size=1))
 def test_every_prefix_has_the_count_of_encoding_it_alone(counter, texts):
-    chunked = counter.chunker.cut(pa.array(texts))
-    found = token_counts._running_counts(token_counts._count_changes(counter, chunked.distinct), *chunked.slices)
+    batches = [pa.array(some, pa.string()) for some in (texts[:1], texts[1:3], texts[3:])]
+    found = pa.concat_arrays(list(token_counts._counts_by_slice(counter, batches)))
     tokenizer = counter.chunker.tokenizer
     assert found.to_pylist() == [[encoded_length(tokenizer, text[:n]) for n in range(len(text) + 1)] for text in texts]
 
