@@ -100,8 +100,8 @@ def _prepare(docs: DataFrame, likeness: Likeness, work: Workspace) -> _Corpus:
         .agg(F.max(F.struct("n_shingles", "set_key", "most_unshared")).alias("largest"))
         .select("doc_id", "largest.*")
     )
-    distinct = work.store(
-        documents.groupBy("set_key", "most_unshared").agg(F.min("doc_id").alias("doc_id"), F.expr("count(*) AS n_copies"))
-    )
+    copies = documents.groupBy("set_key", "most_unshared")
+    distinct = work.store(copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")))
     sets = work.store(cells.whole_sets(texts, work.store(cells.with_prospects(heads, distinct)), likeness))
-    return _Corpus(documents.drop("most_unshared"), distinct, sets, work.store(cells.cell_entries(sets, likeness, work)))
+    entries = work.store(cells.cell_entries(sets, likeness, work))
+    return _Corpus(documents.drop("most_unshared"), distinct, sets, entries)

@@ -91,7 +91,7 @@ def _partition(passages: DataFrame, window: int, most_suffixes: float) -> Partit
     for _ in partitioning.depths:
         crowded = _crowded_prefixes(passages, partitioning, most_suffixes)
         if len(crowded) > _MOST_EXTENDED_PREFIXES:
-            raise ValueError("the corpus has too many frequent prefixes for such small groups; raise suffixes_per_group")
+            raise ValueError("too many prefixes are frequent for such small groups; raise suffixes_per_group")
         if not len(crowded):
             break
         partitioning = Partitioning(partitioning.depths, (*partitioning.extended, crowded))
