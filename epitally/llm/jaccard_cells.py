@@ -66,7 +66,10 @@ def with_prospects(heads: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def whole_sets(texts: DataFrame, chosen: DataFrame, likeness: Likeness) -> DataFrame:
-    """``doc_id, size, shingles, bitmap`` for each chosen ``doc_id`` and ``set_key``."""
+    """``doc_id, size, shingles, bitmap`` for each chosen ``doc_id`` and ``set_key``.
+
+    The chosen ones grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    """
 
     def expand(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch["text"], likeness.shingle_words)
@@ -82,7 +85,7 @@ def whole_sets(texts: DataFrame, chosen: DataFrame, likeness: Likeness) -> DataF
         ).filter(is_chosen)
 
     return (
-        texts.join(chosen, "doc_id")
+        texts.join(chosen.hint("shuffle_hash"), "doc_id")
         .mapInArrow(
             lambda batches: map(expand, small_batches(batches, "text")),
             "doc_id long, size long, shingles array<long>, bitmap binary",
