@@ -15,8 +15,9 @@ from tokenizers import Tokenizer
 
 from epitally.llm.arrays import BATCH_BYTES, binary_column, flat_bytes, release_memory, slice_bounds
 
-# Kinds of character. _OTHER is whatever may join its neighbours: marks, apostrophes, the signs in special tokens.
-_LETTER, _DIGIT, _SIGN, _BLANK, _BREAK, _OTHER, _UNSEEN = range(7)
+# Kinds of character. An apostrophe or a sign of a special token is joining: it may share a word with letters. Of marks,
+# controls and all others, nothing is assumed.
+_LETTER, _DIGIT, _SIGN, _JOINING, _BLANK, _BREAK, _OTHER, _UNSEEN = range(8)
 _KIND_OF_CATEGORY = {"L": _LETTER, "N": _DIGIT, "P": _SIGN, "S": _SIGN}
 
 _ONE_RUN = re.compile(f"{_LETTER}+|{_SIGN}+")
@@ -92,10 +93,11 @@ class Chunker:
             self._kinds[point] = self._kind(chr(point))
         kinds = self._kinds[points]
 
-        solid = kinds <= _SIGN
+        plain, visible, is_break = kinds <= _SIGN, kinds <= _JOINING, kinds == _BREAK
         opens_chunk = np.zeros(len(kinds), bool)
-        opens_chunk[1:] = solid[:-1] & (kinds[1:] != kinds[:-1]) & (kinds[1:] != _OTHER)
-        opens_chunk[2:] |= solid[:-2] & (kinds[1:-1] == _BREAK) & solid[2:]
+        opens_chunk[1:] = plain[:-1] & plain[1:] & (kinds[1:] != kinds[:-1])
+        opens_chunk[1:] |= visible[:-1] & (is_break | (kinds == _BLANK))[1:]
+        opens_chunk[2:] |= visible[:-2] & is_break[1:-1] & plain[2:]
 
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-1][data & 0xC0 != 0x80] = opens_chunk
@@ -104,7 +106,9 @@ class Chunker:
         return binary_column(data, cuts).view(pa.string()), np.searchsorted(cuts, text_offsets)
 
     def _kind(self, character: str) -> int:
-        if character in self._joining or len(unicodedata.normalize("NFC", character).lower()) > 1:
+        if character in self._joining:
+            return _OTHER if character.isspace() else _JOINING
+        if len(unicodedata.normalize("NFC", character).lower()) > 1:
             return _OTHER
         if character in " \t\n\r":
             return _BLANK if character == " " else _BREAK
