@@ -43,7 +43,7 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     in_units = "transform(embedding, x -> IF(abs(x) < double('inf'), floor(256 * double(x)), NULL))"
     vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{in_units} AS vector")
     queries = vectors.where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id")
-    return search_index(materialise(build_index(vectors)), queries, k=5, skip_own=True)
+    return search_index(build_index(vectors), queries, k=5, skip_own=True)
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Exact top-k search by inner product over a vector-approximation file (Weber et al., 1998).
 
-The index is a table of pages. Each holds some thousand vectors twice: exactly, and as the cells of a grid, at a few
-bits a component. A cell bounds the score of any vector in it from both sides. A search scans the cells, and then reads
-exact vectors from the most promising bound down, until no bound can reach the k-th best score.
+The index is a table of pages, each of which holds some thousand vectors as the cells of a grid (``vector_pages``). A
+cell bounds the score of any vector in it from both sides. A search scans the cells, and then reads exact vectors from
+the most promising bound down, until no bound can reach the k-th best score. The others never leave their files.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from epitally.functions.columns import column_type, require_columns
-from epitally.llm.arrays import list_column, positions_in, ranks_in_runs
+from epitally.llm.arrays import prefer_small_batches, ranks_in_runs
+from epitally.llm.vector_pages import Page, as_matrix, page_schema, write_pages
 from epitally.llm.workspace import workspace
-from epitally.sources.folders import new_scratch_path
+from epitally.sources.folders import full_uri, new_scratch_path
 
 _QUERIES_AT_ONCE = 256
 _MOST_READS_AT_ONCE = 64
@@ -28,8 +29,13 @@ _MOST_READS_AT_ONCE = 64
 _ROUNDING = 1e-9
 
 
-def build_index(vectors: DataFrame, bits: int = 6, vectors_per_page: int = 2048) -> DataFrame:
-    """The pages for a table of ``vec_id`` and ``vector``. Nothing is shuffled. Store the result to search it often.
+def build_index(
+    vectors: DataFrame, bits: int = 6, vectors_per_page: int = 2048, folder: str | None = None
+) -> DataFrame:
+    """Index a table of ``vec_id`` and ``vector`` below a new folder, and return its pages. Nothing is shuffled.
+
+    The pages go to the Parquet table ``pages``, from which any later session can search, and the exact vectors to
+    ``exact``. Without a folder, the index lasts as long as the session's scratch folder.
 
     Integer vectors are scored in 64-bit integers, others in doubles. Rows without an id, and vectors that are null or
     hold a null or non-finite component, are left out. A shorter vector counts as filled with zeros. Repeated rows are
@@ -39,15 +45,12 @@ def build_index(vectors: DataFrame, bits: int = 6, vectors_per_page: int = 2048)
         raise ValueError("a component takes from 1 to 8 bits")
     require_columns(vectors, ["vec_id", "vector"], "the vector table")
     number = "long" if isinstance(column_type(vectors, "vector").elementType, IntegralType) else "double"
-
-    def paginate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), vectors_per_page):
-                yield _page(batch[start : start + vectors_per_page], bits)
-
-    approximation = "origin array<double>, spacing array<double>, bits int, cells binary"
-    page = f"vec_ids array<long>, {approximation}, exact array<{number}>"
-    return _usable(vectors, "vec_id", number).mapInArrow(paginate, page)
+    spark = vectors.sparkSession
+    prefer_small_batches(spark)
+    folder = folder or new_scratch_path(spark)
+    paginate = partial(write_pages, folder_uri=full_uri(spark, f"{folder}/exact"), bits=bits, size=vectors_per_page)
+    _usable(vectors, "vec_id", number).mapInArrow(paginate, page_schema(number)).write.parquet(f"{folder}/pages")
+    return spark.read.schema(page_schema(number)).parquet(f"{folder}/pages")
 
 
 def search_index(
@@ -63,7 +66,7 @@ def search_index(
         raise ValueError("k must be at least 1")
     require_columns(queries, ["query_id", "vector"], "the query table")
     spark = index.sparkSession
-    number = index.schema["exact"].dataType.elementType
+    number = index.schema["origin"].dataType.elementType
     if isinstance(number, IntegralType) and not isinstance(column_type(queries, "vector").elementType, IntegralType):
         raise ValueError("an index of integer vectors needs integer queries")
 
@@ -75,7 +78,7 @@ def search_index(
         blocks = max(1, math.ceil(count * ((dimensions or 0) + 2 * k) / components_per_block))
         for turn in range(blocks):
             block = stored.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == turn).toArrow()
-            vectors = _matrix(block["vector"].combine_chunks())
+            vectors = as_matrix(block["vector"].combine_chunks())
             shared = spark.sparkContext.broadcast((block["query_id"].to_numpy(), vectors))
             found = _search_block(index, shared, k, skip_own, number.simpleString())
             found.write.mode("append").parquet(results)
@@ -89,63 +92,12 @@ def _usable(table: DataFrame, key: str, number: str) -> DataFrame:
     )
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=1)), values.dtype)
-    matrix.ravel()[positions_in(np.arange(len(lengths)) * matrix.shape[1], lengths)] = values
-    return matrix
-
-
-def _page(rows: pa.RecordBatch, bits: int) -> pa.RecordBatch:
-    """Each page has a grid of its own, which spans just its vectors."""
-    exact = _matrix(rows["vector"])
-    origin = exact.min(axis=0).astype(float)
-    spacing = (exact.max(axis=0) - origin) / 2**bits
-    cells = np.minimum((exact - origin) / np.where(spacing > 0, spacing, 1), 2**bits - 1).astype(np.uint8)
-    packed = np.packbits(np.unpackbits(cells.reshape(-1, 1), axis=1, count=bits, bitorder="little"))
-
-    def as_list(values: np.ndarray) -> pa.Array:
-        return list_column(values.ravel(), np.array([0, values.size]))
-
-    return pa.record_batch(
-        {
-            "vec_ids": as_list(rows["vec_id"].to_numpy()),
-            "origin": as_list(origin),
-            "spacing": as_list(spacing),
-            "bits": pa.array([bits], pa.int32()),
-            "cells": [packed.tobytes()],
-            "exact": as_list(exact),
-        }
-    )
-
-
-@dataclass(frozen=True)
-class _Page:
-    """A page as a search reads it, with each vector's cell given by its centre."""
-
-    ids: np.ndarray
-    centres: np.ndarray
-    half_widths: np.ndarray
-    exact: np.ndarray
-
-    @classmethod
-    def read(cls, pages: pa.RecordBatch, row: int) -> "_Page":
-        ids, origin, spacing, exact = (
-            pages[name][row].values.to_numpy() for name in ("vec_ids", "origin", "spacing", "exact")
-        )
-        bits = pages["bits"][row].as_py()
-        unpacked = np.unpackbits(np.frombuffer(pages["cells"][row].as_buffer(), np.uint8), count=len(exact) * bits)
-        cells = np.packbits(unpacked.reshape(-1, bits), axis=1, bitorder="little").reshape(len(ids), -1)
-        half_widths = spacing / 2 + _ROUNDING * (np.abs(origin) + spacing * 2**bits)
-        return cls(ids, origin + (cells + 0.5) * spacing, half_widths, exact.reshape(len(ids), -1))
-
-
 def _search_block(index: DataFrame, block: Broadcast, k: int, skip_own: bool, number: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, vectors = block.value
         nothing = -np.inf if vectors.dtype.kind == "f" else -np.iinfo(np.int64).max
         scores, ids = np.full((len(vectors), k), nothing), np.zeros((len(vectors), k), np.int64)
-        for page in (_Page.read(batch, row) for batch in batches for row in range(len(batch))):
+        for page in (Page(batch, row) for batch in batches for row in range(len(batch))):
             for start in range(0, len(vectors), _QUERIES_AT_ONCE):
                 some = slice(start, start + _QUERIES_AT_ONCE)
                 barred = (query_ids[some, None] == page.ids) & skip_own
@@ -161,9 +113,9 @@ def _search_block(index: DataFrame, block: Broadcast, k: int, skip_own: bool, nu
     )
 
 
-def _search_page(page: _Page, queries: np.ndarray, barred: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+def _search_page(page: Page, queries: np.ndarray, barred: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
     """Improve the queries' best ``scores`` and ``ids`` so far, in place, by the vectors of one page."""
-    k, width = scores.shape[1], min(queries.shape[1], page.exact.shape[1])
+    k, width = scores.shape[1], min(queries.shape[1], page.centres.shape[1])
     queries = queries[:, :width]
     estimates = np.where(barred, -np.inf, queries @ page.centres[:, :width].T)
     margins = np.abs(queries) @ page.half_widths[:width]
@@ -179,7 +131,7 @@ def _search_page(page: _Page, queries: np.ndarray, barred: np.ndarray, scores: n
     while len(waiting):
         is_next = ranks_in_runs(query[waiting]) < reads
         asking, read = query[waiting[is_next]], vector[waiting[is_next]]
-        exact_scores = np.einsum("ij,ij->i", queries[asking], page.exact[read, :width])
+        exact_scores = np.einsum("ij,ij->i", queries[asking], page.exact(read)[:, :width])
         _keep_best(scores, ids, asking, exact_scores, page.ids[read])
         waiting = waiting[~is_next & (bounds[waiting] >= scores[query[waiting], -1])]
         reads = min(2 * reads, _MOST_READS_AT_ONCE)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from epitally.llm import vector_search
+from epitally.llm import vector_pages, vector_search
 from epitally.llm.vector_search import build_index, search_index
 from tests.support import rows, table
 
@@ -33,17 +33,58 @@ def test_the_result_is_that_of_scoring_everything(spark, kind, bits):
     assert found == expected
 
 
-def test_few_exact_vectors_are_read(monkeypatch):
+def page_of(matrix, folder):
+    given = pa.record_batch({"vec_id": range(len(matrix)), "vector": list(matrix)})
+    (page,) = vector_pages.write_pages([given], folder.as_uri(), bits=6, size=len(matrix))
+    return vector_pages.Page(page, 0)
+
+
+def test_few_exact_vectors_are_read(monkeypatch, tmp_path):
     matrix = np.random.default_rng(2).normal(size=(2000, 32))
-    page = vector_search._page(pa.record_batch({"vec_id": range(2000), "vector": list(matrix)}), bits=6)
     reads, keep_best = [], vector_search._keep_best
     monkeypatch.setattr(vector_search, "_keep_best", lambda *given: reads.extend(given[2]) or keep_best(*given))
     scores, ids = np.full((20, 5), -np.inf), np.zeros((20, 5), np.int64)
-    vector_search._search_page(vector_search._Page.read(page, 0), matrix[:20], np.zeros((20, 2000), bool), scores, ids)
+    vector_search._search_page(page_of(matrix, tmp_path), matrix[:20], np.zeros((20, 2000), bool), scores, ids)
     assert (ids == np.argsort(-matrix[:20] @ matrix.T)[:, :5]).all()
     assert len(reads) < 0.02 * 20 * 2000
 
 
+def test_one_query_fetches_a_small_part_of_the_exact_file(monkeypatch, tmp_path):
+    matrix = np.random.default_rng(3).normal(size=(4000, 32))
+    fetched, read_members = [], vector_pages.read_members
+
+    def recording(folder_uri, places):
+        fetched.extend(places := list(places))
+        return read_members(folder_uri, places)
+
+    monkeypatch.setattr(vector_pages, "read_members", recording)
+    scores, ids = np.full((1, 5), -np.inf), np.zeros((1, 5), np.int64)
+    vector_search._search_page(page_of(matrix, tmp_path), matrix[:1], np.zeros((1, 4000), bool), scores, ids)
+    (file,) = tmp_path.iterdir()
+    assert (ids[0] == np.argsort(-matrix @ matrix[0])[:5]).all()
+    assert len(set(fetched)) == len(fetched)
+    assert 0 < sum(length for *_, length in fetched) < 0.1 * file.stat().st_size
+
+
+def test_a_repeated_task_publishes_the_same_files(monkeypatch, tmp_path):
+    monkeypatch.setattr(vector_pages, "_PAGE_BYTES_PER_FILE", 1000)
+    matrix = np.random.default_rng(4).integers(-99, 99, (205, 5))
+    given = pa.record_batch({"vec_id": range(205), "vector": list(matrix)})
+    first, again = (list(vector_pages.write_pages([given], tmp_path.as_uri(), bits=4, size=40)) for _ in range(2))
+    assert first == again
+    assert len(list(tmp_path.iterdir())) == len({page["file"][0] for page in first}) > 1
+    pages = [vector_pages.Page(page, 0) for page in first]
+    assert (np.vstack([page.exact(np.arange(len(page.ids))) for page in pages]) == matrix).all()
+
+
+def test_a_stored_index_is_searched_from_its_folder(spark, tmp_path):
+    vectors = table(spark, "vec_id long, vector array<int>", [(1, [1, 0]), (2, [0, 2]), (3, [3, 3])])
+    build_index(vectors, folder=str(tmp_path / "an index"))
+    index = spark.read.parquet(str(tmp_path / "an index" / "pages"))
+    found = search_index(index, as_queries(vectors), k=1, skip_own=True)
+    assert rows(found) == [(1, 1, 3, 3), (2, 1, 3, 6), (3, 1, 2, 6)]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     given = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (3, []), (None, [9.0, 9.0]), (4, None), (5, [1.0, None])]
     given += [(6, [math.nan, 1.0]), (7, [-math.inf, 1.0])]
