@@ -27,14 +27,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes <= BROADCAST_LIMIT_BYTES
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", counted_in: str | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join with a lookup that is much smaller than the rows.
 
     A lookup whose size is within the limit is broadcast, and the rows stay where they are. Beyond it, see
-    ``join_spread``.
+    ``join_spread``, which also says what ``counted_in`` is for.
     """
     if not fits_broadcast(lookup):
-        return join_spread(rows, lookup, keys, how)
+        return join_spread(rows, lookup, keys, how, counted_in)
     return _in_join_order(rows, rows.join(F.broadcast(lookup), list(keys), how))
 
 
