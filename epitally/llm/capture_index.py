@@ -81,8 +81,10 @@ def find_captures(addresses: DataFrame, folder: str, as_prefix: bool = False) ->
             found = _search_shard(index_uri, shards[shard][2:], (request[1:] for request in requests))
             yield from (batch_of(entries, _ENTRY) for entries in _portions(found, 10_000))
 
+    # A frequent address spans many shards, so its repeats go before it is sent to each of them.
     return (
         addresses.select(F.make_valid_utf8("url").alias("url"))
+        .distinct()
         .mapInArrow(route, from_arrow_schema(_REQUEST))
         .repartition("shard")
         .distinct()

@@ -87,9 +87,9 @@ def write_archives(
             .groupBy("content")
             .agg(F.count("*").alias("n_pages"), F.max(F.struct("page_id", "url")).alias("last"))
             .where("n_pages > 1")
-            .selectExpr("content", "last.page_id AS response_id", "last.url AS response_url")
+            .selectExpr("content", "n_pages", "last.page_id AS response_id", "last.url AS response_url")
         )
-        planned = join_lookup(keyed, responses, ["content"]).drop("content")
+        planned = join_lookup(keyed, responses, ["content"], counted_in="n_pages").drop("content", "n_pages")
         planned.mapInArrow(write, from_arrow_schema(_CAPTURE)).write.parquet(f"{folder}/captures")
     return spark.read.schema(from_arrow_schema(_CAPTURE)).parquet(f"{folder}/captures")
 

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from epitally import joins
 from epitally.llm import capture_index
 from epitally.llm.capture_index import build_capture_index, find_captures
 from epitally.llm.member_files import MemberWriter
@@ -51,6 +52,14 @@ def test_every_page_comes_back_by_its_address(spark, folder, out):
     assert rows(found) == expected
 
 
+def test_revisits_are_found_when_responses_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    given = [(n, f"http://example.org/{n}", ("hot" if n < 600 else f"pair {n // 2}") * 400) for n in range(605)]
+    captures = write_archives(table(spark, SCHEMA, given), str(tmp_path), CAPTURED_AT)
+    expected = [(n, "response" if n in (599, 601, 603, 604) else "revisit") for n in range(605)]
+    assert rows(captures, "page_id", "record_type") == expected
+
+
 def test_the_files_are_warc_to_another_reader(folder):
     records = []
     for path in Path(folder, "warc").iterdir():
