@@ -1,7 +1,8 @@
 """Scoring documents for categories of toxicity with a classifier chain that is trained on labelled documents.
 
 A document's features are the words and word beginnings that it holds anywhere, hashed. They are present or absent, so
-an insult is not diluted by the length of the text around it.
+an insult is not diluted by the length of the text around it. A second and a third occurrence are features of their own,
+which tells a text that dwells on a family of words from one that has a single harmless member of it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,6 +25,7 @@ from epitally.llm.arrays import (
     list_column,
     offsets_of,
     prefer_small_batches,
+    ranks_in_runs,
     release_memory,
     slice_bounds,
 )
@@ -32,6 +34,7 @@ from epitally.llm.workspace import workspace
 
 _FEATURE_BITS = 24
 _STEM_LENGTHS = (4, 6)
+_OCCURRENCES = 3
 _SIGNS_TO_SPACES = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 
 
@@ -58,8 +61,9 @@ def train_toxicity(
     """Train a chain that predicts the categories in the given order.
 
     ``labels`` has ``doc_id`` and a column of 0 and 1 for each category. A null label is left out for its category
-    alone, of repeated labels the highest counts, and a document needs an id and a text. Copies of a text share a fold.
-    Without any labels, every probability is one half.
+    alone, of repeated labels the highest counts, and a document needs an id and a text. Of copies of a text only the
+    first in the sample is used, as their chance words would pass for evidence. Without any labels, every probability is
+    one half.
     """
     require_columns(docs, ["doc_id", "text"], "the document table")
     require_columns(labels, ["doc_id", *categories], "the label table")
@@ -79,12 +83,15 @@ def train_toxicity(
             .select(
                 "turn",
                 "labels",
-                F.pmod(F.xxhash64("text"), F.lit(training.folds)).alias("fold"),
+                F.xxhash64("text").alias("text_hash"),
                 F.arrow_udf(_packed_features, "binary")(F.make_valid_utf8("text")).alias("features"),
             )
             .groupBy("turn")
-            .agg(F.max(F.struct("fold", "features", "labels")).alias("example"))
-            .selectExpr("turn", "example.*", "octet_length(example.features) DIV 4 AS entries")
+            .agg(F.max(F.struct("text_hash", "features", "labels")).alias("example"))
+            .groupBy("example.text_hash")
+            .agg(F.min(F.struct("turn", "example.features", "example.labels")).alias("example"))
+            .selectExpr("example.*", f"pmod(text_hash, {training.folds}) AS fold")
+            .withColumn("entries", F.expr("octet_length(features) DIV 4"))
         )
         sizes = examples.select("turn", "entries").toArrow().sort_by("turn")
         beyond = sizes["turn"].to_numpy()[np.cumsum(sizes["entries"].to_numpy()) > training.most_entries]
@@ -116,7 +123,7 @@ def _probabilities(docs: DataFrame, chain: ClassifierChain) -> Column:
     @F.arrow_udf("array<double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         is_used = np.zeros(1 << _FEATURE_BITS, bool)
-        is_used[np.concatenate([link.vocabulary for link in chain.links])] = True
+        is_used[np.concatenate([link.vocabulary for link in chain.links])[:, None] - np.arange(_OCCURRENCES)] = True
         for texts in batches:
             for start, stop in slice_bounds(texts):
                 found = chain.probabilities(_presence(texts[start:stop], is_used))
@@ -143,7 +150,7 @@ def _fit(examples: pa.Table, categories: Sequence[str], training: Training) -> C
 
 
 def _presence(texts: pa.Array, is_used: np.ndarray | None = None) -> Presence:
-    """The distinct features of each text, or those of them that are marked as used."""
+    """Each text's features, or those whose hashes are marked as used. Later occurrences count up from the hash."""
     data, offsets = flat_bytes(texts)
     spaced = binary_column(np.frombuffer(data.tobytes().lower().translate(_SIGNS_TO_SPACES), np.uint8), offsets)
     parts = pc.ascii_split_whitespace(spaced.view(pa.string()))
@@ -158,8 +165,10 @@ def _presence(texts: pa.Array, is_used: np.ndarray | None = None) -> Presence:
         wanted = np.flatnonzero((is_word if is_used is None else is_word & is_used[features])[codes])
         found.append(rows[wanted] << _FEATURE_BITS | features[codes[wanted]])
     entries = np.sort(np.concatenate(found))
-    entries = entries[np.diff(entries, prepend=-1) != 0]
-    return Presence(len(texts), entries >> _FEATURE_BITS, (entries % (1 << _FEATURE_BITS)).astype(np.int32))
+    earlier = ranks_in_runs(entries)
+    is_feature = earlier < _OCCURRENCES
+    features = (entries + earlier)[is_feature] % (1 << _FEATURE_BITS)
+    return Presence(len(texts), entries[is_feature] >> _FEATURE_BITS, features.astype(np.int32))
 
 
 def _hashed(spellings: pa.Array) -> np.ndarray:

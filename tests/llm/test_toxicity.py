@@ -43,6 +43,25 @@ def test_one_word_decides_a_text_of_any_length(spark, chain):
     assert min(chain.accuracies) > 0.99
 
 
+def test_several_words_of_a_family_decide_where_one_does_not(spark):
+    random = Random(7)
+
+    def with_family(times):
+        return " ".join([prose(random, 20), *(f"grolph{random.getrandbits(40):x}" for _ in range(times))])
+
+    docs = documents(spark, [(n, with_family(n % 4)) for n in range(400)])
+    labels = table(spark, "doc_id long, toxic int", [(n, int(n % 4 > 1)) for n in range(400)])
+    unseen = documents(spark, [(times, with_family(times)) for times in (0, 1, 2, 3, 50)])
+    assert rows(drop_toxic(unseen, train_toxicity(docs, labels, ["toxic"]), ["toxic"]), "doc_id") == [(0,), (1,)]
+
+
+def test_copies_of_a_text_are_one_example(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_chain", lambda presence, *_: presence)
+    docs = documents(spark, [(n, f"text {n % 3}") for n in range(30)])
+    labels = table(spark, "doc_id long, toxic int", [(n, 1) for n in range(30)])
+    assert train_toxicity(docs, labels, ["toxic"]).n_rows == 3
+
+
 def test_a_later_link_learns_from_out_of_fold_probabilities(monkeypatch):
     """The first category is noise that one feature per row can memorise, so in-sample probabilities would mislead."""
     monkeypatch.setattr(classifier_chain, "_LEAST_EVIDENCE", 0.1)
@@ -80,4 +99,4 @@ def test_held_out_documents_of_the_sample_tables_are_judged_well(spark, large_ta
     chain = train_toxicity(docs, seen, ["junk", "toxic"])
     held_out = score_toxicity(docs.join(labels.where("doc_id % 4 = 0 AND quality = 1"), "doc_id"), chain)
     flagged = dict(rows(held_out.selectExpr("toxic", "int(toxicity.toxic > 0.5) AS flag").groupBy("toxic").avg("flag")))
-    assert flagged[1] > 0.9 and flagged[0] < 0.01
+    assert flagged[1] > 0.95 and flagged[0] < 0.01
