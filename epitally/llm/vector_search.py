@@ -25,9 +25,6 @@ from epitally.sources.folders import full_uri, new_scratch_path
 _QUERIES_AT_ONCE = 256
 _MOST_READS_AT_ONCE = 64
 
-# Bounds are widened by this share of the largest possible score, which is far more than rounding can move them.
-_ROUNDING = 1e-9
-
 
 def build_index(
     vectors: DataFrame, bits: int = 6, vectors_per_page: int = 2048, folder: str | None = None
