@@ -2,6 +2,7 @@
 
 import gc
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,11 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(values.to_pylist() for values in batch.columns), strict=True)
 
 
+def portions(rows: Iterator[tuple], size: int) -> Iterator[list[tuple]]:
+    """The rows in lists of so many, and a last one of the rest."""
+    return iter(lambda: list(islice(rows, size)), [])
+
+
 def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """The tuples as a batch."""
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from epitally.functions.columns import require_columns
-from epitally.llm.arrays import batch_of, rows_of
+from epitally.llm.arrays import batch_of, portions, rows_of
 from epitally.llm.member_files import MemberWriter, read_members
 from epitally.llm.urls import url_key
 from epitally.sources.folders import full_uri
@@ -37,14 +37,14 @@ _MOST_SHARDS = 200_000
 def build_capture_index(
     captures: DataFrame, folder: str, lines_per_block: int = 1024, blocks_per_shard: int = 1024
 ) -> None:
-    """Index the captures that ``write_archives`` returned for the folder, in ``index`` and ``index_shards`` below it.
+    """Index a folder's captures, from ``write_archives`` or ``scan_archives``, in ``index`` and ``index_shards``.
 
     The captures of one address, however many, are sorted by their places and may fill several blocks and shards.
     """
     index_uri = full_uri(captures.sparkSession, f"{folder}/index")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = _portions(rows_of(batches), lines_per_block)
+        blocks = portions(rows_of(batches), lines_per_block)
         for first in blocks:
             shard, directory = MemberWriter(index_uri), []
             for block in chain([first], islice(blocks, blocks_per_shard - 1)):
@@ -79,7 +79,7 @@ def find_captures(addresses: DataFrame, folder: str, as_prefix: bool = False) ->
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, requests in groupby(rows_of(batches), itemgetter(0)):
             found = _search_shard(index_uri, shards[shard][2:], (request[1:] for request in requests))
-            yield from (batch_of(entries, _ENTRY) for entries in _portions(found, 10_000))
+            yield from (batch_of(entries, _ENTRY) for entries in portions(found, 10_000))
 
     # A frequent address spans many shards, so its repeats go before it is sent to each of them.
     return (
@@ -117,7 +117,3 @@ def _overlapping(spans: Sequence[Sequence], start: str, stop: str) -> range:
 
 def _as_lines(rows: Iterable[tuple]) -> bytes:
     return "".join([f"{' '.join(map(str, row))}\n" for row in rows]).encode()
-
-
-def _portions(rows: Iterator[tuple], size: int) -> Iterator[list[tuple]]:
-    return iter(lambda: list(islice(rows, size)), [])

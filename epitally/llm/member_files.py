@@ -5,6 +5,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import xxhash
 from pyarrow import fs
@@ -12,6 +13,16 @@ from pyarrow import fs
 _GZIP = 31
 _LEVEL = 3
 _BUFFER_BYTES = 1 << 20
+_SCANNED_AT_ONCE = 1 << 16
+
+
+class Member(NamedTuple):
+    """A member's byte range, the ``size`` of its content, and the first 64 KB of that content."""
+
+    offset: int
+    length: int
+    size: int
+    beginning: bytes
 
 
 class MemberWriter:
@@ -51,3 +62,22 @@ def read_members(folder_uri: str, places: Iterable[tuple[str, int, int]]) -> Ite
         with files.open_input_file(f"{folder}/{name}") as file:
             for _, offset, length in ranges:
                 yield zlib.decompress(file.read_at(length, offset), _GZIP)
+
+
+def scan_members(folder_uri: str, name: str) -> Iterator[Member]:
+    """All members of a file in one pass, in constant memory however large they are."""
+    files, folder = fs.FileSystem.from_uri(folder_uri)
+    with files.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        offset, unread = 0, stream.read(_SCANNED_AT_ONCE)
+        while unread:
+            inflater, length, size, beginning = zlib.decompressobj(_GZIP), 0, 0, b""
+            while not inflater.eof:
+                if not unread:
+                    raise ValueError(f"the member at byte {offset} is cut short")
+                content = inflater.decompress(unread, _SCANNED_AT_ONCE)
+                rest = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+                length, size = length + len(unread) - len(rest), size + len(content)
+                beginning += content[: _SCANNED_AT_ONCE - len(beginning)]
+                unread = rest or stream.read(_SCANNED_AT_ONCE)
+            yield Member(offset, length, size, beginning)
+            offset += length

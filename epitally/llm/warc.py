@@ -1,21 +1,23 @@
-"""Writing web pages to WARC 1.1 archives with revisit records for repeated payloads, and reading single records."""
+"""WARC archives: writing pages with revisits for repeated payloads, listing captures, and reading single records."""
 
 import hashlib
 import uuid
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from itertools import chain
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from epitally.functions.columns import column, require_columns
 from epitally.joins import join_lookup, join_spread
-from epitally.llm.arrays import SLICE_BYTES, batch_of, rows_of, small_batches
-from epitally.llm.member_files import MemberWriter, read_members
+from epitally.llm.arrays import SLICE_BYTES, batch_of, portions, rows_of, small_batches
+from epitally.llm.member_files import MemberWriter, read_members, scan_members
 from epitally.llm.urls import target_uri, url_key
 from epitally.llm.workspace import workspace
 from epitally.sources.folders import full_uri
@@ -90,17 +92,38 @@ def write_archives(
             .selectExpr("content", "n_pages", "last.page_id AS response_id", "last.url AS response_url")
         )
         planned = join_lookup(keyed, responses, ["content"], counted_in="n_pages").drop("content", "n_pages")
-        planned.mapInArrow(write, from_arrow_schema(_CAPTURE)).write.parquet(f"{folder}/captures")
-    return spark.read.schema(from_arrow_schema(_CAPTURE)).parquet(f"{folder}/captures")
+        return _stored_captures(planned.mapInArrow(write, from_arrow_schema(_CAPTURE)), folder)
+
+
+def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The captures, as ``write_archives`` stores and returns them, of a crawler's ``*.warc.gz`` files in ``warc``.
+
+    Each archive is streamed once, by one task. Its responses and revisits are captures; requests, metadata and other
+    records are not. An archive that is damaged, or not compressed record by record, stops the job and is named. An
+    empty archive or folder has no captures.
+    """
+    archives_uri = full_uri(spark, f"{folder}/warc")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        captures = (capture for (name,) in rows_of(batches) for capture in _captures_in(archives_uri, name))
+        return (batch_of(some, _CAPTURE) for some in portions(captures, 10_000))
+
+    files = spark.read.load(f"{folder}/warc", "binaryFile", pathGlobFilter="*.warc.gz")
+    names = files.select(F.substring_index("path", "/", -1))
+    return _stored_captures(names.mapInArrow(scan, from_arrow_schema(_CAPTURE)), folder)
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
-    """Fetch the record of each capture by its byte range: its ids, address and type, and a response's ``payload``."""
+    """Fetch the record of each capture by its byte range: its ids, address and type, and a response's ``payload``.
+
+    The payload is what follows the HTTP headers, in the encoding in which it was archived, or else the whole block.
+    """
     archives_uri = full_uri(captures.sparkSession, f"{folder}/warc")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for member in read_members(archives_uri, rows_of(batches)):
+        places = ((unquote(archive), offset, length) for archive, offset, length in rows_of(batches))
+        for member in read_members(archives_uri, places):
             records.append(_parsed(member))
             if (size := size + len(member)) >= SLICE_BYTES:
                 yield batch_of(records, _RECORD)
@@ -128,6 +151,25 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
 
 
+def _stored_captures(captures: DataFrame, folder: str) -> DataFrame:
+    captures.write.parquet(f"{folder}/captures")
+    return captures.sparkSession.read.schema(captures.schema).parquet(f"{folder}/captures")
+
+
+def _captures_in(archives_uri: str, name: str) -> Iterator[tuple]:
+    """The archive's name is quoted, as the lines of an index allow no spaces within a value."""
+    try:
+        for member in scan_members(archives_uri, name):
+            fields, block = _header(member.beginning)
+            if not block.stop <= member.size <= block.stop + len(_BLANK_LINE):
+                raise ValueError(f"the member at byte {member.offset} is not one record")
+            if fields["warc-type"] in ("response", "revisit"):
+                page_id, url = _page_of(fields)
+                yield page_id, url_key(url), fields["warc-type"], member.offset, member.length, quote(name)
+    except (KeyError, ValueError, zlib.error) as error:
+        raise ValueError(f"the archive {name} cannot be indexed: {error!r}") from error
+
+
 def _record(
     page_id: int | None, uri: str, payload: bytes, response_id: int | None, response_url: str | None, date: str
 ) -> tuple[str, bytes]:
@@ -160,16 +202,24 @@ def _record_id(page_id: int | None, uri: str, digest: bytes) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{uri} {page_id} {digest.hex()}').urn}>"
 
 
+def _header(record: bytes) -> tuple[dict[str, str], slice]:
+    """A record's fields by their names in lower case, and where its block lies."""
+    start = record.index(_BLANK_LINE) + len(_BLANK_LINE)
+    lines = (line.partition(":") for line in record[:start].decode(errors="replace").split("\r\n")[1:-2])
+    fields = {name.lower(): value.strip() for name, _, value in lines}
+    return fields, slice(start, start + int(fields["content-length"]))
+
+
+def _page_of(fields: dict[str, str]) -> tuple[int | None, str]:
+    """The id and address. WARC 1.0 allowed angle brackets around the address."""
+    url = fields["warc-target-uri"]
+    is_bracketed = url.startswith("<") and url.endswith(">")
+    return int(fields["page-id"]) if "page-id" in fields else None, url[1:-1] if is_bracketed else url
+
+
 def _parsed(record: bytes) -> tuple:
-    block_start = record.index(_BLANK_LINE) + len(_BLANK_LINE)
-    fields = dict(line.split(": ", 1) for line in record[:block_start].decode().split("\r\n")[1:-2])
-    payload_start = record.index(_BLANK_LINE, block_start) + len(_BLANK_LINE)
-    is_response = fields["WARC-Type"] == "response"
-    return (
-        int(fields["Page-ID"]) if "Page-ID" in fields else None,
-        fields["WARC-Target-URI"],
-        fields["WARC-Record-ID"],
-        fields["WARC-Type"],
-        fields.get("WARC-Refers-To"),
-        record[payload_start : block_start + int(fields["Content-Length"])] if is_response else None,
-    )
+    fields, block = _header(record)
+    payload = record[block] if fields["warc-type"] == "response" else None
+    if payload and payload.startswith(b"HTTP/"):
+        payload = payload.partition(_BLANK_LINE)[2]
+    return *_page_of(fields), fields["warc-record-id"], fields["warc-type"], fields.get("warc-refers-to"), payload

@@ -2,19 +2,23 @@
 
 import gzip
 import hashlib
+import shutil
 from base64 import b32encode
 from datetime import UTC, datetime
 from http.client import parse_headers
 from pathlib import Path
+from random import Random
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 
 from epitally import joins
 from epitally.llm import capture_index
 from epitally.llm.capture_index import build_capture_index, find_captures
 from epitally.llm.member_files import MemberWriter
 from epitally.llm.urls import url_key
-from epitally.llm.warc import read_records, resolve_revisits, write_archives
+from epitally.llm.warc import read_records, resolve_revisits, scan_archives, write_archives
 from tests.llm.corpus import with_columns
 from tests.support import rows, table
 
@@ -117,3 +121,49 @@ def test_a_lost_task_shows_no_file_and_a_repeated_one_no_second(tmp_path):
 def test_an_empty_table_gives_an_index_that_finds_nothing(spark, tmp_path):
     build_capture_index(write_archives(table(spark, SCHEMA, []), str(tmp_path), CAPTURED_AT), str(tmp_path))
     assert resolve_revisits(fetched(spark, str(tmp_path), ["http://example.org/"])).collect() == []
+
+
+def test_scanning_finds_the_captures_that_were_written(spark, folder, tmp_path):
+    shutil.copytree(Path(folder, "warc"), tmp_path / "warc")
+    assert rows(scan_archives(spark, str(tmp_path))) == rows(spark.read.parquet(f"{folder}/captures"))
+
+
+def crawled(kind: str, url: str, block: bytes, more: str = "") -> bytes:
+    fields = f"warc-type:{kind}\r\nWARC-Record-ID: <urn:{kind}:{url}>\r\nWARC-Target-URI: <{url}>\r\n{more}"
+    return f"WARC/1.0\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+def crawl_folder(folder: Path, archives: dict[str, bytes]) -> str:
+    (folder / "warc").mkdir()
+    for name, content in archives.items():
+        (folder / "warc" / name).write_bytes(content)
+    return str(folder)
+
+
+def test_the_archives_of_a_crawler_are_indexed_and_read(spark, tmp_path):
+    body = Random(1).randbytes(300_000) + b"\r\n\r\n" + bytes(300_000)
+    records = [
+        crawled("warcinfo", "", b"software: none"),
+        crawled("response", "dns:example.org", b"192.0.2.1"),
+        crawled("request", "http://example.org/a", b"GET /a HTTP/1.1\r\n\r\n"),
+        crawled("response", "http://example.org/a", b"HTTP/1.1 200 OK\r\n\r\n" + body),
+        crawled("revisit", "http://example.org/b", b"", "WARC-Refers-To: <urn:response:http://example.org/a>\r\n"),
+    ]
+    archives = {"crawl 100%.warc.gz": b"".join(map(gzip.compress, records)), "empty.warc.gz": b"", "log.txt": b"done"}
+    folder = crawl_folder(tmp_path, archives)
+    build_capture_index(scan_archives(spark, folder), folder)
+    found = resolve_revisits(fetched(spark, folder, ["dns:", "http://example.org"], as_prefix=True))
+    expected = [("dns:example.org", b"192.0.2.1"), ("http://example.org/a", body), ("http://example.org/b", body)]
+    assert rows(found, "url", "payload") == expected
+
+
+ONE_RECORD = crawled("response", "http://example.org/", b"HTTP/1.1 200 OK\r\n\r\n")
+
+# These archives are damaged on purpose.
+DAMAGED = {"cut": gzip.compress(ONE_RECORD)[:-3], "solid": gzip.compress(ONE_RECORD * 2), "plain": ONE_RECORD}
+
+
+@pytest.mark.parametrize("name", DAMAGED)
+def test_an_archive_that_cannot_be_read_by_ranges_is_named(spark, tmp_path, name):
+    with pytest.raises((PythonException, Py4JJavaError), match=f"{name}.warc.gz cannot be indexed"):
+        scan_archives(spark, crawl_folder(tmp_path, {f"{name}.warc.gz": DAMAGED[name]}))
