@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.columns import column, expressions, quote
+from epitally.functions.columns import column, expressions, has_column, quote
 from epitally.session import shuffle_partitions
 
 # Measured on compressed files, so a lookup of this size may take some hundred megabytes of memory.
@@ -17,6 +17,9 @@ _SALTS_OF_A_STREAM = 32
 # Any other key holds less than a hundred-thousandth of the rows, which one task can take.
 _MOST_SALTED_KEYS = 100_000
 
+# Columns that differ widely between patients, and that linking and recoding leave alone.
+_PATIENT_TRAITS = ("practice_id", "index_date", "end_date")
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table may be copied to every executor, by the size that Spark derives from the files behind it.
@@ -77,10 +80,16 @@ def join_spread(
 
 
 def join_by_id(rows: DataFrame, per_id: DataFrame, row_id: Column, other_id: Column) -> DataFrame:
-    """A left join of two tables that grow together. Rows without an id match nothing, and do not meet in one task."""
-    scattered = F.when(row_id.isNull(), _row_hash(rows)).otherwise(0)
-    # The right side is always 0. As a literal, it would make this a filter and no part of the shuffle key.
-    return rows.join(per_id, (row_id == other_id) & (scattered == F.hash(other_id) % 1), "left")
+    """A left join of two tables that grow together. Rows without an id match nothing, and do not meet in one task.
+
+    Such a row travels under a stand-in: a hash of its practice and follow-up, or of all columns if it has neither. The
+    key is then the same from join to join, so a cohort is shuffled once for all of them, and ``per_id`` stays where
+    grouping it by its id has put it.
+    """
+    traits = [rows[name] for name in _PATIENT_TRAITS if has_column(rows, name)]
+    (id_field,) = rows.select(row_id).schema
+    stand_in = (F.hash(*traits) if traits else _row_hash(rows)).cast("string").try_cast(id_field.dataType)
+    return rows.join(per_id, (F.coalesce(row_id, stand_in) == other_id) & row_id.isNotNull(), "left")
 
 
 def last_entries(lookup: DataFrame, key: str, values: Sequence[str], order: str = "line_no") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from epitally.operators import versions
 from epitally.operators.counting import CaseCounter
 from epitally.plans import cleaning, conditions, crude, descriptive, inequality, linkage, previews, received, standard
+from epitally.plans.processing import process_enriched_cohort
 from epitally.session import run_together
 from epitally.sources.tables import materialise, read_table
 from tests.support import physical_plan, rows, spark_settings
@@ -74,6 +75,12 @@ def test_only_the_columns_in_use_are_read(spark, small_tables):
     assert set(re.findall(r"(\w+):", read)) == {"index_date", "end_date", "health_region", *parts}
 
 
+def test_a_join_by_patient_reads_no_unused_conditions(spark, small_tables):
+    plan = physical_plan(crude.hospital_augmented_incidence(spark, small_tables))
+    read = re.findall("ReadSchema: struct<(.*)>", plan)
+    assert set(re.findall(r"bd_medi__\w+", str(read))) == {primary for primary, _ in crude.HOSPITAL_CONDITIONS.values()}
+
+
 def test_what_counting_shuffles_does_not_grow_with_the_patients(spark):
     columns = ["IF(id % 3 = 0, 0, id % 7) AS practice", "'2000-01-01' AS index_date", "'2009-01-01' AS end_date"]
     for n_patients in (100, 100_000):
@@ -104,6 +111,14 @@ def test_received_counts_are_scanned_once(spark, small_tables, written_plans, jo
     assert "".join([*written_plans, physical_plan(result)]).count("/study_counts.parquet") == 1
 
 
+def test_one_shuffle_of_each_table_serves_both_joins_by_patient(spark, small_tables, written_plans):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        process_enriched_cohort(spark, small_tables)
+    (plan,) = [plan for plan in written_plans if "imd_patid" in plan]
+    keys = re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)", plan)
+    assert sorted(key for key in keys if "prac" not in key) == ["_link_id", "patid", "patient_id"]
+
+
 def test_scoring_subgroups_needs_no_salt(spark, small_tables, written_plans):
     inequality.disparity_scores(spark, small_tables)
     assert "_salt" not in "".join(written_plans)

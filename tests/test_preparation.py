@@ -43,6 +43,13 @@ def test_neither_a_frequent_key_nor_missing_ids_meet_in_one_task(spark):
             assert tasks.total() == 9000 and max(tasks.values()) < 3000
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_a_row_without_an_id_does_not_get_the_record_of_its_stand_in(spark, kind):
+    cohort = table(spark, f"patient_id {kind}, practice_id string", [(None, "p1")])
+    records = cohort.selectExpr(f"{kind}(hash(practice_id)) AS patid", "'2001-01-01' AS hes_stroke")
+    assert rows(link_records(cohort, records), "link_status", "hes_stroke") == [("none", None)]
+
+
 @pytest.mark.parametrize("kind", ["csv", "parquet"])
 def test_a_listed_slot_is_chosen_from_either_format(spark, out, kind):
     schema = "ID string, `BD_MEDI:CPRD_A:1` string, `BD_MEDI:CPRD_A:2` string, `BD_MEDI:CPRD_B:3` string"
