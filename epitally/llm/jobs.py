@@ -5,15 +5,18 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.llm.alignment import align_tokens, with_link_support
 from epitally.llm.capture_index import build_capture_index, find_captures
 from epitally.llm.classifier_chain import ClassifierChain
 from epitally.llm.decontamination import mark_contamination
 from epitally.llm.jaccard import near_duplicate_groups
 from epitally.llm.lines import drop_shared_lines
 from epitally.llm.packing import cut_pieces, pack_pieces
+from epitally.llm.page_links import declared_links
 from epitally.llm.substrings import remove_repeated_substrings
 from epitally.llm.token_counts import token_count, with_prefix_counts
 from epitally.llm.toxicity import score_toxicity, train_toxicity
+from epitally.llm.url_filter import judge_urls, rule_table
 from epitally.llm.vector_search import build_index, search_index
 from epitally.llm.warc import read_records, resolve_revisits, write_archives
 from epitally.llm.words import WHITE_SPACE
@@ -24,6 +27,10 @@ TOXIC_ABOVE = 0.5
 CONTEXT_TOKENS = 2048
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
+ALLOWED_URLS = ("org/", "com/fr/")
+BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +108,21 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return resolve_revisits(described, list(digests)).select("page_id", *digests, "record_type", "refers_to")
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how the tokens of two vocabularies line up, and how usual its pairs of ids are in the corpus."""
+    aligned = align_tokens(_texts(spark, data_dir), *ALIGNED_TOKENIZERS, with_tokens=False)
+    digested = aligned.withColumn("groups_sha256", F.expr("IF(n_groups > 0, sha2(groups, 256), '')")).drop("groups")
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return with_link_support(digested).select("doc_id", *counts, "groups_sha256")
+
+
+def page_verdicts(pages: DataFrame, redirects: DataFrame) -> DataFrame:
+    """Whether each page is allowed, by the rules, by a crawl's redirects and by the links that the pages declare."""
+    links = declared_links(pages).select("source", "target").union(redirects.select("source", "target"))
+    rules = rule_table(pages.sparkSession, ALLOWED_URLS, BLOCKED_URLS)
+    return judge_urls(pages.select("page_id", "url"), rules, links).drop("url")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
