@@ -7,6 +7,7 @@ extracts spell the same name ``bd_medi__cprd_hay_fever__3``. A processed cohort
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 CONDITION_PREFIX = "bd_"
 
@@ -48,6 +49,7 @@ class ConditionColumn:
         return self.marker.lower() == CONDITION_PREFIX
 
 
+@lru_cache(maxsize=1 << 16)
 def parse_condition(name: str) -> ConditionColumn | None:
     """The parts of a condition column's name; None for any other column."""
     for spelling in _SPELLINGS:

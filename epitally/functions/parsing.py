@@ -39,10 +39,15 @@ def spark_date_format(date_format: str) -> str:
 
 def parse_date(name: str, date_format: str = ISO_DATE) -> Column:
     """The text as a date if it is a real day written exactly in the format, else null."""
-    text, date_format = quote(name), spark_date_format(date_format)
+    return F.expr(date_sql(quote(name), date_format))
+
+
+def date_sql(text: str, date_format: str = ISO_DATE) -> str:
+    """What ``parse_date`` does, as SQL on the SQL for a text."""
+    date_format = spark_date_format(date_format)
     # Where the format allows it, a cast is several times faster than a formatter.
     read = f"try_cast({text} AS DATE)" if date_format == ISO_DATE else f"try_to_date({text}, '{date_format}')"
-    return F.expr(rf"CASE WHEN {text} RLIKE r'^{_shape(date_format)}\z' THEN {read} END")
+    return rf"CASE WHEN {text} RLIKE r'^{_shape(date_format)}\z' THEN {read} END"
 
 
 def as_date(table: DataFrame, name: str, date_format: str = ISO_DATE) -> Column:

@@ -11,6 +11,9 @@ from epitally.session import shuffle_partitions
 # Measured on compressed files, so a lookup of this size may take some hundred megabytes of memory.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
+# In a cohort that is stored by patient, the column by which its rows lie.
+ID_KEY = "_id_key"
+
 _ROWS_PER_SALT = 128
 _SALTS_OF_A_STREAM = 32
 
@@ -21,13 +24,17 @@ _MOST_SALTED_KEYS = 100_000
 _PATIENT_TRAITS = ("practice_id", "index_date", "end_date")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table may be copied to every executor, by the size that Spark derives from the files behind it.
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark derives for a table from the files behind it.
 
     That size is true of a stored table, and far too high after a filter or a join: store such a table first.
     """
-    estimated_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes <= BROADCAST_LIMIT_BYTES
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table may be copied to every executor, by its ``estimated_bytes``."""
+    return estimated_bytes(table) <= BROADCAST_LIMIT_BYTES
 
 
 def join_lookup(
@@ -84,12 +91,21 @@ def join_by_id(rows: DataFrame, per_id: DataFrame, row_id: Column, other_id: Col
 
     Such a row travels under a stand-in: a hash of its practice and follow-up, or of all columns if it has neither. The
     key is then the same from join to join, so a cohort is shuffled once for all of them, and ``per_id`` stays where
-    grouping it by its id has put it.
+    grouping it by its id has put it. A cohort that is stored by its ``ID_KEY`` is not shuffled at all.
     """
-    traits = [rows[name] for name in _PATIENT_TRAITS if has_column(rows, name)]
     (id_field,) = rows.select(row_id).schema
-    stand_in = (F.hash(*traits) if traits else _row_hash(rows)).cast("string").try_cast(id_field.dataType)
-    return rows.join(per_id, (F.coalesce(row_id, stand_in) == other_id) & row_id.isNotNull(), "left")
+    stored = rows.schema[ID_KEY] if ID_KEY in rows.columns else None
+    if stored and (stored.metadata.get("id"), stored.dataType) == (id_field.name.lower(), id_field.dataType):
+        key, per_id = rows[ID_KEY], per_id.repartition(stored.metadata["n_buckets"], other_id)
+    else:
+        key = _travelling_key(rows, row_id)
+    return rows.join(per_id, (key == other_id) & row_id.isNotNull(), "left")
+
+
+def with_id_key(rows: DataFrame, id_column: str, n_buckets: int) -> DataFrame:
+    """Add the ``ID_KEY``, to rows that are about to be stored in so many buckets by it."""
+    described = {"id": id_column.lower(), "n_buckets": n_buckets}
+    return rows.select("*", _travelling_key(rows, column(id_column)).alias(ID_KEY, metadata=described))
 
 
 def last_entries(lookup: DataFrame, key: str, values: Sequence[str], order: str = "line_no") -> DataFrame:
@@ -98,6 +114,13 @@ def last_entries(lookup: DataFrame, key: str, values: Sequence[str], order: str
     return lookup.where(f"{quote(key)} IS NOT NULL").groupBy(quote(key)).agg(*expressions(*latest))
 
 
+def _travelling_key(rows: DataFrame, row_id: Column) -> Column:
+    traits = [rows[name] for name in _PATIENT_TRAITS if has_column(rows, name)]
+    (id_field,) = rows.select(row_id).schema
+    stand_in = (F.hash(*traits) if traits else _row_hash(rows)).cast("string").try_cast(id_field.dataType)
+    return F.coalesce(row_id, stand_in)
+
+
 def _row_hash(rows: DataFrame) -> Column:
     return F.hash(*(rows[quote(name)] for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
 

@@ -28,6 +28,16 @@ def start_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def derived_session(spark: SparkSession, defaults: Mapping[str, object]) -> SparkSession:
+    """A session with the settings of another, and these where that has none. The other is left as it is."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many tasks the session deals a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

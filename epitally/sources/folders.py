@@ -1,11 +1,13 @@
 """The few file system operations that Spark's readers and writers do not offer."""
 
 import atexit
+import os
 import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterable
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,8 +32,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether the path is the folder or something in it, however the two are spelled."""
-    inner, outer = (f"{system.makeQualified(place)}/" for system, place in (_locate(spark, p) for p in (path, folder)))
-    return inner.startswith(outer)
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, which means the same in any session."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def file_stamp(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """A single file's full path, length and time of change."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getPath().toString(), status.getLen(), status.getModificationTime()
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
@@ -70,6 +84,49 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears with all its text or not at all; fail if it is there already."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{location.getParent()}/_draft_{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        raise FileExistsError(f"{path} was written by someone else")
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small file's text; None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def require_linkable(spark: SparkSession, path: str) -> None:
+    """Stop if ``point_link`` would find something else than a link in its place."""
+    link = _mounted(spark, path)
+    if link and link.exists() and not link.is_symlink():
+        raise FileExistsError(f"{path} must be a link to the current release; move what is there out of the way")
+
+
+def point_link(spark: SparkSession, path: str, target: str) -> None:
+    """Make the path a link to a target relative to its folder, in one step. Only mounted file systems have links."""
+    require_linkable(spark, path)
+    link = _mounted(spark, path)
+    if link and not (link.is_symlink() and link.readlink() == Path(target)):
+        draft = link.with_name(f"_draft_{uuid.uuid4().hex}")
+        draft.symlink_to(target, target_is_directory=True)
+        draft.replace(link)
+
+
 def claim(spark: SparkSession, folder: str, fingerprint: str) -> None:
     """Reserve a folder for the state of one set of settings and inputs, and refuse one that holds that of another."""
     marker = f"_SETTINGS_{fingerprint}"
@@ -85,14 +142,22 @@ class WorkFolder:
 
     def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
         self.path = f"{parent}/{name}"
+        self._spark = spark
         self._file_system, self._location = _locate(spark, self.path)
         if self._file_system.exists(self._location):
             raise FileExistsError(f"{self.path} was not made by this run")
         self._file_system.mkdirs(self._location)
 
-    def remove(self) -> None:
-        """Remove the folder and all that the run has put there."""
-        self._file_system.delete(self._location, True)
+    def remove(self, child: str | None = None) -> None:
+        """Remove the folder and all that the run has put there, or just one child of it."""
+        self._file_system.delete(self._location.suffix(f"/{child}") if child else self._location, True)
+
+    def hand_over(self, child: str, path: str) -> None:
+        """Move a child that is to stay to an unused path on the same file system."""
+        _, target = _locate(self._spark, path)
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(self._location.suffix(f"/{child}"), target):
+            raise FileExistsError(f"cannot move {self.path}/{child} to {path}")
 
 
 def new_scratch_path(spark: SparkSession) -> str:
@@ -122,6 +187,11 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _mounted(spark: SparkSession, path: str) -> Path | None:
+    full_path = qualified(spark, path)
+    return Path(full_path.removeprefix("file:")) if full_path.startswith("file:") and os.name == "posix" else None
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

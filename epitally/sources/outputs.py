@@ -1,6 +1,8 @@
 """The folder in which a job or a study keeps its results."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +60,13 @@ class OutputFolder:
         if not self.has(name):
             raise FileNotFoundError(f"no finished table at {self.path(name)}; run the stage that writes it first")
         return self.path(name)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[OutputFolder]:
+    """A new folder in the cluster's shared checkpoint folder, which is removed at the end of the block."""
+    folder = folders.WorkFolder(spark, folders.scratch_folder(spark).path, uuid.uuid4().hex)
+    try:
+        yield OutputFolder(spark, folder.path)
+    finally:
+        folder.remove()

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epitally.functions.columns import quote
+from epitally.joins import estimated_bytes
 from epitally.sources import folders
 
 CSV = "csv"
 PARQUET = "parquet"
 
+# Computes a table once and returns it as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 # RFC 4180 quoting, and no trimming. Null is written as nothing at all and the empty string as "".
 _CSV_DIALECT = {
     "escape": '"',
@@ -105,7 +109,7 @@ def materialise(table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like ``materialise`` whose tables are removed at the end of the block."""
     folder = folders.WorkFolder(spark, folders.scratch_folder(spark).path, uuid.uuid4().hex)
     try:
@@ -116,14 +120,26 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
 
 def files_signature(spark: SparkSession, path: str | list[str]) -> str:
     """A text that changes whenever a file below the path is added, removed or rewritten. No file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return str(files.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0])
+    if isinstance(path, str) and folders.is_file(spark, path):
+        return fingerprint(folders.file_stamp(spark, path))
+    return str(_files(spark, path).agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0])
+
+
+def table_signature(spark: SparkSession, path: str) -> str | None:
+    """A text that tells one write of a table from any other, also after a copy; None if the table is not finished.
+
+    Spark names a table's files after the job that wrote them, so their names and their total size are enough.
+    """
+    if not folders.exists(spark, f"{path}/_SUCCESS"):
+        return None
+    files = _files(spark, path)
+    return fingerprint(sorted(name.rpartition("/")[2] for name in files.inputFiles()), estimated_bytes(files))
 
 
 def source_signature(table: DataFrame) -> str:
     """The ``files_signature`` of the files that a table is read from; empty if there are none."""
     files = [unquote(name) for name in table.inputFiles()]
-    return files_signature(table.sparkSession, files) if files else ""
+    return files_signature(table.sparkSession, files if len(files) > 1 else files[0]) if files else ""
 
 
 def fingerprint(*settings: object) -> str:
@@ -131,6 +147,10 @@ def fingerprint(*settings: object) -> str:
     return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
 
 
+def _files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
 def _replacing(table: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces all partitions of a table, also in a session that would keep those without new rows."""
     return table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
