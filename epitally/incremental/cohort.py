@@ -1,38 +1,63 @@
-"""A stored cohort that takes in corrections, new patients and withdrawals."""
+"""Stored cohorts that take in corrections, new patients and withdrawals. A load rewrites only its patients' buckets."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from epitally.operators import versions
+from epitally.operators import history, versions
 from epitally.sources.folders import claim
-from epitally.sources.snapshots import Snapshots
-from epitally.sources.tables import fingerprint, source_signature
+from epitally.sources.keyed import KeyedTable, bucket_count
+from epitally.sources.tables import fingerprint, source_signature, temporary_tables
 
-_VERSIONS = "patients"
 
+class _KeyedCohort:
+    """A root that was started from other files of the cohort is refused. Their size sets ``n_buckets`` by default."""
 
-class UpdatedCohort:
-    """The cohort as of the last merge; before the first one, the distinct rows of ``original``.
+    def __init__(self, original: DataFrame, root: str, n_buckets: int | None = None) -> None:
+        self.table = KeyedTable(original.sparkSession, root, versions.PATIENT)
+        self._original = original
+        self._n_buckets = n_buckets or bucket_count(original)
+        origin = fingerprint(type(self).__name__, original.columns, source_signature(original))
+        claim(original.sparkSession, root, origin)
 
-    A root that was started from other files of the cohort is refused.
-    """
 
-    def __init__(self, original: DataFrame, root: str) -> None:
-        self._original = original
-        self._snapshots = Snapshots(original.sparkSession, root)
-        claim(original.sparkSession, root, fingerprint(original.columns, source_signature(original)))
+class UpdatedCohort(_KeyedCohort):
+    """The cohort as of the last merge; before the first one, the distinct rows of ``original``."""
 
     def merge(self, updates: DataFrame) -> None:
-        """Store a new table with the updates applied. The earlier table stays current until that is complete."""
-        if stored := self._snapshots.current():
-            merged = versions.patch_versions(stored.read_parquet(_VERSIONS), updates)
-        else:
+        """Apply a load of updates. The earlier table stays current until that is complete."""
+        if not self.table.exists():
             merged = versions.apply_updates(versions.first_versions(self._original), updates)
-        with self._snapshots.next_version() as version:
-            version.write_parquet(_VERSIONS, merged)
+            self.table.store(merged.drop("changed"), self._n_buckets, is_shuffled=True)
+            return
+        with temporary_tables(updates.sparkSession) as store:
+            self.table.merge(store(versions.latest_updates(updates)), versions.apply_updates)
 
     def patients(self) -> DataFrame:
         """One row per current patient, with the ``update_id`` that it comes from."""
-        stored = self._snapshots.current()
-        if stored is None:
+        if not self.table.exists():
             return versions.current_patients(versions.first_versions(versions.distinct_patients(self._original)))
-        return versions.current_patients(stored.read_parquet(_VERSIONS))
+        return versions.current_patients(self.table.rows())
+
+
+class CohortHistory(_KeyedCohort):
+    """Every version of each patient that was current on some day, so that a study can be repeated as of any of them."""
+
+    def start(self) -> None:
+        """Store the original patients as their first versions, unless that has been done before."""
+        if not self.table.exists():
+            self.table.store(history.first_history(self._original), self._n_buckets, is_shuffled=True)
+
+    def load(self, updates: DataFrame) -> None:
+        """Take in updates, however late or repeated. The earlier history stays current until that is complete."""
+        self.start()
+        with temporary_tables(updates.sparkSession) as store:
+            self.table.merge(store(history.daily_versions(updates, self._original.columns)), history.extend)
+
+    def versions(self) -> DataFrame:
+        """Each version with its ``version_no``, and the days from ``valid_from`` up to, not including, ``valid_to``."""
+        return self.table.rows().drop("recorded_at")
+
+    def as_of(self, day: date) -> DataFrame:
+        """The cohort as it was known at the end of a day, in its original columns and without withdrawn patients."""
+        return history.as_of(self.table.rows(), day)

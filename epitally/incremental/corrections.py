@@ -9,6 +9,7 @@ from epitally.operators import versions
 from epitally.operators.counting import add_counts, count_cases
 from epitally.session import run_together
 from epitally.sources import folders
+from epitally.sources.keyed import KeyedTable, bucket_count
 from epitally.sources.outputs import OutputFolder
 from epitally.sources.snapshots import Snapshots
 from epitally.sources.tables import fingerprint, source_signature, temporary_tables
@@ -22,14 +23,16 @@ class CorrectedCounts:
 
     The cohort is counted once. After that only changed patients are: their old row with weight -1 and their new row
     with weight +1. Counts are whole numbers, so the result is exactly that of counting anew. The cohort is not
-    rewritten either; each load only searches it, and the history of winning updates, for the rows being replaced.
-    The history's length is committed together with the counts, which is what makes a repeated or stale update change
-    nothing. A root that was started with other settings, or from other files of the cohort, is refused.
+    rewritten either: it is stored once by patient, and a load searches its own buckets, and the history of winning
+    updates, for the rows being replaced. The history's length is committed together with the counts, which is what
+    makes a repeated or stale update change nothing. A root that was started with other settings, or from other files of
+    the cohort, is refused.
     """
 
     def __init__(self, cohort: DataFrame, root: str, design: RateDesign, strata: Strata = WHOLE_COHORT) -> None:
         self._spark = cohort.sparkSession
         self._cohort = cohort
+        self._by_patient = KeyedTable(self._spark, f"{root}/cohort", versions.PATIENT)
         self._snapshots = Snapshots(self._spark, root)
         self._history = OutputFolder(self._spark, f"{root}/history")
         self._design = design
@@ -37,9 +40,11 @@ class CorrectedCounts:
         folders.claim(self._spark, root, fingerprint(design, strata, cohort.columns, source_signature(cohort)))
 
     def start(self) -> None:
-        """Count the cohort, unless that has been done before."""
+        """Store and count the cohort, unless that has been done before."""
         if self._snapshots.current() is None:
-            counts = count_cases(versions.distinct_patients(self._cohort), self._design, self._strata)
+            patients = versions.distinct_patients(self._cohort)
+            self._by_patient.store(patients, bucket_count(self._cohort), is_shuffled=True)
+            counts = count_cases(self._by_patient.rows(), self._design, self._strata)
             with self._snapshots.next_version() as version:
                 version.write_parquet(_COUNTS, counts.selectExpr("*", "false AS is_correction"))
                 folders.create_marker(self._spark, version.path(f"{_LOADS}0"))
@@ -51,11 +56,12 @@ class CorrectedCounts:
         (marker,) = (name for name in folders.child_names(self._spark, stored.root) if name.startswith(_LOADS))
         load = int(marker.removeprefix(_LOADS)) + 1
         history = {part: self._history.read_parquet(str(part)) for part in _history_parts(load - 1)}
-        earlier = reduce(DataFrame.unionByName, history.values(), versions.first_versions(self._cohort))
         absorbed = [rows for part, rows in history.items() if part not in _history_parts(load)]
 
         with temporary_tables(self._spark) as store, self._snapshots.next_version() as version:
             arrived = store(versions.latest_updates(updates))
+            originals = versions.first_versions(self._by_patient.rows_near(arrived))
+            earlier = reduce(DataFrame.unionByName, history.values(), originals)
             changes = store(versions.replacements(versions.rows_of(earlier, arrived), arrived))
             new_part = reduce(DataFrame.unionByName, absorbed, changes.where("changed").drop("changed"))
             counts = add_counts(stored.read_parquet(_COUNTS), self._correction(changes))

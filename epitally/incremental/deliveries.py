@@ -1,46 +1,38 @@
 """Counts that are built up from separate deliveries of a cohort."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitally.design import RateDesign, Strata
 from epitally.functions.columns import column
 from epitally.operators.counting import add_counts, count_cases
 from epitally.sources.folders import claim
-from epitally.sources.snapshots import Snapshots
-from epitally.sources.tables import fingerprint, materialise
-
-_SUMS = "sums"
+from epitally.sources.parts import PART, PartedTable
+from epitally.sources.tables import fingerprint, write_parquet
 
 
 class DeliveryCounts:
     """Keeps each delivery's additive counts apart, so that a delivery which comes again replaces only itself.
 
     A delivery is all rows with one value of the ``delivery`` column; null and the empty string are values like others.
-    Earlier deliveries' rows are never read again.
+    Earlier deliveries' rows are never read again, and their sums are neither read nor written by a load.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, design: RateDesign, delivery: str, by: tuple[str, ...] = ()
     ) -> None:
-        self._snapshots = Snapshots(spark, root)
+        self.table = PartedTable(spark, root)
         self._design = design
         self._delivery = delivery
         self._strata = Strata.of_columns(delivery, *by, as_given=True)
         claim(spark, root, fingerprint(design, self._strata))
 
     def load(self, rows: DataFrame) -> None:
-        """Take in one or more whole deliveries. After one scan of the rows, each delivery is committed by itself."""
-        sums = materialise(count_cases(rows, self._design, self._strata))
-        for (delivery,) in sums.select(column(self._delivery)).distinct().toLocalIterator():
-            self._merge(sums, column(self._delivery).eqNullSafe(delivery))
+        """Take in one or more whole deliveries, from one scan of their rows. Either all of them count, or none."""
+        sums = count_cases(rows, self._design, self._strata)
+        by_delivery = sums.withColumn(PART, F.md5(F.to_json(F.struct(column(self._delivery))))).hint("rebalance", PART)
+        self.table.load(self.table.latest(), sums.schema, lambda path: write_parquet(by_delivery, path, [PART]))
 
     def totals(self) -> DataFrame:
         """The counts of all deliveries so far, as ``count_cases`` would give them for the whole cohort."""
-        return add_counts(self._snapshots.require_current().read_parquet(_SUMS).drop(self._delivery))
-
-    def _merge(self, sums: DataFrame, of_delivery: Column) -> None:
-        merged = sums.where(of_delivery)
-        if stored := self._snapshots.current():
-            merged = merged.unionByName(stored.read_parquet(_SUMS).where(~of_delivery))
-        with self._snapshots.next_version() as version:
-            version.write_parquet(_SUMS, merged)
+        return add_counts(self.table.read(self.table.require_latest()).drop(self._delivery))

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from epitally.functions.columns import column, quote, require_columns
 from epitally.joins import fits_broadcast
-from epitally.sources.tables import materialise
 
 PATIENT = "patient_id"
 
-_NEWEST_FIRST = "recorded_at DESC NULLS LAST, update_id DESC NULLS LAST"
+NEWEST_FIRST = "recorded_at DESC NULLS LAST, update_id DESC NULLS LAST"
 
 
 def distinct_patients(cohort: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ def first_versions(cohort: DataFrame) -> DataFrame:
 
 def apply_updates(versions: DataFrame, updates: DataFrame) -> DataFrame:
     """The winning version of every patient. ``changed`` tells those that come from these updates."""
-    return _first_per_patient(_candidates(versions, updates), f"{_NEWEST_FIRST}, changed")
+    return _first_per_patient(_candidates(versions, updates), f"{NEWEST_FIRST}, changed")
 
 
 def replacements(versions: DataFrame, updates: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def replacements(versions: DataFrame, updates: DataFrame) -> DataFrame:
 
     ``updates`` has each patient once at most.
     """
-    newest_first = f"OVER (PARTITION BY {PATIENT} ORDER BY {_NEWEST_FIRST}, changed)"
+    newest_first = f"OVER (PARTITION BY {PATIENT} ORDER BY {NEWEST_FIRST}, changed)"
     return (
         _candidates(versions, updates)
         .selectExpr("*", f"row_number() {newest_first} AS _rank")
@@ -52,7 +51,7 @@ def replacements(versions: DataFrame, updates: DataFrame) -> DataFrame:
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each patient's winning update among these."""
-    return _first_per_patient(updates, _NEWEST_FIRST)
+    return _first_per_patient(updates, NEWEST_FIRST)
 
 
 def rows_of(table: DataFrame, patients: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -65,18 +64,6 @@ def rows_of(table: DataFrame, patients: DataFrame, how: str = "left_semi") -> Da
     return found.select(*map(column, table.columns))
 
 
-def patch_versions(versions: DataFrame, updates: DataFrame) -> DataFrame:
-    """As ``apply_updates``, for its own earlier result, which has each patient once.
-
-    If the updated ids can be broadcast, only their rows are shuffled and all other patients pass straight through.
-    """
-    ids = materialise(updates.select(PATIENT).distinct())
-    if not fits_broadcast(ids):
-        return apply_updates(versions, updates)
-    touched, untouched = (rows_of(versions, ids, how) for how in ("left_semi", "left_anti"))
-    return apply_updates(touched, updates).unionByName(untouched.withColumn("changed", F.lit(False)))
-
-
 def current_patients(versions: DataFrame) -> DataFrame:
     """The patients who have not withdrawn, each with the ``update_id`` that their row comes from."""
     return versions.where("NOT withdrawn").drop("recorded_at", "withdrawn", "changed")

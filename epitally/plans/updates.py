@@ -1,22 +1,28 @@
 """Jobs that keep stored tables up to date as deliveries and corrections come in."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.design import Strata
-from epitally.incremental.cohort import UpdatedCohort
+from epitally.design import PREVALENCE, Strata
+from epitally.incremental.cohort import CohortHistory, UpdatedCohort
 from epitally.incremental.corrections import CorrectedCounts
 from epitally.incremental.deliveries import DeliveryCounts
-from epitally.operators.rates import LIMITS, with_denominator, with_rates
+from epitally.incremental.linking import LinkableCohort
+from epitally.operators.derive import blanks_to_null
+from epitally.operators.practice_moves import link_sources
+from epitally.operators.rates import LIMITS, crude_rates, single_metric, with_denominator, with_rates
 from epitally.plans import standard
+from epitally.sources.folders import claim
 from epitally.sources.outputs import OutputFolder
-from epitally.sources.tables import read_table
+from epitally.sources.tables import fingerprint, read_table, source_signature
 
 
 def merge_partial_sums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly incidence by age, built from one delivery per region.
 
     Each region's sums are stored apart, so that a region which is sent again replaces only its own. The table is
-    scanned once, and its regions are then merged into the stored sums one at a time.
+    scanned once for all its regions.
     """
     root = OutputFolder(spark, out_dir).path("delivery_sums")
     deliveries = DeliveryCounts(spark, root, standard.YEARLY_INCIDENCE, "health_region", by=("age_category",))
@@ -49,3 +55,40 @@ def refresh_incidence(spark: SparkSession, data_dir: str, out_dir: str | None =
     after = with_denominator(counts.current()).select(*key, "numerator", "denominator")
     revised = with_rates(before.join(after, key, "full").fillna(0)).drop(*LIMITS)
     return out.write_parquet("revised_incidence", revised)
+
+
+def cohort_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each patient that was current on some day, withdrawals too, with the days on which it was."""
+    return _loaded_history(spark, data_dir, out_dir).versions()
+
+
+def prevalence_as_known(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date = date(2022, 6, 30)
+) -> DataFrame:
+    """Mid-year prevalence by region as a study would have found it on a past day, before later corrections came in."""
+    cohort = _loaded_history(spark, data_dir, out_dir).as_of(day)
+    rates = crude_rates(cohort, standard.MID_YEAR_PREVALENCE, Strata.of_columns("health_region"))
+    return single_metric(rates, PREVALENCE)
+
+
+def relink_stored_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The patients of both record systems with their hospital dates and deprivation, as those tables stand now.
+
+    The first run in a folder stores the cohort by patient. Later runs link new deliveries without shuffling it again.
+    """
+    root = OutputFolder(spark, out_dir).path("cohort_by_patient")
+    lookups = ("hospital_records", "patient_deprivation")
+    *sources, records, scores = standard.read_tables(spark, data_dir, *standard.LINKED_TABLES, *lookups)
+    claim(spark, root, fingerprint(*map(source_signature, sources)))
+    cohort = LinkableCohort(spark, root)
+    if not cohort.table.exists():
+        cohort.store(blanks_to_null(link_sources(*sources)))
+    attached = ["link_status", "hes_stroke", "hes_heart_failure", "hes_type_2_diabetes", "imd_patid"]
+    return cohort.linked(records, [scores]).select("source_name", "patient_id", "practice_id", *attached)
+
+
+def _loaded_history(spark: SparkSession, data_dir: str, out_dir: str | None) -> CohortHistory:
+    patients, updates = standard.read_tables(spark, data_dir, "patients", "patient_updates")
+    history = CohortHistory(patients, OutputFolder(spark, out_dir).path("cohort_history"))
+    history.load(updates)
+    return history

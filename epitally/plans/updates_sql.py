@@ -1,6 +1,8 @@
 """The results of the jobs in ``updates``, as DuckDB SQL that computes everything anew."""
 
 from epitally.plans import standard_sql as sql
+from epitally.plans.linkage_sql import PATIENT_SCORES
+from epitally.plans.processing_sql import PROCESS_LINKED_SOURCES
 
 MERGE_PARTIAL_SUMS = sql.with_rate(
     f"SELECT * EXCLUDE (next_date) FROM ({sql.incidence_sums(sql.spells(), 'condition_name, age_category')})"
@@ -26,3 +28,37 @@ REFRESH_INCIDENCE = sql.with_rate(f"""
            coalesce(later.numerator, 0) AS numerator, coalesce(later.denominator, 0) AS denominator
     FROM ({_by_region("SELECT DISTINCT * FROM patients")}) earlier
     FULL JOIN ({_by_region(UPSERT_COHORT)}) later USING (condition_name, health_region, period_date)""")
+
+# On each day on which something became known of a patient, the best version known by then is current.
+COHORT_HISTORY = """
+    WITH known AS (
+        SELECT DISTINCT *, false AS withdrawn, DATE '-infinity' AS known_on FROM patients
+        UNION ALL BY NAME SELECT DISTINCT *, received_at::DATE AS known_on FROM patient_updates),
+    winners AS (
+        SELECT patient_id, day, update_id
+        FROM (SELECT DISTINCT patient_id, known_on AS day FROM known) JOIN known USING (patient_id)
+        WHERE known_on <= day
+        QUALIFY row_number() OVER (PARTITION BY patient_id, day ORDER BY recorded_at DESC, update_id DESC) = 1),
+    spans AS (SELECT patient_id AS patient, update_id AS winner, min(day) AS since FROM winners GROUP BY ALL)
+    SELECT patient_id, (row_number() OVER in_time)::INT AS version_no, update_id, withdrawn,
+           IF(update_id IS NULL, NULL, since) AS valid_from, lead(since) OVER in_time AS valid_to,
+           IF(withdrawn, NULL, COLUMNS(* EXCLUDE (patient_id, update_id, withdrawn, known_on, recorded_at, received_at,
+                                                  patient, winner, since)))
+    FROM known JOIN spans ON patient = patient_id AND winner IS NOT DISTINCT FROM update_id
+    WINDOW in_time AS (PARTITION BY patient_id ORDER BY since)"""
+
+_KNOWN_AT_MID_YEAR = UPSERT_COHORT.replace("patient_updates", "(FROM patient_updates WHERE received_at < '2022-07-01')")
+
+PREVALENCE_AS_KNOWN = sql.with_limits(
+    sql.prevalence(sql.spells(sql.labelled("health_region", _KNOWN_AT_MID_YEAR)), "condition_name, health_region")
+)
+
+RELINK_STORED_COHORT = f"""
+    SELECT source_name, patient_id, practice_id,
+           CASE WHEN n_records IS NULL THEN 'none' WHEN n_records * n_rows = 1 THEN 'linked' ELSE 'ambiguous' END
+               AS link_status,
+           IF(link_status = 'linked', COLUMNS('^hes_'), NULL), imd_patid
+    FROM (SELECT *, count(*) OVER (PARTITION BY patient_id) AS n_rows FROM ({PROCESS_LINKED_SOURCES}))
+    LEFT JOIN (SELECT patid, count(*) AS n_records, first(COLUMNS('^hes_')) FROM hospital_records GROUP BY patid)
+           ON patid = patient_id
+    LEFT JOIN ({PATIENT_SCORES}) USING (patient_id)"""

@@ -92,7 +92,7 @@ def test_a_small_load_after_a_large_history_shuffles_neither(spark, medium_table
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         counts.apply(changes.where("update_id % 400 = 0"))
 
-    (search,) = (plan for plan in written_plans if "/patients.parquet" in plan)
-    *above_scans, _ = re.split(r"FileScan.*(?:/patients\.parquet|/history/1)", search)
+    (search,) = (plan for plan in written_plans if "/cohort/data/" in plan)
+    *above_scans, _ = re.split(r"FileScan.*(?:/cohort/data/|/history/1)", search)
     assert len(above_scans) == 2
     assert all("BroadcastHashJoin" in above.rpartition("Exchange hashpartitioning")[2] for above in above_scans)
