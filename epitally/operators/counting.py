@@ -31,6 +31,7 @@ from epitally.design import WHOLE_COHORT, Calendar, FollowUp, RateDesign, Strata
 from epitally.functions.columns import column, expressions, name_at, quote, require_columns
 from epitally.functions.labels import stratum_label
 from epitally.functions.parsing import as_date
+from epitally.operators import sparse
 from epitally.operators.conditions import condition_columns, unpivot_dates
 from epitally.operators.period_sums import day_numbers, period_sums
 
@@ -40,18 +41,25 @@ ADDITIVE_COLUMNS = ("n_rows", "numerator", "exposure", "n_other")
 _BASELINE = 0
 _BEFORE_ANY_DATE = -10_000_000
 
+# With more conditions it pays to sum the cells to strata, in a shuffle of its own, before their baselines are copied.
+_MOST_COPIES_OF_A_CELL = 32
+
 
 class CaseCounter:
     """Counts in two steps, so that a stream can keep the first step's sums as its state.
 
-    Only the schema of ``cohort`` is used here, to find the conditions and to check for the columns needed.
+    Only the schema of ``cohort`` is used here, to find the conditions and to check for the columns needed. It may
+    be in wide or in sparse form.
     """
 
     def __init__(self, cohort: DataFrame, design: RateDesign) -> None:
         self.design = design
-        self.conditions = list(condition_columns(cohort) if design.conditions is None else design.conditions)
+        self._is_sparse = sparse.is_sparse(cohort)
+        offered = sparse.sparse_conditions(cohort) if self._is_sparse else condition_columns(cohort)
+        self.conditions = list(offered if design.conditions is None else design.conditions)
         self._periods = period_sums(design)
-        require_columns(cohort, [*design.follow_up.columns, *self.conditions], "the cohort")
+        dated = [*design.follow_up.columns, *([] if self._is_sparse else self.conditions)]
+        require_columns(cohort, dated, "the cohort")
 
     def tally(self, cohort: DataFrame, cell_columns: Sequence[str] = (), weight: str | None = None) -> DataFrame:
         """Sum the cohort to one cell per combination of the columns. ``weight`` names a column of small integers."""
@@ -79,16 +87,18 @@ class CaseCounter:
             tallies = tallies.unionByName(self._periods.nothing(tallies.sparkSession), allowMissingColumns=True)
         keys = [*map(quote, strata.keys), "_condition"]
         targets = f"IF(_condition > {_BASELINE}, array(_condition), {self._condition_numbers()})"
-        sums = (
-            tallies.select(*stratum_keys(strata), *expressions("_condition", *self._periods.keys, *measures))
-            .withColumn("_condition", F.expr(f"explode({targets})"))
-            .groupBy(*keys, *self._periods.keys)
-            .agg(*expressions(*(f"sum({name}) AS {name}" for name in measures)))
-        )
+        totals = expressions(*(f"sum({name}) AS {name}" for name in measures))
+        sums = tallies.select(*stratum_keys(strata), *expressions("_condition", *self._periods.keys, *measures))
+        if len(self.conditions) > _MOST_COPIES_OF_A_CELL:
+            sums = sums.groupBy(*keys, *self._periods.keys).agg(*totals)
+        sums = sums.withColumn("_condition", F.expr(f"explode({targets})"))
+        sums = sums.groupBy(*keys, *self._periods.keys).agg(*totals)
         return self._periods.by_period(sums, keys).withColumns(self._condition_names()).drop("_condition")
 
     def _records(self, spells: DataFrame, kept: Sequence[str]) -> DataFrame:
         """The baseline row of every patient, and a row with the date ``_recorded`` for each ``_condition``."""
+        if self._is_sparse:
+            return sparse.unpivot_records(spells, kept, self.conditions, self._meets_study())
         return unpivot_dates(spells, kept, self.conditions, self.design.follow_up.date_format, self._meets_study())
 
     def _meets_study(self) -> str:

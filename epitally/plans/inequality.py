@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.design import RateDesign
+from epitally.design import RateDesign, Strata
 from epitally.operators import disparity
 from epitally.operators.conditions import condition_columns
 from epitally.operators.derive import Quintiles, with_quintile
@@ -15,6 +15,7 @@ from epitally.operators.standardise import (
     standardise_cohort,
     strata_of_crude,
 )
+from epitally.operators.survival import risk_curves
 from epitally.plans import standard
 from epitally.sources.outputs import OutputFolder
 from epitally.sources.tables import listed_rows, materialise, read_table
@@ -50,7 +51,7 @@ def disparity_scores(
     """
     out = OutputFolder(spark, out_dir)
     rates = results.STANDARDISED.load(out) if from_stored else standard.standardise_patients(spark, data_dir)
-    return results.write_scores(out, rates, disparity.Comparison(), standard.BOTH_METRICS.dates)
+    return results.write_scores(out, materialise(rates), disparity.Comparison(), standard.BOTH_METRICS.dates)
 
 
 def mean_ratios_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,3 +94,8 @@ def deprivation_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = disparity.contrast_subgroups(rates.unionByName(every_year, allowMissingColumns=True), most, least, key)
     figures = ["first_rate AS rate_most", "second_rate AS rate_least", "ratio", "ratio_lower", "ratio_upper"]
     return gaps.selectExpr(*key, *figures)
+
+
+def cumulative_risk_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk of having had a first record of each condition by each day after entry, for every deprivation fifth."""
+    return risk_curves(with_quintile(read_table(spark, data_dir, "patients")), Strata.of_columns("imd_quintile"))

@@ -44,3 +44,20 @@ DEPRIVATION_GAP_TREND = f"""
         FROM (SELECT period_date, unnest({list(sql.CONDITIONS)}) AS condition_name FROM ({sql.TREND_YEARS}))
         LEFT JOIN (FROM rates WHERE subgroup = 'Q1 (most deprived)') a USING (condition_name, period_date)
         LEFT JOIN (FROM rates WHERE subgroup = 'Q5 (least deprived)') b USING (condition_name, period_date))"""
+
+_BY_FIFTH = f"SELECT *, coalesce({sql.quintile('imd_decile')}, 'null') AS imd_quintile FROM patients"
+
+CUMULATIVE_RISK_CURVES = f"""
+    WITH days AS (
+        SELECT condition_name, imd_quintile, (least(recorded, ended) - entered)::INT AS days_from_index,
+               count(*) AS n_ending, count(*) FILTER (recorded <= ended) AS n_cases
+        FROM ({sql.spells(_BY_FIFTH)}) WHERE entered < ended AND (recorded IS NULL OR recorded > entered) GROUP BY ALL),
+    at_risk AS (
+        SELECT *, (sum(n_ending) OVER (PARTITION BY condition_name, imd_quintile ORDER BY days_from_index DESC))::BIGINT
+                      AS n_at_risk FROM days)
+    SELECT condition_name, imd_quintile, days_from_index, n_at_risk, n_cases,
+           1 - product(1 - n_cases / n_at_risk) OVER so_far AS risk,
+           IF(n_cases < n_at_risk,
+              (1 - risk) * sqrt(sum(n_cases / (n_at_risk * (n_at_risk - n_cases))) OVER so_far), NULL) AS se_risk
+    FROM at_risk WHERE n_cases > 0
+    WINDOW so_far AS (PARTITION BY condition_name, imd_quintile ORDER BY days_from_index)"""
