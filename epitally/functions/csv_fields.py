@@ -1,25 +1,16 @@
-"""Strict splitting of single CSV lines.
-
-Spark's own CSV parser repairs stray quotes and pads short lines. A delivered extract must instead have such lines set
-aside, and each of its files has its own header, so lines are split into plain arrays here.
-"""
-
-from collections.abc import Sequence
+"""Strict splitting of single CSV lines into arrays, for headers. Spark's own parser would repair stray quotes."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import column
+from epitally.functions.parsing import strip
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _QUOTED = '(?:[^"]++|"")*+'
 _PLAIN = '[^",]*+'
 _FIELD = f'(?:"{_QUOTED}"|{_PLAIN})'
 
-# Within a field, quotes come in pairs. So no field holds the first of these, and no good line starts with the second.
-_BETWEEN_FIELDS = ',",'
-_CHECKED = 'x"'
-
 
 def is_well_formed(name: str) -> Column:
     """Whether the line is free of stray and unclosed quotes."""
@@ -32,26 +23,11 @@ def raw_fields(name: str) -> Column:
     return F.when(is_well_formed(name), F.regexp_extract_all(F.concat(column(name), F.lit(",")), F.lit(field), 1))
 
 
-def chosen_fields(name: str, width: int, places: Sequence[int | None]) -> Column:
-    """As ``raw_fields``, only those at the places, '' for None; null also for an empty line or one of another width.
-
-    A single match checks the whole line and captures the wanted fields. The others are never copied out of it.
-    """
-    wanted = sorted({place for place in places if place is not None})
-    pattern, passed = r"^(?!,\z)", 0
-    for place in [*wanted, width]:
-        if place > passed:
-            pattern += f'(?:,|{_PLAIN},|"{_QUOTED}",){{{place - passed}}}+'
-        pattern += f'(?>({_PLAIN}),|"({_QUOTED})",)' if place < width else r"\z"
-        passed = place + 1
-    groups = {place: f"${2 * n + 1}${2 * n + 2}" for n, place in enumerate(wanted)}
-    replacement = _BETWEEN_FIELDS.join([_CHECKED, *(groups.get(place, "") for place in places)])
-    # Through a lambda the match runs once; Spark would repeat it for each mention within a conditional branch.
-    line = F.concat(column(name), F.lit(","))
-    picked = F.transform(F.array(F.regexp_replace(line, pattern, replacement)), lambda text: F.when(text != line, text))
-    return F.slice(F.split(picked[0], _BETWEEN_FIELDS), 2, len(places))
-
-
 def field_values(fields: Column) -> Column:
     """The texts that an array of raw fields stands for; null for an empty one."""
     return F.transform(fields, lambda field: F.when(field != "", F.replace(field, F.lit('""'), F.lit('"'))))
+
+
+def header_names(name: str) -> Column:
+    """The trimmed names in a header, '' for a column without one; null unless it is well formed."""
+    return F.transform(field_values(raw_fields(name)), lambda text: strip(F.coalesce(text, F.lit(""))))

@@ -70,7 +70,15 @@ def process_enriched_cohort(spark: SparkSession, data_dir: str, out_dir: str | N
 
     The whole cohort is stored; the columns that these steps made are returned.
     """
-    processing = Processing(
+    processing = enrichment(data_dir)
+    cohort = build_cohort(OutputFolder(spark, out_dir), processing)
+    derived = ["health_region", *processing.merges, "imd_patid", "imd_pracid", "imd_quintile", "age_binary"]
+    return cohort.select("source_name", "patient_id", "practice_id", *derived)
+
+
+def enrichment(data_dir: str) -> Processing:
+    """The settings of ``process_enriched_cohort``."""
+    return Processing(
         linked=standard.linked_sources(data_dir),
         hospital=RecordLink(table_path(data_dir, "hospital_records")),
         merges={
@@ -82,9 +90,6 @@ def process_enriched_cohort(spark: SparkSession, data_dir: str, out_dir: str | N
         quintiles=Quintiles(source="imd_pracid"),
         age_split=AgeSplit(),
     )
-    cohort = build_cohort(OutputFolder(spark, out_dir), processing)
-    derived = ["health_region", *processing.merges, "imd_patid", "imd_pracid", "imd_quintile", "age_binary"]
-    return cohort.select("source_name", "patient_id", "practice_id", *derived)
 
 
 def condition_batch_files(

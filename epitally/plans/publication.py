@@ -38,6 +38,7 @@ def publish_standardised_rates(
     """The standardised tables with every rate hidden that rests on ten cases or fewer."""
     out = OutputFolder(spark, out_dir)
     if from_stored:
+        results.require_same_run(out)
         rates = with_case_counts(results.STANDARDISED.load(out), results.CRUDE.load(out), standard.BREAKDOWNS)
     else:
         rates = standard.standardise_patients(spark, data_dir)

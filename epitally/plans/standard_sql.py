@@ -199,10 +199,11 @@ def prevalence(rows: str, keys: str, dates: str = MID_YEARS) -> str:
         FROM ({rows}), ({dates}) GROUP BY ALL"""
 
 
-def both_metrics(rows: str, keys: str) -> str:
+def both_metrics(rows: str, keys: str, years: str = STUDY_YEARS) -> str:
     """Yearly incidence and mid-year prevalence, told apart by ``metric``."""
-    return f"""SELECT 'incidence' AS metric, * FROM ({incidence(rows, keys)})
-               UNION ALL SELECT 'prevalence', * FROM ({prevalence(rows, keys)})"""
+    mid_years = f"SELECT make_date(year(period_date), 7, 1) AS period_date FROM ({years})"
+    return f"""SELECT 'incidence' AS metric, * FROM ({incidence(rows, keys, years)})
+               UNION ALL SELECT 'prevalence', * FROM ({prevalence(rows, keys, mid_years)})"""
 
 
 def lower_limit(k: str) -> str:
@@ -255,9 +256,9 @@ def in_breakdowns(breakdowns: Mapping[str, str], cohort: str = "FROM patients")
     return f"SELECT *, unnest([{names}]) AS group_name, unnest([{labels}]) AS subgroup FROM ({cohort})"
 
 
-def standardised(rows: str) -> str:
+def standardised(rows: str, years: str = STUDY_YEARS) -> str:
     """Both standardised tables of spells in breakdowns."""
-    return weighted(both_metrics(rows, "condition_name, group_name, subgroup, age_category, sex"))
+    return weighted(both_metrics(rows, "condition_name, group_name, subgroup, age_category, sex", years))
 
 
 def ratios(rates: str, scope: str = "metric") -> str:
@@ -305,11 +306,11 @@ def renamed_for_publication(rates: str) -> str:
     return f"SELECT * REPLACE (regexp_replace(condition_name, '_|:|BD_MEDI', '', 'g') AS condition_name) FROM ({rates})"
 
 
-def published_standardised(rows: str) -> str:
-    """Standardised rates of spells in breakdowns, hidden where they rest on ten cases or fewer."""
-    totals = both_metrics(f"FROM ({rows}) WHERE group_name = 'Overall'", "condition_name")
+def published_standardised(rows: str, years: str = STUDY_YEARS, threshold: int = 10) -> str:
+    """Standardised rates of spells in breakdowns, hidden where they rest on so many cases or fewer."""
+    totals = both_metrics(f"FROM ({rows}) WHERE group_name = 'Overall'", "condition_name", years)
     return renamed_for_publication(f"""
         SELECT {KEY}, IF(shown, rate, NULL) AS rate, dsr_var,
                IF(shown, lower_ci, NULL) AS lower_ci, IF(shown, upper_ci, NULL) AS upper_ci
-        FROM (SELECT *, IF(group_name = 'Overall', numerator, cases) > 10 AS shown
-              FROM ({standardised(rows)}) JOIN ({totals}) USING (metric, condition_name, period_date))""")
+        FROM (SELECT *, IF(group_name = 'Overall', numerator, cases) > {threshold} AS shown
+              FROM ({standardised(rows, years)}) JOIN ({totals}) USING (metric, condition_name, period_date))""")

@@ -5,19 +5,27 @@ the study's settings to ``run_study``. The functions that build those settings a
 """
 
 from dataclasses import replace
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from epitally.design import FollowUp
+from epitally.design import FollowUp, RateDesign
 from epitally.functions.parsing import DAY_FIRST_DATE
+from epitally.operators import versions
 from epitally.operators.derive import AgeSplit, Quintiles
+from epitally.operators.releases import compare_releases
 from epitally.operators.standardise import Standardisation
 from epitally.operators.table_one import TableOne
 from epitally.plans import standard
+from epitally.plans.processing import enrichment
+from epitally.sources.outputs import OutputFolder
 from epitally.sources.tables import table_path
 from epitally.study import results
+from epitally.study.programme import run_programme
 from epitally.study.runner import run_study
-from epitally.study.settings import ConditionChoice, Processing, Report, Study
+from epitally.study.settings import Batching, Censoring, ConditionChoice, Processing, Programme, Report, Study
 
 
 def study_young_people(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,6 +48,55 @@ def study_wide_extract(spark: SparkSession, data_dir: str, out_dir: str | None =
     return results.SCORES.load(run_study(spark, wide_extract(data_dir, out_dir)))
 
 
+def study_revised_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Release a study of the patients, and again once their updates are in. Returns how each published rate changed.
+
+    Both releases come from the same settings and folder. Only the extract is replaced, which makes every stage stale.
+    """
+    out = OutputFolder(spark, out_dir)
+    patients, updates = standard.read_tables(spark, data_dir, "patients", "patient_updates")
+    revised = versions.current_patients(versions.apply_updates(versions.first_versions(patients), updates))
+    study = replace(linked_systems(data_dir, out.root), processing=Processing(extract=out.path("extract")))
+    releases = []
+    for extract in (versions.distinct_patients(patients), revised):
+        out.write_parquet("extract", extract)
+        releases.append(results.PUBLISHED_STANDARDISED.load(run_study(spark, study)))
+    return compare_releases(*releases)
+
+
+def studies_from_shared_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Two studies on the linked and enriched cohort, which is made once. Returns their published standardised rates."""
+    published = (
+        results.PUBLISHED_STANDARDISED.load(out).select(F.lit(name).alias("study_name"), "*").drop("dsr_var")
+        for name, out in run_programme(spark, vascular_and_long_run(data_dir, out_dir)).items()
+    )
+    return reduce(DataFrame.unionByName, published)
+
+
+def vascular_and_long_run(data_dir: str, out_dir: str | None = None) -> Programme:
+    """The settings of ``studies_from_shared_cohort``: three years by deprivation, and twenty-one by region."""
+
+    def study(name: str, design: RateDesign, group: str, column: str, threshold: int) -> Study:
+        return Study(
+            name=name,
+            design=design,
+            groupings=(column,),
+            standard_population=standard.lookup_file(data_dir, "standard_population"),
+            standardisation=Standardisation({"Overall": (), group: column}),
+            censoring=Censoring(threshold),
+            report=Report(TableOne((*standard.AGE_SEX, column)), ("Overall", column), ("Overall", group)),
+        )
+
+    vascular = replace(standard.BOTH_METRICS, conditions=("bd_any_stroke", "bd_any_heart_failure"))
+    mid_years = replace(standard.TREND_YEARS, start=date(2000, 7, 1))
+    long_run = RateDesign(standard.TREND_YEARS, mid_years, ("bd_any_stroke", "bd_asthma", "bd_type_2_diabetes"))
+    studies = (
+        study("vascular", vascular, "imd_quintile", "imd_quintile", threshold=10),
+        study("long_run", long_run, "region", "health_region", threshold=5),
+    )
+    return Programme(enrichment(data_dir), studies, out_dir)
+
+
 def young_people(data_dir: str, out_dir: str | None = None) -> Study:
     """The settings of ``study_young_people``. The split at 18 cuts across the age bands, so it stays crude."""
     singles = ("age_category", "sex", "imd_quintile", "ethnicity", "age_binary")
@@ -110,6 +167,7 @@ def wide_extract(data_dir: str, out_dir: str | None = None, strict: bool = False
         ),
         design=replace(standard.BOTH_METRICS, follow_up=FollowUp(strict=strict)),
         groupings=singles,
+        batching=Batching(size=512, sparse=True),
         standard_population=standard.lookup_file(data_dir, "standard_population"),
         standardisation=Standardisation(breakdowns),
         report=Report(TableOne(singles), ("Overall", *singles), tuple(breakdowns)),

@@ -3,7 +3,14 @@
 from epitally.plans import standard_sql as sql
 from epitally.plans.conditions_sql import LOAD_CONDITION_MAP, SELECT_MAPPED_CONDITIONS
 from epitally.plans.linkage_sql import PRACTICE_SCORES
-from epitally.plans.processing_sql import CSV_CONDITIONS, LINKED_CONDITIONS, PROCESS_CSV_EXTRACT, PROCESS_LINKED_SOURCES
+from epitally.plans.processing_sql import (
+    CSV_CONDITIONS,
+    LINKED_CONDITIONS,
+    PROCESS_CSV_EXTRACT,
+    PROCESS_ENRICHED_COHORT,
+    PROCESS_LINKED_SOURCES,
+)
+from epitally.plans.updates_sql import UPSERT_COHORT
 
 _YOUNG_COHORT = f"""SELECT *, {sql.quintile("imd_decile")} AS imd_quintile, {sql.age_group("age")} AS age_binary
                     FROM ({PROCESS_CSV_EXTRACT})"""
@@ -55,3 +62,37 @@ _WIDE_SPELLS = f"""
 _WIDE_BREAKDOWNS = {"ethnicity": "ethnicity", "region": "health_region", "imd_quintile": "imd_quintile"}
 
 STUDY_WIDE_EXTRACT = sql.scores(sql.standardised(sql.in_breakdowns(_WIDE_BREAKDOWNS, _WIDE_SPELLS)))
+
+
+def _release(cohort: str) -> str:
+    published = sql.published_standardised(sql.spells(sql.in_breakdowns(sql.BREAKDOWNS, cohort)))
+    return f"SELECT *, IF(rate IS NULL, 'hidden', 'shown') AS status FROM ({published})"
+
+
+STUDY_REVISED_RELEASE = f"""
+    SELECT {sql.KEY}, coalesce(earlier.status, 'absent') AS status_before,
+           coalesce(later.status, 'absent') AS status_after, earlier.rate AS rate_before,
+           later.rate, later.lower_ci, later.upper_ci
+    FROM ({_release("SELECT DISTINCT * FROM patients")}) earlier
+    FULL JOIN ({_release(UPSERT_COHORT)}) later USING ({sql.KEY})"""
+
+_SHARED_COHORT = f"""
+    SELECT enriched.*, index_date, end_date, sex, age_category, bd_asthma, bd_type_2_diabetes
+    FROM ({PROCESS_ENRICHED_COHORT}) enriched JOIN ({PROCESS_LINKED_SOURCES}) USING (source_name, patient_id)"""
+
+
+def _shared_study(name: str, conditions: list[str], breakdowns: dict[str, str], years: str, threshold: int) -> str:
+    rows = sql.spells(sql.in_breakdowns(breakdowns, _SHARED_COHORT), conditions)
+    published = sql.published_standardised(rows, years, threshold)
+    return f"SELECT '{name}' AS study_name, * EXCLUDE (dsr_var) FROM ({published})"
+
+
+_VASCULAR = ["bd_any_stroke", "bd_any_heart_failure"]
+_LONG_RUN = ["bd_any_stroke", "bd_asthma", "bd_type_2_diabetes"]
+
+STUDIES_FROM_SHARED_COHORT = sql.union(
+    [
+        _shared_study("vascular", _VASCULAR, {"imd_quintile": "imd_quintile"}, sql.STUDY_YEARS, 10),
+        _shared_study("long_run", _LONG_RUN, {"region": "health_region"}, sql.TREND_YEARS, 5),
+    ]
+)

@@ -16,19 +16,16 @@ class Extract(NamedTuple):
     selected: DataFrame | None = None
 
 
-def read_extract(spark: SparkSession, path: str, csv_choice: ColumnChoice = ColumnChoice()) -> Extract:
+def read_extract(
+    spark: SparkSession, path: str, csv_choice: ColumnChoice = ColumnChoice(), store: tables.Store = tables.materialise
+) -> Extract:
     """Read CSV files with one record per line, a Parquet table of their lines, or a Parquet table of rows.
 
-    Other formats are refused. ``csv_choice`` says which columns to take from CSV.
+    Other formats are refused. ``csv_choice`` says which columns to take from CSV, and ``store`` keeps what is parsed.
     """
     if tables.table_format(spark, path) == tables.CSV:
-        return Extract(*delivered.parse_files(spark, path, csv_choice))
+        return Extract(*delivered.parse_files(spark, path, csv_choice, store))
     table = spark.read.parquet(path)
     if set(delivered.LINE_COLUMNS) <= set(table.columns):
-        return Extract(*delivered.parse_delivery(table, csv_choice))
+        return Extract(*delivered.parse_delivery(table, csv_choice, store))
     return Extract(table)
-
-
-def read_cohort(spark: SparkSession, path: str) -> DataFrame:
-    """A finished cohort: Parquet, or CSV files with one header, whose quoted values may span lines. No row is lost."""
-    return tables.read_csv(spark, path) if tables.table_format(spark, path) == tables.CSV else spark.read.parquet(path)

@@ -15,11 +15,12 @@ from epitally.operators.conditions import condition_columns, resolve_conditions
 from epitally.operators.counting import count_cases
 from epitally.operators.quality import require_readable, unreadable_follow_up
 from epitally.operators.rates import rate_table
+from epitally.operators.sparse import to_sparse
 from epitally.session import run_together
 from epitally.sources import folders
-from epitally.sources.extracts import read_cohort
 from epitally.sources.outputs import OutputFolder
 from epitally.sources.tables import files_signature, fingerprint, single_row, write_parquet
+from epitally.study.gather import StoredCohort
 from epitally.study.process import report_unreadable
 from epitally.study.results import CRUDE
 from epitally.study.settings import Batching
@@ -27,6 +28,7 @@ from epitally.study.settings import Batching
 logger = logging.getLogger(__name__)
 
 COLUMN_FILES = "condition_batches"
+SPARSE_COHORT = "sparse_cohort"
 UNREADABLE_FOLLOW_UP = "unreadable_follow_up"
 
 # The work folders of stages that this process has begun and not finished, by output folder and fingerprint.
@@ -37,13 +39,21 @@ class BatchedCohort:
     """A stored cohort, CSV or Parquet, whose conditions are worked through in batches.
 
     ``requested`` names the conditions, in any spelling that ``resolve_conditions`` accepts; by default all are used.
+    CSV files are parsed once, into ``work``, and those that are damaged are dealt with as ``check_files`` says.
     """
 
     def __init__(
-        self, out: OutputFolder, path: str, batching: Batching = Batching(), requested: Sequence[str] | None = None
+        self,
+        out: OutputFolder,
+        path: str,
+        batching: Batching = Batching(),
+        requested: Sequence[str] | None = None,
+        work: OutputFolder | None = None,
     ) -> None:
         self._out = out
-        self._cohort = read_cohort(out.spark, path)
+        self._stored = StoredCohort(path, work or OutputFolder(out.spark))
+        self._cohort = self._stored.rows
+        self._is_sparse = batching.sparse
         self._signature = files_signature(out.spark, path)
         conditions = condition_columns(self._cohort)
         if requested is not None:
@@ -55,6 +65,7 @@ class BatchedCohort:
 
         This pays where a cohort is CSV, or is read many times. Strata columns that the cohort lacks are skipped.
         """
+        self._stored.check_files(self._out, follow_up)
         require_columns(self._cohort, follow_up.columns, "the cohort")
         strata = [name for name in Strata.of_groupings(groupings).columns if has_column(self._cohort, name)]
         # The datasets lie inside the table that lists them, so replacing that list retires all earlier ones.
@@ -69,15 +80,17 @@ class BatchedCohort:
 
         return run_together(self._out.spark, *(partial(write, batch_id) for batch_id in range(len(self.batches))))
 
-    def write_crude_rates(self, design: RateDesign, groupings: Sequence[Grouping]) -> DataFrame:
+    def write_crude_rates(self, design: RateDesign, groupings: Sequence[Grouping], typed: bool = False) -> DataFrame:
         """Store the crude incidence and prevalence tables, and return them as stored.
 
         Unreadable follow-up dates are counted in a report. If the design's follow-up is ``strict``, they stop the stage
-        before any rate is written.
+        before any rate is written. For ``typed``, see ``RateTables.store``.
         """
         strata = Strata.of_groupings(groupings)
+        self._stored.check_files(self._out, design.follow_up)
         require_columns(self._cohort, [*design.follow_up.columns, *strata.columns], "the cohort")
-        check, write = partial(self._check_follow_up, design.follow_up), partial(self._write_rates, design, strata)
+        check = partial(self._check_follow_up, design.follow_up)
+        write = partial(self._write_rates, design, strata, typed)
         if design.follow_up.strict:
             require_readable(check(), design.follow_up)
             return write()
@@ -88,14 +101,16 @@ class BatchedCohort:
         report_unreadable(self._out, unreadable, UNREADABLE_FOLLOW_UP)
         return unreadable
 
-    def _write_rates(self, design: RateDesign, strata: Strata) -> DataFrame:
+    def _write_rates(self, design: RateDesign, strata: Strata, typed: bool) -> DataFrame:
         """Each batch's counts go to a work folder that is named after the settings and the cohort's files.
 
         A stage that is started again continues in that folder, and removes it once the tables are complete. If the
         folder is another process's, its finished batches are taken over, and it is left with a warning.
         """
+        if self._is_sparse:
+            self._write_sparse(design.follow_up)
         if len(self.batches) <= 1:
-            return CRUDE.store(self._out, rate_table(self._count(0, design, strata), strata, design.scale))
+            return CRUDE.store(self._out, rate_table(self._count(0, design, strata), strata, design.scale), typed)
 
         spark, root = self._out.spark, self._out.root
         prefix = f"_batches_{fingerprint(self._signature, self.batches, design, strata)}"
@@ -111,17 +126,26 @@ class BatchedCohort:
                     return self._out.read_parquet(f"{attempt}/batch_{batch_id}")
             return write_parquet(self._count(batch_id, design, strata), f"{work.path}/batch_{batch_id}")
 
-        counts = reduce(DataFrame.unionByName, map(counts_of, range(len(self.batches))))
-        stored = CRUDE.store(self._out, rate_table(counts, strata, design.scale))
+        parts = run_together(spark, *(partial(counts_of, batch_id) for batch_id in range(len(self.batches))))
+        stored = CRUDE.store(self._out, rate_table(reduce(DataFrame.unionByName, parts), strata, design.scale), typed)
         _unfinished.pop((root, prefix)).remove()
         for path in sorted(set(map(self._out.path, attempts)) - {work.path}):
             logger.warning("%s was left by a stopped process and is no longer needed; it may be removed", path)
         return stored
 
+    def _write_sparse(self, follow_up: FollowUp) -> None:
+        """The sparse copy serves any design for as long as the cohort's files and their date format stay the same."""
+        origin = f"{self._out.path(SPARSE_COHORT)}/_FROM_{fingerprint(self._signature, follow_up)}"
+        if not folders.exists(self._out.spark, origin):
+            self._out.write_parquet(SPARSE_COHORT, to_sparse(self._cohort, follow_up))
+            folders.create_marker(self._out.spark, origin)
+
     def _count(self, batch_id: int, design: RateDesign, strata: Strata) -> DataFrame:
         conditions = self.batches[batch_id] if self.batches else []
         source = self._cohort
-        if folders.exists(self._out.spark, self._origin_marker(batch_id)):
+        if self._is_sparse:
+            source = self._out.read_parquet(SPARSE_COHORT)
+        elif folders.exists(self._out.spark, self._origin_marker(batch_id)):
             narrow = self._out.read_parquet(_column_file(batch_id))
             if all(has_column(narrow, name) for name in (*design.follow_up.columns, *conditions, *strata.columns)):
                 source = narrow

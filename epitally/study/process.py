@@ -24,7 +24,7 @@ from epitally.sources.extracts import read_extract
 from epitally.sources.folders import lies_within
 from epitally.sources.lookups import read_lookup
 from epitally.sources.outputs import OutputFolder
-from epitally.sources.tables import single_row
+from epitally.sources.tables import Store, materialise, single_row, temporary_tables
 from epitally.study.settings import ConditionChoice, Processing, RecordLink
 
 logger = logging.getLogger(__name__)
@@ -42,23 +42,24 @@ Report = Callable[[], object]
 def build_cohort(out: OutputFolder, processing: Processing, date_format: str = ISO_DATE) -> DataFrame:
     """Clean, link and enrich the extracts as the settings say. Stores the cohort and returns it as stored."""
     deprivation = [read_lookup(out.spark, source) for source in processing.deprivation]
-    cohort, reports = _stack_extracts(out, processing, date_format)
-    if processing.conditions.map is None:
-        cohort = conditions.harmonise(cohort)
-    if processing.hospital:
-        cohort = attach_records(out, cohort, processing.hospital)
-    cohort = link_deprivation(derive.recode(cohort, processing.recodes), deprivation)
-    if processing.quintiles:
-        cohort = derive.with_quintile(cohort, processing.quintiles)
-    if processing.age_split:
-        cohort = derive.with_age_group(cohort, processing.age_split)
-    store = partial(store_merged, out, cohort, processing.merges, date_format, processing.drop_merged)
-    return run_together(out.spark, store, *reports)[0]
-
-
-def attach_records(out: OutputFolder, cohort: DataFrame, link: RecordLink) -> DataFrame:
+    with temporary_tables(out.spark) as store:
+        cohort, reports = _stack_extracts(out, processing, date_format, store)
+        if processing.conditions.map is None:
+            cohort = conditions.harmonise(cohort)
+        if processing.hospital:
+            cohort = attach_records(out, cohort, processing.hospital, store)
+        cohort = link_deprivation(derive.recode(cohort, processing.recodes), deprivation)
+        if processing.quintiles:
+            cohort = derive.with_quintile(cohort, processing.quintiles)
+        if processing.age_split:
+            cohort = derive.with_age_group(cohort, processing.age_split)
+        write = partial(store_merged, out, cohort, processing.merges, date_format, processing.drop_merged)
+        return run_together(out.spark, write, *reports)[0]
+
+
+def attach_records(out: OutputFolder, cohort: DataFrame, link: RecordLink, store: Store = materialise) -> DataFrame:
     """Store the ids that repeat on either side of a link, and return the cohort with the records of all others."""
-    records = read_extract(out.spark, link.path)
+    records = read_extract(out.spark, link.path, store=store)
     if records.rejected is not None:
         out.write_csv(f"{REJECTED_LINES}_of_linked_records", records.rejected)
     repeats = out.write_parquet(REPEATED_IDS, record_link.repeated_ids(cohort, records.rows, link.keys))
@@ -93,14 +94,16 @@ def report_selection(out: OutputFolder, selected: DataFrame, name: str = SELECTE
     warn_of_unmatched_files(selected)
 
 
-def _stack_extracts(out: OutputFolder, processing: Processing, date_format: str) -> tuple[DataFrame, list[Report]]:
+def _stack_extracts(
+    out: OutputFolder, processing: Processing, date_format: str, store: Store
+) -> tuple[DataFrame, list[Report]]:
     reports: list[Report] = []
     choice = processing.conditions
 
     def cleaned(path: str, report_suffix: str = "") -> DataFrame:
         if lies_within(out.spark, path, out.path(COHORT)):
             raise ValueError(f"writing the cohort to {out.path(COHORT)} would replace its own input {path}")
-        rows, rejected, selected = read_extract(out.spark, path, _csv_choice(out.spark, processing))
+        rows, rejected, selected = read_extract(out.spark, path, _csv_choice(out.spark, processing), store)
         if rejected is None:
             return _choose_conditions(derive.blanks_to_null(rows), choice)
         reports.append(partial(out.write_csv, REJECTED_LINES + report_suffix, rejected))

@@ -1,13 +1,15 @@
 """The result tables in a study's folder, and the steps that write the later ones from the earlier ones.
 
-Only censored tables are ever written below ``publish/``. They are censored within the plan that writes them, so not
-even a stopped run leaves a small count there.
+Only censored tables are ever written to a release. They are censored within the plan that writes them, so not even a
+stopped run leaves a small count there.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +19,20 @@ from epitally.operators.charts import chart_series
 from epitally.operators.rates import FIGURES, RATE_KEY
 from epitally.operators.standardise import STANDARDISED_FIGURES
 from epitally.session import run_together
+from epitally.sources.folders import WorkFolder, exists
 from epitally.sources.outputs import OutputFolder
-from epitally.sources.tables import materialise
+from epitally.sources.publication import PUBLISHED, Publication
+from epitally.sources.tables import table_signature, write_parquet
+from epitally.study.lineage import StaleTableError, read_manifest
 from epitally.study.settings import Report
 
 logger = logging.getLogger(__name__)
 
 _COLUMN_TYPES = {**dict.fromkeys(RATE_KEY, "STRING"), "period_date": "DATE", "numerator": "BIGINT"}
 
+# Readers of a folder pass over a name like this.
+_TYPED = "_typed"
+
 
 @dataclass(frozen=True)
 class RateTables:
@@ -33,20 +41,69 @@ class RateTables:
     name: str
     figures: Sequence[str]
 
-    def store(self, out: OutputFolder, rates: DataFrame) -> DataFrame:
-        """Replace both tables and return their rows as stored."""
-        return out.write_csv(self.name, rates.selectExpr(*RATE_KEY, *self.figures), partition_by=["metric"])
+    def store(self, out: OutputFolder, rates: DataFrame, typed: bool = False) -> DataFrame:
+        """Replace both tables and return their rows as stored.
+
+        ``typed`` adds a Parquet copy with a partition per group, so that later stages parse nothing and read only their
+        groups. It lies within the tables' folder, and so can never outlive them.
+        """
+        rates = rates.selectExpr(*RATE_KEY, *self.figures)
+        if not typed:
+            return out.write_csv(self.name, rates, partition_by=["metric"])
+        draft = WorkFolder(out.spark, out.root, f"_draft_{uuid.uuid4().hex}")
+        try:
+            out.write_csv(self.name, write_parquet(rates, f"{draft.path}/rates", ["group_name"]), ["metric"])
+            draft.hand_over("rates", out.path(self.typed_name))
+        finally:
+            draft.remove()
+        return self.load(out)
 
     def load(self, out: OutputFolder) -> DataFrame:
         """The rows of both tables; stops if they are unfinished or lack a column."""
-        return out.read_csv(self.name, {name: _COLUMN_TYPES.get(name, "DOUBLE") for name in (*RATE_KEY, *self.figures)})
+        types = {name: _COLUMN_TYPES.get(name, "DOUBLE") for name in (*RATE_KEY, *self.figures)}
+        if not (out.has(self.name) and out.has(self.typed_name)):
+            return out.read_csv(self.name, types)
+        reader = out.spark.read.schema(", ".join(map(" ".join, types.items())))
+        return reader.parquet(out.path(self.typed_name)).selectExpr(*types)
+
+    @property
+    def typed_name(self) -> str:
+        """The name of the Parquet copy."""
+        return f"{self.name}/{_TYPED}/rates"
+
+
+@dataclass(frozen=True)
+class PublishedTables:
+    """Censored rate tables, which lie in the releases of a folder's publication."""
+
+    tables: RateTables
+
+    @property
+    def name(self) -> str:
+        """Where the publication's link shows them."""
+        return f"{PUBLISHED}/{self.tables.name}"
+
+    @property
+    def figures(self) -> Sequence[str]:
+        """The columns besides the key."""
+        return self.tables.figures
+
+    def store(self, out: OutputFolder, rates: DataFrame) -> DataFrame:
+        """Publish a release in which these tables are new and any others are as before. Returns them as stored."""
+        kept = {other: other.load(out) for other in _PUBLISHED_TABLES if other != self and is_stored(out, other.name)}
+        return publish(out, {self: rates, **kept})[0]
+
+    def load(self, out: OutputFolder) -> DataFrame:
+        """The rows of the current release. They stay readable when the next one comes."""
+        return self.tables.load(Publication(out).require_current())
 
 
 CRUDE = RateTables("crude", FIGURES)
 STANDARDISED = RateTables("standardised", STANDARDISED_FIGURES)
 SCORES = RateTables("disparity/scores", ("rate", "ratio", "expected_rate", *disparity.SCORES))
-PUBLISHED_CRUDE = RateTables("publish/crude", FIGURES)
-PUBLISHED_STANDARDISED = RateTables("publish/standardised", STANDARDISED_FIGURES)
+PUBLISHED_CRUDE = PublishedTables(CRUDE)
+PUBLISHED_STANDARDISED = PublishedTables(STANDARDISED)
+_PUBLISHED_TABLES = (PUBLISHED_CRUDE, PUBLISHED_STANDARDISED)
 
 MEAN_RATIOS_BY_DATE = "disparity/mean_ratios_by_date"
 MEAN_RATIOS_OVERALL = "disparity/mean_ratios_overall"
@@ -61,11 +118,53 @@ CHART_SETS = {
 }
 
 
+def table_path(out: OutputFolder, name: str) -> str:
+    """Where a table of the folder lies: for a published one, in the current release."""
+    folder, _, table = name.partition("/")
+    release = Publication(out).current() if folder == PUBLISHED else None
+    return release.path(table) if release else out.path(name)
+
+
+def is_stored(out: OutputFolder, name: str) -> bool:
+    """Whether the folder has the table, published or not, and it was written to its end."""
+    return exists(out.spark, f"{table_path(out, name)}/_SUCCESS")
+
+
+def publication(out: OutputFolder, published: Iterable[PublishedTables], view_prefix: str | None) -> Publication:
+    """The folder's publication, with a view on the typed copy of each of these tables if there is a prefix."""
+    views = {view_prefix + one.tables.name: one.tables.typed_name for one in published} if view_prefix else None
+    return Publication(out, views=views)
+
+
+def publish(
+    out: OutputFolder, rates: Mapping[PublishedTables, DataFrame], typed: bool = False, view_prefix: str | None = None
+) -> list[DataFrame]:
+    """Make these censored tables, and no others, the folder's next release. Returns them as stored."""
+    typed = typed or view_prefix is not None
+    with publication(out, rates, view_prefix).next_version() as release:
+        return run_together(out.spark, *(partial(one.tables.store, release, rates[one], typed) for one in rates))
+
+
+def require_same_run(out: OutputFolder) -> None:
+    """Stop if a study made one of the folder's crude and standardised tables, and not the one from the other."""
+    crude, standardised = (read_manifest(out.spark, out.path(tables.name)) for tables in (CRUDE, STANDARDISED))
+    source = standardised and standardised["inputs"].get(CRUDE.name)
+    if (crude or standardised) and source != table_signature(out.spark, out.finished_path(CRUDE.name)):
+        raise StaleTableError(f"the standardised rates in {out.root} were not made from its crude rates")
+
+
 def write_scores(
-    out: OutputFolder, standardised: DataFrame, comparison: disparity.Comparison, dates: Sequence[date] | None = None
+    out: OutputFolder,
+    standardised: DataFrame,
+    comparison: disparity.Comparison,
+    dates: Sequence[date] | None = None,
+    typed: bool = False,
 ) -> DataFrame:
-    """Store the subgroups' scores and their mean ratios, by date and over all dates. Returns the scores as stored."""
-    scores = SCORES.store(out, disparity.score_subgroups(materialise(standardised), comparison))
+    """Store the subgroups' scores and their mean ratios, by date and over all dates. Returns the scores as stored.
+
+    The rates are read several times, so they should be a stored table.
+    """
+    scores = SCORES.store(out, disparity.score_subgroups(standardised, comparison), typed)
     run_together(
         out.spark,
         lambda: write_mean_ratios(out, disparity.mean_ratios(scores), dates),
@@ -108,7 +207,7 @@ def write_chart_series(out: OutputFolder, sets: Mapping[str, DataFrame], report:
 
 def stored_chart_sets(out: OutputFolder) -> dict[str, DataFrame]:
     """The rate tables that a folder has for charting. Those that it lacks are skipped with a warning."""
-    present = {name: tables for name, tables in CHART_SETS.items() if out.has(tables.name)}
+    present = {name: tables for name, tables in CHART_SETS.items() if is_stored(out, tables.name)}
     for name in CHART_SETS.keys() - present.keys():
         logger.warning("no charts of the set %s: %s has no finished table", name, out.path(CHART_SETS[name].name))
     return {name: tables.load(out) for name, tables in present.items()}

@@ -1,7 +1,6 @@
-"""Running a study's stages, all at once or one at a time."""
+"""Running a study: one stage, or all that are out of date."""
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -9,15 +8,17 @@ from pyspark.sql import SparkSession
 from epitally.operators.standardise import standardise, strata_of_crude, with_case_counts
 from epitally.session import run_together
 from epitally.sources.lookups import read_census
-from epitally.sources.outputs import OutputFolder
+from epitally.sources.outputs import OutputFolder, temporary_folder
 from epitally.study import results
 from epitally.study.batches import BatchedCohort
+from epitally.study.gather import StoredCohort
+from epitally.study.lineage import Lineage, Stage
 from epitally.study.process import COHORT, build_cohort
 from epitally.study.settings import Study
 
 logger = logging.getLogger(__name__)
 
-Stage = Callable[[OutputFolder, Study], None]
+STAGES = ("process", "rates", "standardise", "compare", "censor", "report")
 
 
 def process(out: OutputFolder, study: Study) -> None:
@@ -29,30 +30,30 @@ def process(out: OutputFolder, study: Study) -> None:
 
 def rates(out: OutputFolder, study: Study) -> None:
     """Compute crude incidence and prevalence from the cohort."""
-    _batched(out, study).write_crude_rates(study.design, study.crude_groupings)
+    with temporary_folder(out.spark) as work:
+        _batched(out, study, work).write_crude_rates(study.design, study.crude_groupings, typed=True)
 
 
 def standardise_rates(out: OutputFolder, study: Study) -> None:
     """Standardise the crude tables for age and sex."""
     census = read_census(out.spark, study.standard_population)
     strata = strata_of_crude(results.CRUDE.load(out), study.standardisation)
-    results.STANDARDISED.store(out, standardise(strata, census, study.standardisation, study.design.scale))
+    results.STANDARDISED.store(out, standardise(strata, census, study.standardisation, study.design.scale), typed=True)
 
 
 def compare(out: OutputFolder, study: Study) -> None:
     """Score every subgroup's standardised rate against the overall one."""
-    results.write_scores(out, results.STANDARDISED.load(out), study.comparison, study.design.dates)
+    results.write_scores(out, results.STANDARDISED.load(out), study.comparison, study.design.dates, typed=True)
 
 
 def censor(out: OutputFolder, study: Study) -> None:
-    """Write copies of the rate tables without small counts to the publication folder."""
+    """Publish copies of the rate tables without small counts, as one release."""
     crude, threshold = results.CRUDE.load(out), study.censoring.threshold
-    writes = [partial(results.PUBLISHED_CRUDE.store, out, results.publishable_crude(crude, threshold))]
+    tables = {results.PUBLISHED_CRUDE: results.publishable_crude(crude, threshold)}
     if study.censoring.standardised:
         counted = with_case_counts(results.STANDARDISED.load(out), crude, study.standardisation)
-        censored = results.publishable_standardised(counted, threshold)
-        writes.append(partial(results.PUBLISHED_STANDARDISED.store, out, censored))
-    run_together(out.spark, *writes)
+        tables[results.PUBLISHED_STANDARDISED] = results.publishable_standardised(counted, threshold)
+    results.publish(out, tables, typed=True, view_prefix=study.censoring.view_prefix)
 
 
 def report(out: OutputFolder, study: Study) -> None:
@@ -60,7 +61,8 @@ def report(out: OutputFolder, study: Study) -> None:
 
     def describe() -> None:
         if study.report.table_one:
-            results.write_table_one(out, out.read_parquet(COHORT), study.report.table_one)
+            with temporary_folder(out.spark) as work:
+                results.write_table_one(out, StoredCohort(_cohort_path(out, study), work).rows, study.report.table_one)
 
     def chart() -> None:
         if sets := results.stored_chart_sets(out):
@@ -69,33 +71,105 @@ def report(out: OutputFolder, study: Study) -> None:
     run_together(out.spark, describe, chart)
 
 
-STAGES: dict[str, Stage] = {
-    "process": process,
-    "rates": rates,
-    "standardise": standardise_rates,
-    "compare": compare,
-    "censor": censor,
-    "report": report,
-}
-
-
 def run_study(spark: SparkSession, study: Study, stage: str | None = None, onwards: bool = False) -> OutputFolder:
-    """Run all stages, or the named one, or with ``onwards`` the named one and all after it.
+    """Run the stages that are out of date, or the named one, or with ``onwards`` the named one and all after it.
 
     A stage reads only the study's inputs and what earlier stages stored in its folder, so any of them can be repeated
-    or resumed on its own. Returns that folder.
+    or resumed on its own. It raises ``StaleTableError`` if those tables no longer follow from the inputs, the settings
+    or each other. Returns the folder.
     """
-    names = list(STAGES)
+    out = OutputFolder(spark, study.out_dir)
+    stages = _stages(out, study)
+    lineage, names = Lineage(spark, stages, partial(results.table_path, out)), list(stages)
     if stage is not None:
-        if stage not in STAGES:
-            raise ValueError(f"unknown stage {stage!r}; the stages are {', '.join(STAGES)}")
+        if stage not in stages:
+            raise ValueError(f"unknown stage {stage!r}; this study's stages are {', '.join(stages)}")
         names = names[names.index(stage) :] if onwards else [stage]
-    out = OutputFolder(spark, study.out_dir)
-    for name in names:
-        logger.info("stage %s, in %s", name, out.root)
-        STAGES[name](out, study)
+
+    def run(*in_turn: str) -> None:
+        for name in filter(names.__contains__, in_turn):
+            if reasons := ["it was asked for"] if stage else lineage.faults(name):
+                logger.info("stage %s runs in %s, as %s", name, out.root, "; ".join(reasons))
+                lineage.run(name)
+                continue
+            logger.info("stage %s is up to date in %s", name, out.root)
+            if name == "censor":
+                results.publication(out, _published(study), study.censoring.view_prefix).announce()
+
+    run("process", "rates", "standardise")
+    run_together(spark, partial(run, "compare"), partial(run, "censor", "report"))
     return out
 
 
-def _batched(out: OutputFolder, study: Study) -> BatchedCohort:
-    return BatchedCohort(out, out.finished_path(COHORT), study.batching, study.design.conditions)
+def study_status(spark: SparkSession, study: Study) -> dict[str, list[str]]:
+    """For each stage, why ``run_study`` would run it; no reasons if it is up to date. Nothing is written."""
+    out = OutputFolder(spark, study.out_dir)
+    return Lineage(spark, _stages(out, study), partial(results.table_path, out)).status()
+
+
+def _stages(out: OutputFolder, study: Study) -> dict[str, Stage]:
+    """What each stage depends on. Batching is not among the settings, since no result depends on it."""
+    if (study.processing is None) == (study.cohort is None):
+        raise ValueError("a study needs either processing or a finished cohort")
+    design, crude, standardised = study.design, results.CRUDE.name, results.STANDARDISED.name
+    own_cohort, given_cohort = ([], [study.cohort]) if study.cohort else ([COHORT], [])
+    published, describes = [tables.name for tables in _published(study)], study.report.table_one is not None
+    stages = {
+        "process": study.processing
+        and Stage(
+            partial(process, out, study),
+            files=study.processing.input_paths,
+            writes=[COHORT],
+            settings={"processing": study.processing, "date_format": design.follow_up.date_format},
+        ),
+        "rates": Stage(
+            partial(rates, out, study),
+            files=given_cohort,
+            reads=own_cohort,
+            writes=[crude],
+            settings={"design": design, "groupings": study.crude_groupings},
+        ),
+        "standardise": Stage(
+            partial(standardise_rates, out, study),
+            files=[study.standard_population.path],
+            reads=[crude],
+            writes=[standardised],
+            settings={
+                "standardisation": study.standardisation,
+                "standard_population": study.standard_population,
+                "scale": design.scale,
+            },
+        ),
+        "compare": Stage(
+            partial(compare, out, study),
+            reads=[standardised],
+            writes=[results.SCORES.name, results.MEAN_RATIOS_BY_DATE, results.MEAN_RATIOS_OVERALL],
+            settings={"comparison": study.comparison, "calendars": [design.incidence, design.prevalence]},
+        ),
+        "censor": Stage(
+            partial(censor, out, study),
+            reads=[crude, standardised][: len(published)],
+            writes=published,
+            settings={"censoring": study.censoring},
+        ),
+        "report": Stage(
+            partial(report, out, study),
+            files=given_cohort if describes else [],
+            reads=[*(own_cohort if describes else []), crude, standardised, *published],
+            writes=[results.CHART_SERIES, *([results.TABLE_ONE] if describes else [])],
+            settings={"report": study.report},
+        ),
+    }
+    return {name: stage for name, stage in stages.items() if stage}
+
+
+def _published(study: Study) -> list[results.PublishedTables]:
+    return [results.PUBLISHED_CRUDE, *([results.PUBLISHED_STANDARDISED] if study.censoring.standardised else [])]
+
+
+def _cohort_path(out: OutputFolder, study: Study) -> str:
+    return study.cohort or out.finished_path(COHORT)
+
+
+def _batched(out: OutputFolder, study: Study, work: OutputFolder | None = None) -> BatchedCohort:
+    return BatchedCohort(out, _cohort_path(out, study), study.batching, study.design.conditions, work)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from epitally.design import Grouping, RateDesign, group_name
+from epitally.functions.parsing import ISO_DATE
 from epitally.operators.derive import AgeSplit, Merges, Quintiles, Recodes
 from epitally.operators.disclosure import LARGEST_HIDDEN_COUNT
 from epitally.operators.disparity import Comparison
@@ -70,16 +71,25 @@ class Processing:
         if (self.extract is None) == (self.linked is None):
             raise ValueError("give either one extract or two linked sources")
 
+    @property
+    def input_paths(self) -> list[str]:
+        """Every file or folder that the cohort is made from."""
+        extracts = [self.linked.gold, self.linked.aurum, self.linked.moves.path] if self.linked else [self.extract]
+        return extracts + [source.path for source in (self.conditions.map, self.hospital, *self.deprivation) if source]
+
 
 @dataclass(frozen=True)
 class Batching:
     """How many conditions the rates stage takes at a time, and whether each batch gets a narrow copy of the cohort.
 
-    A batch is the unit of restart. The default keeps a scan narrow enough for Spark's generated code.
+    A batch is the unit of restart. The default keeps a scan narrow enough for Spark's generated code. With ``sparse``,
+    rates are counted from a stored copy of the cohort that lists each patient's conditions; batches may then be of any
+    size. That pays from about a hundred conditions.
     """
 
     size: int = 64
     column_files: bool = False
+    sparse: bool = False
 
     def __post_init__(self) -> None:
         if self.size < 1:
@@ -92,10 +102,15 @@ class Batching:
 
 @dataclass(frozen=True)
 class Censoring:
-    """The largest count that is hidden, and whether standardised rates are published too."""
+    """The largest count that is hidden, and whether standardised rates are published too.
+
+    With a ``view_prefix`` such as 'health.asthma_', the catalog's views ``health.asthma_crude`` and
+    ``health.asthma_standardised`` always show the current release.
+    """
 
     threshold: int = LARGEST_HIDDEN_COUNT
     standardised: bool = True
+    view_prefix: str | None = None
 
 
 @dataclass(frozen=True)
@@ -109,11 +124,17 @@ class Report:
 
 @dataclass(frozen=True)
 class Study:
-    """A study's inputs, design and output folder. Without ``out_dir`` it runs in a new scratch folder."""
+    """A study's inputs, design and output folder. Without ``out_dir`` it runs in a new scratch folder.
+
+    It makes its cohort by ``processing``, or starts from a finished ``cohort``: a Parquet table or a folder of CSV
+    files. Within a ``Programme`` it has neither, but a ``name``.
+    """
 
-    processing: Processing
     design: RateDesign
     standard_population: LookupFile
+    processing: Processing | None = None
+    cohort: str | None = None
+    name: str | None = None
     out_dir: str | None = None
     groupings: Sequence[Grouping] = ()
     batching: Batching = Batching()
@@ -129,3 +150,20 @@ class Study:
         for grouping in (*self.groupings, *self.standardisation.groupings.values()):
             by_name.setdefault(group_name(grouping).lower(), grouping)
         return list(by_name.values())
+
+
+@dataclass(frozen=True)
+class Programme:
+    """Named studies that share one cohort. A study without an ``out_dir`` gets a folder below the programme's."""
+
+    processing: Processing
+    studies: Sequence[Study]
+    out_dir: str | None = None
+    date_format: str = ISO_DATE
+
+    def __post_init__(self) -> None:
+        if any(not study.name or study.processing or study.cohort for study in self.studies):
+            raise ValueError("each study of a programme needs a name, and has no processing or cohort of its own")
+        names = [study.name.lower() for study in self.studies]
+        if shared := sorted({name for name in names if names.count(name) > 1}):
+            raise ValueError(f"several studies share the name {', '.join(shared)}")

@@ -1,4 +1,4 @@
-"""Reading a study's settings from a file whose keys are the fields of ``Study``."""
+"""Reading settings from a file whose keys are the fields of ``Study``, or of ``Programme`` if it lists studies."""
 
 import json
 import tomllib
@@ -9,7 +9,7 @@ from pathlib import Path
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
-from epitally.study.settings import Study
+from epitally.study.settings import Programme, Study
 
 try:
     import yaml
@@ -17,8 +17,8 @@ except ImportError:
     yaml = None
 
 
-def load_study(path: str | Path) -> Study:
-    """The study described by a local YAML, TOML or JSON file."""
+def load_study(path: str | Path) -> Study | Programme:
+    """The study or programme described by a local YAML, TOML or JSON file."""
     path = Path(path)
     parsers = {".json": json.loads, ".toml": tomllib.loads}
     if yaml is not None:
@@ -28,9 +28,9 @@ def load_study(path: str | Path) -> Study:
     return study_from_mapping(parsers[path.suffix](path.read_text(encoding="utf-8")))
 
 
-def study_from_mapping(settings: Mapping[str, Any]) -> Study:
-    """The study described by nested dictionaries and lists. Unknown keys and wrong types are refused by name."""
-    return _build(Study, settings, "study")
+def study_from_mapping(settings: Mapping[str, Any]) -> Study | Programme:
+    """The same, described by nested dictionaries and lists. Unknown keys and wrong types are refused by name."""
+    return _build(Programme, settings, "programme") if "studies" in settings else _build(Study, settings, "study")
 
 
 def _build(kind: Any, value: Any, place: str) -> Any:

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epitally.functions import condition_names, formatting, labels, parsing, statistics
-from epitally.functions.csv_fields import chosen_fields, field_values, raw_fields
+from epitally.functions.csv_fields import field_values, raw_fields
+from epitally.operators.csv_records import split_records
 from tests.support import evaluate, near, table
 
 ALMOST_DATES = st.builds(
@@ -139,6 +140,13 @@ def test_publication_labels_are_cleaned_in_one_pass(spark):
     assert evaluate(spark, labels.publication_label("x"), "x string", names) == cleaned
 
 
+def chosen_fields(spark, lines: list[str], width: int, places: list[int]) -> list[list | None]:
+    """The values at the places of each line; None for a faulty one."""
+    layout = {"_width": F.lit(width), "_places": F.expr(f"array({', '.join(map(str, places))})")}
+    split = split_records(table(spark, "line_text string", lines).coalesce(1).withColumns(layout), [1] * len(places))
+    return [None if row.reason else list(row[2:]) for row in split.collect()]
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.lists(st.text('a", \\é', max_size=4), min_size=2, max_size=5), min_size=40, max_size=60))
 def test_csv_lines_split_into_the_fields_that_were_written(spark, records):
@@ -148,15 +156,15 @@ def test_csv_lines_split_into_the_fields_that_were_written(spark, records):
     lines = [csv.writer(Line, lineterminator="").writerow(record) for record in records]
     values = [[value or None for value in record] for record in records]
     assert evaluate(spark, field_values(raw_fields("x")), "x string", lines) == values
-    chosen = evaluate(spark, field_values(chosen_fields("x", 4, [3, None, 1, 1])), "x string", lines)
+    chosen = chosen_fields(spark, lines, 4, [3, -1, 1, 1])
     assert chosen == [[row[3], None, row[1], row[1]] if len(row) == 4 else None for row in values]
 
 
 def test_broken_quotes_are_refused_and_long_lines_are_not(spark):
     lines = ['a"b,c', '"a"b,c', '"a,b', ' "a",b', '"' + 'x""' * 50_000 + '"' + ",y" * 50_000]
     assert evaluate(spark, F.array_size(raw_fields("x")), "x string", lines) == [None, None, None, None, 50_001]
-    assert evaluate(spark, chosen_fields("x", 2, [1]), "x string", lines) == [None] * 5
-    assert evaluate(spark, chosen_fields("x", 50_001, range(1, 2000, 2)), "x string", lines[-1:]) == [["y"] * 1000]
+    assert chosen_fields(spark, lines, 2, [1]) == [None] * 5
+    assert chosen_fields(spark, lines[-1:], 50_001, list(range(1, 2000, 2))) == [["y"] * 1000]
 
 
 @pytest.mark.parametrize(

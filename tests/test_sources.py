@@ -2,7 +2,8 @@
 
 import gzip
 import math
-from itertools import cycle, product
+import re
+from itertools import cycle, islice, permutations, product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,8 +14,11 @@ from epitally.functions.column_choice import ColumnChoice
 from epitally.sources import folders, tables
 from epitally.sources.delivered import parse_delivery, parse_files
 from epitally.sources.extracts import read_extract
+from epitally.sources.gathered import gather_csv
 from epitally.sources.lookups import LookupFile, read_census, read_lookup
 from epitally.sources.snapshots import Snapshots
+from epitally.study.process import build_cohort
+from epitally.study.settings import Processing
 from tests.support import assert_same_table, physical_plan, rows, spark_settings, table
 
 
@@ -24,6 +28,7 @@ def test_csv_tables_come_back_value_for_value(spark, out):
     numbers = cycle([None, 0.1, 1 / 3, 5e-324, 1.7976931348623157e308, math.nan, math.inf, -math.inf])
     original = table(spark, "a string, x double, b string", [(text, next(numbers), text) for text in texts])
     assert_same_table(out.write_csv("table", original), original, tolerance=0)
+    assert_same_table(gather_csv(out.path("table"), out).rows.drop("x"), original.drop("x"))
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -72,11 +77,30 @@ def test_one_pass_matches_each_line_once_and_stores_only_the_chosen_fields(spark
     (tmp_path / "a.csv").write_text('ID,NOTE,BD_MEDI:X:1,BD_MEDI:Y:2\n1,"a, b",x,y\n2,a"b,x,y\n')
     extract = read_extract(spark, str(tmp_path), ColumnChoice.of_columns(["id", "bd_y"]))
     assert (rows(extract.rows), rows(extract.rejected, "line_no")) == ([("1", "y")], [(3,)])
-    assert "".join([*written_plans, *map(physical_plan, extract)]).count("regexp_replace(") == 1
+    assert "".join([*written_plans, *map(physical_plan, extract)]).count("MapInArrow") == 1
     stored = spark.read.option("mergeSchema", True).parquet(*extract.rows.inputFiles())
     assert "a, b" not in str(stored.collect())
 
 
+def test_the_plan_is_the_same_for_four_headers_as_for_five_thousand(spark, written_plans):
+    plans = []
+    for n_files in (4, 5_000):
+        headers = map(",".join, islice(permutations("ABCDEFG"), n_files))
+        lines = [(header, *line) for header in headers for line in enumerate([header, header.lower()])]
+        stored = tables.materialise(table(spark, "file_name string, line_no long, line_text string", lines).coalesce(1))
+        assert rows(parse_delivery(stored).rows) == [tuple("abcdefg")] * n_files
+        plans.append(re.sub("[0-9a-f]{32}|[0-9]+", "", written_plans[-1]))
+    assert plans[0] == plans[1]
+
+
+def test_processing_leaves_no_parsed_patients_in_the_scratch_folder(spark, out, tmp_path):
+    (tmp_path / "a.csv").write_text("ID,SEX\n1,F\n")
+    scratch = Path(folders.scratch_folder(spark).path)
+    before = set(scratch.iterdir())
+    assert rows(build_cohort(out, Processing(extract=str(tmp_path / "a.csv")))) == [("1", "F")]
+    assert set(scratch.iterdir()) == before
+
+
 def test_other_formats_and_absent_inputs_are_refused(spark, tmp_path):
     (tmp_path / "cohort.json").write_text("{}")
     for path in (tmp_path / "cohort.json", tmp_path):

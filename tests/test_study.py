@@ -78,7 +78,7 @@ def test_a_stopped_rates_stage_resumes_after_its_last_batch(
     if in_new_process:
         monkeypatch.setattr(batches, "_unfinished", {})
     stored = BatchedCohort(*arguments).write_crude_rates(standard.BOTH_METRICS, ["sex"])
-    assert [conditions for conditions, _ in counted] == [[name] for name in THREE_CONDITIONS]
+    assert sorted(conditions for conditions, _ in counted) == [[name] for name in THREE_CONDITIONS]
     assert_same_table(stored, expected_rates(spark, small_tables))
     assert list(Path(out.root).glob("_batches_*")) == [left_by_stop] * in_new_process
     assert (f"{left_by_stop} was left by a stopped process" in caplog.text) == in_new_process
@@ -152,11 +152,16 @@ def test_stages_run_one_by_one_give_the_result_of_a_whole_run(spark, awkward_tab
 
     expected = run_sql(studies_sql.STUDY_LINKED_SOURCES, awkward_tables)
     assert_same_table(results.PUBLISHED_STANDARDISED.load(out), expected)
+    rate_tables = ["crude", "standardised"]
+    rate_tables += ["disparity/scores", *(f"releases/v00000001/{name}" for name in rate_tables)]
     assert {path.parent.relative_to(out.root).as_posix() for path in Path(out.root).rglob("_SUCCESS")} == {
-        *("cohort", "link_counts", "crude", "standardised", "publish/crude", "publish/standardised"),
-        *("disparity/scores", "disparity/mean_ratios_by_date", "disparity/mean_ratios_overall"),
+        *rate_tables,
+        *(f"{name}/_typed/rates" for name in rate_tables),
+        *("cohort", "link_counts", "disparity/mean_ratios_by_date", "disparity/mean_ratios_overall"),
         *("report/table1", "report/chart_series", "unreadable_follow_up"),
     }
+    types = dict(results.PUBLISHED_STANDARDISED.load(out).dtypes)
+    assert_same_table(out.read_csv("publish/standardised", types), expected)
 
 
 def test_a_study_of_text_files_from_the_command_line(spark, tmp_path, monkeypatch):
