@@ -4,6 +4,8 @@ Each takes in what has arrived, ends, and returns the stored result. Run again w
 with the files that are new. ``files_per_batch`` bounds the size of one batch.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.design import INCIDENCE, PREVALENCE, RateDesign, Strata
@@ -41,16 +43,23 @@ def stream_prevalence(
 
 
 def stream_published_rates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    view: str | None = None,
 ) -> DataFrame:
-    """Standardised rates, overall and by region, published anew after each batch, each once it has enough cases."""
+    """Standardised rates, overall and by region, published anew after each batch, each once it has enough cases.
+
+    Readers of ``publish/standardised``, or of the catalog's ``view``, always see one whole table.
+    """
     census = read_table(spark, data_dir, "standard_population")
     method = Standardisation({"Overall": (), "region": "health_region"})
 
     def publication(counts: DataFrame) -> DataFrame:
         return publishable_standardised(standardise(with_denominator(counts), census, method)).drop("dsr_var")
 
-    rates = RunningRates(OutputFolder(spark, out_dir), "censored_versions", publication, "publish/standardised")
+    rates = RunningRates(OutputFolder(spark, out_dir), "censored_versions", publication, "standardised", view)
     rows = _arrivals(spark, data_dir, "patients", files_per_batch)
     rates.follow_cohort(rows, standard.BOTH_METRICS, method.strata).awaitTermination()
     return rates.current()
@@ -99,9 +108,9 @@ def stream_deduplicated_cohort(
 ) -> DataFrame:
     """A cohort table with each patient once, however often they are delivered, so that no rate counts them twice."""
     out = OutputFolder(spark, out_dir)
-    rows = _arrivals(spark, data_dir, "patients", files_per_batch)
-    intake.admit_once(rows, out).awaitTermination()
-    return intake.appended_rows(rows, out)
+    arrivals = partial(_arrivals, data_dir=data_dir, name="patients", files_per_batch=files_per_batch)
+    intake.admit_once(arrivals, out).awaitTermination()
+    return intake.appended_rows(arrivals(spark), out)
 
 
 def _arrivals(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None) -> DataFrame:

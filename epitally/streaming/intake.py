@@ -1,16 +1,24 @@
 """Appending arriving rows to a cohort table. Each batch is committed exactly once, across restarts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from epitally.operators import versions
+from epitally.session import derived_session
 from epitally.sources import folders
 from epitally.sources.outputs import OutputFolder
-from epitally.sources.tables import temporary_tables
 from epitally.streaming.arrivals import Schedule
 
 COHORT = "cohort"
-ARRIVAL = "arrival_batch"
+
+# State that lies on the executors' disks and is looked up by key, and of which a batch saves only what it has added.
+_KEYED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state."
+    "RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def append_to_cohort(rows: DataFrame, out: OutputFolder, schedule: Schedule = Schedule()) -> StreamingQuery:
@@ -19,27 +27,20 @@ def append_to_cohort(rows: DataFrame, out: OutputFolder, schedule: Schedule = Sc
     return schedule.start(writer, out.path(f"_progress/{COHORT}"))
 
 
-def admit_once(rows: DataFrame, out: OutputFolder, schedule: Schedule = Schedule()) -> StreamingQuery:
+def admit_once(
+    arrivals: Callable[[SparkSession], DataFrame], out: OutputFolder, schedule: Schedule = Schedule()
+) -> StreamingQuery:
     """Append each patient's first row, and no later one, however much later it comes.
 
-    The cohort table has a partition per batch, and its id column is all the state there is. A batch is compared with
-    the partitions before its own, so one that is replayed after a stop writes the same rows again.
+    The ids admitted so far are the query's keyed state. A batch looks up its own ids there and never reads the cohort,
+    so its cost does not grow with it. ``arrivals`` opens the stream in a session that keeps state in that way.
     """
-
-    def admit(batch: DataFrame, batch_id: int) -> None:
-        spark, newcomers = batch.sparkSession, versions.distinct_patients(batch)
-        with temporary_tables(spark) as store:
-            if batch_id > 0:
-                earlier = spark.read.parquet(out.path(COHORT)).where(f"{ARRIVAL} < {batch_id}").select(versions.PATIENT)
-                known = store(versions.rows_of(earlier, store(batch.select(versions.PATIENT).distinct())))
-                newcomers = versions.rows_of(newcomers, known, "left_anti")
-            out.write_parquet(f"{COHORT}/{ARRIVAL}={batch_id}", newcomers)
-
-    return schedule.start(rows.writeStream.foreachBatch(admit), out.path(f"_progress/{COHORT}"))
+    rows = arrivals(derived_session(out.spark, _KEYED_STATE))
+    return append_to_cohort(rows.dropDuplicates([versions.PATIENT]), out, schedule)
 
 
 def appended_rows(rows: DataFrame, out: OutputFolder) -> DataFrame:
     """What has been committed of a stream so far."""
     if not folders.exists(out.spark, out.path(COHORT)):
         return out.spark.createDataFrame([], rows.schema)
-    return out.spark.read.schema(rows.schema).parquet(out.path(COHORT)).drop(ARRIVAL)
+    return out.spark.read.schema(rows.schema).parquet(out.path(COHORT))

@@ -10,6 +10,7 @@ from epitally.incremental.corrections import CorrectedCounts
 from epitally.operators.counting import CaseCounter
 from epitally.sources.folders import claim
 from epitally.sources.outputs import OutputFolder
+from epitally.sources.publication import Publication
 from epitally.sources.snapshots import Snapshots
 from epitally.sources.tables import fingerprint
 from epitally.streaming.arrivals import Schedule
@@ -20,18 +21,25 @@ _RATES = "rates"
 class RunningRates:
     """A stored table that ``present`` makes anew from the counts whenever they change.
 
-    Its versions lie below ``name``. A ``publication`` is a further table that only ever holds the current one, so a
-    row that is withdrawn is gone from it. The query's progress and its uncensored state are kept apart from both.
+    Its versions lie below ``name``. If it is ``published_as`` some table, they are the releases of the folder's
+    ``Publication``, which a catalog ``view`` can follow too. The query's progress and its uncensored state are kept
+    apart.
     """
 
     def __init__(
-        self, out: OutputFolder, name: str, present: Callable[[DataFrame], DataFrame], publication: str | None = None
+        self,
+        out: OutputFolder,
+        name: str,
+        present: Callable[[DataFrame], DataFrame],
+        published_as: str | None = None,
+        view: str | None = None,
     ) -> None:
-        self._out = out
         self._progress = out.path(f"_progress/{name}")
-        self._snapshots = Snapshots(out.spark, out.path(name))
         self._present = present
-        self._publication = publication
+        self._table = published_as or _RATES
+        self._snapshots = Snapshots(out.spark, out.path(name))
+        if published_as or view:
+            self._snapshots = Publication(out, name, {view: self._table} if view else None)
 
     def follow_cohort(
         self, rows: DataFrame, design: RateDesign, strata: Strata, schedule: Schedule = Schedule()
@@ -63,10 +71,8 @@ class RunningRates:
     def replace(self, counts: DataFrame) -> None:
         """Make the table from these counts the current one."""
         with self._snapshots.next_version() as version:
-            rates = version.write_parquet(_RATES, self._present(counts))
-        if self._publication:
-            self._out.write_parquet(self._publication, rates)
+            version.write_parquet(self._table, self._present(counts))
 
     def current(self) -> DataFrame:
         """The latest complete table."""
-        return self._snapshots.require_current().read_parquet(_RATES)
+        return self._snapshots.require_current().read_parquet(self._table)

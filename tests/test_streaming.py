@@ -14,6 +14,7 @@ from epitally.incremental.corrections import CorrectedCounts
 from epitally.operators.rates import rate_table
 from epitally.plans import standard, streams, streams_sql
 from epitally.sources.extracts import read_extract
+from epitally.streaming import intake
 from epitally.streaming.arrivals import read_arrivals
 from epitally.streaming.running_rates import RunningRates
 from tests.support import assert_same_table, run_sql
@@ -89,10 +90,17 @@ def test_corrected_rates_are_stored_before_the_first_update(spark, small_tables,
     assert rates.current().count() == 16 * 3
 
 
-def test_a_replayed_batch_admits_its_patients_once_without_leaving_the_jvm(spark, awkward_tables, out, written_plans):
+def test_a_replayed_batch_admits_its_patients_once_by_their_ids_alone(spark, awkward_tables, out, monkeypatch):
+    queries, append = [], intake.append_to_cohort
+    monkeypatch.setattr(intake, "append_to_cohort", lambda *given: queries.append(append(*given)) or queries[-1])
     assert_stream_is_right(spark, "stream_deduplicated_cohort", awkward_tables, out)
     for last_commit in Path(out.path("_progress/cohort/commits")).glob("*2*"):
         last_commit.unlink()
-    written_plans.clear()
     assert_stream_is_right(spark, "stream_deduplicated_cohort", awkward_tables, out)
-    assert written_plans and not re.search("Python|Arrow", "".join(written_plans))
+
+    plan = queries[0]._jsq.explainInternal(False)
+    states = [batch.stateOperators[0] for batch in queries[0].recentProgress]
+    assert plan.count("FileScan") == 1 and not re.search("Python|Arrow", plan)
+    assert sum(state.numRowsUpdated for state in states) == states[-1].numRowsTotal
+    assert "rocksdbGetCount" in states[-1].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
