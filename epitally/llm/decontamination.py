@@ -1,15 +1,22 @@
 """Finding benchmark items inside training documents, with DataFrame functions alone.
 
-Items fall into classes by length, and each class has windows sized to its items. Documents are fingerprinted in those
-windows at a stride, and items at every offset, so a copy of an item always holds a window that lines up with one of the
-item's own. Fingerprints within a Hamming radius point to a passage as long as the item, which is then compared exactly.
+Items fall into classes by length, of which there are as many as the benchmark needs, and each class has windows sized
+to its items. Documents are fingerprinted in those windows at a stride, and items at every offset, so a copy of an item
+always holds a window that lines up with one of the item's own. Fingerprints within a Hamming radius point to a passage
+as long as the item, which is then compared exactly.
+
+An edit in the middle of an item touches all its windows. But the similarity threshold allows only so many edits, so
+some run of words stays untouched. Items are therefore also indexed by *anchors*: the windows of that run's class, at
+radius 0.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count, takewhile
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import require_columns
@@ -18,20 +25,44 @@ from epitally.llm import simhash
 from epitally.llm.carrying import ROW_KEY, keyed_documents, restored
 from epitally.llm.workspace import Workspace, workspace
 
-# The shortest item of each class, in words. The last class has windows of 31 words, and a longer item is covered by
-# several: a wider fingerprint would compile to a method too large for the JVM to optimise.
-_LENGTH_CLASSES = (1, 2, 3, 4, 5, 6, 8, 12, 16, 24, 32, 45)
+# Thai, Lao, Myanmar, Khmer, kana and Han are written without spaces.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_WORD = rf"[a-z0-9[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}&&[{_UNSPACED}]]\p{{M}}*+"
+
+
+class _WindowClass(NamedTuple):
+    """Windows of which any run of ``shortest`` words holds a whole one."""
+
+    shortest: int
+    width: int
+    stride: int
+
+    @classmethod
+    def of(cls, shortest: int) -> "_WindowClass":
+        stride = max(1, shortest // 3)
+        unit = 1 if shortest - stride + 1 <= simhash.WIDEST_UNROLLED else simhash.CHUNK_WORDS
+        stride -= stride % unit
+        return cls(shortest, (shortest - stride + 1) // unit * unit, stride)
+
+
+# From 32 words on there are two classes to each doubling, for as many words as a text can hold.
+_LONG_CLASSES = takewhile(lambda length: length < 2**31, (int(2 ** (step / 2)) for step in count(10)))
+_CLASSES = [_WindowClass.of(shortest) for shortest in (1, 2, 3, 4, 5, 6, 8, 12, 16, 24, *_LONG_CLASSES)]
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak, and how it is searched.
 
-    Words are runs of letters and digits in lower case. A passage leaks an item if the weighted Jaccard similarity of
-    their shingles is at least ``min_similarity``. A shingle that n different items hold, as they do a stock question,
-    weighs 1 / (1 + ln n); any other weighs 1. A copy of an item's words is always found, and an altered one if one of
-    its windows stays within ``radius`` of the item's 64 bits. At most about ``keys_per_pass`` index rows, of some 60
-    bytes, are broadcast at a time; a larger benchmark takes several passes over the documents.
+    Words are runs of letters and digits in lower case, or single characters in scripts without spaces. A passage leaks
+    an item if the weighted Jaccard similarity of their shingles is at least ``min_similarity``; an item that is shorter
+    than a shingle is one. A shingle that n different items hold, as they do a stock question, weighs 1 / (1 + ln n);
+    any other weighs 1. A passage is compared if one of its windows is within ``radius`` of the item's 64 bits, or
+    equals an anchor. That takes in every copy, and every edited copy of an item whose shingles are all different and
+    its own.
+
+    At most about ``keys_per_pass`` index rows, of some 60 bytes, are broadcast at a time; a larger benchmark takes
+    several passes over the documents.
     """
 
     shingle_words: int = 5
@@ -47,7 +78,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = NEAR_
     """``doc_id, item_id, first_word, similarity``: for each item in a document, its best and then earliest passage.
 
     ``benchmark`` has ``item_id`` and ``text``. Items with the same words go by their smallest id. Items and documents
-    that are null or shorter than a shingle match nothing. Texts may have any length. A row without an id is searched
+    that are null or have no words match nothing. Texts may have any length. A row without an id is searched
     like any other, repeated rows are reported once, other columns are left out, and an empty table has no leaks.
     """
     with workspace(docs.sparkSession) as work:
@@ -86,13 +117,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 def _leaks(keyed: DataFrame, benchmark: DataFrame, search: LeakSearch, work: Workspace) -> DataFrame:
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
-    items = work.store(_items(benchmark, search.shingle_words))
-    classes, n_windows = items.selectExpr("collect_set(struct(width, stride))", "sum(size(words) - width + 1)").first()
-    classes = sorted(classes) or [Row(width=1, stride=1)]
-    passes = max(1, math.ceil((n_windows or 0) * simhash.nearby_key_count(search.radius) / search.keys_per_pass))
-
-    probes = simhash.with_block_keys(_document_windows(keyed, classes))
-    item_windows = _item_windows(items, classes[-1].width)
+    items = work.store(_items(benchmark, search))
+    uses = items.selectExpr("item", "words", f"stack(2, own, {search.radius}, anchors, 0) AS (class, radius)")
+    uses = uses.where("class IS NOT NULL").select("item", "words", "radius", "class.*")
+    keys = f"IF(radius > 0, {simhash.nearby_key_count(search.radius)}, {simhash.nearby_key_count(0)})"
+    in_use, n_keys = uses.selectExpr("collect_set(shortest)", f"sum({keys} * bigint(size(words) - width + 1))").first()
+    classes = [one for one in _CLASSES if one.shortest in in_use] or _CLASSES[:1]
+    passes = max(1, math.ceil((n_keys or 0) / search.keys_per_pass))
+
+    probes = simhash.with_block_keys(_windows(keyed.select("doc_id", *ROW_KEY, _words().alias("words")), classes))
+    item_windows = work.store(_item_windows(uses, classes))
     share = F.pmod(F.xxhash64("item", "offset"), F.lit(passes))
     found = (_nearby_passages(probes, item_windows.where(share == turn), search.radius) for turn in range(passes))
     passages = reduce(DataFrame.union, map(work.store, found))
@@ -109,50 +143,83 @@ def _leaks(keyed: DataFrame, benchmark: DataFrame, search: LeakSearch, work: Wor
     )
 
 
-def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """The distinct items, numbered, with the ``width`` and ``stride`` of their class: together at most their length."""
-    shortest = F.array_max(F.filter(F.lit(list(_LENGTH_CLASSES)), lambda length: length <= F.size("words")))
+def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """The distinct items, numbered, with their ``own`` class and, where that is another, that of their ``anchors``.
+
+    A leak has lost no more of an item's shingles than the threshold leaves, and each break in its words costs at least
+    all but one of those that a word is in. The longest run between the breaks is at least as long as the mean.
+    """
+    overlap, classes = search.shingle_words - 1, f"array({_structs(_CLASSES)})"
+    n_shingles = f"greatest(size(words) - {overlap}, 1)"
+    n_lost = f"floor({n_shingles} * {1 - search.min_similarity!r}D + 1e-9)"
+    run = f"ceil(({n_shingles} - {n_lost}) / ({n_lost} DIV {max(overlap, 1)} + 1)) + {overlap}"
+    anchors = f"array_max(filter({classes}, one -> one.shortest <= least({run}, size(words))))"
     return (
         benchmark.select("item_id", _words().alias("words"))
         .groupBy("words")
         .agg(F.min("item_id").alias("item_id"))
-        .where(F.size("words") >= shingle_words)
-        .withColumn("shortest", shortest)
-        .withColumn("stride", F.expr("int(greatest(1, shortest DIV 3))"))
-        .withColumn("width", F.expr("shortest - stride + 1"))
-        .selectExpr("monotonically_increasing_id() AS item", "item_id", "words", "width", "stride")
+        .where("size(words) > 0")
+        .withColumn("own", F.expr(f"array_max(filter({classes}, one -> one.shortest <= size(words)))"))
+        .withColumn("anchors", F.expr(f"nullif({anchors}, own)"))
+        .withColumn("item", F.monotonically_increasing_id())
     )
 
 
-def _item_windows(items: DataFrame, widest: int) -> DataFrame:
-    windows = items.select("item", "width", F.size("words").alias("length"), _hashes().alias("hashes")).withColumn(
-        "offset", F.expr("explode(sequence(0, length - width))")
-    )
-    return simhash.with_fingerprint(windows, F.expr("slice(hashes, offset + 1, width)"), widest).drop("hashes")
+def _item_windows(uses: DataFrame, classes: list[_WindowClass]) -> DataFrame:
+    """Each item's windows at every offset. Wide ones step by chunks, so they are taken from each word of the first."""
+    dense = [one._replace(stride=simhash.CHUNK_WORDS if _is_wide(one) else 1) for one in classes]
+    phases = f"explode(sequence(0, IF(width > {simhash.WIDEST_UNROLLED}, {simhash.CHUNK_WORDS - 1}, 0))) AS phase"
+    shifted = uses.selectExpr("item", "radius", "width AS wanted", "size(words) AS length", "words", phases)
+    windows = _windows(shifted.withColumn("words", F.expr("slice(words, phase + 1, length)")), dense, "width = wanted")
+    return windows.selectExpr("item", "radius", "length", "width", "phase + start AS offset", "fingerprint")
+
 
+def _windows(texts: DataFrame, classes: list[_WindowClass], only_if: str = "true") -> DataFrame:
+    """A row for each window of each class in the ``words``, with its ``width``, ``start`` and ``fingerprint``.
 
-def _document_windows(keyed: DataFrame, classes: list[Row]) -> DataFrame:
-    """The rows share their document's arrays as long as they stay in one stage, which ends only after the join."""
+    The rows share their text's arrays as long as they stay in one piece of generated code, which for documents ends
+    only after the join. A loop would end it, so wide windows are fingerprinted beforehand, as an array for each class.
+    """
+    hashed, fingerprint = texts.withColumn("hashes", _hashes()), "fingerprint"
+    if wide := list(filter(_is_wide, classes)):
+        votes = hashed.withColumn("votes", F.expr(simhash.chunk_votes("hashes")))
+        hashed = votes.withColumns({f"wide_{one.width}": _wide_fingerprints(one) for one in wide}).drop("votes")
+        # Were a fingerprint nullable, Spark would test it for null with all layers of adders written into each other.
+        cases = (f"WHEN {one.width} THEN coalesce(wide_{one.width}[int(start DIV {one.stride})], 0L)" for one in wide)
+        fingerprint = f"CASE width {' '.join(cases)} ELSE fingerprint END"
     windows = (
-        keyed.select("doc_id", *ROW_KEY, _words().alias("words"))
-        .withColumn("hashes", _hashes())
-        .selectExpr("*", f"inline(array({', '.join(f'struct{tuple(sizes)}' for sizes in classes)})) AS (width, stride)")
-        .where("size(hashes) >= width")
+        hashed.selectExpr("*", f"inline(array({_structs(classes)}))")
+        .where(f"size(hashes) >= width AND {only_if}")
         .withColumn("start", F.expr("explode(sequence(0, size(hashes) - width, stride))"))
-        .drop("stride")
     )
-    hashes = F.expr("slice(hashes, start + 1, width)")
-    return simhash.with_fingerprint(windows, hashes, classes[-1].width).drop("hashes")
+    widest = min(classes[-1].width, simhash.WIDEST_UNROLLED)
+    unrolled = simhash.with_fingerprint(windows, F.expr(f"slice(hashes, start + 1, least(width, {widest}))"), widest)
+    return unrolled.selectExpr(*texts.columns, "width", "start", f"{fingerprint} AS fingerprint")
+
+
+def _wide_fingerprints(windows: _WindowClass) -> Column:
+    last = f"greatest(int((size(hashes) - {windows.width}) DIV {simhash.CHUNK_WORDS}), 0)"
+    firsts = f"sequence(0, {last}, {windows.stride // simhash.CHUNK_WORDS})"
+    return F.expr(f"transform({firsts}, first -> {simhash.summed_fingerprint('votes', 'first', windows.width)})")
+
+
+def _is_wide(windows: _WindowClass) -> bool:
+    return windows.width > simhash.WIDEST_UNROLLED
+
+
+def _structs(classes: list[_WindowClass]) -> str:
+    return ", ".join("struct({} AS shortest, {} AS width, {} AS stride)".format(*one) for one in classes)
 
 
 def _nearby_passages(probes: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
     """The distinct passages that line up with an item where two fingerprints are within the radius."""
-    index = simhash.with_nearby_block_keys(item_windows, radius).selectExpr(
-        "block_key", "fingerprint AS item_fingerprint", "item", "offset", "length"
+    nearby = simhash.with_nearby_block_keys(item_windows.where("radius > 0"), radius)
+    index = nearby.unionByName(simhash.with_block_keys(item_windows.where("radius = 0"))).selectExpr(
+        "block_key", "fingerprint AS item_fingerprint", "radius", "item", "offset", "length"
     )
     return (
         probes.join(F.broadcast(index), "block_key")
-        .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
+        .where("bit_count(fingerprint ^ item_fingerprint) <= radius")
         .withColumn("first_word", F.expr("greatest(start - offset, 0)"))
         .withColumn("passage", F.expr("slice(words, first_word + 1, start - offset + length - first_word)"))
         .select("doc_id", *ROW_KEY, "item", "first_word", "passage")
@@ -182,7 +249,7 @@ def _shared_weight() -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
 
 
 def _hashes() -> Column:

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 _BLOCKS = 4
 _BLOCK_BITS = 16
 
+# Up to here a window's votes are counted by generated code, which grows with the width. Beyond, loops sum them.
+WIDEST_UNROLLED = 31
+
+# The votes of so many words fit into four bits, and leave the sign of a packed sum alone.
+CHUNK_WORDS = 7
+
 
 def with_fingerprint(windows: DataFrame, hashes: Column, widest: int) -> DataFrame:
     """Add ``fingerprint``, in which each bit is what most of the 64-bit ``hashes`` have there (Charikar, 2002).
@@ -31,6 +37,34 @@ def with_fingerprint(windows: DataFrame, hashes: Column, widest: int) -> DataFra
     return layer.withColumnRenamed("v0", "fingerprint")
 
 
+def chunk_votes(hashes: str) -> str:
+    """SQL for the votes of every ``CHUNK_WORDS`` hashes of an array: four arrays of sixteen counters to a number."""
+    chunk = f"slice({hashes}, chunk * {CHUNK_WORDS} + 1, {CHUNK_WORDS})"
+    ones = _in_each_lane(1, 4)
+    sums = (
+        f"""transform(sequence(0, int(size({hashes}) DIV {CHUNK_WORDS})), chunk ->
+                      aggregate({chunk}, 0L, (sum, hash) -> sum + (shiftrightunsigned(hash, {bit}) & {ones})))"""
+        for bit in range(4)
+    )
+    return f"array({', '.join(sums)})"
+
+
+def summed_fingerprint(votes: str, first_chunk: str, width: int) -> str:
+    """SQL for the fingerprint of whole chunks of ``chunk_votes``. Its size does not depend on their number.
+
+    Counters are spread into lanes that hold the width. Each lane starts so that a majority carries into a known bit.
+    """
+    lane = next(bits for bits in (8, 16, 32) if width < 2 ** (bits - 1))
+    start, low_four, low_one = (_in_each_lane(value, lane) for value in (2 ** (lane - 2) - width // 2 - 1, 15, 1))
+    sums = (
+        f"""aggregate(slice({votes}[{bit % 4}], {first_chunk} + 1, {width // CHUNK_WORDS}), {start},
+                      (sum, counters) -> sum + (shiftrightunsigned(counters, {bit - bit % 4}) & {low_four}))"""
+        for bit in range(lane)
+    )
+    bits = (f"shiftleft(shiftright({total}, {lane - 2}) & {low_one}, {bit})" for bit, total in enumerate(sums))
+    return " | ".join(bits)
+
+
 def with_block_keys(windows: DataFrame) -> DataFrame:
     """One row per block of each ``fingerprint``, with a ``block_key`` of its ``width``, the block and its bits."""
     bits = f"shiftrightunsigned(fingerprint, block * {_BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
@@ -57,5 +91,9 @@ def nearby_key_count(radius: int) -> int:
     return _BLOCKS * len(_flips(radius))
 
 
+def _in_each_lane(value: int, bits: int) -> str:
+    return f"{sum(value << shift for shift in range(0, 64, bits))}L"
+
+
 def _flips(radius: int) -> list[int]:
     return [flip for flip in range(2**_BLOCK_BITS) if flip.bit_count() <= radius // _BLOCKS]

@@ -71,6 +71,49 @@ def test_nearly_all_copies_with_a_changed_word_are_found(spark):
     assert len(found) >= 0.9 * len(texts)
 
 
+def test_every_kind_of_edit_is_found_down_to_the_threshold(spark):
+    random = Random(15)
+    items = [some_words(random, length) for length in (30, 49, 55, 60, 70, 100, 150)]
+
+    def edited(words: list[str], kind: str, size: int) -> list[str]:
+        at = len(words) // 2 + random.randint(-6, 6)
+        return {
+            "changed": [*words[:at], *["x"] * size, *words[at + size :]],
+            "inserted": [*words[:at], *["x"] * size, *words[at:]],
+            "deleted": [*words[:at], *words[at + size :]],
+            "scattered": [word if n % (len(words) // (size + 1) + 1) or not n else "x" for n, word in enumerate(words)],
+            "cut short": words[size:],
+        }[kind]
+
+    kinds = ["changed", "inserted", "deleted", "scattered", "cut short"]
+    copies = [(kind, edited(words, kind, size)) for kind in kinds for words in items * 2 for size in (1, 2, 3, 5)]
+    texts = [" ".join([*some_words(random, random.randrange(40)), *copy, *some_words(random, 9)]) for _, copy in copies]
+    benchmark = list(map(" ".join, items))
+    found = find_leaks(documents(spark, enumerate(texts)), table(spark, BENCHMARK, list(enumerate(benchmark))))
+    expected = [leak[:2] for leak in leaks_by_brute_force(texts, benchmark)]
+    assert min(Counter(copies[doc_id][0] for doc_id, _ in expected)[kind] for kind in kinds) > 15
+    assert rows(found, "doc_id", "item_id") == expected
+
+
+def test_items_of_few_words_or_without_spaces_are_found(spark):
+    items = ["Who wrote Hamlet?", "Photosynthesis", "请问，中国的首都是哪个城市？", "เมืองหลวงของไทยคืออะไร"]
+    texts = ["Asked: who WROTE hamlet", "on photosynthesis.", f"他说{items[2]}答案", f"ถามว่า{items[3]}ครับ"]
+    texts.append("who wrote it 中国")
+    found = find_leaks(documents(spark, enumerate(texts)), table(spark, BENCHMARK, list(enumerate(items))))
+    assert rows(found, "doc_id", "item_id") == [(n, n) for n in range(4)]
+
+
+def test_summed_fingerprints_of_any_width_hold_the_majority_of_each_bit(spark):
+    random = Random(16)
+    hashes = [-1] * 140 + [random.getrandbits(64) - 2**63 for _ in range(33_000)]
+    windows = [(0, 126), (0, 133), (20, 42), (23, 126), (21, 133), (20, 32_774)]
+    votes = table(spark, "hashes array<long>", [hashes]).selectExpr(f"{simhash.chunk_votes('hashes')} AS votes")
+    found = votes.selectExpr(*(simhash.summed_fingerprint("votes", str(first), width) for first, width in windows))
+    for (first, width), fingerprint in zip(windows, found.first(), strict=True):
+        counts = [sum(value >> bit & 1 for value in hashes[7 * first :][:width]) for bit in range(64)]
+        assert [fingerprint >> bit & 1 for bit in range(64)] == [2 * count > width for count in counts]
+
+
 def test_a_fingerprint_holds_the_majority_of_each_bit(spark):
     random = Random(8)
     windows = [[random.getrandbits(64) - 2**63 for _ in range(length)] for length in (1, 2, 3, 8, 21, 30, 31)]
@@ -92,8 +135,8 @@ def test_block_keys_miss_no_fingerprint_within_the_radius(spark, radius):
 
 def test_odd_rows_have_their_stated_results(spark):
     item, long = prose(Random(9), 20), prose(Random(10), 300_000)
-    benchmark = table(spark, BENCHMARK, [(4, item), (3, f"{item}?"), (5, None), (6, ""), (7, "too short to count")])
-    given = [(None, item), (1, None), (2, ""), (3, "too short to count"), (4, f"{long} {item}"), (5, item), (5, item)]
+    benchmark = table(spark, BENCHMARK, [(4, item), (3, f"{item}?"), (5, None), (6, ""), (7, "?!")])
+    given = [(None, item), (1, None), (2, ""), (3, "?!"), (4, f"{long} {item}"), (5, item), (5, item)]
     docs = with_columns(documents(spark, [*given, (5, "clean")]), "item_id", "words", "start")
     marked = mark_contamination(docs, with_columns(benchmark, "doc_id", "words"))
     assert rows(marked, "doc_id", "contaminated", "n_items", "item_id", "words") == [
