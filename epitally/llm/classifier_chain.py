@@ -58,9 +58,7 @@ class ClassifierChain:
         return found
 
 
-def fit_chain(
-    presence: Presence, labels: np.ndarray, categories: Sequence[str], folds: np.ndarray, most_features: int
-) -> ClassifierChain:
+def fit_chain(presence: Presence, labels: np.ndarray, categories: Sequence[str], folds: np.ndarray) -> ClassifierChain:
     """Train a chain on a column of labels per category: 0, 1, or NaN where unknown. ``folds`` gives each row's fold.
 
     A later link learns from probabilities that come from models which never saw the row, features chosen included. It
@@ -71,17 +69,17 @@ def fit_chain(
     for place, truth in enumerate(labels.T):
         earlier, is_labelled = out_of_fold[:, :place], ~np.isnan(truth)
         for fold in np.unique(folds):
-            link = _fit_link(presence, earlier, truth, is_labelled & (folds != fold), most_features)
+            link = _fit_link(presence, earlier, truth, is_labelled & (folds != fold))
             out_of_fold[folds == fold, place] = link.probabilities(presence, earlier)[folds == fold]
-        links.append(_fit_link(presence, earlier, truth, is_labelled, most_features))
+        links.append(_fit_link(presence, earlier, truth, is_labelled))
         accuracies.append(float(np.sum((out_of_fold[:, place] > 0.5) == truth) / max(1, is_labelled.sum())))
     return ClassifierChain(tuple(categories), tuple(links), tuple(accuracies))
 
 
-def _fit_link(presence: Presence, earlier: np.ndarray, truth: np.ndarray, used: np.ndarray, most_features: int) -> Link:
+def _fit_link(presence: Presence, earlier: np.ndarray, truth: np.ndarray, used: np.ndarray) -> Link:
     """The more evidence a feature has, the less its weight is penalised, so that one telling word can decide a text."""
     is_positive = used & (truth == 1)
-    vocabulary, evidence = _telling_features(presence, is_positive, used, most_features)
+    vocabulary, evidence = _telling_features(presence, is_positive, used)
     chosen, size = presence.among(vocabulary), len(vocabulary)
     scales = np.append(evidence / _LEAST_EVIDENCE, np.ones(earlier.shape[1] + 1))
 
@@ -97,19 +95,16 @@ def _fit_link(presence: Presence, earlier: np.ndarray, truth: np.ndarray, used:
     return Link(vocabulary, weights[:size], weights[size:])
 
 
-def _telling_features(
-    presence: Presence, is_positive: np.ndarray, used: np.ndarray, most: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features whose rows are most surely positive more often than rows in general, and the evidence for each."""
+def _telling_features(presence: Presence, is_positive: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All features whose rows are surely positive more often than rows in general, and the evidence for each."""
     kinds = (used.astype(np.int8) + is_positive)[presence.rows]
     candidates, positives = np.unique(presence.features[kinds == 2], return_counts=True)
     in_negatives = np.sort(presence.features[kinds == 1])
     negatives = np.searchsorted(in_negatives, candidates, "right") - np.searchsorted(in_negatives, candidates)
     rate, usual = positives / (positives + negatives), (is_positive.sum() + 0.5) / (used.sum() + 1)
     evidence = positives * np.log(rate / usual) + negatives * np.log(np.maximum(1 - rate, 1e-12) / (1 - usual))
-    telling = np.flatnonzero((rate > usual) & (evidence >= _LEAST_EVIDENCE))
-    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:most]])
-    return candidates[best], evidence[best]
+    is_telling = (rate > usual) & (evidence >= _LEAST_EVIDENCE)
+    return candidates[is_telling], evidence[is_telling]
 
 
 def _scores(chosen: Presence, weights: np.ndarray, earlier: np.ndarray, chain_weights: np.ndarray) -> np.ndarray:

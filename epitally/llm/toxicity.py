@@ -43,12 +43,11 @@ class Training:
     """The bounds of the training sample, which is fitted in one process, and the shape of the fit.
 
     Labelled documents are taken whole, in the order of a hash of their ids, until there are ``most_documents`` or their
-    features add up to ``most_entries``, at some 20 bytes each. Each link keeps at most ``features_per_link`` features.
+    features add up to ``most_entries``, at some 20 bytes each. A link keeps every feature that tells.
     """
 
     most_documents: int = 20_000
     most_entries: int = 8_000_000
-    features_per_link: int = 2_000
     folds: int = 3
 
 
@@ -146,7 +145,7 @@ def _fit(examples: pa.Table, categories: Sequence[str], training: Training) -> C
     labels = pc.list_flatten(examples["labels"]).to_numpy().reshape(len(examples), len(categories))
     release_memory()
     presence = Presence(len(examples), rows, features)
-    return fit_chain(presence, labels, categories, examples["fold"].to_numpy(), training.features_per_link)
+    return fit_chain(presence, labels, categories, examples["fold"].to_numpy())
 
 
 def _presence(texts: pa.Array, is_used: np.ndarray | None = None) -> Presence:

@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from epitally.llm import classifier_chain, toxicity
+from epitally.llm import classifier_chain, jobs, toxicity
 from epitally.llm.classifier_chain import Presence, fit_chain
 from epitally.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
 from epitally.sources.tables import read_table
@@ -67,7 +67,7 @@ def test_a_later_link_learns_from_out_of_fold_probabilities(monkeypatch):
     monkeypatch.setattr(classifier_chain, "_LEAST_EVIDENCE", 0.1)
     noise = np.random.default_rng(6).integers(0, 2, 400).astype(float)
     presence = Presence(400, np.arange(400), np.arange(400))
-    first, second = fit_chain(presence, np.column_stack([noise, noise]), "ab", np.arange(400) % 4, 400).links
+    first, second = fit_chain(presence, np.column_stack([noise, noise]), "ab", np.arange(400) % 4).links
     assert np.mean((first.probabilities(presence, np.empty((400, 0))) > 0.5) == noise) == 1
     assert second.chain_weights[0] < 0.5
 
@@ -77,11 +77,25 @@ def test_a_category_with_few_labels_borrows_from_an_earlier_one():
     truth = (features < 30).astype(float)
     labels = np.column_stack([truth, np.where(np.arange(3000) < 100, truth, np.nan)])
     presence = Presence(3000, np.arange(3000), features)
-    chain = fit_chain(presence, labels, "ab", np.arange(3000) % 3, 100)
+    chain = fit_chain(presence, labels, "ab", np.arange(3000) % 3)
     assert len(chain.links[1].vocabulary) == 0
     assert ((chain.probabilities(presence)[:, 1] > 0.5) == truth).all()
 
 
+def test_a_link_keeps_every_telling_feature():
+    features = np.arange(150_000) % 10_000
+    presence, truth = Presence(150_000, np.arange(150_000), features), (features < 3_000).astype(float)
+    (link,) = fit_chain(presence, truth[:, None], "a", np.arange(150_000) % 3).links
+    assert link.vocabulary.tolist() == list(range(3_000))
+
+
+def test_the_job_judges_every_document(spark, medium_tables):
+    judged = jobs.toxicity(spark, medium_tables).withColumnRenamed("toxic", "verdict")
+    found = rows(judged.join(read_table(spark, medium_tables, "labels"), "doc_id", "left"), "toxic", "verdict")
+    assert len(found) == read_table(spark, medium_tables, "documents").count()
+    assert np.mean([label == verdict for label, verdict in found if label is not None]) > 0.95
+
+
 def test_the_training_sample_keeps_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit_chain", lambda presence, *_: presence)
     assert train_toxicity(*labelled_corpus(spark), CATEGORIES, Training(most_documents=50)).n_rows in (49, 50)
