@@ -2,8 +2,9 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Elements that start a new line, that have no content, and whose content a reader does not see as text.
 _BLOCK_TAGS = frozenset(
@@ -15,6 +16,8 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _UNSEEN_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CONTROLS = frozenset("button input select textarea".split())
 
 # The unclosed elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -26,81 +29,96 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags, and words in class, id and role attributes, by which authors commonly mark the parts of a page.
-_ZONE_NAMES = {
-    "furniture": frozenset(
-        "ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments "
-        "complementary consent contentinfo cookie cookies copyright dialog discussion footer gdpr login masthead "
-        "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share side "
-        "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-    ),
-    "form": frozenset({"form"}),
-    "header": frozenset({"header"}),
-    "content": frozenset("article content entry main post story".split()),
-}
-
 # A class such as "has-sidebar" or "tag-cookies" says something about an element, but not what it is.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(frozen=True, slots=True)
-class Surroundings:
-    """The block element that holds some text, and what lies around it.
+@dataclass(slots=True, eq=False, repr=False)
+class Element:
+    """A block element, numbered in page order, with the words of its class, id and role as ``names``.
 
-    ``ancestors`` has the tags of all enclosing block elements, and ``names`` the words that name the nearest named one.
-    ``zones`` has the kinds of the two innermost parts of the page. ``container`` numbers the parent element, and
-    ``part`` the element that opened the innermost zone.
+    ``ancestors`` has its own tag and those around it. Characters are counted over all that it encloses, of which prose
+    is what lies in neither links nor headings. ``heading_words`` are those of a heading with which it starts.
     """
 
+    number: int = 0
+    parent: "Element | None" = None
     tag: str = "body"
-    ancestors: frozenset[str] = frozenset()
     names: frozenset[str] = frozenset()
-    zones: tuple[str, str] = ("page", "page")
-    element: int = 0
-    container: int = 0
-    part: int = 0
-    is_link: bool = False
-    is_unseen: bool = False
+    ancestors: frozenset[str] = frozenset()
+    heading_words: frozenset[str] = frozenset()
+    has_controls: bool = False
+    chars: int = 0
+    link_chars: int = 0
+    prose_chars: int = 0
 
 
-@dataclass(frozen=True, slots=True)
-class Block:
+class Block(NamedTuple):
     """Text with character references decoded and white space collapsed, and the share of it that lies in links."""
 
     text: str
     link_share: float
-    place: Surroundings
+    element: Element
 
 
-def leaf_blocks(html: str | None) -> list[Block]:
-    """The blocks of a whole page in order. Unclosed and stray tags are mended much as a browser does."""
+class Page(NamedTuple):
+    """A page's blocks and elements in order. The first element stands for the page itself."""
+
+    blocks: list[Block]
+    elements: list[Element]
+
+
+def parse_page(html: str | None) -> Page:
+    """The whole page. Unclosed and stray tags are mended much as a browser does."""
     parser = _BlockParser()
     parser.feed((html or "").removeprefix("\ufeff"))
     parser.close()
-    return parser.blocks
+    for element in parser.elements[:0:-1]:
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
+        element.parent.prose_chars += element.prose_chars
+    return Page(parser.blocks, parser.elements)
+
+
+def leaf_blocks(html: str | None) -> list[Block]:
+    """The blocks of ``parse_page``."""
+    return parse_page(html).blocks
+
+
+class _Open(NamedTuple):
+    """An unclosed ``tag``, the innermost block or unseen element's tag, and what holds for text within it."""
+
+    tag: str
+    holder: str
+    element: Element
+    is_link: bool = False
+    is_unseen: bool = False
 
 
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [("", Surroundings())]
+        self.elements = [Element()]
+        self._open = [_Open("", "body", self.elements[0])]
         self._open_counts: Counter[str] = Counter()
-        self._elements = 0
+        self._n_with_text = 0
         self._pieces: list[str] = []
         self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
-            while (unclosed := self._open[-1][1].tag) == "p" or unclosed in _ENDED_BY.get(tag, ()):
+            while (unclosed := self._open[-1].holder) == "p" or unclosed in _ENDED_BY.get(tag, ()):
                 self._close(unclosed)
+        elif tag in _CONTROLS and not self._open[-1].is_unseen:
+            self._open[-1].element.has_controls = True
         if tag == "br":
             self.handle_data(" ")
         elif tag not in _VOID_TAGS:
-            self._open.append((tag, self._inside(tag, dict(attrs))))
+            self._open.append(self._inside(tag, dict(attrs)))
             self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -110,7 +128,7 @@ class _BlockParser(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        place = self._open[-1][1]
+        place = self._open[-1]
         if not place.is_unseen:
             self._pieces.append(data)
             self._linked += len(data.strip()) if place.is_link else 0
@@ -121,46 +139,48 @@ class _BlockParser(HTMLParser):
 
     def close(self) -> None:
         super().close()
-        while self._open[-1][1].is_unseen:
+        while self._open[-1].is_unseen:
             self._open.pop()
         self._end_block()
 
-    def _inside(self, tag: str, attributes: dict[str, str | None]) -> Surroundings:
-        outer = self._open[-1][1]
-        is_unseen = tag in _UNSEEN_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        if is_unseen:
-            return replace(outer, tag=tag, is_unseen=True)
+    def _inside(self, tag: str, attributes: dict[str, str | None]) -> _Open:
+        _, holder, element, is_link, is_unseen = self._open[-1]
+        if tag in _UNSEEN_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
+            return _Open(tag, tag, element, is_link, True)
         if tag not in _BLOCK_TAGS or tag in ("html", "body"):
-            return replace(outer, is_link=True) if tag == "a" and "href" in attributes else outer
-
+            return _Open(tag, holder, element, is_link or (tag == "a" and "href" in attributes), is_unseen)
         naming = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        names = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", naming))))
-        zone = next((zone for zone, marks in _ZONE_NAMES.items() if tag in marks or not marks.isdisjoint(names)), None)
-        self._elements += 1
-        return Surroundings(
-            tag,
-            outer.ancestors | {tag},
-            names or outer.names,
-            (outer.zones[1], zone) if zone and zone != outer.zones[1] else outer.zones,
-            self._elements,
-            outer.element,
-            self._elements if zone else outer.part,
-            outer.is_link,
-            outer.is_unseen,
-        )
+        names = _name_words(_DESCRIBING_CLASS.sub("", naming))
+        self.elements.append(Element(len(self.elements), element, tag, names, element.ancestors | {tag}))
+        return _Open(tag, tag, self.elements[-1], is_link, is_unseen)
 
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
-            if self._open[-1][0] in _BLOCK_TAGS:
+            if self._open[-1].tag in _BLOCK_TAGS:
                 self._end_block()
-            closed, _ = self._open.pop()
+            closed = self._open.pop().tag
             self._open_counts[closed] -= 1
 
     def _end_block(self) -> None:
         """Blocks within an unseen element do not interrupt the text around it."""
-        place = self._open[-1][1]
-        if self._pieces and not place.is_unseen:
+        if self._pieces and not self._open[-1].is_unseen:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, min(1.0, self._linked / len(text)), place))
+                self._add_block(text, min(self._linked, len(text)), self._open[-1].element)
             self._pieces, self._linked = [], 0
+
+    def _add_block(self, text: str, linked: int, element: Element) -> None:
+        self.blocks.append(Block(text, linked / len(text), element))
+        element.chars += len(text)
+        element.link_chars += linked
+        if element.tag in _HEADINGS:
+            words = _name_words(text)
+            for started in self.elements[self._n_with_text :]:
+                started.heading_words = words
+        else:
+            element.prose_chars += len(text) - linked
+        self._n_with_text = len(self.elements)
+
+
+def _name_words(text: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORD.findall(text)))

@@ -11,11 +11,13 @@ from epitally.llm.classifier_chain import ClassifierChain
 from epitally.llm.decontamination import mark_contamination
 from epitally.llm.jaccard import near_duplicate_groups
 from epitally.llm.lines import drop_shared_lines
+from epitally.llm.main_text import extract_main_text, train_extractor
 from epitally.llm.packing import cut_pieces, pack_pieces
 from epitally.llm.page_links import declared_links
 from epitally.llm.substrings import remove_repeated_substrings
 from epitally.llm.token_counts import token_count, with_prefix_counts
 from epitally.llm.toxicity import score_toxicity, train_toxicity
+from epitally.llm.training_pages import made_up_pages
 from epitally.llm.url_filter import judge_urls, rule_table
 from epitally.llm.vector_search import build_index, search_index
 from epitally.llm.warc import read_records, resolve_revisits, write_archives
@@ -81,6 +83,13 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).drop("text")
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length, by an extractor that is trained on made-up layouts alone."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_extractor(made_up_pages(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when all are packed into sequences of one context."""
     return packing_plan(_texts(spark, data_dir))

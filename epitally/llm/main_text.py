@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from epitally.functions.columns import require_columns
 from epitally.llm.arrays import prefer_small_batches, slice_bounds, small_batches
 from epitally.llm.crf import ChainCrf, Sequences, fit_crf
-from epitally.llm.html_blocks import Block, leaf_blocks
+from epitally.llm.html_blocks import Block, Element, parse_page
+from epitally.llm.page_structure import Setting, settings
 
 # How a block follows the one before it. Neighbours in one container nearly always share their label.
 _STEP_KINDS = _IN_ONE_CONTAINER, _IN_ONE_PART, _INTO_ANOTHER_PART = range(3)
@@ -71,46 +72,49 @@ def extract_main_text(pages: DataFrame, extractor: ChainCrf) -> DataFrame:
 
 def main_texts(markup: list[str | None], extractor: ChainCrf) -> list[str]:
     """The main text of each of a few pages."""
-    pages = [leaf_blocks(html) for html in markup]
+    pages = [_described_blocks(html) for html in markup]
     lengths = np.array([len(blocks) for blocks in pages])
-    features = [_features(block) for blocks in pages for block in blocks]
-    steps = np.array([step for blocks in pages for step in _steps(blocks)], int)
+    features = [features for blocks in pages for _, features, _ in blocks]
+    steps = np.array([step for blocks in pages for _, _, step in blocks], int)
     labels = np.split(extractor.decode(Sequences(features, steps, lengths)), np.cumsum(lengths)[:-1])
-    return ["\n".join(block.text for block in compress(*page)) for page in zip(pages, labels, strict=True)]
+    return ["\n".join(text for text, _, _ in compress(*page)) for page in zip(pages, labels, strict=True)]
 
 
 def _labelled_blocks(html: str, main_text: str) -> list[tuple[list[str], int, bool]]:
     """Blocks are matched to lines in order, so a teaser that repeats a line of the article is not taken for it."""
-    blocks = leaf_blocks(html)
+    blocks = _described_blocks(html)
     lines = [" ".join(line.split()) for line in main_text.split("\n")]
-    matches = SequenceMatcher(None, [block.text for block in blocks], lines, autojunk=False).get_matching_blocks()
+    matches = SequenceMatcher(None, [text for text, _, _ in blocks], lines, autojunk=False).get_matching_blocks()
     main = {match.a + step for match in matches for step in range(match.size)}
-    return [(_features(blocks[index]), step, index in main) for index, step in enumerate(_steps(blocks))]
+    return [(features, step, index in main) for index, (_, features, step) in enumerate(blocks)]
 
 
-def _features(block: Block) -> list[str]:
-    place, text = block.place, block.text
-    outer_zone, zone = place.zones
+def _described_blocks(html: str | None) -> list[tuple[str, list[str], int]]:
+    """Each block's text, its features, and the step that leads to it."""
+    page = parse_page(html)
+    found, elements = settings(page), [block.element for block in page.blocks]
+    steps = [_INTO_ANOTHER_PART, *(_step(before, after, found) for before, after in pairwise(elements))]
+    return [(block.text, _features(block, found[block.element]), steps[n]) for n, block in enumerate(page.blocks)]
+
+
+def _features(block: Block, setting: Setting) -> list[str]:
+    text, tag, zone = block.text, block.element.tag, setting.zone
     length, links = min((text.count(" ") + 1).bit_length(), 7), round(4 * block.link_share)
     return [
-        f"tag:{place.tag}",
+        f"tag:{tag}",
         f"zone:{zone}",
-        f"zones:{outer_zone}>{zone}",
-        f"zones and tag:{outer_zone}>{zone}>{place.tag}",
+        f"zone and tag:{zone}:{tag}",
         f"words:{zone}:{length}",
         f"links:{zone}:{links}",
+        f"links and tag:{links}:{tag}",
         f"sentence:{zone}:{text[-1] in '.!?…。'}",
-        f"copyright:{zone}:{'©' in text}",
-        *(f"within:{tag}" for tag in place.ancestors),
-        *(f"named:{name}" for name in place.names),
+        f"copyright:{zone}:{text[0] == '©'}",
+        *setting.features,
+        *(f"within:{tag}" for tag in block.element.ancestors),
     ]
 
 
-def _steps(blocks: list[Block]) -> Iterator[int]:
-    if blocks:
-        yield _INTO_ANOTHER_PART
-    for before, place in pairwise(block.place for block in blocks):
-        if before.part != place.part:
-            yield _INTO_ANOTHER_PART
-        else:
-            yield _IN_ONE_CONTAINER if before.container == place.container else _IN_ONE_PART
+def _step(before: Element, after: Element, found: dict[Element, Setting]) -> int:
+    if found[before].part is not found[after].part:
+        return _INTO_ANOTHER_PART
+    return _IN_ONE_CONTAINER if before.parent is after.parent else _IN_ONE_PART
