@@ -18,9 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from epitally.functions.columns import require_columns
 from epitally.llm.arrays import batch_of, portions, rows_of
-from epitally.llm.member_files import MemberWriter, read_members
+from epitally.llm.member_files import MemberWriter, read_members, task_uri
 from epitally.llm.urls import url_key
-from epitally.sources.folders import full_uri
 
 _BYTE_RANGE = {"offset": pa.int64(), "length": pa.int64()}
 _ENTRY = pa.schema({"url_key": pa.string(), "archive": pa.string(), **_BYTE_RANGE})
@@ -41,7 +40,7 @@ def build_capture_index(
 
     The captures of one address, however many, are sorted by their places and may fill several blocks and shards.
     """
-    index_uri = full_uri(captures.sparkSession, f"{folder}/index")
+    index_uri = task_uri(captures.sparkSession, f"{folder}/index")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = portions(rows_of(batches), lines_per_block)
@@ -64,7 +63,7 @@ def find_captures(addresses: DataFrame, folder: str, as_prefix: bool = False) ->
     """
     require_columns(addresses, ["url"], "the address table")
     spark = addresses.sparkSession
-    index_uri = full_uri(spark, f"{folder}/index")
+    index_uri = task_uri(spark, f"{folder}/index")
     listed = spark.read.schema(from_arrow_schema(_SHARD)).parquet(f"{folder}/index_shards").limit(_MOST_SHARDS + 1)
     shards = sorted(rows_of(listed.toArrow().to_batches()))
     if len(shards) > _MOST_SHARDS:
@@ -86,7 +85,7 @@ def find_captures(addresses: DataFrame, folder: str, as_prefix: bool = False) ->
         addresses.select(F.make_valid_utf8("url").alias("url"))
         .distinct()
         .mapInArrow(route, from_arrow_schema(_REQUEST))
-        .repartition("shard")
+        .repartition(max(len(shards), 1), "shard")
         .distinct()
         .sortWithinPartitions("shard", "start")
         .mapInArrow(search, from_arrow_schema(_ENTRY))

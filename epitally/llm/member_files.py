@@ -9,12 +9,20 @@ from typing import NamedTuple
 
 import xxhash
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from epitally.sources.folders import full_uri
 
 _GZIP = 31
 _LEVEL = 3
 _BUFFER_BYTES = 1 << 20
 _SCANNED_AT_ONCE = 1 << 16
 
+# Hadoop's names for the storage that PyArrow can open, with PyArrow's.
+_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"} | {
+    scheme: scheme for scheme in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")
+}
+
 
 class Member(NamedTuple):
     """A member's byte range, the ``size`` of its content, and the first 64 KB of that content."""
@@ -25,6 +33,19 @@ class Member(NamedTuple):
     beginning: bytes
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The address under which tasks open a folder of Spark's; see ``arrow_uri``."""
+    return arrow_uri(full_uri(spark, path))
+
+
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place as PyArrow names it. Storage that it cannot open is refused before any task starts."""
+    scheme, _, rest = hadoop_uri.partition(":")
+    if scheme not in _SCHEMES:
+        raise ValueError(f"tasks cannot open {hadoop_uri}; use a folder on one of {', '.join(_SCHEMES)}")
+    return f"{_SCHEMES[scheme]}:{rest}"
+
+
 class MemberWriter:
     """Writes one file under a hidden name, and publishes it whole under a name made from its content.
 

@@ -18,9 +18,10 @@ from pyspark.sql.types import IntegralType
 
 from epitally.functions.columns import column_type, require_columns
 from epitally.llm.arrays import prefer_small_batches, ranks_in_runs
+from epitally.llm.member_files import task_uri
 from epitally.llm.vector_pages import Page, as_matrix, page_schema, write_pages
 from epitally.llm.workspace import workspace
-from epitally.sources.folders import full_uri, new_scratch_path
+from epitally.sources.folders import new_scratch_path
 
 _QUERIES_AT_ONCE = 256
 _MOST_READS_AT_ONCE = 64
@@ -45,7 +46,7 @@ def build_index(
     spark = vectors.sparkSession
     prefer_small_batches(spark)
     folder = folder or new_scratch_path(spark)
-    paginate = partial(write_pages, folder_uri=full_uri(spark, f"{folder}/exact"), bits=bits, size=vectors_per_page)
+    paginate = partial(write_pages, folder_uri=task_uri(spark, f"{folder}/exact"), bits=bits, size=vectors_per_page)
     _usable(vectors, "vec_id", number).mapInArrow(paginate, page_schema(number)).write.parquet(f"{folder}/pages")
     return spark.read.schema(page_schema(number)).parquet(f"{folder}/pages")
 

@@ -17,10 +17,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from epitally.functions.columns import column, require_columns
 from epitally.joins import join_lookup, join_spread
 from epitally.llm.arrays import SLICE_BYTES, batch_of, portions, rows_of, small_batches
-from epitally.llm.member_files import MemberWriter, read_members, scan_members
+from epitally.llm.member_files import MemberWriter, read_members, scan_members, task_uri
 from epitally.llm.urls import target_uri, url_key
 from epitally.llm.workspace import workspace
-from epitally.sources.folders import full_uri
+from epitally.sources.tables import materialise
 
 _CAPTURE = pa.schema(
     {
@@ -49,6 +49,7 @@ _BLANK_LINE = b"\r\n\r\n"
 
 # The stretch of an archive that one reading task takes at least.
 _BYTES_READ_TOGETHER = 1 << 20
+_BYTES_PER_TASK = 128 << 20
 
 
 def write_archives(
@@ -69,7 +70,7 @@ def write_archives(
     keyed = pages.selectExpr(
         "bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload"
     ).withColumn("content", F.sha2("payload", 256))
-    archives_uri, date = full_uri(spark, f"{folder}/warc"), f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    archives_uri, date = task_uri(spark, f"{folder}/warc"), f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = rows_of(small_batches(batches, "payload"))
@@ -102,7 +103,7 @@ def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
     records are not. An archive that is damaged, or not compressed record by record, stops the job and is named. An
     empty archive or folder has no captures.
     """
-    archives_uri = full_uri(spark, f"{folder}/warc")
+    archives_uri = task_uri(spark, f"{folder}/warc")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         captures = (capture for (name,) in rows_of(batches) for capture in _captures_in(archives_uri, name))
@@ -118,7 +119,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
 
     The payload is what follows the HTTP headers, in the encoding in which it was archived, or else the whole block.
     """
-    archives_uri = full_uri(captures.sparkSession, f"{folder}/warc")
+    archives_uri = task_uri(captures.sparkSession, f"{folder}/warc")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
@@ -130,9 +131,12 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 records, size = [], 0
         yield batch_of(records, _RECORD)
 
+    # Left to itself, Spark would size tasks by the bytes of these places, and not by those of their records.
+    places = materialise(captures.select("archive", "offset", "length"))
+    size, cores = places.agg(F.sum("length")).first()[0] or 0, places.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 + max(size // _BYTES_PER_TASK, min(size // _BYTES_READ_TOGETHER, 2 * cores - 1))
     return (
-        captures.select("archive", "offset", "length")
-        .repartition("archive", F.expr(f"offset DIV {_BYTES_READ_TOGETHER}"))
+        places.repartition(tasks, "archive", F.expr(f"offset DIV {_BYTES_READ_TOGETHER}"))
         .sortWithinPartitions("archive", "offset")
         .mapInArrow(read, from_arrow_schema(_RECORD))
     )

@@ -14,9 +14,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from epitally import joins
-from epitally.llm import capture_index
+from epitally.llm import capture_index, warc
 from epitally.llm.capture_index import build_capture_index, find_captures
-from epitally.llm.member_files import MemberWriter
+from epitally.llm.member_files import MemberWriter, arrow_uri
 from epitally.llm.urls import url_key
 from epitally.llm.warc import read_records, resolve_revisits, scan_archives, write_archives
 from tests.llm.corpus import with_columns
@@ -167,3 +167,15 @@ DAMAGED = {"cut": gzip.compress(ONE_RECORD)[:-3], "solid": gzip.compress(ONE_REC
 def test_an_archive_that_cannot_be_read_by_ranges_is_named(spark, tmp_path, name):
     with pytest.raises((PythonException, Py4JJavaError), match=f"{name}.warc.gz cannot be indexed"):
         scan_archives(spark, crawl_folder(tmp_path, {f"{name}.warc.gz": DAMAGED[name]}))
+
+
+def test_reading_takes_tasks_in_proportion_to_the_records_bytes(spark, folder, monkeypatch):
+    captures = spark.read.parquet(f"{folder}/captures")
+    monkeypatch.setattr(warc, "_BYTES_PER_TASK", captures.groupBy().sum("length").first()[0] // 5)
+    assert read_records(captures, folder).rdd.getNumPartitions() == 6
+
+
+def test_cluster_storage_is_named_as_tasks_need_it_or_refused_at_once():
+    assert [arrow_uri(uri) for uri in ("s3a://b/x", "hdfs://n:8020/x")] == ["s3://b/x", "hdfs://n:8020/x"]
+    with pytest.raises(ValueError, match="tasks cannot open"):
+        arrow_uri("ftp://host/x")
