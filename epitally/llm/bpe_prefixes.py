@@ -79,17 +79,21 @@ class PrefixTable:
 
     def __init__(self, merges: Merges) -> None:
         self._merges = merges
-        self._word = ""
+        self._after, self._word = 0, ""
         # Per prefix: its ending that may grow into a token, and its last token and count if the word goes on.
         self._rows = [("", _START, 0)]
         self._counts = [0]
 
-    def counts(self, word: str) -> list[int]:
-        """At each index, the number of tokens if the word ended after so many symbols. Valid until the next call."""
+    def counts(self, word: str, after: int = 0) -> list[int]:
+        """At each index, the number of tokens if the word ended after so many symbols. Valid until the next call.
+
+        The word may go on ``after`` so many symbols of the last one, which are then neither copied nor compared.
+        """
         rows, counts, steps, may_follow = self._rows, self._counts, self._merges.steps, self._merges.may_follow
-        shared = len(self._word if word.startswith(self._word) else commonprefix([word, self._word]))
-        del rows[shared + 1 :], counts[shared + 1 :]
-        self._word = word
+        last = self._word[after - self._after :] if after >= self._after else ""
+        shared = len(last if word.startswith(last) else commonprefix([word, last]))
+        del rows[after + shared + 1 :], counts[after + shared + 1 :]
+        self._after, self._word = after, word
         ending = rows[-1][0]
         for symbol in word[shared:]:
             ending, inner, final = steps[ending + symbol]
@@ -133,21 +137,21 @@ class PrefixCounter:
     def _of_any_text(self, chunk: str) -> Iterator[int]:
         """For a chunk that divides into words differently as it grows: only its last characters are divided anew.
 
-        Before ``start`` lie words with ``settled`` tokens, and then the ``stem`` of a word that goes on behind it.
+        Before ``start`` lie words with ``settled`` tokens, and then ``stem`` symbols of a word that goes on behind it.
         """
-        start, settled, stem = 0, 0, ""
+        start, settled, stem = 0, 0, 0
         for stop in range(1, len(chunk) + 1):
             words = self._words[chunk[start:stop]]
             yield settled + self._total(stem, words)
             if stop - start >= 2 * _REACH:
                 head, tail = self._words[chunk[start : stop - _REACH]], self._words[chunk[stop - _REACH : stop]]
                 if head + tail == words:
-                    start, settled, stem = stop - _REACH, settled + self._total(stem, head), ""
+                    start, settled, stem = stop - _REACH, settled + self._total(stem, head), 0
                 elif head and tail and head[-1] and [*head[:-1], head[-1] + tail[0], *tail[1:]] == words:
                     start, settled = stop - _REACH, settled + self._total(stem, head[:-1])
-                    stem = stem + head[0] if len(head) == 1 else head[-1]
+                    stem = len(self._table_of_first_word.counts(head[-1], stem if len(head) == 1 else 0)) - 1
 
-    def _total(self, stem: str, words: list[str]) -> int:
+    def _total(self, stem: int, words: list[str]) -> int:
         if stem and words:
-            return self._table_of_first_word.counts(stem + words[0])[-1] + self._total("", words[1:])
+            return self._table_of_first_word.counts(words[0], stem)[-1] + self._total("", words[1:])
         return sum(self._table.counts(word)[-1] if word else 1 for word in words)

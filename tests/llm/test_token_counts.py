@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from epitally.llm import token_counts
-from epitally.llm.bpe_prefixes import PrefixCounter
+from epitally.llm.bpe_prefixes import PrefixCounter, PrefixTable
 from epitally.llm.chunks import read_tokenizer
 from epitally.llm.token_counts import fitting_length, token_count, truncated, with_prefix_counts
 from tests.llm.corpus import documents, with_columns
@@ -40,6 +40,16 @@ def test_every_prefix_has_the_count_of_encoding_it_alone(counter, texts):
     assert found.to_pylist() == [[encoded_length(tokenizer, text[:n]) for n in range(len(text) + 1)] for text in texts]
 
 
+def test_a_long_run_of_signs_is_never_handled_whole(counter, monkeypatch):
+    lengths, counts = set(), PrefixTable.counts
+    monkeypatch.setattr(PrefixTable, "counts", lambda *given: lengths.add(len(given[1])) or counts(*given))
+    text = ">" * 20_000 + "a" + "<>" * 50
+    found = counter.counts([text])
+    assert max(lengths) < 200
+    for stop in (19_999, 20_000, 20_001, len(text)):
+        assert found[stop - 1] == encoded_length(counter.chunker.tokenizer, text[:stop])
+
+
 def test_budgets_are_answered_from_stored_counts(spark, out):
     text = "Misunderstandings aren't    internationalisation's fault, 1234 naïve readers say. "
     tokenizer = Tokenizer.from_str(read_tokenizer("word_bpe_49k.json"))
