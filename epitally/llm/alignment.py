@@ -42,9 +42,9 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, with_token
     and likewise for B: ``a_ids``; ``a_ends``, in bytes; ``a_group_ends``, in tokens; and ``a_links``, the token of each
     link. Tokenizers are paths as ``encoder_recipe`` takes them, and the strings of special tokens are plain text.
 
-    A text that is null, empty or not UTF-8, or that either tokenizer does not spell exactly, has no tokens: zeros, empty
-    arrays and empty ``groups``. Texts may have any length. Every row is aligned on its own, also if its id is null or
-    repeated. Other columns are left out, and an empty table gives an empty table.
+    A text that is null, empty or not UTF-8, or that either tokenizer does not spell exactly, has no tokens: zeros,
+    empty arrays and empty ``groups``. Texts may have any length. Every row is aligned on its own, also if its id is
+    null or repeated. Other columns are left out, and an empty table gives an empty table.
     """
     require_columns(docs, ["doc_id", "text"], "the document table")
     arrays.prefer_small_batches(docs.sparkSession)
@@ -101,7 +101,7 @@ def with_link_support(aligned: DataFrame) -> DataFrame:
 
 
 class _Tokens(NamedTuple):
-    """The tokens of some texts laid end to end: their ``ids``, cumulative byte ``ends``, and each text's ``offsets``."""
+    """The tokens of texts laid end to end: their ``ids``, cumulative byte ``ends``, and each text's ``offsets``."""
 
     ids: np.ndarray
     ends: np.ndarray

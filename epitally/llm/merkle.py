@@ -158,8 +158,9 @@ class _Forest:
 
     def _subtrees(self, placed: DataFrame) -> DataFrame:
         """A row per partition, with its ``members`` and the ``tiers`` of nodes from their leaves up to one."""
-        parents = f"""transform(sequence(1, size(element_at(below, -1)), {self._fanout}),
-                                first -> sha2(array_join(slice(element_at(below, -1), first, {self._fanout}), ''), 256))"""
+        nodes = "element_at(below, -1)"
+        parents = f"""transform(sequence(1, size({nodes}), {self._fanout}),
+                                first -> sha2(array_join(slice({nodes}, first, {self._fanout}), ''), 256))"""
         tiers = f"""aggregate(array_repeat(0, least(height, {self._levels})), array(members.leaf),
                               (below, _) -> array_append(below, {parents}))"""
         members = "array_sort(collect_list(struct(position, leaf, carried)), (a, b) -> int(a.position - b.position))"

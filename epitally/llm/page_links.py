@@ -57,8 +57,8 @@ def resolved(base: Column, reference: Column) -> Column:
 def declared_links(pages: DataFrame) -> DataFrame:
     """``source, target, kind``: each 'canonical' link and each 'redirect' by a refresh tag in the pages' ``html``.
 
-    Pages may have any length. One without a ``url`` or ``html`` declares nothing, and a repeated page repeats its links.
-    Other columns are left out.
+    Pages may have any length. One without a ``url`` or ``html`` declares nothing, and a repeated page repeats its
+    links. Other columns are left out.
     """
     require_columns(pages, ["url", "html"], "the page table")
     names, values = (F.regexp_extract_all("tag", F.lit(_ATTRIBUTE), part) for part in (1, 2))

@@ -38,9 +38,9 @@ def judge_urls(rows: DataFrame, rules: DataFrame, links: DataFrame, allow_covers
     this holds only if they connect it with no explicitly allowed one. All other addresses are allowed.
 
     A null or malformed ``url`` has an empty host and path, and is allowed. Links with such an end are ignored; loops
-    and repeats are harmless, and either end may be absent from the rows. A rule's null path is empty, and a rule without
-    a host or a known action is refused. Repeated rows are all kept, other columns pass through unless a result has their
-    name, and any of the tables may be empty.
+    and repeats are harmless, and either end may be absent from the rows. A rule's null path is empty, and a rule
+    without a host or a known action is refused. Repeated rows are all kept, other columns pass through unless a result
+    has their name, and any of the tables may be empty.
     """
     require_columns(rows, ["url"], "the table of addresses")
     require_columns(links, ["source", "target"], "the table of links")

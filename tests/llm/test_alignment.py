@@ -22,7 +22,7 @@ from tests.support import rows, run_sql
 
 # Made-up fragments that tokenizers treat in special ways.
 FRAGMENTS = (
-    *(" ", "  ", "\n", "\r\n", "\t", " ", "　", "\x00", "'s", "'", "the", "Étude", "é", "12345", "..."),
+    *(" ", "  ", "\n", "\r\n", "\t", "\xa0", "\u3000", "\x00", "'s", "'", "the", "Étude", "é", "12345", "..."),
     *("東京", "\U0001f600", "ภาษาไทย", "<|endoftext|>", "<s>", "</s>", "<unk>", "<0x41>", "ﬁ", ");", "İ"),
 )
 ODD_TEXTS = (None, "", " ", "a ", "a  ", " a", "\n", "a▁b", "▁ a", "ab" * 5_000, "=" * 3_001, " " * 999)

@@ -1,7 +1,9 @@
-"""Dropping shared lines, on rows worked out by hand."""
+"""Dropping shared lines, on rows worked out by hand and against a plain search."""
+
+from random import Random
 
 from epitally.llm.lines import drop_shared_lines
-from tests.llm.corpus import documents, with_columns
+from tests.llm.corpus import ASCII_LOWER, documents, prose, with_columns
 from tests.support import rows
 
 NOTICE = "All rights reserved"
@@ -41,3 +43,19 @@ def test_odd_rows_have_their_stated_results(spark):
         (5, "z\n" * 100_000, 200_001, 100_000, "lines"),
     ]
     assert drop_shared_lines(documents(spark, [])).collect() == []
+
+
+def test_random_documents_lose_the_lines_that_a_plain_search_finds(spark):
+    random = Random(9)
+    pool = [prose(random, random.randint(0, 3)) for _ in range(150)]
+    spellings = [str, str.upper, "  {}\r".format]
+    docs = [[random.choice(spellings)(line) for line in random.choices(pool, k=1 + n % 6)] for n in range(80)]
+
+    def key(line: str) -> str:
+        return line.strip(" \t\r").translate(ASCII_LOWER)
+
+    def stays(line: str, doc_id: int) -> bool:
+        return len(key(line)) < 10 or all(key(line) != key(other) for earlier in docs[:doc_id] for other in earlier)
+
+    expected = [(n, "\n".join(line for line in lines if stays(line, n))) for n, lines in enumerate(docs)]
+    assert rows(drop_shared_lines(documents(spark, enumerate(map("\n".join, docs)))), "doc_id", "text") == expected

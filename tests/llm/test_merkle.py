@@ -104,7 +104,7 @@ def test_an_audit_trusts_nothing_but_the_root(spark):
     manifest = manifest.withColumn("leaf", F.expr(f"IF(doc_id = 4, '{leaf_of(forged)}', leaf)"))
     held = [docs[0], (1, "web", "en", 2, "x"), docs[3], docs[3], forged, docs[5], docs[5], (9, "web", "en", 1, "x")]
     statuses = dict(rows(audit(table(spark, SCHEMA, held), manifest.union(manifest.where("doc_id = 5")), root)))
-    assert statuses == {0: "intact", 1: "altered", 2: "missing", 3: "altered", 4: "unproven", 5: "altered", 9: "unproven"}
+    assert statuses == {0: "intact", 2: "missing", 4: "unproven", 9: "unproven"} | dict.fromkeys([1, 3, 5], "altered")
 
 
 def test_a_fanout_of_one_is_refused():

@@ -20,6 +20,8 @@ def data_dir(spark, tmp_path_factory) -> str:
     given += [(100, f"{NOTICE}\ngrolph"), (101, f"{NOTICE}\n{original}"), (102, f"{NOTICE}\n{original} and more")]
     given += [(103, f"{prose(random, 40)} {item}"), (104, f"{NOTICE}\nshort"), (105, None), (106, ""), (106, "")]
     given += [(None, "no id"), (107, prose(random, 100_000))]
+    lines = [prose(random, 30) for _ in range(4)]
+    given += [(108, "\n".join(lines)), (109, "\n\n".join(lines)), (110, "\n".join([*lines, "a line of its own"]))]
     docs = documents(spark, given).selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars")
     clashing = ["toxicity", "n_lines", "others", "component_id", "carried", "item_id", "length"]
     with_columns(docs, *clashing).write.parquet(f"{folder}/documents.parquet")
@@ -39,9 +41,10 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, data_dir, monkey
     packed = corpus_pipeline.run(spark, data_dir)
 
     ids = [set(docs["doc_id"].to_pylist()) for docs in inputs]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [{*range(20), 100}, set(), {102}, {103}]
+    assert [before - after for before, after in zip(ids, ids[1:])] == [{*range(20), 100}, {109}, {102}, {103}]
     assert all(docs.schema.equals(inputs[0].schema) for docs in inputs)
     cleaned = {doc["doc_id"]: doc for doc in inputs[-1].to_pylist()}
+    assert (cleaned[105]["text"], cleaned[110]["text"]) == ("", "a line of its own")
     assert cleaned[101]["text"].startswith(NOTICE)
     assert (cleaned[104]["text"], cleaned[104]["n_chars"], cleaned[104]["n_lines"]) == ("short", 5, "n_lines")
     assert len(rows(packed.where("piece = 0"))) == len(inputs[-1])

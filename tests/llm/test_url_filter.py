@@ -104,7 +104,7 @@ def test_empty_tables_and_broken_rules(spark):
 
 
 def test_references_resolve_as_in_the_standard(spark):
-    references = ["g", "./g", "g/", "/g", "//g/h", "?y", "g?y/../x", ".", "..", "../g", "../../../g", "a/./b/../c", ".g"]
+    references = "g ./g g/ /g //g/h ?y g?y/../x . .. ../g ../../../g a/./b/../c .g".split()
     bases = ["http://a.test/b/c/d;p?q", "https://a.test", "http://a.test/b/"]
     pairs = [(base, reference) for base in bases for reference in [*references, "https://b.test/x"]]
     found = evaluate(spark, resolved(F.col("base"), F.col("reference")), "base string, reference string", pairs)
@@ -138,4 +138,4 @@ def test_the_job_follows_declared_links_and_redirects_without_python(spark, writ
     redirects = table(spark, LINKS, [("http://c.test/", "http://example.com/de/1")])
     judged = jobs.page_verdicts(table(spark, "page_id long, url string, html string", pages), redirects)
     assert rows(judged, "page_id", "verdict") == [(1, "block"), (2, "block"), (3, "allow"), (4, "allow")]
-    assert not any(re.search("Python|InArrow|Cartesian|NestedLoop", plan) for plan in [*written_plans, physical_plan(judged)])
+    assert not re.search("Python|InArrow|Cartesian|NestedLoop", "".join([*written_plans, physical_plan(judged)]))
