@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept, and a data folder for what else it needs. All but the last
-return the columns that they were given. A null or empty text is clean and goes through every stage, texts may have any
-length, rows with the same id stay or go together unless their texts are judged differently, rows without an id are
-never taken for copies, and an empty table gives an empty table.
+return the columns that they were given. A null or empty text is clean and goes through every stage, a null one as empty
+from the second on. Texts may have any length, rows with the same id stay or go together unless their texts are judged
+differently, rows without an id are never taken for copies, and an empty table gives an empty table.
 """
 
 from collections.abc import Callable
@@ -27,10 +27,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each line that a document with a smaller id also has, and bring ``n_chars`` up to date."""
+    """Drop each line that a document with a smaller id also has, and bring ``n_chars`` up to date.
+
+    A document of which that leaves only white space is a copy that no later stage could tell for one, so it goes too.
+    """
     others = F.struct(*(column(name) for name in docs.columns if name != "text")).alias("others")
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast(column_type(docs, "n_chars") or "long")}
-    cleaned = drop_shared_lines(docs.select("doc_id", "text", others))
+    cleaned = drop_shared_lines(docs.select("doc_id", "text", others)).where(r"n_dropped = 0 OR text RLIKE r'\S'")
     return cleaned.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
 
 
