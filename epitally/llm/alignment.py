@@ -86,9 +86,7 @@ def with_link_support(aligned: DataFrame) -> DataFrame:
         # Numbered once and stored, so that a repeated task sees the same numbers and nothing is tokenised twice.
         stored = work.keep(aligned.select(F.monotonically_increasing_id().alias("row"), carried, *_PAIR_COLUMNS))
         counts = work.store(pair_counts(stored).drop("a_id", "b_id"))
-        held = stored.selectExpr("row", "pair_links", "posexplode(id_pairs) AS (place, id_pair)").selectExpr(
-            "row", "id_pair", "pair_links[place] AS n_links"
-        )
+        held = stored.selectExpr("row", "inline(arrays_zip(id_pairs, pair_links)) AS (id_pair, n_links)")
         support = work.keep(
             join_lookup(held, counts, ["id_pair"], "inner", counted_in="n_documents")
             .groupBy("row")
