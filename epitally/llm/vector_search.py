@@ -1,17 +1,18 @@
 """Exact top-k search by inner product over a vector-approximation file (Weber et al., 1998).
 
 The index is a table of pages, each of which holds some thousand vectors as the cells of a grid (``vector_pages``). A
-cell bounds the score of any vector in it from both sides. A search scans the cells, and then reads exact vectors from
-the most promising bound down, until no bound can reach the k-th best score. The others never leave their files.
+cell bounds the score of any vector in it from both sides. A search first scans the cells of all pages for the score that
+each query's k-th result is sure to reach. Only then does it read exact vectors, from the most promising bound down,
+until no bound can reach that score or the k-th best so far. The others never leave their files.
 """
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyarrow import dataset, fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -22,6 +23,7 @@ from epitally.llm.member_files import task_uri
 from epitally.llm.vector_pages import Page, as_matrix, page_schema, write_pages
 from epitally.llm.workspace import workspace
 from epitally.sources.folders import new_scratch_path
+from epitally.sources.outputs import temporary_folder
 
 _QUERIES_AT_ONCE = 256
 _MOST_READS_AT_ONCE = 64
@@ -58,7 +60,9 @@ def search_index(
 
     ``queries`` has ``query_id`` and ``vector``, and its odd rows are treated as in ``build_index``; of several vectors
     with one id, the smallest counts. Ties go to the smaller ``vec_id``. With ``skip_own``, no query finds its own id.
-    Queries are broadcast in blocks of about ``components_per_block`` numbers, and each block scans the index once.
+
+    The index is scanned twice, however many queries there are. Tasks read them from shared storage in blocks of about
+    ``components_per_block`` numbers, and hold each block against the pages in hand.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -68,20 +72,17 @@ def search_index(
     if isinstance(number, IntegralType) and not isinstance(column_type(queries, "vector").elementType, IntegralType):
         raise ValueError("an index of integer vectors needs integer queries")
 
-    results = new_scratch_path(spark)
-    with workspace(spark) as work:
+    with workspace(spark) as work, temporary_folder(spark) as folder:
         usable = _usable(queries, "query_id", number.simpleString())
-        stored = work.store(usable.groupBy("query_id").agg(F.min("vector").alias("vector")))
-        count, dimensions = stored.agg(F.count("*"), F.max(F.size("vector"))).first()
-        blocks = max(1, math.ceil(count * ((dimensions or 0) + 2 * k) / components_per_block))
-        for turn in range(blocks):
-            block = stored.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == turn).toArrow()
-            vectors = as_matrix(block["vector"].combine_chunks())
-            shared = spark.sparkContext.broadcast((block["query_id"].to_numpy(), vectors))
-            found = _search_block(index, shared, k, skip_own, number.simpleString())
-            found.write.mode("append").parquet(results)
-            shared.destroy()
-    return spark.read.schema(found.schema).parquet(results)
+        stored = folder.write_parquet("queries", usable.groupBy("query_id").agg(F.min("vector").alias("vector")))
+        dimensions = stored.agg(F.max(F.size("vector"))).first()[0] or 0
+        scan = _Scan(task_uri(spark, folder.root), k, skip_own, max(1, components_per_block // (dimensions + 2 * k)))
+
+        bounds = _ranked(index.mapInArrow(scan.lower_bounds, "query_id long, score double"))
+        floors = bounds.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
+        folder.write_parquet("floored", stored.join(floors, "query_id", "left"))
+        found = index.mapInArrow(scan.best_scores, f"query_id long, vec_id long, score {number.simpleString()}")
+        return work.keep(_ranked(found, "vec_id").where(F.col("rank") <= k))
 
 
 def _usable(table: DataFrame, key: str, number: str) -> DataFrame:
@@ -90,37 +91,78 @@ def _usable(table: DataFrame, key: str, number: str) -> DataFrame:
     )
 
 
-def _search_block(index: DataFrame, block: Broadcast, k: int, skip_own: bool, number: str) -> DataFrame:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, vectors = block.value
-        nothing = -np.inf if vectors.dtype.kind == "f" else -np.iinfo(np.int64).max
-        scores, ids = np.full((len(vectors), k), nothing), np.zeros((len(vectors), k), np.int64)
-        for page in (Page(batch, row) for batch in batches for row in range(len(batch))):
-            for start in range(0, len(vectors), _QUERIES_AT_ONCE):
-                some = slice(start, start + _QUERIES_AT_ONCE)
-                barred = (query_ids[some, None] == page.ids) & skip_own
-                _search_page(page, vectors[some], barred, scores[some], ids[some])
-        filled = np.nonzero(scores > nothing)
-        yield pa.record_batch({"query_id": query_ids[filled[0]], "vec_id": ids[filled], "score": scores[filled]})
-
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        index.mapInArrow(scan, f"query_id long, vec_id long, score {number}")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+def _ranked(scored: DataFrame, *ties: str) -> DataFrame:
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), *ties)
+    return scored.select("query_id", F.row_number().over(best_first).alias("rank"), *ties, "score")
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """The two passes of a task over its pages. Each gives at most k rows for a query and a batch of pages."""
+
+    folder_uri: str
+    k: int
+    skip_own: bool
+    queries_per_block: int
+
+    def lower_bounds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query's highest scores that the cells alone assure."""
+        for pages, query_ids, vectors, _ in self._meetings(batches, "queries"):
+            best = np.full((len(vectors), self.k), -np.inf)
+            for page in pages:
+                estimates, margins = _estimates(page, vectors, self._barred(query_ids, page))
+                best = np.partition(np.hstack([best, estimates - margins[:, None]]), -self.k)[:, -self.k :]
+            filled = np.nonzero(best > -np.inf)
+            yield pa.record_batch({"query_id": query_ids[filled[0]], "score": best[filled]})
+
+    def best_scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query's best exact scores among the vectors that may reach its floor."""
+        for pages, query_ids, vectors, queries in self._meetings(batches, "floored"):
+            nothing = -np.inf if vectors.dtype.kind == "f" else -np.iinfo(np.int64).max
+            scores, ids = np.full((len(vectors), self.k), nothing), np.zeros((len(vectors), self.k), np.int64)
+            floors = queries["floor"].fill_null(-np.inf).to_numpy()
+            for page in pages:
+                _search_page(page, vectors, self._barred(query_ids, page), scores, ids, floors)
+            filled = np.nonzero(scores > nothing)
+            yield pa.record_batch({"query_id": query_ids[filled[0]], "vec_id": ids[filled], "score": scores[filled]})
+
+    def _meetings(self, batches: Iterator[pa.RecordBatch], table: str) -> Iterator[tuple]:
+        """Each batch of pages with each portion of the stored queries: their ids, their vectors and their rows."""
+        files, folder = fs.FileSystem.from_uri(self.folder_uri)
+        stored = dataset.dataset(f"{folder}/{table}", filesystem=files)
+        reading = {"batch_readahead": 0, "fragment_readahead": 0, "use_threads": False}
+        for batch in batches:
+            pages = [Page(batch, row) for row in range(len(batch))]
+            for block in stored.to_batches(batch_size=self.queries_per_block, **reading):
+                for start in range(0, len(block), _QUERIES_AT_ONCE):
+                    queries = block.slice(start, _QUERIES_AT_ONCE)
+                    yield pages, queries["query_id"].to_numpy(), as_matrix(queries["vector"]), queries
+
+    def _barred(self, query_ids: np.ndarray, page: Page) -> np.ndarray:
+        return (query_ids[:, None] == page.ids) & self.skip_own
+
+
+def _estimates(page: Page, queries: np.ndarray, barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The scores of the cells' centres, and for each query how far from them the true ones can be."""
+    width = min(queries.shape[1], page.centres.shape[1])
+    queries = queries[:, :width]
+    return np.where(barred, -np.inf, queries @ page.centres[:, :width].T), np.abs(queries) @ page.half_widths[:width]
 
 
-def _search_page(page: Page, queries: np.ndarray, barred: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+def _search_page(
+    page: Page,
+    queries: np.ndarray,
+    barred: np.ndarray,
+    scores: np.ndarray,
+    ids: np.ndarray,
+    floors: np.ndarray | float = -np.inf,
+) -> None:
     """Improve the queries' best ``scores`` and ``ids`` so far, in place, by the vectors of one page."""
     k, width = scores.shape[1], min(queries.shape[1], page.centres.shape[1])
     queries = queries[:, :width]
-    estimates = np.where(barred, -np.inf, queries @ page.centres[:, :width].T)
-    margins = np.abs(queries) @ page.half_widths[:width]
+    estimates, margins = _estimates(page, queries, barred)
 
-    assured = scores[:, -1].astype(float)
-    if len(page.ids) >= k:
-        assured = np.maximum(assured, np.partition(estimates, -k)[:, -k] - margins)
+    assured = np.maximum(scores[:, -1].astype(float), floors)
     query, vector = np.nonzero((estimates >= (assured - margins)[:, None]) & ~barred)
     bounds = estimates[query, vector] + margins[query]
     waiting = np.lexsort((-bounds, query))

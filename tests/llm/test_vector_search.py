@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from epitally.llm import vector_pages, vector_search
@@ -66,6 +67,22 @@ def test_one_query_fetches_a_small_part_of_the_exact_file(monkeypatch, tmp_path)
     assert 0 < sum(length for *_, length in fetched) < 0.1 * file.stat().st_size
 
 
+def test_with_the_floor_of_all_pages_most_pages_are_never_fetched(monkeypatch, tmp_path):
+    matrix = np.random.default_rng(5).normal(size=(8000, 32))
+    given = pa.record_batch({"vec_id": range(8000), "vector": list(matrix)})
+    pages = list(vector_pages.write_pages([given], tmp_path.as_uri(), bits=6, size=80))
+    scan, query = vector_search._Scan(tmp_path.as_uri(), 5, False, 100), {"query_id": [0], "vector": [matrix[0]]}
+    pq.write_table(pa.table(query), tmp_path / "queries")
+    floor = np.sort(pa.Table.from_batches(scan.lower_bounds(pages))["score"])[-5]
+    pq.write_table(pa.table(query | {"floor": [floor]}), tmp_path / "floored")
+
+    opened, read_members = [], vector_pages.read_members
+    monkeypatch.setattr(vector_pages, "read_members", lambda *place: opened.append(place) or read_members(*place))
+    found = pa.Table.from_batches(scan.best_scores(pages)).sort_by([("score", "descending")])
+    assert found["vec_id"][:5].to_pylist() == np.argsort(-matrix @ matrix[0])[:5].tolist()
+    assert len(opened) < len(pages) / 4
+
+
 def test_a_repeated_task_publishes_the_same_files(monkeypatch, tmp_path):
     monkeypatch.setattr(vector_pages, "_PAGE_BYTES_PER_FILE", 1000)
     matrix = np.random.default_rng(4).integers(-99, 99, (205, 5))
