@@ -22,8 +22,8 @@ FURNITURE_WORDS = frozenset(
 _SITE_HEADER_WORDS = frozenset("header masthead topbar".split())
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
-# A title's article is the smallest element around it with so much text besides headings, or a good share of the page's.
-_ARTICLE_CHARS = 100
+# Outside an article tag, a title's article is the smallest element around it with this share of the unmarked prose.
+_ARTICLE_SHARE = 0.3
 
 
 class Setting(NamedTuple):
@@ -98,7 +98,7 @@ def _share(element: Element, page: Page) -> int:
 def _principal(page: Page) -> tuple[Element, str]:
     """The element around the page's title, or else its largest landmark, or else the page, and which of these it is."""
     root = page.elements[0]
-    paths = _paths(page, min(_ARTICLE_CHARS, root.prose_chars // 5 + 1))
+    paths = _paths(page, _ARTICLE_SHARE * _unmarked_prose(page))
     titles = (paths[block.element] for block in page.blocks if block.element.tag == "h1")
     titled = [
         path.article or path.has_text or root
@@ -118,13 +118,22 @@ def _principal(page: Page) -> tuple[Element, str]:
     return best, f"{'titled' if titled else 'untitled'} {best.tag if best.tag in ('article', 'main') else 'element'}"
 
 
-def _paths(page: Page, enough_chars: int) -> dict[Element, _Path]:
+def _unmarked_prose(page: Page) -> int:
+    marked, chars = set(), page.elements[0].prose_chars
+    for element in page.elements:
+        if element.parent in marked or _mark(element) in ("furniture", "form"):
+            chars -= 0 if element.parent in marked else element.prose_chars
+            marked.add(element)
+    return chars
+
+
+def _paths(page: Page, enough_chars: float) -> dict[Element, _Path]:
     paths: dict[Element, _Path] = {}
     for element in page.elements:
         outer = paths.get(element.parent) or _Path()
         paths[element] = _Path(
             element if element.tag == "article" else outer.article,
-            element if element.prose_chars >= enough_chars and _mark(element) != "header" else outer.has_text,
+            element if element.prose_chars > enough_chars and _mark(element) != "header" else outer.has_text,
             outer.in_content or _is_content(element),
             outer.in_header or element.tag == "header" or not element.names.isdisjoint(_SITE_HEADER_WORDS),
             outer.in_furniture_tag or element.tag in _FURNITURE_TAGS,

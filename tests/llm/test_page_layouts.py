@@ -37,6 +37,7 @@ SECTIONS = {
     f"<article>{BODY}<section id={name.lower().replace(' ', '-')}><h2>{name}</h2><p>{OTHER}</section></article>": name
     for name in ("Related work", "Social impact", "Side effects")
 }
+LONG_BODY = f"<div><div class=lede>{BODY}</div><div>{f'<p>{OTHER}' * 9}</div></div><footer>{OTHER}</footer>"
 
 
 def article_of(page: str) -> str:
@@ -47,11 +48,12 @@ def article_of(page: str) -> str:
 
 def test_every_page_gives_its_article(spark, medium_tables, tmp_path):
     given = pq.read_table(f"{medium_tables}/pages.parquet")["html"].to_pylist()
-    markup = [*given, *LAYOUTS, None, *SECTIONS]
+    markup = [*given, *LAYOUTS, None, *SECTIONS, LONG_BODY]
     pages = pa.table({"page_id": range(len(markup)), "url": ["https://example.org/"] * len(markup), "html": markup})
     pq.write_table(pages, tmp_path / "pages.parquet")
     expected = [*map(article_of, given), *[f"Bridge\n{FIRST}\n{SECOND}"] * len(LAYOUTS), ""]
     expected += [f"Bridge\n{FIRST}\n{SECOND}\n{heading}\n{OTHER}" for heading in SECTIONS.values()]
+    expected.append("\n".join(["Bridge", FIRST, SECOND, *[OTHER] * 9]))
     found = jobs.html_extraction(spark, str(tmp_path)).collect()
     assert [markup[row.page_id][:60] for row in found if row.text != expected[row.page_id]] == []
     assert sorted((row.page_id, row.n_chars) for row in found) == list(enumerate(map(len, expected)))
