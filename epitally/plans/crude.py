@@ -19,7 +19,7 @@ from epitally.operators.record_link import link_records
 from epitally.plans import standard
 from epitally.session import run_together
 from epitally.sources.extracts import read_extract
-from epitally.sources.outputs import OutputFolder
+from epitally.sources.outputs import OutputFolder, temporary_folder
 from epitally.sources.tables import read_table, table_path
 from epitally.study.batches import BatchedCohort
 from epitally.study.process import REJECTED_LINES, report_unreadable
@@ -88,7 +88,8 @@ def checked_rates_of_export(
     out = OutputFolder(cohort.sparkSession, out_dir)
     exported = out.write_csv("cohort_csv", cohort)
     design = replace(standard.BOTH_METRICS, follow_up=follow_up)
-    rates = BatchedCohort(out, out.path("cohort_csv")).write_crude_rates(design, groupings)
+    with temporary_folder(out.spark) as work:
+        rates = BatchedCohort(out, out.path("cohort_csv"), work=work).write_crude_rates(design, groupings)
     sizes = unreadable_by_stratum(exported, Strata.of_groupings(groupings), follow_up)
     return rates.join(sizes, ["group_name", "subgroup"]).select(*RATE_KEY, "n_rows", "n_unreadable", *FIGURES)
 

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -34,7 +36,9 @@ def derived_session(spark: SparkSession, defaults: Mapping[str, object]) -> Spar
     inherited = session.conf.getAll
     for key, value in {**defaults, **spark.conf.getAll}.items():
         if inherited.get(key) != value:
-            session.conf.set(key, value)
+            # What a session may not set belongs to the application, which both share.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     return session
 
 

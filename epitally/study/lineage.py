@@ -1,12 +1,12 @@
 """Which inputs and settings made each stored table, so that a study redoes only what is stale and never mixes runs.
 
 A finished stage leaves a manifest in each of its tables. It lists the stage's settings, and a signature of every file
-and table that the stage read and wrote. The manifest goes when the table is replaced and travels when it is copied, so
-all that is known about a folder is in the folder, for any process to check.
+and table that the stage read and wrote, and the same for the stages before it. The manifest goes when the table is
+replaced and travels when it is copied, so all that is known about a folder is in the folder, for any process to check.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, is_dataclass
 
 from pyspark.sql import SparkSession
@@ -46,30 +46,31 @@ class Lineage:
         stage = self._stages[name]
         for table in self._ancestors(stage):
             self._require_sound(table, name)
-        inputs = self._inputs(stage)
+        earlier = {}
+        for source in filter(None, map(self._manifest, stage.reads)):
+            earlier |= source.pop("earlier") | {source["stage"]: source}
+        manifest = {"stage": name, "settings": _plain(stage.settings), "inputs": self._inputs(stage)}
         stage.action()
-        outputs = {table: self._signature(table) for table in stage.writes}
-        manifest = {"stage": name, "settings": _plain(stage.settings), "inputs": inputs, "outputs": outputs}
-        for table in filter(outputs.get, outputs):
-            folders.write_new(self._spark, f"{self._locate(table)}/{MANIFEST}", json.dumps(manifest, indent=1))
+        manifest |= {"outputs": {table: self._signature(table) for table in stage.writes}, "earlier": earlier}
+        for table in stage.writes:
+            if self._is_finished(table) and not self._manifest(table):
+                folders.write_new(self._spark, f"{self._locate(table)}/{MANIFEST}", json.dumps(manifest, indent=1))
 
     def faults(self, name: str) -> list[str]:
         """Why a stage would not give its stored tables again; nothing if it is up to date with what it reads.
 
-        An input that has since been removed, as raw extracts often are, does not count as replaced.
+        An input that has since been removed, as raw extracts often are, does not count as replaced. Where a table
+        on the way is gone, what it was made from is checked in its place.
         """
         stage = self._stages[name]
-        manifests = [read_manifest(self._spark, self._locate(table)) for table in stage.writes]
-        if not all(manifests) or any(manifest != manifests[0] for manifest in manifests):
+        manifests = list(map(self._manifest, stage.writes))
+        if not all(manifests) or any(manifest != manifests[0] or manifest["stage"] != name for manifest in manifests):
             return ["it has not run to its end"]
-        settings, inputs, outputs = (manifests[0][part] for part in ("settings", "inputs", "outputs"))
-        changed = (key for key, now in _plain(stage.settings).items() if now != settings.get(key))
-        replaced = (source for source, now in self._inputs(stage).items() if now and now != inputs.get(source))
-        return [
-            *(f"the setting {key} has changed" for key in changed),
-            *(f"{source} was replaced" for source in replaced),
-            *(f"{table} was altered" for table in stage.writes if self._signature(table) != outputs.get(table)),
-        ]
+        outputs, earlier = manifests[0]["outputs"], manifests[0]["earlier"]
+        gone = (self._makers[table] for table in self._ancestors(stage) if not self._is_finished(table))
+        records = [manifests[0], *filter(None, map(earlier.get, gone))]
+        altered = (f"{table} was altered" for table in stage.writes if self._signature(table) != outputs.get(table))
+        return [*(change for record in records for change in self._changes_since(record)), *altered]
 
     def status(self) -> dict[str, list[str]]:
         """For each stage, why a whole run would redo it."""
@@ -82,14 +83,23 @@ class Lineage:
     def _require_sound(self, table: str, wanted: str) -> None:
         """A table without a manifest is taken as given, unless the folder has others that it should follow from."""
         maker = self._makers[table]
-        if read_manifest(self._spark, self._locate(table)):
+        if self._manifest(table):
             faults = self.faults(maker)
         else:
-            sources = filter(self._signature, self._stages[maker].reads) if self._signature(table) else ()
+            sources = filter(self._is_finished, self._stages[maker].reads) if self._is_finished(table) else ()
             faults = [f"nothing shows that it was made from {source}" for source in sources]
         if faults:
             raise StaleTableError(f"cannot run {wanted}: {table} is stale, as {'; '.join(faults)}. Run {maker} onwards")
 
+    def _changes_since(self, record: Mapping) -> Iterator[str]:
+        stage = self._stages[record["stage"]]
+        for key, now in _plain(stage.settings).items():
+            if now != record["settings"].get(key):
+                yield f"the setting {key} has changed"
+        for source, now in self._inputs(stage).items():
+            if now and now != record["inputs"].get(source):
+                yield f"{source} was replaced"
+
     def _ancestors(self, stage: Stage) -> list[str]:
         """The tables that a stage builds on, the earliest first."""
         earlier = (found for table in stage.reads for found in self._ancestors(self._stages[self._makers[table]]))
@@ -100,6 +110,12 @@ class Lineage:
         files = {path: files_signature(self._spark, path) for path in present}
         return files | {table: self._signature(table) for table in stage.reads}
 
+    def _is_finished(self, table: str) -> bool:
+        return folders.exists(self._spark, f"{self._locate(table)}/_SUCCESS")
+
+    def _manifest(self, table: str) -> dict | None:
+        return read_manifest(self._spark, self._locate(table))
+
     def _signature(self, table: str) -> str | None:
         return table_signature(self._spark, self._locate(table))
 

@@ -126,6 +126,13 @@ def test_altered_and_unvouched_tables_are_refused_and_removed_inputs_are_not(spa
         run_study(spark, study, "standardise")
 
 
+def test_a_change_is_noticed_across_a_table_that_a_stopped_stage_has_left_unfinished(spark, study):
+    Path(study.out_dir, "crude/_SUCCESS").unlink()
+    Path(study.out_dir, "crude/_LINEAGE.json").unlink()
+    with pytest.raises(StaleTableError, match="standardised is stale, as the setting groupings has changed"):
+        run_study(spark, replace(study, groupings=["sex"]), "compare")
+
+
 def test_a_stop_while_censoring_leaves_the_whole_old_publication(spark, study, monkeypatch):
     def published() -> list:
         return [csv_rows(folder) for folder in sorted(Path(study.out_dir, "publish").glob("*/metric=*"))]
