@@ -1,9 +1,9 @@
 """Exact top-k search by inner product over a vector-approximation file (Weber et al., 1998).
 
 The index is a table of pages, each of which holds some thousand vectors as the cells of a grid (``vector_pages``). A
-cell bounds the score of any vector in it from both sides. A search first scans the cells of all pages for the score that
-each query's k-th result is sure to reach. Only then does it read exact vectors, from the most promising bound down,
-until no bound can reach that score or the k-th best so far. The others never leave their files.
+cell bounds the score of any vector in it from both sides. A search first scans the cells of all pages for the score
+that each query's k-th result is sure to reach. Only then does it read exact vectors, from the most promising bound
+down, until no bound can reach that score or the k-th best so far. The others never leave their files.
 """
 
 from collections.abc import Iterator

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Tasks then carry this module's code with them, and executors need not have the package installed.
@@ -61,6 +61,11 @@ def split_records(records: DataFrame, sizes: Sequence[int], keep_blanks: bool =
     return records.mapInArrow(split, schema)
 
 
+def start_worker(spark: SparkSession) -> None:
+    """Have a Python worker started, which takes as long as splitting a small delivery, while other work goes on."""
+    spark.range(0, 1, numPartitions=1).mapInArrow(lambda batches: batches, "id long").collect()
+
+
 class _Fields:
     """Where the fields of some records lie. Each record is closed with a comma, so that every field ends in one."""
 

@@ -27,10 +27,14 @@ def to_sparse(cohort: DataFrame, follow_up: FollowUp = FollowUp()) -> DataFrame:
     dated = follow_up.columns if all_text else [*follow_up.columns, *names]
     cohort = rewrite_columns(cohort, {name: as_date(cohort, name, follow_up.date_format) for name in dated})
     values = f"CAST(array({', '.join(map(quote, names))}) AS ARRAY<{'STRING' if all_text else 'DATE'}>)"
-    day = f"IF(value != '', {date_sql('value', follow_up.date_format)}, NULL)" if all_text else "value"
-    records = f"""filter(transform({values}, (value, place) -> struct(place AS condition, {day} AS recorded)),
+    value = "get(_values, place)"
+    is_filled = f"{value} != ''" if all_text else f"{value} IS NOT NULL"
+    day = date_sql(value, follow_up.date_format) if all_text else value
+    filled = f"filter(sequence(0, {len(names)}), place -> {is_filled})"
+    records = f"""filter(transform({filled}, place -> struct(place AS condition, {day} AS recorded)),
                          record -> record.recorded IS NOT NULL)"""
-    return cohort.select("*", F.expr(records).alias(RECORDS, metadata={_NAMES: names})).drop(*names)
+    listed = cohort.withColumn("_values", F.expr(values)).drop(*names)
+    return listed.select("*", F.expr(records).alias(RECORDS, metadata={_NAMES: names})).drop("_values")
 
 
 def is_sparse(table: DataFrame) -> bool:

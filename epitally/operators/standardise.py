@@ -165,18 +165,22 @@ def strata_of_crude(crude: DataFrame, method: Standardisation) -> DataFrame:
     """
     groups = [group_name(grouping).lower() for grouping in method.groupings.values()]
     position = F.array_position(F.lit(groups), F.expr("lower(group_name)")).cast("int")
+
+    # Splitting would compile a pattern for every row.
+    def after(start: str, label: str) -> str:
+        return f"IF({label} != {start}, substring({label}, length({start}) + {len(SEPARATOR) + 1}), NULL)"
+
+    age, age_and_sex = (f"substring_index(subgroup, '{SEPARATOR}', {n_parts})" for n_parts in (1, 2))
     return (
         crude.withColumn("group_name", F.get(F.lit(list(method.groupings)), position - 1))
         .where("group_name IS NOT NULL")
-        .withColumn("_pieces", F.expr(f"split(subgroup, '{SEPARATOR}', 3)"))
         .withColumns(
             {
-                "age_category": F.expr("get(_pieces, 0)"),
-                "sex": F.expr("get(_pieces, 1)"),
-                "subgroup": F.expr(f"IF(group_name = '{OVERALL}', '{OVERALL}', get(_pieces, 2))"),
+                "age_category": F.expr(age),
+                "sex": F.expr(after(age, age_and_sex)),
+                "subgroup": F.expr(f"IF(group_name = '{OVERALL}', '{OVERALL}', {after(age_and_sex, 'subgroup')})"),
             }
         )
-        .drop("_pieces")
     )
 
 

@@ -6,7 +6,7 @@ stopped run leaves a small count there.
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -137,12 +137,18 @@ def publication(out: OutputFolder, published: Iterable[PublishedTables], view_pr
 
 
 def publish(
-    out: OutputFolder, rates: Mapping[PublishedTables, DataFrame], typed: bool = False, view_prefix: str | None = None
+    out: OutputFolder,
+    rates: Mapping[PublishedTables, DataFrame],
+    typed: Collection[PublishedTables] = (),
+    view_prefix: str | None = None,
 ) -> list[DataFrame]:
-    """Make these censored tables, and no others, the folder's next release. Returns them as stored."""
-    typed = typed or view_prefix is not None
+    """Make these censored tables, and no others, the folder's next release. Returns them as stored.
+
+    Those that are ``typed``, or that get a view, also get a Parquet copy.
+    """
     with publication(out, rates, view_prefix).next_version() as release:
-        return run_together(out.spark, *(partial(one.tables.store, release, rates[one], typed) for one in rates))
+        writes = (partial(one.tables.store, release, rates[one], one in typed or bool(view_prefix)) for one in rates)
+        return run_together(out.spark, *writes)
 
 
 def require_same_run(out: OutputFolder) -> None:
@@ -205,9 +211,15 @@ def write_chart_series(out: OutputFolder, sets: Mapping[str, DataFrame], report:
     return out.write_csv(CHART_SERIES, chart_series(charted))
 
 
-def stored_chart_sets(out: OutputFolder) -> dict[str, DataFrame]:
-    """The rate tables that a folder has for charting. Those that it lacks are skipped with a warning."""
+def stored_chart_sets(out: OutputFolder, threshold: int | None = None) -> dict[str, DataFrame]:
+    """The rate tables that a folder has for charting. Those that it lacks are skipped with a warning.
+
+    Given the ``threshold`` of the release, the few charted groups of the large crude table are censored anew, which is
+    cheaper than reading its published form.
+    """
     present = {name: tables for name, tables in CHART_SETS.items() if is_stored(out, tables.name)}
     for name in CHART_SETS.keys() - present.keys():
         logger.warning("no charts of the set %s: %s has no finished table", name, out.path(CHART_SETS[name].name))
-    return {name: tables.load(out) for name, tables in present.items()}
+    is_derived = threshold is not None and present.keys() >= {"crude", "published_crude"}
+    sets = {name: one.load(out) for name, one in present.items() if not (is_derived and one == PUBLISHED_CRUDE)}
+    return sets | {"published_crude": publishable_crude(sets["crude"], threshold)} if is_derived else sets

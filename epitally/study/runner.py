@@ -53,7 +53,7 @@ def censor(out: OutputFolder, study: Study) -> None:
     if study.censoring.standardised:
         counted = with_case_counts(results.STANDARDISED.load(out), crude, study.standardisation)
         tables[results.PUBLISHED_STANDARDISED] = results.publishable_standardised(counted, threshold)
-    results.publish(out, tables, typed=True, view_prefix=study.censoring.view_prefix)
+    results.publish(out, tables, [results.PUBLISHED_STANDARDISED], study.censoring.view_prefix)
 
 
 def report(out: OutputFolder, study: Study) -> None:
@@ -65,7 +65,7 @@ def report(out: OutputFolder, study: Study) -> None:
                 results.write_table_one(out, StoredCohort(_cohort_path(out, study), work).rows, study.report.table_one)
 
     def chart() -> None:
-        if sets := results.stored_chart_sets(out):
+        if sets := results.stored_chart_sets(out, study.censoring.threshold):
             results.write_chart_series(out, sets, study.report)
 
     run_together(out.spark, describe, chart)

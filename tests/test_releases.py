@@ -84,6 +84,8 @@ def test_a_whole_run_redoes_only_what_a_change_has_made_stale(spark, study, writ
     assert changed == {"releases", "report"}
     assert ("South", 10_000, "v00000002") in rows(spark.table("lenient_standardised"), "subgroup", "rate", "release")
     assert "FileScan csv" not in "".join(written_plans)
+    charted = results.stored_chart_sets(out, lenient.censoring.threshold)["published_crude"]
+    assert rows(charted) == rows(results.PUBLISHED_CRUDE.load(out))
 
 
 def test_rates_are_never_censored_by_the_cases_of_another_run(spark, study, tmp_path, written_plans):

@@ -152,13 +152,12 @@ def test_stages_run_one_by_one_give_the_result_of_a_whole_run(spark, awkward_tab
 
     expected = run_sql(studies_sql.STUDY_LINKED_SOURCES, awkward_tables)
     assert_same_table(results.PUBLISHED_STANDARDISED.load(out), expected)
-    rate_tables = ["crude", "standardised"]
-    rate_tables += ["disparity/scores", *(f"releases/v00000001/{name}" for name in rate_tables)]
+    rate_tables = ["crude", "standardised", "disparity/scores", "releases/v00000001/standardised"]
     assert {path.parent.relative_to(out.root).as_posix() for path in Path(out.root).rglob("_SUCCESS")} == {
         *rate_tables,
         *(f"{name}/_typed/rates" for name in rate_tables),
         *("cohort", "link_counts", "disparity/mean_ratios_by_date", "disparity/mean_ratios_overall"),
-        *("report/table1", "report/chart_series", "unreadable_follow_up"),
+        *("report/table1", "report/chart_series", "unreadable_follow_up", "releases/v00000001/crude"),
     }
     types = dict(results.PUBLISHED_STANDARDISED.load(out).dtypes)
     assert_same_table(out.read_csv("publish/standardised", types), expected)
