@@ -1,29 +1,44 @@
-"""Stored cohorts that take in corrections, new patients and withdrawals. A load rewrites only its patients' buckets."""
+"""Stored cohorts that take in corrections, new patients and withdrawals. What a load writes follows its own size."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from epitally.operators import history, versions
+from epitally.sources.buffered import REWRITE_RATIO, BufferedTable
 from epitally.sources.folders import claim
-from epitally.sources.keyed import KeyedTable, bucket_count
+from epitally.sources.keyed import Combine, KeyedTable, bucket_count
 from epitally.sources.tables import fingerprint, source_signature, temporary_tables
 
 
 class _KeyedCohort:
-    """A root that was started from other files of the cohort is refused. Their size sets ``n_buckets`` by default."""
+    """A root that was started from other files of the cohort is refused. Their size sets ``n_buckets`` by default.
 
-    def __init__(self, original: DataFrame, root: str, n_buckets: int | None = None) -> None:
+    A load rewrites only its patients' buckets, and waits if those are over ``rewrite_ratio`` times its own size.
+    """
+
+    _combine: Combine
+
+    def __init__(
+        self, original: DataFrame, root: str, n_buckets: int | None = None, rewrite_ratio: float = REWRITE_RATIO
+    ) -> None:
         self.table = KeyedTable(original.sparkSession, root, versions.PATIENT)
+        self._loads = BufferedTable(self.table, f"{root}/waiting", self._combine, rewrite_ratio)
         self._original = original
         self._n_buckets = n_buckets or bucket_count(original)
         origin = fingerprint(type(self).__name__, original.columns, source_signature(original))
         claim(original.sparkSession, root, origin)
 
+    def settle(self) -> None:
+        """Write the waiting loads into their buckets. That changes no result, and pays before many reads."""
+        self._loads.settle()
+
 
 class UpdatedCohort(_KeyedCohort):
     """The cohort as of the last merge; before the first one, the distinct rows of ``original``."""
 
+    _combine = staticmethod(versions.apply_updates)
+
     def merge(self, updates: DataFrame) -> None:
         """Apply a load of updates. The earlier table stays current until that is complete."""
         if not self.table.exists():
@@ -31,18 +46,20 @@ class UpdatedCohort(_KeyedCohort):
             self.table.store(merged.drop("changed"), self._n_buckets, is_shuffled=True)
             return
         with temporary_tables(updates.sparkSession) as store:
-            self.table.merge(store(versions.latest_updates(updates)), versions.apply_updates)
+            self._loads.add(store(versions.latest_updates(updates)))
 
     def patients(self) -> DataFrame:
         """One row per current patient, with the ``update_id`` that it comes from."""
         if not self.table.exists():
             return versions.current_patients(versions.first_versions(versions.distinct_patients(self._original)))
-        return versions.current_patients(self.table.rows())
+        return versions.current_patients(self._loads.rows())
 
 
 class CohortHistory(_KeyedCohort):
     """Every version of each patient that was current on some day, so that a study can be repeated as of any of them."""
 
+    _combine = staticmethod(history.extend)
+
     def start(self) -> None:
         """Store the original patients as their first versions, unless that has been done before."""
         if not self.table.exists():
@@ -52,12 +69,16 @@ class CohortHistory(_KeyedCohort):
         """Take in updates, however late or repeated. The earlier history stays current until that is complete."""
         self.start()
         with temporary_tables(updates.sparkSession) as store:
-            self.table.merge(store(history.daily_versions(updates, self._original.columns)), history.extend)
+            self._loads.add(store(history.daily_versions(updates, self._original.columns)))
 
     def versions(self) -> DataFrame:
         """Each version with its ``version_no``, and the days from ``valid_from`` up to, not including, ``valid_to``."""
-        return self.table.rows().drop("recorded_at")
+        return self._loads.rows().drop("recorded_at")
 
     def as_of(self, day: date) -> DataFrame:
         """The cohort as it was known at the end of a day, in its original columns and without withdrawn patients."""
-        return history.as_of(self.table.rows(), day)
+        return history.as_of(self._loads.rows(), day)
+
+    def changes_between(self, earlier: date, later: date) -> DataFrame:
+        """The patients who were added, withdrawn or corrected from the end of one day to the end of a later one."""
+        return history.changes_between(self._loads.rows(), earlier, later)

@@ -1,6 +1,6 @@
 """Stored counts that stay right while single patients are corrected, added and withdrawn."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,7 @@ from epitally.operators.counting import add_counts, count_cases
 from epitally.session import run_together
 from epitally.sources import folders
 from epitally.sources.keyed import KeyedTable, bucket_count
-from epitally.sources.outputs import OutputFolder
+from epitally.sources.parts import tiers
 from epitally.sources.snapshots import Snapshots
 from epitally.sources.tables import fingerprint, source_signature, temporary_tables
 
@@ -23,10 +23,10 @@ class CorrectedCounts:
 
     The cohort is counted once. After that only changed patients are: their old row with weight -1 and their new row
     with weight +1. Counts are whole numbers, so the result is exactly that of counting anew. The cohort is not
-    rewritten either: it is stored once by patient, and a load searches its own buckets, and the history of winning
-    updates, for the rows being replaced. The history's length is committed together with the counts, which is what
-    makes a repeated or stale update change nothing. A root that was started with other settings, or from other files of
-    the cohort, is refused.
+    rewritten either: it is stored once by patient, as is the history of winning updates, and a load searches only its
+    own buckets of both for the rows being replaced. The history's length is committed together with the counts, which
+    is what makes a repeated or stale update change nothing. A root that was started with other settings, or from other
+    files of the cohort, is refused.
     """
 
     def __init__(self, cohort: DataFrame, root: str, design: RateDesign, strata: Strata = WHOLE_COHORT) -> None:
@@ -34,7 +34,7 @@ class CorrectedCounts:
         self._cohort = cohort
         self._by_patient = KeyedTable(self._spark, f"{root}/cohort", versions.PATIENT)
         self._snapshots = Snapshots(self._spark, root)
-        self._history = OutputFolder(self._spark, f"{root}/history")
+        self._root = root
         self._design = design
         self._strata = strata
         folders.claim(self._spark, root, fingerprint(design, strata, cohort.columns, source_signature(cohort)))
@@ -55,19 +55,20 @@ class CorrectedCounts:
         stored = self._snapshots.require_current()
         (marker,) = (name for name in folders.child_names(self._spark, stored.root) if name.startswith(_LOADS))
         load = int(marker.removeprefix(_LOADS)) + 1
-        history = {part: self._history.read_parquet(str(part)) for part in _history_parts(load - 1)}
-        absorbed = [rows for part, rows in history.items() if part not in _history_parts(load)]
+        history = {tier: self._history(tier) for tier in tiers(load - 1)}
+        absorbed = [table.rows() for tier, table in history.items() if tier not in tiers(load)]
 
         with temporary_tables(self._spark) as store, self._snapshots.next_version() as version:
             arrived = store(versions.latest_updates(updates))
-            originals = versions.first_versions(self._by_patient.rows_near(arrived))
-            earlier = reduce(DataFrame.unionByName, history.values(), originals)
+            searches = (partial(table.rows_near, arrived) for table in (self._by_patient, *history.values()))
+            originals, *winners = run_together(self._spark, *searches)
+            earlier = reduce(DataFrame.unionByName, winners, versions.first_versions(originals))
             changes = store(versions.replacements(versions.rows_of(earlier, arrived), arrived))
             new_part = reduce(DataFrame.unionByName, absorbed, changes.where("changed").drop("changed"))
             counts = add_counts(stored.read_parquet(_COUNTS), self._correction(changes))
             run_together(
                 self._spark,
-                lambda: self._history.write_parquet(str(load), new_part),
+                lambda: self._history(load).store(new_part, bucket_count(new_part)),
                 lambda: version.write_parquet(_COUNTS, counts),
             )
             folders.create_marker(self._spark, version.path(f"{_LOADS}{load}"))
@@ -87,13 +88,8 @@ class CorrectedCounts:
         counts = count_cases(weighted, self._design, self._strata, weight="_change")
         return counts.selectExpr("*", "true AS is_correction")
 
+    def _history(self, tier: int) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self._root}/history/{tier}", versions.PATIENT)
+
     def _stored_counts(self) -> DataFrame:
         return self._snapshots.require_current().read_parquet(_COUNTS)
-
-
-def _history_parts(loads: int) -> list[int]:
-    """The tables that hold the history of so many loads, each named after its last: 8, 12 and 13 for thirteen.
-
-    Tables merge like the digits of a binary counter. So few are ever read, and a load is rewritten only a few times.
-    """
-    return [loads >> digit << digit for digit in range(loads.bit_length()) if loads >> digit & 1]

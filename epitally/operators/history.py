@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.columns import quote, require_columns
+from epitally.functions.columns import expressions, quote, require_columns
 from epitally.operators.versions import NEWEST_FIRST, PATIENT, distinct_patients
 
 _BOOKKEEPING = ("version_no", "update_id", "withdrawn", "valid_from", "valid_to", "recorded_at")
@@ -59,8 +59,35 @@ def extend(history: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def as_of(history: DataFrame, day: date) -> DataFrame:
     """The patients who had not withdrawn by the end of a day, each in the version that was current then."""
-    is_current = f"(valid_from IS NULL OR valid_from <= DATE '{day}') AND (valid_to IS NULL OR valid_to > DATE '{day}')"
-    return history.where(f"{is_current} AND NOT withdrawn").drop(*_BOOKKEEPING)
+    return history.where(f"{_is_current(day)} AND NOT withdrawn").drop(*_BOOKKEEPING)
+
+
+def changes_between(history: DataFrame, earlier: date, later: date) -> DataFrame:
+    """How the cohort ``as_of`` a later day differs from that of an earlier one, which explains why a rate has moved.
+
+    A patient's ``change`` is 'added', 'withdrawn' or 'corrected', and a correction names its ``changed_columns``.
+    Patients whose values are the same on both days have no row, whatever happened in between. A version that is current
+    on both is dropped at the scan, so at most two rows of each changed patient are shuffled.
+    """
+    if later < earlier:
+        raise ValueError(f"the later day, {later}, lies before {earlier}")
+    names = sorted(name for name in history.columns if name.lower() not in (PATIENT, *_BOOKKEEPING))
+    values, then, now = f"struct({', '.join(map(quote, names))})", _is_current(earlier), _is_current(later)
+    differing = (F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in names)
+    change = F.expr("CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'withdrawn' ELSE 'corrected' END")
+    return (
+        history.where(f"({then}) != ({now}) AND NOT withdrawn")
+        .groupBy(PATIENT)
+        .agg(*expressions(f"first({values}) FILTER (WHERE {then}) old", f"first({values}) FILTER (WHERE {now}) new"))
+        .withColumn("change", change)
+        .withColumn("changed_columns", F.when(change == "corrected", F.concat_ws(", ", *differing)))
+        .where("changed_columns IS DISTINCT FROM ''")
+        .drop("old", "new")
+    )
+
+
+def _is_current(day: date) -> str:
+    return f"(valid_from IS NULL OR valid_from <= DATE '{day}') AND (valid_to IS NULL OR valid_to > DATE '{day}')"
 
 
 def _traits(columns: Sequence[str]) -> list[str]:

@@ -1,8 +1,10 @@
 """Jobs that keep stored tables up to date as deliveries and corrections come in."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitally.design import PREVALENCE, Strata
 from epitally.incremental.cohort import CohortHistory, UpdatedCohort
@@ -17,6 +19,8 @@ from epitally.sources.folders import claim
 from epitally.sources.outputs import OutputFolder
 from epitally.sources.tables import fingerprint, read_table, source_signature
 
+LOAD_DAYS = (date(2022, 9, 30), date(2022, 10, 31), date(2022, 11, 30))
+
 
 def merge_partial_sums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly incidence by age, built from one delivery per region.
@@ -40,6 +44,23 @@ def upsert_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return cohort.patients()
 
 
+def upsert_monthly_loads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_days: Sequence[date] = LOAD_DAYS
+) -> DataFrame:
+    """The cohort of ``upsert_cohort``, kept by a load of what has come in by each of the days, and one of the rest.
+
+    A month's updates touch every bucket of the cohort, so they are set aside until rewriting those is worth it.
+    """
+    patients, unloaded = standard.read_tables(spark, data_dir, "patients", "patient_updates")
+    cohort = UpdatedCohort(patients, OutputFolder(spark, out_dir).path("updated_cohort"))
+    for day in sorted(load_days):
+        has_come = (F.to_date("received_at") <= day).eqNullSafe(True)
+        cohort.merge(unloaded.where(has_come))
+        unloaded = unloaded.where(~has_come)
+    cohort.merge(unloaded)
+    return cohort.patients()
+
+
 def refresh_incidence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly incidence by region before and after the patient updates. Only changed patients are counted again."""
     out = OutputFolder(spark, out_dir)
@@ -71,6 +92,17 @@ def prevalence_as_known(
     return single_metric(rates, PREVALENCE)
 
 
+def cohort_changes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    earlier: date = date(2022, 1, 2),
+    later: date = date(2022, 12, 31),
+) -> DataFrame:
+    """Who was added, withdrawn or corrected between two runs of a study, and in which columns."""
+    return _loaded_history(spark, data_dir, out_dir).changes_between(earlier, later)
+
+
 def relink_stored_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The patients of both record systems with their hospital dates and deprivation, as those tables stand now.
 

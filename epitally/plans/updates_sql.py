@@ -62,3 +62,24 @@ RELINK_STORED_COHORT = f"""
     LEFT JOIN (SELECT patid, count(*) AS n_records, first(COLUMNS('^hes_')) FROM hospital_records GROUP BY patid)
            ON patid = patient_id
     LEFT JOIN ({PATIENT_SCORES}) USING (patient_id)"""
+
+UPSERT_MONTHLY_LOADS = UPSERT_COHORT
+
+COHORT_CHANGES = f"""
+WITH known AS (
+    SELECT patient_id, is_later,
+           COLUMNS(* EXCLUDE (patient_id, version_no, update_id, withdrawn, valid_from, valid_to, is_later, day))::TEXT
+    FROM ({COHORT_HISTORY}) JOIN (VALUES (false, DATE '2022-01-02'), (true, DATE '2022-12-31')) days(is_later, day)
+      ON coalesce(valid_from <= day, true) AND coalesce(valid_to > day, true) AND NOT withdrawn
+),
+compared AS (
+    SELECT patient_id, name, bool_and(is_later) AS is_added, bool_and(NOT is_later) AS is_withdrawn,
+           max(value) FILTER (is_later) IS DISTINCT FROM max(value) FILTER (NOT is_later) AS differs
+    FROM known UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (patient_id, is_later))))
+    GROUP BY patient_id, name
+)
+SELECT patient_id, CASE WHEN is_added THEN 'added' WHEN is_withdrawn THEN 'withdrawn' ELSE 'corrected' END AS change,
+       string_agg(name, ', ' ORDER BY name) FILTER (NOT (is_added OR is_withdrawn)) AS changed_columns
+FROM compared WHERE is_added OR is_withdrawn OR differs
+GROUP BY patient_id, is_added, is_withdrawn
+"""

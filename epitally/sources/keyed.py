@@ -6,13 +6,14 @@ joins and windows on the key leave them where they are.
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from epitally.functions.columns import column, quote, require_columns
+from epitally.functions.columns import column, has_column, quote, require_columns
 from epitally.joins import estimated_bytes
 from epitally.session import shuffle_partitions
 from epitally.sources.folders import qualified
@@ -27,6 +28,9 @@ MOST_BUCKETS = 100_000
 
 _PARTS_PER_STATEMENT = 1_000
 
+# Makes new rows of stored ones and their changes, key by key.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def bucket_count(source: DataFrame) -> int:
     """How many buckets suit a table made from these files.
@@ -76,7 +80,7 @@ class KeyedTable:
         commit = self.parts.require_latest()
         return self._bucketed(commit, list(commit.loads))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Replace the buckets that hold keys of ``changes`` by what ``combine`` makes of their rows and the changes.
 
         ``changes`` is read twice, and is the only side that is shuffled. ``combine`` must work key by key.
@@ -84,8 +88,21 @@ class KeyedTable:
         commit = self.parts.require_latest()
         changes, n_buckets = self._typed(changes, commit), commit.notes["n_buckets"]
         if buckets := self._buckets_of(changes, commit):
-            merged = combine(self._bucketed(commit, buckets), changes.repartition(n_buckets, column(self._key)))
-            self.parts.load(commit, commit.schema, partial(self._write, _as(merged, commit), n_buckets), buckets)
+            merged = self._combined(commit, buckets, changes, combine)
+            self.parts.load(commit, commit.schema, partial(self._write, merged, n_buckets), buckets)
+
+    def merged(self, changes: DataFrame, combine: Combine) -> DataFrame:
+        """All rows as ``merge`` would leave them, without writing any."""
+        commit = self.parts.require_latest()
+        return self._combined(commit, list(commit.loads), self._typed(changes, commit), combine)
+
+    def conformed(self, changes: DataFrame) -> DataFrame:
+        """Those of the changes' columns that the table has, with its types."""
+        return _as(changes, (one for one in self.parts.require_latest().schema if has_column(changes, one.name)))
+
+    def _combined(self, commit: Commit, buckets: Sequence[str], changes: DataFrame, combine: Combine) -> DataFrame:
+        dealt = changes.repartition(commit.notes["n_buckets"], column(self._key))
+        return _as(combine(self._bucketed(commit, buckets), dealt), commit.schema)
 
     def _typed(self, keys: DataFrame, commit: Commit) -> DataFrame:
         """A key's bucket depends on its type."""
@@ -121,11 +138,9 @@ class KeyedTable:
         for start in range(0, len(places), _PARTS_PER_STATEMENT):
             self._spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(places[start:][:_PARTS_PER_STATEMENT])}")
         wanted = F.split(F.lit(",".join(loads.get(str(bucket), "") for bucket in range(n_buckets))), ",")
-        return _as(self._spark.table(entry).where(F.col(LOAD) == wanted[F.col(PART)]), commit)
+        return _as(self._spark.table(entry).where(F.col(LOAD) == wanted[F.col(PART)]), commit.schema)
 
 
-def _as(rows: DataFrame, commit: Commit) -> DataFrame:
-    """The table's columns, with their stored types and metadata."""
-    return rows.select(
-        *(column(one.name).cast(one.dataType).alias(one.name, metadata=one.metadata) for one in commit.schema)
-    )
+def _as(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
+    """These columns, with their stored types and metadata."""
+    return rows.select(*(column(one.name).cast(one.dataType).alias(one.name, metadata=one.metadata) for one in fields))

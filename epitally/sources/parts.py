@@ -109,3 +109,11 @@ class PartedTable:
     def _parts_in(self, folder: str) -> list[str]:
         names = folders.child_names(self.spark, folder)
         return [name.removeprefix(f"{PART}=") for name in names if name.startswith(f"{PART}=")]
+
+
+def tiers(loads: int) -> list[int]:
+    """The tables that hold so many appended loads, each named after its last: 8, 12 and 13 for thirteen.
+
+    Tables merge like the digits of a binary counter. So few are ever read, and a load is rewritten only a few times.
+    """
+    return [loads >> digit << digit for digit in range(loads.bit_length()) if loads >> digit & 1]

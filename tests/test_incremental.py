@@ -14,6 +14,7 @@ from epitally.incremental.corrections import CorrectedCounts
 from epitally.incremental.deliveries import DeliveryCounts
 from epitally.operators.counting import count_cases
 from epitally.plans import standard, updates, updates_sql
+from epitally.sources.keyed import KeyedTable
 from epitally.sources.tables import read_table
 from tests.support import assert_same_table, rows, run_sql, spark_settings
 
@@ -87,7 +88,7 @@ def test_a_small_load_after_a_large_history_shuffles_neither(spark, medium_table
     patients, changes = standard.read_tables(spark, medium_tables, "patients", "patient_updates")
     counts = CorrectedCounts(patients, out.root, standard.MID_YEAR_PREVALENCE)
     counts.apply(changes.where("update_id % 400 > 0"))
-    assert not joins.fits_broadcast(out.read_parquet("history/1"))
+    assert not joins.fits_broadcast(KeyedTable(spark, out.path("history/1"), "patient_id").rows())
     written_plans.clear()
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         counts.apply(changes.where("update_id % 400 = 0"))

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from epitally.design import Strata
 from epitally.incremental.cohort import CohortHistory, UpdatedCohort
+from epitally.incremental.corrections import CorrectedCounts
 from epitally.incremental.deliveries import DeliveryCounts
 from epitally.incremental.linking import LinkableCohort
 from epitally.operators.deprivation import link_deprivation
@@ -52,6 +54,91 @@ def test_a_small_load_reads_and_rewrites_only_its_own_buckets(spark, out, monkey
     assert [f"{folder}/" in own for folder in cohort.table.parts.outdated_folders()] == [True]
 
 
+def scattered(spark, load: int, sex: str = "M"):
+    """A load of twenty patients, who between them lie in every bucket."""
+    return updates(spark, *(((20 * load + n, 100 * load + n), 5, 5, False, sex) for n in range(20)))
+
+
+def test_scattered_loads_wait_until_they_are_worth_a_rewrite(spark, out):
+    original = spark.range(4_000).selectExpr("id AS patient_id", "md5(string(id)) AS sex")
+    cohort = UpdatedCohort(original, out.root, n_buckets=4)
+    cohort.merge(scattered(spark, 0))
+    buckets = data_files(out.path("data"))
+    for load in (1, 2, 3):
+        cohort.merge(scattered(spark, load))
+    assert data_files(out.path("data")) == buckets
+
+    reopened = UpdatedCohort(original, out.root, n_buckets=4).patients()
+    plan = physical_plan(reopened)
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert sum("/waiting/" in name for name in reopened.inputFiles()) == 2
+    assert rows(reopened.where("sex = 'M'"), "patient_id") == [(n,) for n in range(80)] and reopened.count() == 4_000
+
+    cohort.settle()
+    buckets = data_files(out.path("data"))
+    # Each of these is about a thirtieth of the cohort's bytes: too little on its own, and enough together.
+    for start in (1_000, 2_000):
+        assert data_files(out.path("data")) == buckets
+        load = updates(spark, *(((n, n), 5, 5, False, None) for n in range(start, start + 100)))
+        cohort.merge(load.drop("sex").selectExpr("*", "md5(string(-patient_id)) AS sex"))
+    assert not any("/waiting/" in name for name in cohort.patients().inputFiles())
+    assert cohort.patients().where("update_id IS NOT NULL").count() == 280
+
+
+def test_waiting_loads_survive_a_stop_and_an_unfit_load(spark, out, monkeypatch):
+    original = spark.range(60).selectExpr("id AS patient_id", "'F' AS sex")
+    cohort = UpdatedCohort(original, out.root, n_buckets=2, rewrite_ratio=0)
+    for load in (scattered(spark, 0), scattered(spark, 1), updates(spark, ((21, 999), 6, 6, True, None))):
+        cohort.merge(load)
+    with pytest.raises(ValueError, match="sex"):
+        cohort.merge(scattered(spark, 2).drop("sex"))
+    expected = [(n, "FM"[n < 40]) for n in range(60) if n != 21]
+
+    def merge_and_stop(*given, merge=KeyedTable.merge):
+        merge(*given)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(KeyedTable, "merge", merge_and_stop)
+        cohort.settle()
+    assert rows(cohort.patients(), "patient_id", "sex") == expected
+    cohort.settle()
+    assert rows(cohort.patients(), "patient_id", "sex") == expected
+    assert "Exchange" not in physical_plan(cohort.patients())
+
+
+def test_corrected_counts_search_only_their_own_buckets_of_the_history(spark, out):
+    dates = ["'2000-01-01' AS index_date", "'2030-01-01' AS end_date", "'' AS bd_a"]
+    original = spark.range(60).selectExpr("id AS patient_id", "'F' AS sex", *dates)
+    counts = CorrectedCounts(original, out.root, standard.MID_YEAR_PREVALENCE, Strata.of_columns("sex"))
+    for load in (0, 1):
+        counts.apply(scattered(spark, load).selectExpr("*", *dates))
+
+    # Made-up damage: every other bucket of the history is unreadable.
+    load = updates(spark, ((7, 999), 6, 6, False, "I")).selectExpr("*", *dates)
+    (own,) = KeyedTable(spark, out.path("history/2"), "patient_id").rows_near(load).inputFiles()
+    for path in data_files(out.path("history")):
+        if not own.endswith(path.name):
+            path.write_bytes(b"not Parquet")
+    counts.apply(load)
+    assert set(rows(counts.current(), "sex", "n_rows")) == {("F", 20), ("M", 39), ("I", 1)}
+
+
+def test_changes_between_two_days_leave_out_what_was_undone(spark, out):
+    original = table(spark, "patient_id long, sex string", [(1, "F"), (2, "F"), (3, "F"), (4, "F"), (7, "F")])
+    history = CohortHistory(original, out.root, 2)
+    undone = [((3, 3), 5, 5, False, "M"), ((3, 4), 6, 6, False, "F")]
+    undone += [((6, 6), 5, 5, False, "M"), ((6, 7), 6, 6, True, None)]
+    lasting = [((1, 1), 5, 5, False, None), ((2, 2), 5, 9, True, None), ((5, 5), 5, 5, False, None)]
+    history.load(updates(spark, *undone, *lasting, ((4, 8), 4, 4, False, "M"), ((7, 9), 5, 10, False, "M")))
+    first, last = date(2022, 1, 4), date(2022, 1, 9)
+    expected = [(1, "corrected", "sex"), (2, "withdrawn", None), (5, "added", None)]
+    assert rows(history.changes_between(first, last)) == expected
+    assert history.changes_between(last, last).isEmpty()
+    with pytest.raises(ValueError, match="lies before"):
+        history.changes_between(last, first)
+
+
 def test_linking_a_stored_cohort_does_not_shuffle_it(spark, out):
     ids = "CASE WHEN id < 100 THEN NULL WHEN id = 101 THEN 102 ELSE id END AS patient_id"
     patients = spark.range(300).selectExpr(ids, "string(id) AS index_date")
@@ -69,8 +156,10 @@ def test_linking_a_stored_cohort_does_not_shuffle_it(spark, out):
     assert stored.table.rows().where("patient_id IS NULL").select("_metadata.file_name").distinct().count() == 4
 
 
-def test_a_history_holds_the_versions_that_were_ever_current(spark, out):
-    history = CohortHistory(table(spark, "patient_id long, sex string", [(1, "F"), (1, "F"), (2, "F")]), out.root, 2)
+@pytest.mark.parametrize("rewrite_ratio", [0, 1_000])
+def test_a_history_holds_the_versions_that_were_ever_current(spark, out, rewrite_ratio):
+    original = table(spark, "patient_id long, sex string", [(1, "F"), (1, "F"), (2, "F")])
+    history = CohortHistory(original, out.root, 2, rewrite_ratio)
     overtaken = ((1, 10), 2, 9, False, "newer one came first")
     history.load(updates(spark, overtaken, ((1, 14), 8, 12, True, "gone"), ((3, 20), 1, 1, True, None)))
     assert rows(history.as_of(date(2022, 1, 9))) == [(1, "newer one came first"), (2, "F")]
