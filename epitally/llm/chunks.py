@@ -5,6 +5,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable, Hashable, Iterator
+from functools import cache
 from pathlib import Path
 from typing import Any
 
@@ -15,9 +16,9 @@ from tokenizers import Tokenizer
 
 from epitally.llm.arrays import BATCH_BYTES, binary_column, flat_bytes, release_memory, slice_bounds
 
-# Kinds of character. An apostrophe or a sign of a special token is joining: it may share a word with letters. Of marks,
-# controls and all others, nothing is assumed.
-_LETTER, _DIGIT, _SIGN, _JOINING, _BLANK, _BREAK, _OTHER, _UNSEEN = range(8)
+# Kinds of character. An apostrophe or a sign of a special token is joining: it may share a word with letters. A mark
+# is one that normalising never folds into a letter, like a Thai vowel. Of accents and all others, nothing is assumed.
+_LETTER, _DIGIT, _SIGN, _JOINING, _BLANK, _BREAK, _MARK, _OTHER, _UNSEEN = range(9)
 _KIND_OF_CATEGORY = {"L": _LETTER, "N": _DIGIT, "P": _SIGN, "S": _SIGN}
 
 _ONE_RUN = re.compile(f"{_LETTER}+|{_SIGN}+")
@@ -94,9 +95,11 @@ class Chunker:
         kinds = self._kinds[points]
 
         plain, visible, is_break = kinds <= _SIGN, kinds <= _JOINING, kinds == _BREAK
+        is_space = is_break | (kinds == _BLANK)
         opens_chunk = np.zeros(len(kinds), bool)
         opens_chunk[1:] = plain[:-1] & plain[1:] & (kinds[1:] != kinds[:-1])
-        opens_chunk[1:] |= visible[:-1] & (is_break | (kinds == _BLANK))[1:]
+        opens_chunk[1:] |= visible[:-1] & is_space[1:]
+        opens_chunk[1:] |= (kinds == _MARK)[:-1] & ((kinds <= _DIGIT) | is_space)[1:]
         opens_chunk[2:] |= visible[:-2] & is_break[1:-1] & plain[2:]
 
         is_cut = np.zeros(len(data) + 1, bool)
@@ -112,7 +115,16 @@ class Chunker:
             return _OTHER
         if character in " \t\n\r":
             return _BLANK if character == " " else _BREAK
-        return _KIND_OF_CATEGORY.get(unicodedata.category(character)[0], _OTHER)
+        category = unicodedata.category(character)[0]
+        if category == "M" and _accents().isdisjoint(unicodedata.normalize("NFD", character)):
+            return _MARK
+        return _KIND_OF_CATEGORY.get(category, _OTHER)
+
+
+@cache
+def _accents() -> frozenset[str]:
+    """The characters that normalising may fold into the one before. None lies beyond Unicode's first two planes."""
+    return frozenset(part for point in range(0x20000) for part in unicodedata.normalize("NFD", chr(point))[1:])
 
 
 class ChunkCache:

@@ -19,6 +19,7 @@ FRAGMENTS = [
     *("a", "the", "ing", "A", "s", "re", "ll", "'", "1", "23", ".", ",", "=", "</w>", "<|endoftext|>", "<|", "|>"),
     *(" ", "  ", "\n", "\n\n", "\t", "\x1c", " ", "é", "é", "́", "̣", "̸", "İ", "ß", "Σ"),
     *("東", "😀", "ᄒ", "ᅡ", "ᆫ", "x" * 60, " " * 60, "'" * 60, "é" * 30),
+    *("ก", "\u0e34", "\u0e48", "\u0e38", "न", "\u093c", "\u09c7", "\u09be", "\u0340", "\ufe0f"),
 ]
 
 
@@ -50,6 +51,14 @@ def test_a_long_run_of_signs_is_never_handled_whole(counter, monkeypatch):
         assert found[stop - 1] == encoded_length(counter.chunker.tokenizer, text[:stop])
 
 
+@pytest.mark.parametrize("text", ["วันนี้อากาศดีที่สุดเราจึงไปเที่ยวกัน๑๒ครั้ง", "हिन्दी में लिखा हुआ छोटा वाक्य\nहै"])
+def test_scripts_with_vowel_marks_are_cut_into_syllables(counter, text):
+    text, tokenizer = 3 * text, counter.chunker.tokenizer
+    assert max(map(len, counter.chunker.cut(pa.array([text]))[0].to_pylist())) <= 8
+    (found,) = token_counts._counts_by_slice(counter, [pa.array([text])])
+    assert found.to_pylist() == [[encoded_length(tokenizer, text[:n]) for n in range(len(text) + 1)]]
+
+
 def test_budgets_are_answered_from_stored_counts(spark, out):
     text = "Misunderstandings aren't    internationalisation's fault, 1234 naïve readers say. "
     tokenizer = Tokenizer.from_str(read_tokenizer("word_bpe_49k.json"))
