@@ -1,4 +1,4 @@
-"""The parts of a web address, and the redirects and canonical links that pages declare, as DataFrame expressions."""
+"""The parts of a web address, and the redirects and canonical links of pages and servers, as DataFrame expressions."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -12,11 +12,17 @@ from epitally.llm.words import WHITE_SPACE
 # of the page, which keeps the search linear.
 _HEAD_TAG = r"""(?isx) <(?: !--.*?(?:-->|\z)
                           | (script|style|textarea|title)\b.*?(?:</\1|\z)
-                          | ((?:link|meta)\s[^>]*+) )"""
+                          | ((?:link|meta|base)\s[^>]*+) )"""
 _ATTRIBUTE = r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _REFRESH_TARGET = r"""(?is)^\s*+[\d.]++\s*+[;,\s]?\s*+(?:url\s*+=\s*+)?["']?([^"']*)"""
+_HEADER_LINK = r"""<([^<>]*+)>((?:[^,"]++|"[^"]*+")*+)"""
+_IS_CANONICAL = r"""(?ix) ^(?:[^";]++|"[^"]*+"|;(?!\s*+rel\s*+=))*+ ;\s*+rel\s*+=\s*+
+                          (?:canonical\s*+(?:;|\z) | "(?:[^"]*\s)?canonical[\s"])"""
 _SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*+:"
 
+# The status codes with which a server sends a client on to another address (RFC 9110, section 15.4).
+_REDIRECTS = (301, 302, 303, 307, 308)
+
 
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case, and nothing else changed."""
@@ -57,38 +63,69 @@ def resolved(base: Column, reference: Column) -> Column:
 def declared_links(pages: DataFrame) -> DataFrame:
     """``source, target, kind``: each 'canonical' link and each 'redirect' by a refresh tag in the pages' ``html``.
 
-    Pages may have any length. One without a ``url`` or ``html`` declares nothing, and a repeated page repeats its
-    links. Other columns are left out.
+    References are resolved against the page's first ``base`` tag with an address, or else its ``url``. Pages may have
+    any length. One without a ``url`` or ``html`` declares nothing, and a repeated page repeats its links. Other columns
+    are left out.
     """
     require_columns(pages, ["url", "html"], "the page table")
-    names, values = (F.regexp_extract_all("tag", F.lit(_ATTRIBUTE), part) for part in (1, 2))
-    element = F.get("names", 0)
-    is_canonical = (element == "link") & _attribute("rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
-    is_refresh = (element == "meta") & (F.lower(_attribute("http-equiv")) == "refresh")
-    target = F.when(is_canonical, _attribute("href")).when(
-        is_refresh, F.regexp_extract(_attribute("content"), _REFRESH_TARGET, 1)
+    url, tag = F.col("url"), F.col("tag")
+    is_canonical = tag.ilike("link%") & _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
+    is_refresh = tag.ilike("meta%") & (F.lower(_attribute(tag, "http-equiv")) == "refresh")
+    target = F.when(is_canonical, _attribute(tag, "href")).when(
+        is_refresh, F.regexp_extract(_attribute(tag, "content"), _REFRESH_TARGET, 1)
     )
+    bases = F.transform("tags", lambda one: F.when(one.ilike("base%"), _attribute(one, "href")))
     return (
-        pages.where(F.col("url").contains("://"))
-        .select("url", F.explode(F.regexp_extract_all("html", F.lit(_HEAD_TAG), 2)).alias("tag"))
-        .where(F.col("tag").rlike("(?i)canonical|refresh"))
-        .select("url", F.transform(names, lambda name: F.lower(name)).alias("names"), values.alias("values"))
-        .withColumn("reference", F.replace(F.btrim(target, F.lit(WHITE_SPACE)), F.lit("&amp;"), F.lit("&")))
+        pages.where(url.contains("://"))
+        .select("url", F.regexp_extract_all("html", F.lit(_HEAD_TAG), 2).alias("tags"))
+        .select("url", "tags", _reference(F.coalesce(F.get(F.array_compact(bases), 0), F.lit(""))).alias("base"))
+        # An inner explode would have Spark search the page a second time, to see whether there are any tags.
+        .select("url", "base", F.explode_outer("tags").alias("tag"))
+        .where(tag.rlike("(?i)canonical|refresh"))
+        .withColumns({"base": resolved(url, F.col("base")), "reference": _reference(target)})
         .where("reference != ''")
         .select(
-            F.col("url").alias("source"),
-            resolved(F.col("url"), F.col("reference")).alias("target"),
-            F.when(element == "link", "canonical").otherwise("redirect").alias("kind"),
+            url.alias("source"),
+            resolved(F.col("base"), F.col("reference")).alias("target"),
+            F.when(tag.ilike("link%"), "canonical").otherwise("redirect").alias("kind"),
         )
     )
 
 
-def _attribute(name: str) -> Column:
+def header_links(responses: DataFrame) -> DataFrame:
+    """As ``declared_links``, from a crawl log of each ``url`` with its ``status``, ``location`` and ``link`` headers.
+
+    A location is a 'redirect' only under a redirecting status. Of a link header (RFC 8288), the entries count whose
+    first ``rel`` says 'canonical'. Null and empty values declare nothing, and a repeated row repeats its links.
+    """
+    require_columns(responses, ["url", "status", "location", "link"], "the crawl log")
+
+    def entry(is_given: Column, reference: Column, kind: str) -> Column:
+        given = F.when(is_given, F.btrim(reference, F.lit(WHITE_SPACE)))
+        return F.struct(given.alias("reference"), F.lit(kind).alias("kind"))
+
+    targets, parameters = (F.regexp_extract_all(F.nvl("link", F.lit("")), F.lit(_HEADER_LINK), part) for part in (1, 2))
+    canonical = F.zip_with(targets, parameters, lambda to, said: entry(said.rlike(_IS_CANONICAL), to, "canonical"))
+    redirect = entry(F.col("status").try_cast("int").isin(*_REDIRECTS), F.col("location"), "redirect")
+    return (
+        responses.where(F.col("url").contains("://"))
+        .select(F.col("url").alias("source"), F.inline(F.array_append(canonical, redirect)))
+        .where("reference != ''")
+        .select("source", resolved(F.col("source"), F.col("reference")).alias("target"), "kind")
+    )
+
+
+def _attribute(tag: Column, name: str) -> Column:
     """The first value given for the attribute, without its quotes."""
-    value = F.get("values", (F.array_position("names", name) - 1).cast("int"))
+    names, values = (F.regexp_extract_all(text, F.lit(_ATTRIBUTE), n) for n, text in ((1, ascii_lower(tag)), (2, tag)))
+    value = F.get(values, (F.array_position(names, name) - 1).cast("int"))
     return F.regexp_replace(value, r"""(?s)^(["'])(.*)\1\z""", "$2")
 
 
+def _reference(value: Column) -> Column:
+    return F.replace(F.btrim(value, F.lit(WHITE_SPACE)), F.lit("&amp;"), F.lit("&"))
+
+
 def _without_dot_segments(path: Column) -> Column:
     def step(kept: Column, segment: Column) -> Column:
         without_last = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from epitally import joins
 from epitally.llm import jobs
-from epitally.llm.page_links import declared_links, resolved
+from epitally.llm.page_links import declared_links, header_links, resolved
 from epitally.llm.url_filter import judge_urls, rule_table
 from tests.llm.corpus import with_columns
 from tests.support import evaluate, physical_plan, rows, table
@@ -139,3 +139,34 @@ def test_the_job_follows_declared_links_and_redirects_without_python(spark, writ
     judged = jobs.page_verdicts(table(spark, "page_id long, url string, html string", pages), redirects)
     assert rows(judged, "page_id", "verdict") == [(1, "block"), (2, "block"), (3, "allow"), (4, "allow")]
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", "".join([*written_plans, physical_plan(judged)]))
+
+
+def test_references_follow_the_first_base_tag_with_an_address(spark):
+    several = "<base target=x><BASE HREF='//b.test/d/'><base href=/no/>"
+    bases = ["", "<!-- <base href=/no/> -->", several, "<base href=..>"]
+    given = [(f"https://a.test/x/{n}", f"<link rel=canonical href=page>{base}") for n, base in enumerate(bases)]
+    found = rows(declared_links(table(spark, "url string, html string", given)), "source", "target")
+    folders = ["a.test/x", "a.test/x", "b.test/d", "a.test"]
+    assert [target for _, target in found] == [f"https://{folder}/page" for folder in folders]
+
+
+def test_a_crawl_log_gives_redirects_and_canonical_headers(spark):
+    # A made-up crawl log.
+    url = "https://a.test/x/y"
+    log = [
+        (url, 301, " ../moved?a=1", None),
+        (url, 201, "/created", '</s.css>; rel=preload, </a,b>; title="x, y"; REL="alternate canonical"'),
+        (url, 308, "//b.test/", "<z>;rel=canonical"),
+        (url, 200, None, '</no>; title="; rel=canonical ", </no>; rel=next; rel=canonical, </no>; rel=canonicals'),
+        (url, 302, "", ""),
+        (url, None, "/no", None),
+        (None, 301, "https://b.test/no", None),
+    ]
+    responses = table(spark, "url string, status int, location string, link string", log)
+    assert rows(header_links(responses), "target", "kind") == [
+        ("https://a.test/a,b", "canonical"),
+        ("https://a.test/moved?a=1", "redirect"),
+        ("https://a.test/x/z", "canonical"),
+        ("https://b.test/", "redirect"),
+    ]
+    assert header_links(responses.limit(0)).isEmpty()
