@@ -6,12 +6,12 @@ can only do within a group. Over a corpus, the links show which ids of B each id
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import column, expressions, require_columns
@@ -98,6 +98,32 @@ def with_link_support(aligned: DataFrame) -> DataFrame:
     )
 
 
+def carried_labels(labels: str, source: Literal["a", "b"] = "a") -> Column:
+    """From an array with a label for each token of the ``source`` side, the labels of the other side's tokens.
+
+    A token gets the label of the one that holds its first byte, so loss masks and span tags need no second encoding.
+    Rows must be aligned ``with_tokens``. Where the array is null or too short, the label is null.
+    """
+    own, other = F.col(f"{source}_links"), F.col({"a": "b_links", "b": "a_links"}[source])
+    first_links = F.filter(own, lambda _, link: ~F.get(other, link).eqNullSafe(F.get(other, link - 1)))
+    return F.transform(first_links, lambda token: F.get(column(labels), token))
+
+
+def group_sums(values: str, source: Literal["a", "b"] = "a") -> Column:
+    """From an array with a number for each token of the ``source`` side, the sum over each group.
+
+    Both sides of a group spell the same bytes, so two models' log-probabilities can be compared group by group. Rows
+    must be aligned ``with_tokens``. A sum with a null is null, and so is the result for an array of another length.
+    """
+    ends, numbers = F.col(f"{source}_group_ends"), column(values)
+
+    def total(stop: Column, group: Column) -> Column:
+        start = F.coalesce(F.get(ends, group - 1), F.lit(0))
+        return F.aggregate(F.sequence(start, stop - 1), F.lit(0.0), lambda sum_, token: sum_ + F.get(numbers, token))
+
+    return F.when(F.array_size(numbers) == F.col(f"n_{source}"), F.transform(ends, total))
+
+
 class _Tokens(NamedTuple):
     """The tokens of texts laid end to end: their ``ids``, cumulative byte ``ends``, and each text's ``offsets``."""
 

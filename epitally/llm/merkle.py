@@ -107,7 +107,8 @@ def audit(rows: DataFrame, manifest: DataFrame, root: str, layout: Layout = Layo
     """Hold a table against a manifest of which only the ``root`` is trusted: a ``status`` for each key in either.
 
     It is 'intact' if the key has the proven rows, each as often as it was proven, 'missing' if it has none of its own,
-    'unproven' if no proof for it leads to the root, and else 'altered'. Null is a key like any other.
+    'unproven' if no proof for it leads to the root, and else 'altered'. Null is a key like any other. A row that was
+    taken out of both has no status; ``is_complete`` notices that.
     """
     require_columns(rows, [layout.key, *layout.fields], "the table")
     key = column(layout.key).alias("key")
@@ -127,6 +128,24 @@ def audit(rows: DataFrame, manifest: DataFrame, root: str, layout: Layout = Layo
     )
 
 
+def is_complete(manifest: DataFrame, root: str, layout: Layout = Layout()) -> bool:
+    """Whether a manifest lists all the leaves below a trusted root, and no others.
+
+    Proofs cannot show that: those that are left still hold when a row is struck off. So the trees are hashed again from
+    the leaves, without reading any text. An empty manifest is complete for no root.
+    """
+    require_columns(manifest, [layout.key, layout.group, "leaf"], "the manifest")
+    leaves = manifest.select(F.struct(column(layout.group)).alias("tree"), column(layout.key).alias("key"), "leaf")
+    with workspace(manifest.sparkSession) as work:
+
+        def roots(nodes: DataFrame) -> DataFrame:
+            stored = work.store(nodes.withColumn("carried", F.lit(0)))
+            return _Forest(stored, layout, Workspace(work.store, work.store)).summits.where("part = 0")
+
+        top = roots(roots(leaves).selectExpr("0 AS tree", "tree AS key", "root AS leaf")).first()
+    return top is not None and top.root == root
+
+
 class _Forest:
     """One tree for each value of ``tree`` among rows that also have a ``key``, a ``leaf`` and what is ``carried``.
 

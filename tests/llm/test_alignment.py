@@ -16,9 +16,9 @@ from tokenizers import Tokenizer
 
 from epitally import joins
 from epitally.llm import jobs
-from epitally.llm.alignment import align_tokens, pair_counts, with_link_support
+from epitally.llm.alignment import align_tokens, carried_labels, group_sums, pair_counts, with_link_support
 from tests.llm.corpus import documents, prose, with_columns
-from tests.support import rows, run_sql
+from tests.support import rows, run_sql, table
 
 # Made-up fragments that tokenizers treat in special ways.
 FRAGMENTS = (
@@ -121,3 +121,18 @@ def test_the_job_on_the_sample_documents(spark, small_tables):
         for doc, one, support in zip(docs, alignments, plain_support(alignments)[1], strict=True)
     ]
     assert rows(jobs.token_alignment(spark, small_tables)) == expected
+
+
+def test_labels_and_sums_are_carried_to_the_tokens_of_the_same_bytes(spark, out):
+    texts = ["Internationalisation of 12345 naïve readers, 東京 😀", "a", "", None]
+    docs = table(spark, "doc_id long, text string", list(enumerate(texts)))
+    aligned = out.write_parquet("aligned", align_tokens(docs, "byte_bpe_50k.json", "piece_bpe_32k.model"))
+    for source, other in ("ab", "ba"):
+        ends = f"{source}_ends"
+        sizes = f"transform({ends}, (stop, n) -> stop - coalesce(get({ends}, n - 1), 0)) AS sizes"
+        results = carried_labels(ends, source), group_sums("sizes", source), group_sums("unfit", source)
+        found = aligned.selectExpr("*", sizes, "array(1, 2) AS unfit").select(ends, f"{other}_ends", *results)
+        for own_ends, other_ends, labels, sums, unfit in found.collect():
+            starts, cuts = [0, *other_ends][:-1], [0, *sorted({*own_ends} & {*other_ends})]
+            assert labels == [min(end for end in own_ends if end > start) for start in starts]
+            assert sums == [cuts[n] - cuts[n - 1] for n in range(1, len(cuts))] and unfit is None

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitally import joins
-from epitally.llm.merkle import Layout, audit, build_manifest, folded_root, siblings
+from epitally.llm.merkle import Layout, audit, build_manifest, folded_root, is_complete, siblings
 from tests.llm.corpus import prose, with_columns
 from tests.support import rows, table
 
@@ -110,3 +110,12 @@ def test_an_audit_trusts_nothing_but_the_root(spark):
 def test_a_fanout_of_one_is_refused():
     with pytest.raises(ValueError, match="fanout"):
         Layout(fanout=1)
+
+
+def test_a_row_struck_off_both_table_and_manifest_is_noticed(spark, out):
+    layout = Layout(fields=("doc_id", "lang"), partition_leaves=4)
+    docs = table(spark, "doc_id long, lang string", [(n, "en" if n % 4 else None) for n in range(9)])
+    manifest = out.write_parquet("manifest", build_manifest(docs, layout))
+    root, rest = manifest.first().root, manifest.where("doc_id != 5")
+    assert set(rows(audit(docs.where("doc_id != 5"), rest, root, layout), "status")) == {("intact",)}
+    assert [is_complete(listed, root, layout) for listed in (manifest, rest, rest.limit(0))] == [True, False, False]
