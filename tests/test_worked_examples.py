@@ -173,3 +173,21 @@ def test_expected_cases_follow_a_practices_mix(spark, folder):
     data_dir = folder(patients=(schema, [(*FOLLOWED, "0-16", *kind) for kind in kinds]))
     found = rows(inequality.practice_expected_cases(spark, data_dir), "practice_id", "observed", "expected", "ratio")
     assert found == [("p1", 2, 1.5, approx(4 / 3)), ("p2", 0, 0.5, 0)]
+
+
+def test_a_listed_slot_beats_the_columns_to_its_left(spark, folder, caplog):
+    asthma, stroke = "BD_MEDI:CPRD_ASTHMA", "BD_MEDI:CPRD_STROKE"
+    header = f"PATIENT_ID,{asthma}:1, {asthma}:287,{stroke}:4,{stroke}:5,BD_MEDI:CPRD_GOUT:6"
+    files = {
+        "listed": [header, "1,a,b,c,d,", "1,a,b,c,d,", ',a,"",,d,"e,f"', "2,too short"],
+        "unlisted": ["BD_MEDI:ACNE:1,BD_MEDI:ACNE:2,B_MEDI:GOUT", "g,h,1"],
+    }
+    lines = [(name, number, text) for name, file in files.items() for number, text in enumerate(file, 3)]
+    data_dir = folder(wide_extract_lines=("file_name string, line_no long, line_text string", lines))
+    assert rows(conditions.select_delivered_slots(spark, data_dir)) == [
+        ("listed", None, "BD_MEDI:CPRD_GOUT", "e,f"),
+        *[("listed", "1", asthma, "b")] * 2,
+        *[("listed", "1", stroke, "c")] * 2,
+        ("unlisted", None, "BD_MEDI:ACNE", "g"),
+    ]
+    assert "of unlisted matches" in caplog.text and "of listed matches" not in caplog.text
