@@ -61,10 +61,7 @@ def gather_csv(path: str, work: OutputFolder, longest_record: int = LONGEST_RECO
     layouts = headers.withColumns({"_width": F.array_size("keys"), "_places": places.cast("array<int>")})
     layouts = work.write_parquet("layouts", layouts.drop("names", "keys"))
 
-    # A piece of a record has no width to meet, so it is stored with its text like a faulty record.
-    pieces = join_lookup(blocks.pieces(), layouts, ["file_name"], "inner")
-    pieces = pieces.withColumn("_width", F.expr("IF(is_whole, _width, NULL)"))
-    work.write_parquet("pieces", split_records(pieces, [1] * len(columns), keep_blanks=True))
+    work.write_parquet("pieces", blocks.pieces(layouts, len(columns)))
     pieces = work.read_parquet("pieces")
     crossing = join_lookup(blocks.stitched(pieces.where("NOT is_whole")), layouts, ["file_name"], "inner")
     crossing = work.write_parquet("crossing", split_records(crossing, [1] * len(columns), keep_blanks=True))

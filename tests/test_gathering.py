@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from epitally import joins
 from epitally.design import FollowUp
 from epitally.plans import standard
+from epitally.sources.csv_blocks import CsvBlocks
 from epitally.sources.gathered import gather_csv
 from epitally.study.batches import BatchedCohort
 from epitally.study.gather import gather_cohort
@@ -117,3 +118,23 @@ def test_a_gathered_cohort_gets_its_types_and_needs_one_sound_file(out, tmp_path
     delivery(tmp_path / "in", {"whole.csv": 'bmi,end_date,index_date,id\n"","",,9007199254740993\n'})
     schema = StructType.fromDDL("id long, index_date string, end_date string, bmi double, sex string")
     assert rows(gather_cohort(out, folder, schema)) == [(9007199254740993, None, "", None, None)]
+
+
+def test_records_are_cut_and_split_in_one_visit_to_python(out, tmp_path, written_plans):
+    files = {"fits.csv": f'a,b\r\n"x\r\ny",{"z" * 12}\r\n', "long.csv": f"a,b\r\n1,2\r\n1,{'z' * 19}\r\n"}
+    gathered = gather_csv(delivery(tmp_path / "in", files), out, longest_record=20)
+    assert rows(gathered.rows) == [("x\r\ny", "z" * 12)]
+    assert rows(gathered.refused, "line_no", "reason") == [(3, "stray or unclosed quote")]
+    assert [plan.count("MapInArrow") for plan in written_plans if "FileScan text" in plan] == [1, 1]
+
+
+def test_a_task_lists_the_folders_of_many_senders(spark, out, tmp_path):
+    (tmp_path / "in").mkdir()
+    for sender in range(100):
+        delivery(tmp_path / "in" / str(sender), {"rows.csv": "a\n1\n"})
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert CsvBlocks(str(tmp_path / "in"), out, 100).headers.count() == 100
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 50
