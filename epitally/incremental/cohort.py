@@ -37,7 +37,7 @@ class _KeyedCohort:
 class UpdatedCohort(_KeyedCohort):
     """The cohort as of the last merge; before the first one, the distinct rows of ``original``."""
 
-    _combine = staticmethod(versions.apply_updates)
+    _combine = staticmethod(versions.apply_in_buckets)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a load of updates. The earlier table stays current until that is complete."""

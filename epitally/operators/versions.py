@@ -5,16 +5,28 @@ the highest ``update_id``. A table of *versions* keeps these columns, and keeps
 update that comes later still loses. Updates may therefore be applied in any order, in several loads, and repeatedly.
 """
 
+import math
+from statistics import median
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import column, quote, require_columns
-from epitally.joins import fits_broadcast
+from epitally.joins import estimated_bytes, fits_broadcast
+from epitally.session import shuffle_partitions
 
 PATIENT = "patient_id"
 
 NEWEST_FIRST = "recorded_at DESC NULLS LAST, update_id DESC NULLS LAST"
 
+# A sort holds rows at some twenty times their size in Parquet. Files of up to this size may be sorted where they lie.
+SORTED_IN_PLACE_BYTES = 16 << 20
+
+# Rows times columns. A task sorts so many values in about 120 MB.
+VALUES_PER_TASK = 8_000_000
+
+_ID_SLOTS = 4096
+
 
 def distinct_patients(cohort: DataFrame) -> DataFrame:
     """One row per patient, of a cohort in which rows with the same id are copies of each other."""
@@ -33,6 +45,11 @@ def apply_updates(versions: DataFrame, updates: DataFrame) -> DataFrame:
     return _first_per_patient(_candidates(versions, updates), f"{NEWEST_FIRST}, changed")
 
 
+def apply_in_buckets(versions: DataFrame, updates: DataFrame) -> DataFrame:
+    """``apply_updates`` for two tables that lie in the same buckets by patient, and that are to stay there."""
+    return _ranked_first(_candidates(versions, updates), f"{NEWEST_FIRST}, changed")
+
+
 def replacements(versions: DataFrame, updates: DataFrame) -> DataFrame:
     """Each update that wins, with ``changed`` true, and the version that it replaces, if any, with false.
 
@@ -79,6 +96,26 @@ def _candidates(versions: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _first_per_patient(rows: DataFrame, order: str) -> DataFrame:
-    """Spark applies this limit in each input partition before it shuffles, so no patient's rows pile up in one task."""
+    """Each patient's first row. The ids of large files are counted at once, to give every task a bounded sort.
+
+    They are counted in a fixed number of slots. A slot that stands out holds a patient with very many rows, so its rows
+    are thinned before they are dealt out.
+    """
+    if rows.isStreaming or not rows.inputFiles() or estimated_bytes(rows) <= SORTED_IN_PLACE_BYTES:
+        return _ranked_first(rows, order)
+    slot = F.pmod(F.xxhash64(PATIENT), F.lit(_ID_SLOTS))
+    counts = dict.fromkeys(range(_ID_SLOTS), 0) | dict(rows.groupBy(slot).count().collect())
+    rows_per_task, usual = VALUES_PER_TASK / len(rows.columns), median(counts.values())
+    if crowded := [number for number, n_rows in counts.items() if n_rows - usual > rows_per_task / 4]:
+        rows = rows.where(~slot.isin(crowded)).union(_ranked_first(rows.where(slot.isin(crowded)), order))
+
+    # A multiple of the session's partitions, as bucket counts are, so that a task's patients lie in few buckets.
+    fewest = shuffle_partitions(rows.sparkSession)
+    n_tasks = fewest * max(1, math.ceil(sum(counts.values()) / rows_per_task / fewest))
+    return _ranked_first(rows.repartition(n_tasks, PATIENT), order)
+
+
+def _ranked_first(rows: DataFrame, order: str) -> DataFrame:
+    """Unless the rows lie by patient already, Spark sorts and limits each input partition before it shuffles."""
     rank = f"row_number() OVER (PARTITION BY {PATIENT} ORDER BY {order}) AS _rank"
     return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
